@@ -12,6 +12,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def definition_names() -> set[str]:
+    """The names of all definitions."""
+    return set(_FILES)
+
+
 def definition(name: str, source: str = "") -> str:
     """The statement in ``name``.sql over ``source``, with all that it mentions filled in."""
 

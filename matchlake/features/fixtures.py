@@ -6,13 +6,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from matchlake.features.form import MEASURES, WINDOW
+from matchlake.features.form import FORM_FEATURES, MEASURES, WINDOW
 from matchlake.functions.matches import COMPETITION_SEASON, SIDES, has_two_teams, time_order
 from matchlake.functions.numbers import or_zero
-from matchlake.operators.ordered import OrderedGroups
+from matchlake.operators.ordered import OrderedGroups, rank_within
 from matchlake.operators.reshape import appearances, per_side
-from matchlake.operators.selection import finished, with_known
+from matchlake.operators.selection import finished, with_known, without_details
 from matchlake.scratch import materialize
+from matchlake.session import shuffle_partitions
 
 PAIRING = ("home_team", "away_team")
 
@@ -38,6 +39,11 @@ def pickable_teams(matches: DataFrame, by: Sequence[str] = ("league_code",)) ->
     return finished(matches, [*by, "home_team"]).selectExpr(*by, "home_team AS team").distinct()
 
 
+def picker_options(matches: DataFrame) -> DataFrame:
+    """Each league's pickable teams with their ``position`` in the alphabetical menu."""
+    return rank_within(pickable_teams(matches), ["league_code"], ["team"], "position")
+
+
 def candidate_fixtures(matches: DataFrame, teams_per_block: int = _TEAMS_PER_BLOCK) -> DataFrame:
     """Every home and away pairing of two pickable teams of one competition and season.
 
@@ -57,10 +63,8 @@ def candidate_fixtures(matches: DataFrame, teams_per_block: int = _TEAMS_PER_BLO
     hosts = blocks.toDF(*season, "hosts", "host_block", "guest_block")
     guests = blocks.toDF(*season, "guests", "guest_block", "host_block")
     tile = [*season, "host_block", "guest_block"]
-    # A fixed partition count stops Spark from merging tiles that look small until expanded.
-    n_partitions = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        hosts.repartition(n_partitions, *tile)
+        hosts.repartition(shuffle_partitions(matches.sparkSession), *tile)
         .join(guests, tile)
         .select(*season, F.explode("hosts").alias("home_team"), "guests")
         .select(*season, "home_team", F.explode("guests").alias("away_team"))
@@ -82,8 +86,7 @@ def with_stored_form(
             *by, *[f"{name} AS {side}_{name}" for name in ("team", *MEASURES)]
         )
         fixtures = fixtures.join(stored, [*by, f"{side}_team"], "left" if keep_unknown else "inner")
-    features = [f"{side}_{measure}" for measure in MEASURES for side in SIDES]
-    return fixtures.selectExpr(*columns, *features, "1 AS home_advantage")
+    return fixtures.selectExpr(*columns, *FORM_FEATURES, "1 AS home_advantage")
 
 
 def form_as_requested(requests: DataFrame, matches: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -101,7 +104,7 @@ def form_as_requested(requests: DataFrame, matches: DataFrame, window: int = WIN
     key = ["league_code", "team", "side"]
     log = appearances(finished(matches, ["match_date"])).where("team IS NOT NULL")
     history = (
-        OrderedGroups.of(log, key, time_order(matches))
+        OrderedGroups.of(log, key, time_order(without_details(matches)))
         .numbered("game_no")
         .looking_back(window - 1, after_match)
         .rows()

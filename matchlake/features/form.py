@@ -14,7 +14,7 @@ from matchlake.functions.dates import utc_day
 from matchlake.functions.matches import OTHER_SIDE, SIDES, has_two_teams, points_for, time_order
 from matchlake.operators.ordered import OrderedGroups, number_rows
 from matchlake.operators.reshape import appearances, per_side
-from matchlake.operators.selection import finished, with_known
+from matchlake.operators.selection import finished, with_known, without_details
 
 WINDOW = 5
 
@@ -45,6 +45,11 @@ def with_form(matches: DataFrame, by: Sequence[str] = (), window: int = WINDOW)
     return rows.withColumn("home_advantage", F.lit(1))
 
 
+def model_form(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``with_form`` without the columns that no model needs."""
+    return with_form(without_details(matches), by)
+
+
 def _side_form(side: str, size: int, window: WindowSpec) -> dict[str, Column]:
     before = window.rowsBetween(-size, -1)
     values = (points_for(side), f"{side}_goals", f"{OTHER_SIDE[side]}_goals")
@@ -63,8 +68,9 @@ def form_features(matches: DataFrame, window: int = WINDOW) -> DataFrame:
     """The features of every finished match, numbered in time order as ``finished_no``."""
     featured = with_form(matches, window=window)
     described = ["match_id", "match_date", "league_code", "home_team", "away_team", "result"]
-    numbered = number_rows(featured, form_order(featured), "finished_no")
-    return numbered.select("finished_no", *described, *FEATURES)
+    shown = [*described, *FEATURES]
+    numbered = number_rows(featured, form_order(featured), "finished_no", shown)
+    return numbered.select("finished_no", *shown)
 
 
 def latest_form(featured: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -93,7 +99,7 @@ def overall_form(matches: DataFrame, window: int = WINDOW) -> DataFrame:
 
     log = appearances(finished(matches, ["match_date"]).where(has_two_teams()))
     return (
-        OrderedGroups.of(log, ["team"], time_order(matches))
+        OrderedGroups.of(log, ["team"], time_order(without_details(matches)))
         .numbered("appearance_no")
         .looking_back(window, before_kick_off)
         .rows()

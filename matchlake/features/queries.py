@@ -19,7 +19,7 @@ def overall_form_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's latest complete home and away form."""
-    return form.latest_form(form.with_form(read_matches(spark, data_dir)))
+    return form.latest_form(form.model_form(read_matches(spark, data_dir)))
 
 
 def fixture_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,11 @@ def point_in_time_fixture_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixtures.form_as_requested(requests, read_matches(spark, data_dir))
 
 
+def picker_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sorted menu of teams that each league offers for predictions."""
+    return fixtures.picker_options(read_matches(spark, data_dir))
+
+
 def candidate_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairings that can be offered for prediction in each competition and season."""
     return fixtures.candidate_fixtures(read_matches(spark, data_dir))

@@ -15,6 +15,9 @@ from matchlake.operators.selection import finished, with_known
 TRAIN_SHARE = Fraction(4, 5)
 MIN_EXAMPLES = 10
 
+# What an example keeps of its match besides the features and the label.
+_FACTS = ("match_id", "match_date", "league_code", "season", "home_goals", "away_goals", "result")
+
 
 class NotEnoughDataError(ValueError):
     """There are too few complete matches to train on."""
@@ -60,9 +63,15 @@ def labelled(featured: DataFrame) -> DataFrame:
     return with_known(featured, ["result", *FEATURES]).withColumn("label", label.cast("int"))
 
 
+def numbered_examples(featured: DataFrame) -> DataFrame:
+    """The labelled ``with_form`` rows, stored, with their ``row_no`` in time order."""
+    kept = [*[name for name in _FACTS if name in featured.columns], *FEATURES, "label"]
+    return number_rows(labelled(featured), form_order(featured), "row_no", kept)
+
+
 def temporal_split(featured: DataFrame, share: Fraction = TRAIN_SHARE) -> TimeSplit:
     """Number the labelled ``with_form`` rows in time order and cut them exactly at ``share``."""
-    examples = number_rows(labelled(featured), form_order(featured), "row_no")
+    examples = numbered_examples(featured)
     count = examples.count()
     if count < MIN_EXAMPLES:
         raise NotEnoughDataError(f"Training needs {MIN_EXAMPLES} complete matches, found {count}")

@@ -1,5 +1,7 @@
 """Small path operations on any file system that Spark is configured for."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +36,26 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def has_name_starting(spark: SparkSession, folder: str, prefix: str) -> bool:
+    """Whether ``folder`` is a folder in which some entry's name starts with ``prefix``."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", join(folder, prefix))
+    system, pattern = locate(spark, f"{literal}*")
+    return bool(system.globStatus(pattern))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is already there."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new, unused path on the same file system."""
+    system, location = locate(spark, source)
+    if not system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its folder, unless it is already there."""
     system, location = locate(spark, path)

@@ -17,7 +17,9 @@ from matchlake import filesystem
 from matchlake.features.form import FEATURES
 from matchlake.functions.matches import RESULTS
 from matchlake.schemas import TEXT, record
-from matchlake.sources.tables import small_table, store_report
+from matchlake.session import shuffle_partitions
+from matchlake.sources.literals import small_table
+from matchlake.sources.tables import store_report
 
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
@@ -31,10 +33,27 @@ FOREST_DEPTH = 5
 _MODEL_CLASSES = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestClassificationModel}
 _CURRENT = record(algorithm=TEXT)
 
-_MIN_ROWS_PER_TASK = 10_000
+# The fewest examples that are worth a task of their own, and the most that one should hold.
+_MIN_ROWS_PER_TASK = {LOGISTIC: 150_000, FOREST: 10_000}
 _MAX_ROWS_PER_TASK = 500_000
 
 
+class _ForestModel(RandomForestClassificationModel):
+    """A forest that wraps its trees in Python objects only on request.
+
+    PySpark otherwise does so after every fit, which takes longer than fitting a small league.
+    """
+
+    @property
+    def trees(self):
+        return super().trees
+
+
+class _Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 @dataclass(frozen=True)
 class OutcomeModel:
     """A fitted classifier over ``FEATURES``."""
@@ -61,7 +80,7 @@ class OutcomeModel:
         )
 
     def save(self, folder: str) -> str:
-        """Store the model under its algorithm's name as the folder's current one; return its path."""
+        """Store the model under its algorithm's name and mark it as current; return its path."""
         path = _model_path(folder, self.algorithm)
         self.fitted.write().overwrite().save(path)
         current = small_table(SparkSession.active(), [{"algorithm": self.algorithm}], _CURRENT)
@@ -94,12 +113,12 @@ def fit_logistic(examples: DataFrame, count: int) -> OutcomeModel:
     estimator = LogisticRegression(
         family="multinomial", regParam=1 / count, standardization=False, maxIter=1000
     )
-    return OutcomeModel(LOGISTIC, estimator.fit(_training_rows(examples, count)))
+    return OutcomeModel(LOGISTIC, estimator.fit(_training_rows(examples, count, LOGISTIC)))
 
 
 def fit_forest(examples: DataFrame, count: int, depth: int = FOREST_DEPTH) -> OutcomeModel:
     """Fit a random forest of 100 trees, at most ``depth`` deep, on ``count`` examples."""
-    estimator = RandomForestClassifier(
+    estimator = _Forest(
         numTrees=100,
         maxDepth=depth,
         impurity="gini",
@@ -109,25 +128,20 @@ def fit_forest(examples: DataFrame, count: int, depth: int = FOREST_DEPTH) -> Ou
         checkpointInterval=-1,
         maxMemoryInMB=512,
     )
-    return OutcomeModel(FOREST, estimator.fit(_training_rows(examples, count)))
+    return OutcomeModel(FOREST, estimator.fit(_training_rows(examples, count, FOREST)))
 
 
-def _training_rows(examples: DataFrame, count: int) -> DataFrame:
+def _training_rows(examples: DataFrame, count: int, algorithm: str) -> DataFrame:
     """Vectors and labels in a layout that depends on ``row_no`` alone.
 
     Bootstrap draws follow the layout, so this is what makes a seeded fit repeatable, also when a
     task is run again. Declaring the three labels keeps a result that never occurs in the model.
     """
-    usual = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = max(
-        min(usual, math.ceil(count / _MIN_ROWS_PER_TASK)), math.ceil(count / _MAX_ROWS_PER_TASK)
-    )
+    usual = shuffle_partitions(examples.sparkSession)
+    worthwhile = min(usual, math.ceil(count / _MIN_ROWS_PER_TASK[algorithm]))
+    n_tasks = max(worthwhile, math.ceil(count / _MAX_ROWS_PER_TASK))
     labels = {"ml_attr": {"type": "nominal", "vals": list(RESULTS)}}
-    return (
-        examples.repartition(n_tasks, "row_no")
-        .sortWithinPartitions("row_no")
-        .select(
-            feature_vector().alias("features"),
-            F.expr("double(label)").alias("label", metadata=labels),
-        )
+    laid_out = examples.repartition(n_tasks, "row_no") if n_tasks > 1 else examples.coalesce(1)
+    return laid_out.sortWithinPartitions("row_no").select(
+        feature_vector().alias("features"), F.expr("double(label)").alias("label", metadata=labels)
     )

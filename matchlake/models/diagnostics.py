@@ -7,15 +7,14 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.features.form import FEATURES, form_order
-from matchlake.features.training import MIN_EXAMPLES, TimeSplit, labelled
+from matchlake.features.form import FEATURES
+from matchlake.features.training import MIN_EXAMPLES, TimeSplit, numbered_examples
 from matchlake.functions.matches import RESULTS
 from matchlake.models.classifiers import PROBABILITIES, OutcomeModel, fit_forest, fit_logistic
 from matchlake.models.selection import Trial, most_accurate, run_trials
-from matchlake.operators.ordered import number_rows
 from matchlake.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, record
 from matchlake.session import concurrently
-from matchlake.sources.tables import small_table
+from matchlake.sources.literals import small_table
 
 _FOLDS = record(
     season=LONG, n_train=LONG, n_test=LONG, log_loss=DOUBLE, accuracy=DOUBLE, test_baseline=DOUBLE
@@ -54,8 +53,7 @@ def walk_forward(featured: DataFrame) -> DataFrame:
     A season is tested once those hold enough examples and all three results.
     """
     spark = featured.sparkSession
-    in_seasons = labelled(featured).where("season IS NOT NULL")
-    examples = number_rows(in_seasons, form_order(featured), "row_no")
+    examples = numbered_examples(featured.where("season IS NOT NULL"))
     seasons = examples.groupBy("season").agg(
         *[F.count_if(F.col("result") == result) for result in RESULTS]
     )

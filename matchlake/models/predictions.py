@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matchlake.features import fixtures
 from matchlake.features.fixtures import PAIRING, with_stored_form
-from matchlake.features.form import latest_form, with_form
+from matchlake.features.form import latest_form, model_form
 from matchlake.features.training import MIN_EXAMPLES, TimeSplit, temporal_split
 from matchlake.functions.matches import (
     POINTS_FOR_DRAW,
@@ -40,7 +40,7 @@ class History(NamedTuple):
     @classmethod
     def of(cls, matches: DataFrame) -> "History":
         """Compute rolling form once, for both the training set and the lookup table."""
-        featured = materialize(with_form(matches))
+        featured = materialize(model_form(matches))
         return cls(temporal_split(featured), materialize(latest_form(featured)))
 
     def logistic_model(self) -> OutcomeModel:

@@ -5,17 +5,23 @@ A model that is saved goes to ``model_folder``, by default a new one in the shar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.features.form import with_form
+from matchlake.features.form import model_form
 from matchlake.features.training import TimeSplit, temporal_split
 from matchlake.models import diagnostics, goals, predictions, selection
 from matchlake.models.classifiers import OutcomeModel, fit_forest, fit_logistic
 from matchlake.models.predictions import History
+from matchlake.operators.scopes import in_both_scopes
 from matchlake.scratch import new_folder
 from matchlake.sources.tables import read_matches, read_table
 
 
 def _pooled_split(spark: SparkSession, data_dir: str) -> TimeSplit:
-    return temporal_split(with_form(read_matches(spark, data_dir)))
+    return temporal_split(model_form(read_matches(spark, data_dir)))
+
+
+def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accuracy of always predicting a home win, for every league and overall."""
+    return selection.baselines(in_both_scopes(read_matches(spark, data_dir)), ["scope"])
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +55,7 @@ def league_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model's figures for each season, trained on earlier seasons only."""
-    return diagnostics.walk_forward(with_form(read_matches(spark, data_dir)))
+    return diagnostics.walk_forward(model_form(read_matches(spark, data_dir)))
 
 
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.features.form import FEATURES, form_order, with_form
+from matchlake.features.form import FEATURES, form_order, model_form
 from matchlake.features.training import MIN_EXAMPLES, TimeSplit, labelled
 from matchlake.functions.matches import RESULTS, is_finished, result_is
 from matchlake.functions.numbers import or_zero
@@ -17,7 +17,7 @@ from matchlake.operators.ordered import OrderedGroups
 from matchlake.schemas import BOOLEAN, DOUBLE, LONG, TEXT, record
 from matchlake.scratch import materialize
 from matchlake.session import concurrently
-from matchlake.sources.tables import small_table
+from matchlake.sources.literals import small_table
 
 Fit = Callable[[DataFrame, int], OutcomeModel]
 
@@ -131,8 +131,8 @@ def comparison(trials: Sequence[Trial], matches: DataFrame) -> DataFrame:
 
 
 def league_form(matches: DataFrame) -> DataFrame:
-    """``with_form`` rows in which no league's matches affect another's."""
-    return materialize(with_form(matches, by=["league_code"]))
+    """``model_form`` rows in which no league's matches affect another's."""
+    return materialize(model_form(matches, by=["league_code"]))
 
 
 def league_splits(featured: DataFrame) -> dict[str, TimeSplit]:

@@ -24,7 +24,9 @@ SLICE = "_slice"
 _ROW_BITS = 33
 
 
-def _lined_up(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _lined_up(
+    rows: DataFrame, order: Sequence[Column | str], keep: Sequence[str] = ("*",)
+) -> DataFrame:
     """Sort across the cluster and store the rows with a ``LINE`` that increases along the order.
 
     The input partition is the last sort key. It spreads a mass of identical rows over many tasks
@@ -35,7 +37,7 @@ def _lined_up(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         .repartitionByRange(*order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
-        .withColumn(LINE, F.monotonically_increasing_id())
+        .select(*keep, F.monotonically_increasing_id().alias(LINE))
     )
 
 
@@ -44,13 +46,15 @@ def cut_into_slices(rows: DataFrame, order: Sequence[Column | str], max_rows: in
     return _lined_up(rows, order).withColumn(SLICE, F.expr(f"{LINE} div {max_rows}"))
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number a whole table from 1 in the given order, without gaps.
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, keep: Sequence[str] = ("*",)
+) -> DataFrame:
+    """The ``keep`` columns of a whole table, numbered from 1 in the given order without gaps.
 
     Each partition of the sorted table numbers its own rows, and adds the sizes of those before
     it. Only one count per partition leaves the executors.
     """
-    lined = _lined_up(rows, order)
+    lined = _lined_up(rows, order, keep)
     partition = F.shiftright(LINE, _ROW_BITS).cast("int")
     sizes = dict(lined.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)

@@ -1,4 +1,4 @@
-"""Filters over the match table. All of them reach the Parquet scan."""
+"""Choices of rows and columns from the match table. All of them reach the Parquet scan."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -23,6 +23,15 @@ def finished(matches: DataFrame, known: Sequence[str] = ()) -> DataFrame:
     return with_known(matches.where(is_finished()), known)
 
 
+def without_details(matches: DataFrame) -> DataFrame:
+    """Drop the referee and venue, a good part of each row, before putting matches in time order.
+
+    They only order rows that agree in kick-off, id, teams, goals and result, so a calculation on
+    those columns comes out the same without them.
+    """
+    return matches.drop("referee", "venue")
+
+
 def of_league(matches: DataFrame, league_code: str | None) -> DataFrame:
     """One league's matches; all of them for None, ``ALL_LEAGUES`` or a table without leagues."""
     if league_code in (None, ALL_LEAGUES) or "league_code" not in matches.columns:

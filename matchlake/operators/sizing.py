@@ -10,8 +10,8 @@ MAX_GROUP_ROWS = "spark.matchlake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
 
 _BUCKETS = 2**20
-_TIMES_THE_MEAN = 4
-_MAX_LISTED_BUCKETS = 4_096
+_LISTED_BUCKETS = 4_096
+_MAX_STRETCH = 100
 
 
 class SizeSplit(NamedTuple):
@@ -33,28 +33,22 @@ def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> SizeSplit:
     """Set apart the groups that are too large for one task. Null keys form groups too.
 
     One pass over the key columns counts rows per hash bucket, which bounds the size of every
-    group in the bucket. Only bucket numbers come back, so the cost does not depend on how many
-    groups there are. On tables so big that an average bucket nears the limit, the limit rises to
-    a few millionths of the table. A small group that shares a bucket with a large one counts as
-    large, which costs time but changes no result.
+    group in the bucket. Only the few thousand fullest buckets come back. On tables so big that all
+    of those pass the limit, the limit stretches to twice the least of them, up to a hundredfold.
+    A small group may thus count as large, which costs time but changes no result.
     """
-    floor = max_group_rows(rows.sparkSession)
+    limit = max_group_rows(rows.sparkSession)
     bucket = f"pmod(xxhash64({', '.join(f'`{key}`' for key in keys)}), {_BUCKETS})"
-    crowded = f"collect_list(CASE WHEN count > {floor} THEN struct(count, bucket) END)"
-    n_rows, fullest = (
-        rows.groupBy(F.expr(f"{bucket} AS bucket"))
-        .count()
-        .selectExpr(
-            "coalesce(sum(count), 0)",
-            f"slice(sort_array({crowded}, false), 1, {_MAX_LISTED_BUCKETS + 1})",
-        )
-        .first()
-    )
-    limit = max(floor, _TIMES_THE_MEAN * n_rows // _BUCKETS)
-    overfull = [str(number) for count, number in fullest if count > limit]
+    sizes = rows.groupBy(F.expr(f"{bucket} AS bucket")).count()
+    fullest = dict(sizes.where(f"count > {limit}").orderBy(F.desc("count")).take(_LISTED_BUCKETS))
+    if len(fullest) == _LISTED_BUCKETS:
+        stretched = 2 * min(fullest.values())
+        if stretched > _MAX_STRETCH * limit:
+            return SizeSplit(rows.limit(0), rows, _MAX_STRETCH * limit)
+        limit = stretched
+
+    overfull = [str(number) for number, count in fullest.items() if count > limit]
     if not overfull:
         return SizeSplit(rows, None, limit)
-    if len(overfull) > _MAX_LISTED_BUCKETS:
-        return SizeSplit(rows.limit(0), rows, limit)
     is_large = F.expr(f"{bucket} IN ({', '.join(overfull)})")
     return SizeSplit(rows.where(~is_large), rows.where(is_large), limit)

@@ -9,10 +9,10 @@ from matchlake.curation.validate import valid_matches
 from matchlake.curation.versions import newest_valid
 from matchlake.plans.results import JobResult, summarize
 from matchlake.quality.serving import dataset_counts
-from matchlake.schemas import MATCHES
 from matchlake.sources.entries import explode_entries
-from matchlake.sources.partitioned import PartitionedTable, match_table
+from matchlake.sources.partitioned import match_table
 from matchlake.sources.raw_folder import scan_folder
+from matchlake.sources.tables import serving_table
 
 # Of two entries for one match, the one that is greater in these columns is the newer. A file that
 # is not in a day's folder has no run date and counts as oldest.
@@ -43,22 +43,14 @@ def build_curated_table(
     return JobResult(curated.read(), summarize("Built", dataset_counts(matches)))
 
 
-def serving_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    """The exported matches: one folder per league, which together read as the combined table.
-
-    It lies where ``read_matches`` looks, so ``folder`` can be given to any report or model.
-    """
-    path = filesystem.join(folder, "curated_matches.parquet")
-    return PartitionedTable(spark, path, MATCHES, ("league_code",))
-
-
 def export_serving_table(
     spark: SparkSession, raw_folder: str, output_folder: str, strict: bool = False
 ) -> JobResult:
     """Export the newest valid version of each stored match, in place of the earlier export.
 
     Leagues without data are left out. If no league has any, the job fails and the earlier export
-    stays. The summary counts matches per league and overall.
+    stays. The summary counts matches per league and overall. Any report or model can take
+    ``output_folder`` as its data folder.
     """
     matches = _file_matches(spark, raw_folder, strict)
     if valid_matches(matches).isEmpty():

@@ -11,9 +11,9 @@ from matchlake.curation.versions import newest_valid
 from matchlake.functions.matches import is_finished
 from matchlake.plans.results import JobResult, summarize
 from matchlake.schemas import TEXT, record
+from matchlake.sources.literals import small_table
 from matchlake.sources.partitioned import match_table
 from matchlake.sources.raw_zone import ENTRY_VERSION, RawZone
-from matchlake.sources.tables import small_table
 
 
 def landed_matches(zone: RawZone) -> DataFrame:

@@ -62,6 +62,5 @@ def reload_season(table: PartitionedTable, raw: DataFrame, season: int) -> DataF
 
     A league for which the snapshots hold nothing of that season keeps what it has.
     """
-    table.recover()
     table.replace_partitions(current_matches(raw).where(F.col("season") == season))
     return table.read()

@@ -6,7 +6,6 @@ import uuid
 from pyspark.sql import DataFrame
 
 from matchlake import filesystem
-from matchlake.plans.export import serving_table
 from matchlake.plans.ingest import landed_matches
 from matchlake.reports.goals import ROUND_ORDER, goals_per_round, top_scorers
 from matchlake.reports.outcomes import home_advantage
@@ -14,7 +13,7 @@ from matchlake.reports.standings import standings
 from matchlake.session import concurrently
 from matchlake.sources.partitioned import match_table
 from matchlake.sources.raw_zone import RawZone
-from matchlake.sources.tables import store_report
+from matchlake.sources.tables import serving_table, store_report
 
 log = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.curation.versions import current_matches
-from matchlake.features.form import with_form
+from matchlake.features.form import model_form
 from matchlake.features.training import NotEnoughDataError, temporal_split
 from matchlake.models.selection import best_trial, with_baseline_gain
 from matchlake.schemas import MATCH_COLUMNS
@@ -43,7 +43,7 @@ def train_league(raw: DataFrame, league_code: str, model_folder: str) -> Trainin
     matches = materialize(current.select(*MATCH_COLUMNS))
     if matches.isEmpty():
         raise NotEnoughDataError(f"The snapshots hold no valid match of league {league_code}")
-    winner = best_trial(temporal_split(with_form(matches)))
+    winner = best_trial(temporal_split(model_form(matches)))
     report = with_baseline_gain(matches, [{"league_code": league_code, **winner.metrics()}])
     return TrainingResult(
         winner.model.save(model_folder),

@@ -51,3 +51,13 @@ def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing fields and repeated matches by league and season."""
     return serving.field_coverage(read_matches(spark, data_dir))
+
+
+def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt team names, each with the spelling that it should probably have."""
+    return serving.name_variants(read_matches(spark, data_dir))
+
+
+def conflicting_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches that the serving table holds with more than one final score."""
+    return serving.conflicting_results(read_matches(spark, data_dir))

@@ -1,10 +1,14 @@
-"""How complete the serving table is."""
+"""How complete and consistent the serving table is."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.matches import is_finished
+from matchlake.operators.reshape import appearances
 from matchlake.operators.scopes import totals_by_scope
+from matchlake.operators.selection import finished
+from matchlake.operators.top import first_rows
+from matchlake.scratch import materialize
 
 
 def dataset_counts(matches: DataFrame) -> DataFrame:
@@ -35,3 +39,39 @@ def field_coverage(matches: DataFrame) -> DataFrame:
         *[F.count_if(test).alias(name) for name, test in gaps.items()],
         (F.count("match_id") - F.count_distinct("match_id")).alias("surplus_rows"),
     )
+
+
+def name_variants(matches: DataFrame) -> DataFrame:
+    """Team names that differ from a commoner one only in case, outer spaces or Unicode form.
+
+    Teams are keyed by name, so each such variant takes matches away from a club's standings and
+    form. ``usual_name`` is the league's commonest spelling, the smaller one on a tie.
+    """
+    club = ["league_code", "club"]
+    spellings = materialize(
+        appearances(matches)
+        .where("team IS NOT NULL")
+        .groupBy("league_code", "team")
+        .agg(F.count("*").alias("appearances"))
+    ).withColumn("club", F.collate(F.trim("team"), "UNICODE_CI"))
+    usual = first_rows(spellings, club, [F.desc("appearances"), "team"], 1).selectExpr(
+        *club, "team AS usual_name", "appearances AS usual_appearances"
+    )
+    return spellings.join(usual, club).where("team <> usual_name").drop("club")
+
+
+def conflicting_results(matches: DataFrame) -> DataFrame:
+    """Matches that are stored as finished with several scores, all of which reports count."""
+    return (
+        finished(matches, ["match_id", "home_goals", "away_goals"])
+        .groupBy("match_id", "home_goals", "away_goals")
+        .count()
+        .withColumn("winner", F.signum(F.col("home_goals") - F.col("away_goals")))
+        .groupBy("match_id")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.count("*").alias("n_scores"),
+            (F.min("winner") != F.max("winner")).alias("outcome_differs"),
+        )
+        .where("n_scores > 1")
+    )

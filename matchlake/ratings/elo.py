@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.matches import has_two_teams, time_order
 from matchlake.operators.ordered import LINE, SLICE, cut_into_slices
-from matchlake.operators.selection import finished
+from matchlake.operators.selection import finished, without_details
 from matchlake.ratings.groups import independent_pools
 from matchlake.schemas import DOUBLE, LONG, TEXT, record
 from matchlake.scratch import materialize
-from matchlake.sources.tables import empty_table
+from matchlake.sources.literals import empty_table
 
 # The home side's score for each result.
 _HOME_SCORE = {"H": 1.0, "D": 0.5, "A": 0.0}
@@ -69,9 +69,9 @@ def elo_ratings(matches: DataFrame, rules: EloRules = EloRules()) -> DataFrame:
     Teams that never meet, even through others, cannot affect each other, so such pools are
     replayed side by side. A pool that is too large for a task is replayed in slices of time.
     """
-    order = time_order(matches)
+    games = without_details(finished(matches, ["result", "match_date"]).where(has_two_teams()))
+    order = time_order(games)
     pool = ["league_code", "pool"]
-    games = finished(matches, ["result", "match_date"]).where(has_two_teams())
     small, large, limit = independent_pools(games, ["league_code"], ("home_team", "away_team"))
 
     def replay_pool(pool_games: pd.DataFrame) -> pd.DataFrame:

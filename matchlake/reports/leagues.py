@@ -53,3 +53,8 @@ def league_summary(
         .withColumn("display_order", F.when(place > 0, place).cast("int"))
     )
     return with_league_name(summary, league_names)
+
+
+def in_dashboard_order(summary: DataFrame) -> DataFrame:
+    """The listed leagues of a ``league_summary``, sorted as the dashboard shows them."""
+    return summary.where("display_order IS NOT NULL").orderBy("display_order")

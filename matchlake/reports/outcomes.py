@@ -1,9 +1,10 @@
 """How often the home side wins: by competition, by season and by referee."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.matches import result_is
+from matchlake.curation.versions import current_matches
+from matchlake.functions.matches import result_is, result_of
 from matchlake.functions.numbers import percentage, round_half_away, totals
 from matchlake.operators.ordered import number_rows
 from matchlake.operators.selection import finished
@@ -88,3 +89,21 @@ def referee_report(matches: DataFrame) -> DataFrame:
         .select("league_code", "referee", "n_matches", *rates(""))
         .join(per_league, "league_code")
     )
+
+
+def half_time_turnarounds(raw: DataFrame) -> DataFrame:
+    """Per league, how matches ended given how they stood at half time.
+
+    The match table drops the half-time score, so this reads the current raw versions.
+    ``share_pct`` adds up to 100 over the endings of one half-time state.
+    """
+    at_break = result_of(F.col("score.half_time.home"), F.col("score.half_time.away"))
+    current = current_matches(raw.withColumn("half_time_result", at_break), ["half_time_result"])
+    # The window sees at most three rows, one per ending.
+    endings = Window.partitionBy("league_code", "half_time_result")
+    return (
+        finished(current, ["half_time_result", "result"])
+        .groupBy("league_code", "half_time_result", "result")
+        .agg(F.count("*").alias("n_matches"))
+        .withColumn("share_pct", F.col("n_matches") * 100.0 / F.sum("n_matches").over(endings))
+    )

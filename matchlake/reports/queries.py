@@ -78,6 +78,11 @@ def referee_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.referee_report(read_matches(spark, data_dir))
 
 
+def half_time_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a half-time lead holds, per league."""
+    return outcomes.half_time_turnarounds(read_table(spark, data_dir, "raw_matches"))
+
+
 def standings_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked standings with crests, for every league and overall."""
     crests = read_table(spark, data_dir, "team_crests")

@@ -5,8 +5,9 @@ are known still count.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlake.functions.dates import week_monday
@@ -16,8 +17,10 @@ from matchlake.operators.ordered import rank_within
 from matchlake.operators.reshape import appearances
 from matchlake.operators.scopes import in_both_scopes
 from matchlake.operators.selection import finished, with_known
+from matchlake.operators.sizing import split_by_group_size
 from matchlake.operators.top import first_rows
 from matchlake.scratch import materialize
+from matchlake.session import shuffle_partitions
 
 # A table can cover a team's matches on both sides, at home only or away only.
 VIEWS = ("both", "home", "away")
@@ -25,6 +28,9 @@ VIEWS = ("both", "home", "away")
 # The figures that simply add up over matches. The rest of a table follows from them.
 TALLIES = ("won", "drawn", "lost", "goals_for", "goals_against")
 
+_SEASON_WEEK = (*COMPETITION_SEASON, "round_week")
+_PROGRESS = ("played", "points", "goals_for", "goal_diff")
+
 
 def table_order() -> list[Column]:
     """Points, goal difference and goals scored, all descending, then the team's name."""
@@ -145,31 +151,43 @@ def season_champions(matches: DataFrame) -> DataFrame:
 def standings_progression(matches: DataFrame) -> DataFrame:
     """Every season's table after each playing week, with the places each team gained that week.
 
-    A team is listed from the season's first week, even before it has played. The lists and the
-    per-team windows here hold one item per week, so the calendar bounds their size.
+    A team is listed from the season's first week, even before it has played. A season that passes
+    the size check is worked out in one partition; a larger one is spread by team and by week.
+    """
+    dated = with_known(matches, [*COMPETITION_SEASON, "match_date"])
+    per_week = tally(dated.withColumn("round_week", week_monday("match_date")), _SEASON_WEEK)
+    weekly = table_from(per_week, _SEASON_WEEK).select(*_SEASON_WEEK, "team", *_PROGRESS)
+    small, large, _ = split_by_group_size(materialize(weekly), COMPETITION_SEASON)
+
+    position = F.row_number().over(Window.partitionBy(*_SEASON_WEEK).orderBy(*table_order()))
+    parts = [_totals_by_week(small, COMPETITION_SEASON).withColumn("rank", position.cast("bigint"))]
+    if large is not None:
+        spread = _totals_by_week(large, [*COMPETITION_SEASON, "team"])
+        parts.append(rank_within(spread, _SEASON_WEEK, table_order()))
+    gained = F.lag("rank").over(_weeks_of_team()) - F.col("rank")
+    return reduce(DataFrame.union, [part.withColumn("places_gained", gained) for part in parts])
+
+
+def _weeks_of_team() -> WindowSpec:
+    return Window.partitionBy(*COMPETITION_SEASON, "team").orderBy("round_week")
+
+
+def _totals_by_week(weekly: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Each team's running totals in every playing week of its season, idle or not.
+
+    The lists and windows here hold one item per week, so the calendar bounds their size.
     """
     season = list(COMPETITION_SEASON)
-    figures = ["played", "points", "goals_for", "goal_diff"]
-    dated = with_known(matches, [*season, "match_date"]).withColumn(
-        "round_week", week_monday("match_date")
-    )
-    by_week = [*season, "round_week"]
-    weekly = materialize(
-        table_from(tally(dated, by_week), by_week).select(*by_week, "team", *figures)
-    )
     calendar = weekly.groupBy(*season).agg(F.collect_set("round_week").alias("weeks"))
-    diary = F.map_from_entries(F.collect_list(F.struct("round_week", F.struct(*figures))))
+    diary = F.map_from_entries(F.collect_list(F.struct("round_week", F.struct(*_PROGRESS))))
     teams = weekly.where("team IS NOT NULL").groupBy(*season, "team").agg(diary.alias("diary"))
-
-    every_week = F.transform(
-        "weeks", lambda week: F.struct(week.alias("round_week"), F.col("diary")[week].alias("gain"))
-    )
-    career = Window.partitionBy(*season, "team").orderBy("round_week")
-    so_far = [or_zero(F.sum(f"gain.{name}").over(career)).alias(name) for name in figures]
-    tables = (
+    every_week = F.expr("transform(weeks, week -> struct(week AS round_week, diary[week] AS gain))")
+    so_far = [
+        or_zero(F.sum(f"gain.{name}").over(_weeks_of_team())).alias(name) for name in _PROGRESS
+    ]
+    return (
         teams.join(calendar, season)
+        .repartition(shuffle_partitions(weekly.sparkSession), *partition_by)
         .select(*season, "team", F.inline(every_week))
-        .select(*by_week, "team", *so_far)
+        .select(*_SEASON_WEEK, "team", *so_far)
     )
-    ranked = rank_within(tables, by_week, table_order())
-    return ranked.withColumn("places_gained", F.lag("rank").over(career) - F.col("rank"))

@@ -7,7 +7,7 @@ from matchlake.functions.matches import has_two_teams, time_order
 from matchlake.functions.numbers import total
 from matchlake.operators.ordered import OrderedGroups
 from matchlake.operators.reshape import appearances
-from matchlake.operators.selection import finished
+from matchlake.operators.selection import finished, without_details
 
 
 def match_log(matches: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def team_streaks(matches: DataFrame) -> DataFrame:
         for name, outcome in (("win", "W"), ("draw", "D"), ("loss", "L"))
     }
     runs = (
-        OrderedGroups.of(log, ["team"], time_order(matches))
+        OrderedGroups.of(log, ["team"], time_order(without_details(matches)))
         .numbered("game_no")
         .looking_back(4, recent)
         .running(F.max, **latest)

@@ -15,6 +15,10 @@ LIBRARY_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even where the next step has to shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Few bytes can still mean thousands of folders to write, so keep small shuffles parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Snapshot files are a few kilobytes each, so let one task open hundreds of them.
+    "spark.sql.files.openCostInBytes": "512k",
     # Unlike the legacy type, this one has statistics, so date filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -46,6 +50,15 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's usual partition count.
+
+    Naming it in a repartition stops Spark from merging partitions that are small now but will
+    grow, or cost much per row.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 from matchlake import filesystem
 from matchlake.schemas import BOOLEAN, MATCHES, record
 from matchlake.scratch import materialize
-from matchlake.sources.tables import empty_table
+from matchlake.session import apply_defaults
+from matchlake.sources.literals import empty_table
 
 # An overwrite reaches only partitions that receive rows. One that loses its last row is therefore
 # given a placeholder row with this flag, which read() hides.
@@ -44,11 +45,11 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether any partition has been written."""
-        prefix = f"{self.partition_by[0]}="
-        return any(name.startswith(prefix) for name in filesystem.names_in(self.spark, self.path))
+        return filesystem.has_name_starting(self.spark, self.path, f"{self.partition_by[0]}=")
 
     def read(self) -> DataFrame:
         """The table's rows; none if it has not been written yet."""
+        apply_defaults(self.spark)
         if not self.exists():
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self._flagged_schema()).option("mode", "FAILFAST")
@@ -56,28 +57,29 @@ class PartitionedTable:
         return rows.where(F.isnull(VACANT)).select(*self.schema.names)
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._overwrite(rows.select(*self.schema.names), "static")
+        """Make ``rows`` the whole table. The old rows stay until the new ones are computed."""
+        self.replace_where(rows, F.lit(True))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall, and no others."""
-        self._overwrite(rows.select(*self.schema.names), "dynamic")
+        self.recover()
+        self._overwrite(rows.select(*self.schema.names))
 
     def replace_where(self, rows: DataFrame, covered: Column) -> None:
         """Make ``rows`` the only content of all partitions that satisfy ``covered``."""
+        self.recover()
+        rows = rows.select(*self.schema.names)
         if not self.exists():
-            self.replace_partitions(rows)
+            self._overwrite(rows)
             return
-        self._publish(materialize(self._with_placeholders(rows, self.read().where(covered))))
+        rows = materialize(rows)
+        vacated = materialize(self._left_empty(self.read().where(covered), rows))
+        self._overwrite(rows)
+        self._overwrite(vacated)
 
     def in_partitions_of(self, rows: DataFrame) -> Column:
-        """A condition that prunes a scan to the partitions in which ``rows`` fall.
-
-        It lists one value per folder, as the scan's own file listing does.
-        """
-        folder = F.to_json(F.struct(*self.partition_by))
-        folders = rows.select(*self.partition_by).distinct().select(folder).collect()
-        return folder.isin([name for (name,) in folders])
+        """A condition that prunes a scan to the partitions in which ``rows`` fall."""
+        return self._folder().isin(list(self._folders_receiving_rows(rows, rows.limit(0))))
 
     def update(self, change: Callable[[DataFrame], Change], change_id: str | None = None) -> None:
         """Apply ``change(stored rows)``, rewriting only the partitions it touches.
@@ -91,40 +93,46 @@ class PartitionedTable:
             return
         stored = self.read()
         key, added, removed = change(stored)
-        if self.exists():
-            touched = added.select(*self.partition_by).union(removed.select(*self.partition_by))
-            kept = stored.where(self.in_partitions_of(touched)).join(
-                removed.select(*key), list(key), "left_anti"
-            )
-            rows = kept.unionByName(added.select(*self.schema.names))
-            content = self._with_placeholders(rows, removed)
-        elif change_id is not None:
-            content = added.select(*self.schema.names)
-        else:
-            self.replace_partitions(added)
+        content = added.select(*self.schema.names)
+        if change_id is None and not self.exists():
+            self._overwrite(content)
             return
 
+        touched = self._folders_receiving_rows(added, removed) if self.exists() else {}
+        kept = stored.where(self._folder().isin(list(touched))).join(
+            removed.select(*key), list(key), "left_anti"
+        )
         attempt = uuid.uuid4().hex
         name = f"{change_id or attempt}.{attempt}"
-        staging = filesystem.join(self.path, "_staged", name)
-        content.write.parquet(staging)
-        filesystem.touch(self.spark, filesystem.join(staging, "_COMPLETE"))
+        content.unionByName(kept).write.parquet(self._staged(name, "rows"))
+        if not all(touched.values()):
+            vacated = self._left_empty(removed, self._read_staged(name, "rows"))
+            vacated.write.parquet(self._staged(name, "vacated"))
+        filesystem.touch(self.spark, self._staged(name, "complete"))
         self._apply_staged(name)
-        system, own_staging = filesystem.locate(self.spark, staging)
+        system, own_staging = filesystem.locate(self.spark, self._staged(name))
         system.delete(own_staging, True)
 
     def recover(self) -> None:
         """Finish an update that was stopped after it had staged its content."""
-        for name in filesystem.names_in(self.spark, filesystem.join(self.path, "_staged")):
+        for name in filesystem.names_in(self.spark, self._staged()):
             self._apply_staged(name)
 
     def _apply_staged(self, name: str) -> None:
-        staging = filesystem.join(self.path, "_staged", name)
         change_id = name.rpartition(".")[0]
-        complete = filesystem.exists(self.spark, filesystem.join(staging, "_COMPLETE"))
-        if complete and not self._was_applied(change_id):
-            self._publish(self.spark.read.schema(self._flagged_schema()).parquet(staging))
-            filesystem.touch(self.spark, filesystem.join(self.path, "_applied", change_id))
+        parts = filesystem.names_in(self.spark, self._staged(name))
+        if "complete" not in parts or self._was_applied(change_id):
+            return
+        self._overwrite(self._read_staged(name, "rows").drop(VACANT))
+        if "vacated" in parts:
+            self._overwrite(self._read_staged(name, "vacated"))
+        filesystem.touch(self.spark, filesystem.join(self.path, "_applied", change_id))
+
+    def _staged(self, *names: str) -> str:
+        return filesystem.join(self.path, "_staged", *names)
+
+    def _read_staged(self, name: str, part: str) -> DataFrame:
+        return self.spark.read.schema(self._flagged_schema()).parquet(self._staged(name, part))
 
     def _was_applied(self, change_id: str) -> bool:
         return filesystem.exists(self.spark, filesystem.join(self.path, "_applied", change_id))
@@ -132,26 +140,32 @@ class PartitionedTable:
     def _flagged_schema(self) -> StructType:
         return record(self.schema, **{VACANT: BOOLEAN})
 
-    def _with_placeholders(self, rows: DataFrame, leaving: DataFrame) -> DataFrame:
-        """``rows``, plus a placeholder for each partition that ``leaving`` rows may leave empty."""
-        placeholders = leaving.select(*self.partition_by, F.lit(True).alias(VACANT)).distinct()
-        return rows.select(*self.schema.names).unionByName(placeholders, allowMissingColumns=True)
-
-    def _publish(self, content: DataFrame) -> None:
-        """Write the real rows of ``content``, and placeholders only where there are none."""
-        self.replace_partitions(content.where(F.isnull(VACANT)))
-        vacated = (
-            content.groupBy(*self.partition_by)
-            .agg(F.every(F.isnotnull(VACANT)).alias(VACANT))
-            .where(VACANT)
+    def _folder(self) -> Column:
+        return F.to_json(F.struct(*self.partition_by))
+
+    def _folders_receiving_rows(self, added: DataFrame, removed: DataFrame) -> dict[str, bool]:
+        """For each partition that gains or loses rows, whether it gains any.
+
+        This fetches one value per folder, as the scan's own file listing does.
+        """
+        gains, losses = (
+            rows.select(*self.partition_by, F.lit(flag).alias("gains"))
+            for rows, flag in ((added, True), (removed, False))
         )
-        if not vacated.isEmpty():
-            self._overwrite(vacated, "dynamic")
+        folders = gains.union(losses).groupBy(*self.partition_by)
+        flagged = folders.agg(F.bool_or("gains").alias("gains"))
+        return dict(flagged.select(self._folder(), "gains").collect())
+
+    def _left_empty(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """A placeholder for each partition that has rows ``before`` and none ``after``."""
+        emptied = before.select(*self.partition_by).distinct()
+        filled = after.select(*self.partition_by).distinct()
+        return emptied.subtract(filled).withColumn(VACANT, F.lit(True))
 
-    def _overwrite(self, rows: DataFrame, partitions: str) -> None:
+    def _overwrite(self, rows: DataFrame) -> None:
         # Rebalancing gives a small partition one file and spreads a huge one over many tasks.
         writer = self._writer(rows.hint("rebalance", *self.partition_by))
-        writer.partitionBy(*self.partition_by).option("partitionOverwriteMode", partitions)
+        writer.partitionBy(*self.partition_by).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

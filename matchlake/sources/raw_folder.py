@@ -15,8 +15,9 @@ from matchlake import filesystem
 from matchlake.functions.documents import elements_at, parse_document
 from matchlake.schemas import TEXT, record
 from matchlake.scratch import materialize, new_folder
+from matchlake.session import apply_defaults
 from matchlake.sources.entries import explode_payloads
-from matchlake.sources.tables import empty_table
+from matchlake.sources.literals import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +76,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Percent escapes in paths are decoded. A missing folder counts as empty.
     """
+    apply_defaults(spark)
     if not filesystem.exists(spark, folder):
         return empty_table(spark, record(object_key=TEXT, body=TEXT))
     reader = spark.read.schema(_FILE_SCHEMA).option("recursiveFileLookup", True)

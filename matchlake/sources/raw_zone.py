@@ -29,15 +29,29 @@ SNAPSHOTS = record(
 # Of two entries for one match, the one that is greater in these columns is the newer.
 ENTRY_VERSION = ("run_date", "fetched_at", "response_id", "entry_no")
 
+_FOLDERS = ("league_code", "requested_season", "run_date")
 
-class RawZone(PartitionedTable):
-    """The stored snapshots under one path."""
 
+class _SnapshotTable(PartitionedTable):
     file_format = "json"
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Embed each body as it is; a JSON writer would quote it or rewrite its numbers."""
+        call = F.to_json(
+            F.struct("competition_id", "response_id", "fetched_at"),
+            {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
+        )
+        # In well-formed JSON a line break can only be spacing.
+        body = F.regexp_replace("body", r"[\r\n]", " ")
+        line = F.concat(F.rtrim(call, F.lit("}")), F.lit(',"body":'), body, F.lit("}"))
+        return rows.select(*self.partition_by, line.alias("value")).write.format("text")
+
+
+class RawZone:
+    """The stored snapshots under one path."""
+
     def __init__(self, spark: SparkSession, path: str):
-        folders = ("league_code", "requested_season", "run_date")
-        super().__init__(spark, str(path), SNAPSHOTS, folders)
+        self._table = _SnapshotTable(spark, str(path), SNAPSHOTS, _FOLDERS)
 
     def land(self, responses: DataFrame) -> None:
         """Store the last usable response of each fetch in place of that fetch's earlier snapshot.
@@ -45,20 +59,20 @@ class RawZone(PartitionedTable):
         Failed, malformed and empty responses are skipped, and other snapshots stay as they are.
         """
         snapshots = latest_snapshots(responses).select(*SNAPSHOTS.names)
-        if self.exists():
+        if self._table.exists():
             snapshots = materialize(snapshots)
-        self.update(lambda stored: Change(FETCH, added=snapshots, removed=snapshots))
+        self._table.update(lambda _: Change(FETCH, added=snapshots, removed=snapshots))
 
     def entries(self) -> DataFrame:
         """One row per entry of every snapshot, with the entry as a variant."""
-        return explode_entries(self.read(), listed_matches()).drop("body")
+        return explode_entries(self._table.read(), listed_matches()).drop("body")
 
     def inventory(self) -> DataFrame:
         """One row per snapshot, with its numbers of entries and its folder within the zone."""
         finished = F.filter("matches", lambda entry: printed_at(entry, "$.status") == FINISHED)
-        folders = [F.concat_ws("=", F.lit(name), name) for name in self.partition_by]
+        folders = [F.concat_ws("=", F.lit(name), name) for name in _FOLDERS]
         return (
-            self.read()
+            self._table.read()
             .withColumn("matches", listed_matches())
             .select(
                 *FETCH,
@@ -68,14 +82,3 @@ class RawZone(PartitionedTable):
                 F.concat_ws("/", *folders).alias("location"),
             )
         )
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Embed each body as it is; a JSON writer would quote it or rewrite its numbers."""
-        call = F.to_json(
-            F.struct("competition_id", "response_id", "fetched_at"),
-            {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
-        )
-        # In well-formed JSON a line break can only be spacing.
-        body = F.regexp_replace("body", r"[\r\n]", " ")
-        line = F.concat(F.rtrim(call, F.lit("}")), F.lit(',"body":'), body, F.lit("}"))
-        return rows.select(*self.partition_by, line.alias("value")).write.format("text")

@@ -1,27 +1,15 @@
 """Plain Parquet tables: the inputs in a data folder, and stored reports."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from matchlake import filesystem
-from matchlake.schemas import TABLES
+from matchlake.schemas import MATCHES, TABLES
 from matchlake.session import apply_defaults
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer recognises as empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
-
-
-def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
-    """A few computed rows, such as model metrics, as a table. Absent fields are null."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+from matchlake.sources.literals import empty_table
+from matchlake.sources.partitioned import PartitionedTable
 
 
 def read_table(
@@ -38,8 +26,17 @@ def read_table(
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
+def serving_table(spark: SparkSession, data_dir: str) -> PartitionedTable:
+    """Where jobs export matches to: a folder per league, which together read as one table."""
+    path = filesystem.join(data_dir, "curated_matches.parquet")
+    return PartitionedTable(spark, path, MATCHES, ("league_code",))
+
+
 def read_matches(spark: SparkSession, data_dir: str, missing_ok: bool = False) -> DataFrame:
-    """The serving table of matches, which reports and models read."""
+    """The matches that reports and models read: an exported ``serving_table`` or a plain one."""
+    exported = serving_table(spark, data_dir)
+    if exported.exists():
+        return exported.read()
     return read_table(spark, data_dir, "curated_matches", missing_ok)
 
 

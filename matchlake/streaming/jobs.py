@@ -26,8 +26,8 @@ class StreamJob(NamedTuple):
 def read_arrivals(
     spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The stream of Parquet files that arrive in ``inbox``."""
-    reader = spark.readStream.schema(schema)
+    """The stream of Parquet files that arrive anywhere below ``inbox``."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(inbox))
@@ -60,12 +60,16 @@ def replay(
     """
     spark = archive.sparkSession
     folder = new_folder(spark, "replay")
-    inbox = filesystem.join(folder, "inbox")
+    waiting, inbox = filesystem.join(folder, "waiting"), filesystem.join(folder, "inbox")
     shares = [part / n_deliveries for part in range(1, n_deliveries)]
     cuts = archive.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
     delivery = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    for number in range(n_deliveries):
-        archive.where(delivery == number).write.mode("append").parquet(inbox)
-        job = make_job(read_arrivals(spark, inbox, archive.schema), folder)
-        job.catch_up()
+    archive.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+
+    filesystem.make_folder(spark, inbox)
+    job = make_job(read_arrivals(spark, inbox, archive.schema), folder)
+    for name in filesystem.names_in(spark, waiting):
+        if name.startswith("delivery="):
+            filesystem.move(spark, filesystem.join(waiting, name), filesystem.join(inbox, name))
+            job.catch_up()
     return job.read()

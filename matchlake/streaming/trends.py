@@ -26,7 +26,10 @@ _WEEKS = record(
     year=INT,
 )
 
-_APPEARANCE = record(MATCHES, **dict.fromkeys(MEASURES.values(), LONG))
+# What is remembered of a match: the columns up to its result, which order it, and its values.
+_APPEARANCE = record(
+    MATCHES[: MATCHES.names.index("result") + 1], **dict.fromkeys(MEASURES.values(), LONG)
+)
 _FORM = record(
     record(team=TEXT, side=TEXT, n_matches=LONG, last_match_date=TIMESTAMP),
     record(**dict.fromkeys(MEASURES, DOUBLE)),
@@ -73,8 +76,8 @@ def team_form(
     spark = matches.sparkSession
     table = PartitionedTable(spark, filesystem.join(folder, "form"), _FORM, ["bucket"])
     key = ["team", "side"]
-    newest_first = time_order(matches, newest_first=True)
-    log = appearances(finished(matches, ["match_date"])).where("team IS NOT NULL")
+    log = appearances(finished(matches, ["match_date"])).select(*key, *_APPEARANCE.names)
+    newest_first = time_order(log, newest_first=True)
 
     def merge(batch: DataFrame, stored: DataFrame) -> Change:
         remembered = stored.select(*key, F.inline("recent"))
@@ -99,5 +102,5 @@ def team_form(
     def apply(batch: DataFrame, name: str) -> None:
         table.update(lambda stored: merge(batch, stored), name)
 
-    writer = for_each_batch(log.select(*key, *_APPEARANCE.names), folder, apply)
+    writer = for_each_batch(log.where("team IS NOT NULL"), folder, apply)
     return StreamJob(writer, lambda: table.read().drop("recent", "bucket"))

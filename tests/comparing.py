@@ -64,3 +64,15 @@ def assert_same_rows(
     for found, wanted in zip(_in_order(actual), _in_order(expected)):
         same = all(_agree(left, right, tolerance) for left, right in zip(found, wanted))
         assert same, f"{actual.column_names}\nfound  {found}\nwanted {wanted}"
+
+
+def values(rows: DataFrame, *names: str) -> list:
+    """The named columns as tuples, or one column as plain values, sorted with nulls last."""
+    tuples = [tuple(row.values()) for row in records(rows.select(*names))]
+    tuples.sort(key=lambda row: [(value is None, value) for value in row])
+    return tuples if len(names) > 1 else [value for (value,) in tuples]
+
+
+def data_files(folder: Path) -> set[str]:
+    """The relative paths of the files that Spark wrote below ``folder``."""
+    return {str(path.relative_to(folder)) for path in folder.rglob("part-*")}
