@@ -28,10 +28,14 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "league_code", *PAIRING).distinct()
 
 
-def unplayed(matches: DataFrame, statuses: Sequence[str] = UPCOMING) -> DataFrame:
-    """Rows with an id, both teams and one of ``statuses``, whose match has no finished row."""
-    waiting = with_known(matches.where(F.col("status").isin(*statuses)), ["match_id", *PAIRING])
-    return waiting.join(finished(matches).select("match_id").distinct(), "match_id", "left_anti")
+def unplayed(
+    matches: DataFrame, statuses: Sequence[str] = UPCOMING, by: Sequence[str] = ()
+) -> DataFrame:
+    """Distinct fixtures with an id, both teams and one of ``statuses`` that never finished."""
+    fixture = ["match_id", *PAIRING]
+    waiting = with_known(matches.where(F.col("status").isin(*statuses)), fixture)
+    played = finished(matches).select("match_id").distinct()
+    return waiting.select(*fixture, *by).distinct().join(played, "match_id", "left_anti")
 
 
 def pickable_teams(matches: DataFrame, by: Sequence[str] = ("league_code",)) -> DataFrame:
@@ -55,7 +59,7 @@ def candidate_fixtures(matches: DataFrame, teams_per_block: int = _TEAMS_PER_BLO
     teams = materialize(pickable_teams(matches, season))
     sizes = teams.groupBy(*season).agg(F.ceil(F.count("*") / teams_per_block).alias("n_blocks"))
     blocks = (
-        teams.join(sizes, season)
+        teams.join(materialize(sizes), season)
         .groupBy(*season, "n_blocks", F.expr("pmod(xxhash64(team), n_blocks) AS block"))
         .agg(F.collect_list("team").alias("teams"))
         .selectExpr(*season, "teams", "block", "explode(sequence(0, n_blocks - 1)) AS facing")

@@ -41,12 +41,3 @@ def text_at(document: Column | str, path: str) -> Column:
 def printed_at(document: Column | str, path: str) -> Column:
     """Whatever is at ``path`` as text, so that ``3`` and ``"3"`` read alike."""
     return F.try_variant_get(document, path, "string")
-
-
-def json_type(value: Column | str) -> Column:
-    """'object', 'array', 'string', 'boolean', 'null' or 'number'."""
-    # The first letters of Spark's names for variant types, and the JSON types they stand for.
-    names = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
-    lookup = F.create_map(*[F.lit(word) for pair in names.items() for word in pair])
-    found = F.try_element_at(lookup, F.substring(F.schema_of_variant(value), 1, 3))
-    return F.coalesce(found, F.lit("number"))

@@ -126,7 +126,6 @@ def fit_forest(examples: DataFrame, count: int, depth: int = FOREST_DEPTH) -> Ou
         seed=42,
         cacheNodeIds=True,
         checkpointInterval=-1,
-        maxMemoryInMB=512,
     )
     return OutcomeModel(FOREST, estimator.fit(_training_rows(examples, count, FOREST)))
 

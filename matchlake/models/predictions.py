@@ -89,8 +89,7 @@ def answer_requests(requests: DataFrame, matches: DataFrame) -> DataFrame:
 
 def predict_upcoming(matches: DataFrame, form: DataFrame, model: OutcomeModel) -> DataFrame:
     """Predict every scheduled match whose teams both have stored ``form``."""
-    upcoming = fixtures.unplayed(matches).select("match_id", *PAIRING).distinct()
-    return model.score(with_stored_form(upcoming, form)).select(
+    return model.score(with_stored_form(fixtures.unplayed(matches), form)).select(
         "match_id", *PAIRING, F.lit(model.algorithm).alias("model"), *PREDICTION
     )
 
@@ -115,12 +114,9 @@ def projected_standings(matches: DataFrame, history: History, model: OutcomeMode
     in_season = (F.col("season") == season) & F.isnotnull("competition")
     table = unranked_standings(matches.where(in_season), division)
 
-    remaining = (
-        fixtures.unplayed(matches, (*fixtures.UPCOMING, "POSTPONED"))
-        .where(in_season & has_two_teams())
-        .select(*division, "match_id", *PAIRING)
-        .distinct()
-    )
+    open_statuses = (*fixtures.UPCOMING, "POSTPONED")
+    unplayed = fixtures.unplayed(matches, open_statuses, by=[*division, "season"])
+    remaining = unplayed.where(in_season & has_two_teams())
     shares = history.split.train.agg(*[F.avg(result_is(r).cast("int")) for r in RESULTS]).first()
     chances = model.score(with_stored_form(remaining, history.form, keep_unknown=True)).fillna(
         dict(zip(PROBABILITIES, shares))

@@ -13,6 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from matchlake.functions.numbers import or_zero
 from matchlake.operators.sizing import split_by_group_size
 from matchlake.operators.top import first_rows
 from matchlake.scratch import materialize
@@ -94,7 +95,26 @@ class OrderedGroups:
 
     def numbered(self, name: str) -> Self:
         """Add each row's position in its group, counted from 1."""
-        return self.running(F.sum, **{name: F.lit(1)})
+        whole = self.whole.withColumn(name, F.row_number().over(self._within_group()).cast("long"))
+        if self.sliced is None:
+            return replace(self, whole=whole)
+
+        # Lines are consecutive within a slice, so one shift per slice turns them into positions.
+        earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
+        shift = or_zero(F.sum("n_rows").over(earlier)) + 1 - F.col("first_line")
+        address = F.struct(*self.keys, SLICE).alias("_address")
+        shifts = (
+            self.sliced.groupBy(*self.keys, SLICE)
+            .agg(F.count("*").alias("n_rows"), F.min(LINE).alias("first_line"))
+            .select(address, shift.alias(name))
+        )
+        sliced = (
+            self.sliced.select("*", address)
+            .join(materialize(shifts), "_address")
+            .withColumn(name, F.col(name) + F.col(LINE))
+            .drop("_address")
+        )
+        return replace(self, whole=whole, sliced=sliced)
 
     def running(self, aggregate: Callable[[str], Column], **values: Column) -> Self:
         """Add the ``aggregate`` of each named value from the group's first row through this one.
@@ -106,29 +126,29 @@ class OrderedGroups:
             so_far = window.rowsBetween(Window.unboundedPreceding, last_row)
             return rows.withColumns({name: aggregate(name).over(so_far) for name in values})
 
-        whole = accumulated(self.whole.withColumns(values), self._group_window())
+        whole = accumulated(self.whole.withColumns(values), self._within_group())
         if self.sliced is None:
             return replace(self, whole=whole)
 
         # Each slice starts with an extra row, without a line, that sums up the earlier slices.
         rows = self.sliced.withColumns(values)
         per_slice = rows.groupBy(*self.keys, SLICE).agg(*[aggregate(n).alias(n) for n in values])
-        openers = accumulated(per_slice, Window.partitionBy(*self.keys).orderBy(SLICE), -1)
+        openers = accumulated(per_slice, self._across_slices(), -1)
         opened = rows.unionByName(openers, allowMissingColumns=True)
-        sliced = accumulated(opened, self._slice_window()).where(F.isnotnull(LINE))
+        sliced = accumulated(opened, self._within_slice()).where(F.isnotnull(LINE))
         return replace(self, whole=whole, sliced=materialize(sliced))
 
     def looking_back(
         self, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
     ) -> Self:
         """Add ``columns(window)``: window expressions that see at most ``reach`` earlier rows."""
-        whole = self.whole.withColumns(columns(self._group_window()))
+        whole = self.whole.withColumns(columns(self._within_group()))
         if self.sliced is None:
             return replace(self, whole=whole)
         sliced = (
             self.sliced.withColumn("_own", F.lit(True))
             .unionByName(self._rows_before_slices(max(reach, 1)), allowMissingColumns=True)
-            .withColumns(columns(self._slice_window()))
+            .withColumns(columns(self._within_slice()))
             .where("_own")
             .drop("_own")
         )
@@ -147,10 +167,13 @@ class OrderedGroups:
             .drop("_next")
         )
 
-    def _group_window(self) -> WindowSpec:
+    def _within_group(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
-    def _slice_window(self) -> WindowSpec:
+    def _across_slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(SLICE)
+
+    def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, SLICE).orderBy(F.asc_nulls_first(LINE))
 
 

@@ -24,7 +24,7 @@ def _file_matches(spark: SparkSession, raw_folder: str, strict: bool) -> DataFra
         entries = explode_entries(files, F.col("entries"), keep_empty=True)
         return normalize_entries(entries, [*FILE_VERSION, "verdict"])
 
-    return scan_folder(spark, raw_folder, strict, match_rows).entries
+    return scan_folder(spark, raw_folder, strict, expand=match_rows).entries
 
 
 def build_curated_table(

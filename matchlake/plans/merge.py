@@ -22,26 +22,21 @@ def upsert_matches(table: PartitionedTable, raw: DataFrame) -> JobResult:
     stored = table.read()
 
     # The ids alone locate the replaced rows, so only their partitions are read in full.
+    affected = table.in_partitions_of(stored.join(incoming, "match_id", "left_semi"))
+    as_one = F.struct(*MATCH_COLUMNS)
     replaced = materialize(
-        stored.join(incoming, "match_id", "left_semi").select("match_id", *table.partition_by)
+        stored.where(affected)
+        .join(incoming.select("match_id", as_one.alias("new")), "match_id")
+        .groupBy("match_id", *table.partition_by)
+        .agg(F.count("*").alias("n_rows"), F.every(F.col("new").eqNullSafe(as_one)).alias("same"))
     )
-    former = stored.where(table.in_partitions_of(replaced)).select(
-        "match_id", F.struct(*MATCH_COLUMNS).alias("former")
-    )
-    comparisons = (
-        former.join(incoming, "match_id", "right")
+    action = "CASE every(same) WHEN true THEN 'unchanged' WHEN false THEN 'updated' END"
+    actions = materialize(
+        replaced.unionByName(incoming.select("match_id"), allowMissingColumns=True)
         .groupBy("match_id")
         .agg(
-            F.count("former").alias("n_former"),
-            F.every(F.col("former").eqNullSafe(F.struct(*MATCH_COLUMNS))).alias("all_equal"),
-        )
-    )
-    actions = materialize(
-        comparisons.selectExpr(
-            "match_id",
-            "CASE WHEN n_former = 0 THEN 'inserted' WHEN all_equal THEN 'unchanged'"
-            " ELSE 'updated' END AS merge_action",
-            "n_former = 1 AND all_equal AS already_stored",
+            F.expr(f"coalesce({action}, 'inserted') AS merge_action"),
+            F.expr("every(same) AND sum(n_rows) = 1 AS already_stored"),
         )
     )
 

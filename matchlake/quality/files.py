@@ -1,17 +1,21 @@
 """What the raw files hold, and why some of them are not loaded."""
 
-from functools import reduce
+import json
+from collections import Counter
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.documents import json_type
-from matchlake.functions.numbers import or_zero
-from matchlake.scratch import materialize
+from matchlake.functions.numbers import or_zero, totals
+from matchlake.schemas import LONG, TEXT, record
 from matchlake.sources.raw_folder import classify
 
-# Match objects nest three levels deep, so one pass is normally enough.
-_LEVELS_PER_PASS = 3
+# The JSON types of the values that Python's parser gives. Any other is a number.
+_JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+
+_FILE_FIELDS = record(field_path=TEXT, json_type=TEXT, occurrences=LONG, landed_micros=LONG)
 
 
 def file_audit(files: DataFrame) -> DataFrame:
@@ -29,62 +33,39 @@ def schema_census(files: DataFrame) -> DataFrame:
     """Every field path and JSON type in the loaded entries: how often, in how many files, when.
 
     Objects are followed to any depth; arrays are not entered. A field that starts or stops, or
-    changes its type, shows that the provider's format has drifted.
+    changes its type, shows that the provider's format has drifted. The walk is done in Python,
+    where it takes one pass whatever the depth and leaves one row per file and field.
     """
-    file = ("object_key", "landed_at")
-    objects = classify(files).selectExpr(
-        *file, "string(NULL) AS field_path", "explode_outer(entries) AS value"
-    )
-    passes = []
-    while not passes or not objects.isEmpty():
-        members = objects.withColumn("json_type", F.lit(None).cast("string"))
-        for _ in range(_LEVELS_PER_PASS):
-            members = _open_objects(members)
-        counted = (
-            members.where("json_type IS NOT NULL")
-            .groupBy(*file, "field_path", "json_type", F.to_json("value").alias("unopened"))
-            .count()
-        )
-        passes.append(materialize(counted))
-        objects = (
-            passes[-1]
-            .where("unopened IS NOT NULL")
-            .selectExpr(
-                *file,
-                "field_path",
-                "explode(array_repeat(parse_json(unopened), int(count))) AS value",
-            )
-        )
     return (
-        reduce(DataFrame.union, passes)
+        classify(files)
+        .where("entries IS NOT NULL")
+        .select("body", F.unix_micros("landed_at").alias("landed_micros"))
+        .mapInPandas(_count_fields, _FILE_FIELDS)
         .groupBy("field_path", "json_type")
         .agg(
-            F.sum("count").alias("occurrences"),
-            F.count_distinct("object_key").alias("n_files"),
-            F.min("landed_at").alias("first_landed"),
-            F.max("landed_at").alias("last_landed"),
+            *totals("occurrences"),
+            F.count("*").alias("n_files"),
+            F.timestamp_micros(F.min("landed_micros")).alias("first_landed"),
+            F.timestamp_micros(F.max("landed_micros")).alias("last_landed"),
         )
     )
 
 
-def _open_objects(members: DataFrame) -> DataFrame:
-    """Keep each row, without its ``value``, and add a row for every member of that value.
-
-    Only members that are objects carry their value on, to be opened in turn.
-    """
-
-    def member(field_path, kind, value):
-        return F.struct(
-            field_path.alias("field_path"), kind.alias("json_type"), value.alias("value")
-        )
+def _count_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for files in batches:
+        rows = [
+            (*field, count, landed)
+            for body, landed in zip(files["body"], files["landed_micros"])
+            for field, count in Counter(_members(json.loads(body))).items()
+        ]
+        yield pd.DataFrame(rows, columns=_FILE_FIELDS.names)
 
-    def child(entry):
-        value = entry["value"]
-        is_object = value.try_cast("struct<>").isNotNull()
-        kind = F.when(is_object, "object").otherwise(json_type(value))
-        return member(F.concat_ws(".", "field_path", entry["key"]), kind, F.when(is_object, value))
 
-    itself = member(F.col("field_path"), F.col("json_type"), F.lit(None).cast("variant"))
-    children = F.transform(F.map_entries(F.col("value").try_cast("map<string, variant>")), child)
-    family = F.coalesce(F.array_append(children, itself), F.array(itself))
-    return members.select("object_key", "landed_at", F.inline(family))
+def _members(entries: list) -> Iterator[tuple[str, str]]:
+    objects = [("", entry) for entry in entries if isinstance(entry, dict)]
+    while objects:
+        prefix, members = objects.pop()
+        for name, value in members.items():
+            yield prefix + name, _JSON_TYPES.get(type(value), "number")
+            if isinstance(value, dict):
+                objects.append((f"{prefix}{name}.", value))

@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake import filesystem
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -36,12 +40,30 @@ def materialize(
 
     This cuts the lineage like a checkpoint. In addition later steps read only the columns and
     partitions they need, and joins are planned from the table's true size. The table is made here
-    under a new name and is removed when the application ends. It is read through ``spark``, by
-    default the session of ``rows``.
+    under a new name and is removed when the application ends, or earlier by ``short_lived``. It is
+    read through ``spark``, by default the session of ``rows``.
     """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-    system, location = filesystem.locate(spark, folder)
-    system.deleteOnExit(location)
+    if partition_by:
+        rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
+    else:
+        rows.write.parquet(folder)
+
+    system, own_table = filesystem.locate(spark, folder)
+    if cleanup := _cleanup.get():
+        cleanup.callback(system.delete, own_table, True)
+    else:
+        system.deleteOnExit(own_table)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """On leaving the block, remove the tables that ``materialize`` made within it.
+
+    Without this, an application that runs for weeks would fill the shared folder.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

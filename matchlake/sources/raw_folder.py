@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -71,19 +71,22 @@ def _escaped(key: str) -> str:
     return re.sub(r"(?<![^/])[._/]|[_/]$", lambda found: f"%{ord(found[0]):02X}", quote(key))
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder`` as ``body`` and ``object_key``, its relative path.
+def read_files(spark: SparkSession, folder: str, under: Sequence[str] = ("",)) -> DataFrame:
+    """Every file in the subfolders ``under`` as ``body`` and ``object_key``, its relative path.
 
-    Percent escapes in paths are decoded. A missing folder counts as empty.
+    Percent escapes in paths are decoded, and a missing folder counts as empty. Spark passes over
+    files without bytes, and names that start with a dot or an underscore.
     """
     apply_defaults(spark)
-    if not filesystem.exists(spark, folder):
+    roots = [filesystem.join(folder, name) for name in under]
+    roots = [root for root in roots if filesystem.exists(spark, root)]
+    if not roots:
         return empty_table(spark, record(object_key=TEXT, body=TEXT))
     reader = spark.read.schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
     prefix = filesystem.join(filesystem.qualified(spark, folder), "")
     relative = F.substr("path", F.lit(len(prefix) + 1))
     key = F.coalesce(F.try_url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))), relative)
-    return reader.load(str(folder), "binaryFile").select(
+    return reader.load(roots, "binaryFile").select(
         key.alias("object_key"), F.col("content").cast("string").alias("body")
     )
 
@@ -128,15 +131,17 @@ def scan_folder(
     spark: SparkSession,
     folder: str,
     strict: bool = False,
+    leagues: Sequence[str] | None = None,
     expand: Callable[[DataFrame], DataFrame] = payload_rows,
 ) -> RawScan:
     """Read every snapshot below ``folder``/raw into rows that remember league, day and file.
 
-    Each file is opened once. Those that cannot be loaded are reported and skipped, except that
-    with ``strict`` malformed JSON is an error. ``expand`` turns classified files into rows, and
-    leaves a single row for a file without entries.
+    Each file is opened once, and with ``leagues`` only their folders are listed. Files that cannot
+    be loaded are reported and skipped, except that with ``strict`` malformed JSON is an error.
+    ``expand`` turns classified files into rows, and leaves a single row for a file without entries.
     """
-    rows = materialize(expand(classify(read_files(spark, folder))).drop("body", "entries"))
+    under = ["raw"] if leagues is None else [f"raw/{league}" for league in leagues]
+    rows = materialize(expand(classify(read_files(spark, folder, under))).drop("body", "entries"))
     is_loaded = F.col("verdict") == LOADED
     skipped = rows.where(~is_loaded).select("object_key", "league_code", "verdict")
     by_verdict = skipped.groupBy("verdict").agg(F.count("*"), F.min("object_key"))

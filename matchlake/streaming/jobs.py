@@ -5,22 +5,49 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from matchlake import filesystem
-from matchlake.scratch import new_folder
+from matchlake.scratch import new_folder, short_lived
+from matchlake.session import shuffle_partitions
 
 
 class StreamJob(NamedTuple):
-    """A stream ready to start with any trigger, and a way to read the table it maintains."""
+    """A stream, what to do with each of its batches, and how to read the table that results."""
 
-    writer: DataStreamWriter
+    stream: DataFrame
+    folder: str
+    """Holds the job's tables and its saved progress, which belong together."""
+    apply: Callable[[DataFrame, str], None]
+    """Takes a batch and its name. A batch replayed after a failure has the same rows and name."""
     read: Callable[[], DataFrame]
+    state_partitions: int | None = None
+    """For a small state, which would otherwise be spread as widely as the session's shuffles."""
+
+    def start(self, **trigger) -> StreamingQuery:
+        """Start or resume the job, for instance with ``processingTime="1 minute"``."""
+        writer = (
+            self.stream.writeStream.outputMode("update")
+            .option("checkpointLocation", filesystem.join(self.folder, "progress"))
+            .foreachBatch(self._take_batch)
+        )
+        # A stream copies the session's settings as it starts.
+        spark = self.stream.sparkSession
+        usual = shuffle_partitions(spark)
+        spark.conf.set("spark.sql.shuffle.partitions", self.state_partitions or usual)
+        try:
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", usual)
 
     def catch_up(self) -> None:
         """Process whatever has arrived since the last run, then stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self.start(availableNow=True).awaitTermination()
+
+    def _take_batch(self, batch: DataFrame, number: int) -> None:
+        with short_lived():
+            self.apply(batch, f"batch-{number}")
 
 
 def read_arrivals(
@@ -33,20 +60,6 @@ def read_arrivals(
     return reader.parquet(str(inbox))
 
 
-def for_each_batch(
-    stream: DataFrame, folder: str, apply: Callable[[DataFrame, str], None]
-) -> DataStreamWriter:
-    """Call ``apply(batch, batch name)`` per batch, saving progress in ``folder``/progress.
-
-    A batch that is replayed after a failure has the same rows and the same name.
-    """
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", filesystem.join(folder, "progress"))
-        .foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
-    )
-
-
 def replay(
     archive: DataFrame,
     arrival: Column,

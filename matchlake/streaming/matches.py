@@ -17,7 +17,7 @@ from matchlake.reports.standings import TALLIES, table_from, tally
 from matchlake.schemas import DATE, INT, LONG, MATCH_COLUMNS, MATCHES, TEXT, record
 from matchlake.scratch import materialize
 from matchlake.sources.partitioned import Change, PartitionedTable, match_table
-from matchlake.streaming.jobs import StreamJob, for_each_batch
+from matchlake.streaming.jobs import StreamJob
 
 # Stored matches remember their version, so that a late older one can be recognised.
 _VERSIONED = record(MATCHES, run_date=DATE, snapshot_id=LONG, entry_no=INT)
@@ -42,8 +42,8 @@ def incremental_ingest(snapshots: DataFrame, folder: str) -> StreamJob:
 
         matches.update(change, name)
 
-    writer = for_each_batch(valid_matches(normalize(snapshots, VERSION)), folder, apply)
-    return StreamJob(writer, lambda: matches.read().select(*MATCH_COLUMNS))
+    valid = valid_matches(normalize(snapshots, VERSION))
+    return StreamJob(valid, folder, apply, lambda: matches.read().select(*MATCH_COLUMNS))
 
 
 def live_standings(snapshots: DataFrame, folder: str) -> StreamJob:
@@ -62,8 +62,8 @@ def live_standings(snapshots: DataFrame, folder: str) -> StreamJob:
         table.update(lambda stored: _corrected_tallies(stored, newer()), name)
         ledger.update(lambda _: _as_change(newer()), name)
 
-    writer = for_each_batch(valid_matches(normalize(snapshots, VERSION)), folder, apply)
-    return StreamJob(writer, lambda: table_from(table.read(), COMPETITION_SEASON))
+    valid = valid_matches(normalize(snapshots, VERSION))
+    return StreamJob(valid, folder, apply, lambda: table_from(table.read(), COMPETITION_SEASON))
 
 
 def _newer_versions(batch: DataFrame, stored: DataFrame, remember: Sequence[str]) -> DataFrame:

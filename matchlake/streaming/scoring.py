@@ -9,7 +9,7 @@ from matchlake.models.classifiers import PROBABILITIES, OutcomeModel
 from matchlake.schemas import BOOLEAN, DOUBLE, LONG, TEXT, record
 from matchlake.scratch import materialize
 from matchlake.sources.partitioned import PartitionedTable
-from matchlake.streaming.jobs import StreamJob, for_each_batch
+from matchlake.streaming.jobs import StreamJob
 
 _ANSWERS = record(
     record(request_id=LONG, scored=BOOLEAN, **dict.fromkeys(PROBABILITIES, DOUBLE)),
@@ -23,24 +23,21 @@ def fixture_scoring(
 ) -> StreamJob:
     """Answer each request once in ``folder``/answers, from a fitted model and stored ``form``.
 
-    A request is not ``scored`` if a team has no form for its side. Each batch owns one folder of
-    the table, so a replayed batch overwrites its own answers and nothing else.
+    A request is not ``scored`` if a team has no form for its side. The table itself tells which
+    requests were answered, so copies are recognised however late they come. Each batch owns one
+    folder of it, and a replayed batch overwrites its own answers and nothing else.
     """
     spark = requests.sparkSession
     answers = PartitionedTable(spark, filesystem.join(folder, "answers"), _ANSWERS, ["batch"])
-    # In a stream the current time is that of the batch, so a request is new exactly while its
-    # first and last sighting agree. Unlike dropDuplicates, this merges copies before the shuffle.
-    new_requests = (
-        requests.withColumn("seen", F.current_timestamp())
-        .groupBy("request_id", *PAIRING)
-        .agg((F.min("seen") == F.max("seen")).alias("is_new"))
-        .where("is_new")
-    )
 
     def apply(batch: DataFrame, name: str) -> None:
-        asked = with_stored_form(materialize(batch, spark=spark), form, keep_unknown=True)
+        arrived = materialize(batch.distinct(), spark=spark)
+        earlier = answers.read().where(F.col("batch") != name)
+        repeated = earlier.join(arrived, "request_id", "left_semi")
+        new = arrived.join(repeated, "request_id", "left_anti")
+        scored = model.score(with_stored_form(new, form, keep_unknown=True))
         labels = {"scored": F.isnotnull("predicted"), "batch": F.lit(name)}
-        answers.replace_partitions(model.score(asked).withColumns(labels))
+        answers.replace_partitions(scored.withColumns(labels))
 
-    writer = for_each_batch(new_requests, folder, apply)
-    return StreamJob(writer, lambda: answers.read().drop("batch"))
+    pairings = requests.select("request_id", *PAIRING)
+    return StreamJob(pairings, folder, apply, lambda: answers.read().drop("batch"))

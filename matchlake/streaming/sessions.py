@@ -11,7 +11,7 @@ from matchlake.schemas import DATE, INT, LONG, TEXT, TIMESTAMP, record
 from matchlake.scratch import materialize
 from matchlake.sources.partitioned import Change, PartitionedTable
 from matchlake.sources.responses import is_success
-from matchlake.streaming.jobs import StreamJob, for_each_batch
+from matchlake.streaming.jobs import StreamJob
 
 _TARGET = ["league_code", "competition_id"]
 _SESSIONS = record(
@@ -68,7 +68,7 @@ def fetch_sessions(calls: DataFrame, folder: str, gap_seconds: int = 60) -> Stre
         sessions = table.read().drop("last_response", "month")
         return sessions.withColumn("succeeded", is_success("last_status"))
 
-    return StreamJob(for_each_batch(single_calls, folder, apply), read)
+    return StreamJob(single_calls, folder, apply, read)
 
 
 def _joined_up(pieces: DataFrame, gap_seconds: int) -> DataFrame:

@@ -14,7 +14,7 @@ from matchlake.operators.top import first_rows
 from matchlake.schemas import DOUBLE, INT, LONG, MATCHES, TEXT, TIMESTAMP, record
 from matchlake.scratch import materialize
 from matchlake.sources.partitioned import Change, PartitionedTable
-from matchlake.streaming.jobs import StreamJob, for_each_batch
+from matchlake.streaming.jobs import StreamJob
 
 _WEEKS = record(
     league_code=TEXT,
@@ -61,7 +61,7 @@ def weekly_goals(matches: DataFrame, folder: str) -> StreamJob:
         changed = materialize(batch, spark=spark)
         table.update(lambda _: Change(["league_code", "week_start"], changed, changed), name)
 
-    return StreamJob(for_each_batch(weeks, folder, apply), lambda: table.read().drop("year"))
+    return StreamJob(weeks, folder, apply, lambda: table.read().drop("year"), state_partitions=4)
 
 
 def team_form(
@@ -102,5 +102,5 @@ def team_form(
     def apply(batch: DataFrame, name: str) -> None:
         table.update(lambda stored: merge(batch, stored), name)
 
-    writer = for_each_batch(log.where("team IS NOT NULL"), folder, apply)
-    return StreamJob(writer, lambda: table.read().drop("recent", "bucket"))
+    named = log.where("team IS NOT NULL")
+    return StreamJob(named, folder, apply, lambda: table.read().drop("recent", "bucket"))

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from matchlake import filesystem
 from matchlake.schemas import LONG, RAW_FILES, TEXT, record
-from matchlake.scratch import shared_folder
+from matchlake.scratch import materialize, shared_folder, short_lived
 from matchlake.sources.literals import small_table
 from matchlake.sources.partitioned import Change, PartitionedTable
 from matchlake.sources.raw_folder import (
@@ -147,6 +148,7 @@ def test_a_scan_keeps_repeats_and_reports_what_it_skips(spark, tmp_path):
     assert values(scan.skipped, "verdict") == ["malformed", "not_array", "not_json"]
     with pytest.raises(MalformedSnapshotError, match="raw/SA/2025-03-01/matches.json"):
         scan_folder(spark, folder, strict=True)
+    assert scan_folder(spark, folder, strict=True, leagues=["PL", "PD"]).entries.count() == 2
 
 
 @pytest.mark.parametrize("name", ["", "missing"])
@@ -163,6 +165,15 @@ def test_restored_files_stay_in_their_folder_and_read_back_under_their_keys(spar
     assert values(read_files(spark, folder), "object_key", "body") == list(zip(keys, keys))
 
 
+def test_short_lived_tables_are_removed_and_no_others(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived():
+        (passing, *_) = materialize(lasting).inputFiles()
+        assert filesystem.exists(spark, passing)
+    assert not filesystem.exists(spark, passing)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master: str, folder: str | None):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
