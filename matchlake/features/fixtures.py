@@ -106,9 +106,9 @@ def form_as_requested(requests: DataFrame, matches: DataFrame, window: int = WIN
         return {"state": F.struct(F.count("*").over(recent).alias("matches"), *means)}
 
     key = ["league_code", "team", "side"]
-    log = appearances(finished(matches, ["match_date"])).where("team IS NOT NULL")
+    log = appearances(finished(without_details(matches), ["match_date"])).where("team IS NOT NULL")
     history = (
-        OrderedGroups.of(log, key, time_order(without_details(matches)))
+        OrderedGroups.of(log, key, time_order(log))
         .numbered("game_no")
         .looking_back(window - 1, after_match)
         .rows()
@@ -118,12 +118,13 @@ def form_as_requested(requests: DataFrame, matches: DataFrame, window: int = WIN
         *key, "requested_at AS moment", "request_id"
     )
     # A request has no game number, so it comes before a match that kicks off at the same moment.
-    time_line = history.unionByName(questions, allowMissingColumns=True)
+    time_line = history.unionByName(questions.where("team IS NOT NULL"), allowMissingColumns=True)
     answers = (
-        OrderedGroups.of(time_line, key, ["moment", F.asc_nulls_first("game_no")])
+        OrderedGroups.of(time_line, key, ["moment", F.asc_nulls_first("game_no")], costly=True)
         .running(partial(F.last, ignorenulls=True), state=F.col("state"))
         .rows()
         .where("request_id IS NOT NULL")
+        .unionByName(questions.where("team IS NULL"), allowMissingColumns=True)
     )
 
     def of_side(side: str, name: str) -> Column:

@@ -35,11 +35,15 @@ def with_form(matches: DataFrame, by: Sequence[str] = (), window: int = WINDOW)
     """
     rows, order = finished(matches), time_order(matches)
     for side in SIDES:
+        # Unnamed teams have no form, so their rows go by opponent and not into one big group.
+        team, opponent = f"{side}_team", f"{OTHER_SIDE[side]}_team"
+        rows = rows.withColumn("scatter", F.expr(f"if({team} IS NULL, {opponent}, NULL)"))
         rows = (
-            OrderedGroups.of(rows, [*by, f"{side}_team"], order)
+            OrderedGroups.of(rows, [*by, team, "scatter"], order, costly=side == "away")
             .numbered(f"{side}_no")
             .looking_back(window, partial(_side_form, side, window))
             .rows()
+            .drop("scatter")
         )
         order = form_order(rows)
     return rows.withColumn("home_advantage", F.lit(1))
@@ -97,9 +101,9 @@ def overall_form(matches: DataFrame, window: int = WINDOW) -> DataFrame:
         day = utc_day("match_date")
         return {**means, "rest_days": F.datediff(day, F.lag(day).over(career)).cast("bigint")}
 
-    log = appearances(finished(matches, ["match_date"]).where(has_two_teams()))
+    log = appearances(finished(without_details(matches), ["match_date"]).where(has_two_teams()))
     return (
-        OrderedGroups.of(log, ["team"], time_order(without_details(matches)))
+        OrderedGroups.of(log, ["team"], time_order(log))
         .numbered("appearance_no")
         .looking_back(window, before_kick_off)
         .rows()

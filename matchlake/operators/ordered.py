@@ -81,9 +81,15 @@ class OrderedGroups:
     sliced: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
-        """Check the group sizes, which reads the key columns once, and slice the large groups."""
-        small, large, limit = split_by_group_size(rows, keys)
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        costly: bool = False,
+    ) -> Self:
+        """Check the group sizes with ``split_by_group_size``, and slice the large groups."""
+        small, large, limit = split_by_group_size(rows, keys, costly)
         sliced = None if large is None else cut_into_slices(large, [*keys, *order], limit)
         return cls(keys, order, small, sliced)
 

@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.scratch import materialize
+
 MAX_GROUP_ROWS = "spark.matchlake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
 
@@ -29,26 +31,30 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> SizeSplit:
+def split_by_group_size(rows: DataFrame, keys: Sequence[str], costly: bool = False) -> SizeSplit:
     """Set apart the groups that are too large for one task. Null keys form groups too.
 
     One pass over the key columns counts rows per hash bucket, which bounds the size of every
     group in the bucket. Only the few thousand fullest buckets come back. On tables so big that all
     of those pass the limit, the limit stretches to twice the least of them, up to a hundredfold.
     A small group may thus count as large, which costs time but changes no result.
+
+    ``costly`` rows are stored before they are divided, so that the two sides share the work.
     """
     limit = max_group_rows(rows.sparkSession)
     bucket = f"pmod(xxhash64({', '.join(f'`{key}`' for key in keys)}), {_BUCKETS})"
     sizes = rows.groupBy(F.expr(f"{bucket} AS bucket")).count()
-    fullest = dict(sizes.where(f"count > {limit}").orderBy(F.desc("count")).take(_LISTED_BUCKETS))
-    if len(fullest) == _LISTED_BUCKETS:
-        stretched = 2 * min(fullest.values())
-        if stretched > _MAX_STRETCH * limit:
-            return SizeSplit(rows.limit(0), rows, _MAX_STRETCH * limit)
-        limit = stretched
+    fullest = dict(sizes.orderBy(F.desc("count")).take(_LISTED_BUCKETS))
+    least = min(fullest.values(), default=0)
+    if len(fullest) == _LISTED_BUCKETS and least > limit:
+        limit = min(2 * least, _MAX_STRETCH * limit)
+    if least > limit:
+        return SizeSplit(rows.limit(0), rows, limit)
 
     overfull = [str(number) for number, count in fullest.items() if count > limit]
     if not overfull:
         return SizeSplit(rows, None, limit)
+    if costly:
+        rows = materialize(rows)
     is_large = F.expr(f"{bucket} IN ({', '.join(overfull)})")
     return SizeSplit(rows.where(~is_large), rows.where(is_large), limit)

@@ -44,12 +44,13 @@ def upsert_matches(table: PartitionedTable, raw: DataFrame) -> JobResult:
     added, removed = (rows.join(settled, "match_id", "left_anti") for rows in (incoming, replaced))
     table.update(lambda _: Change(["match_id"], added, removed))
 
-    merged = (
-        table.read()
-        .join(actions.drop("already_stored"), "match_id", "left")
-        .fillna({"merge_action": "kept"})
-    )
-    return JobResult(merged, summarize("Merged", merged.groupBy("merge_action").count()))
+    after = table.read()
+    labels = actions.select("match_id", "merge_action")
+    merged = after.join(labels, "match_id", "left").fillna({"merge_action": "kept"})
+    # Each incoming match is now exactly one row, so the kept ones can be counted without a join.
+    kept = after.selectExpr("'kept'", f"count(*) - {incoming.count()}")
+    counts = actions.groupBy("merge_action").count().union(kept)
+    return JobResult(merged, summarize("Merged", counts))
 
 
 def reload_season(table: PartitionedTable, raw: DataFrame, season: int) -> DataFrame:

@@ -81,13 +81,14 @@ def team_streaks(matches: DataFrame) -> DataFrame:
         earlier = [F.lag("outcome", back).over(window) for back in (4, 3, 2, 1)]
         return {"last_five": F.concat_ws("", *earlier, "outcome")}
 
-    log = appearances(finished(matches, ["result", "match_date"]).where(has_two_teams()))
+    games = finished(matches, ["result", "match_date"]).where(has_two_teams())
+    log = appearances(without_details(games))
     latest = {
         f"last_{name}": F.expr(f"if(outcome = '{outcome}', game_no, 0)")
         for name, outcome in (("win", "W"), ("draw", "D"), ("loss", "L"))
     }
     runs = (
-        OrderedGroups.of(log, ["team"], time_order(without_details(matches)))
+        OrderedGroups.of(log, ["team"], time_order(log))
         .numbered("game_no")
         .looking_back(4, recent)
         .running(F.max, **latest)

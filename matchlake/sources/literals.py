@@ -11,8 +11,7 @@ from pyspark.sql.types import StructType
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer recognises as empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
