@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -43,6 +43,11 @@ def has_name_starting(spark: SparkSession, folder: str, prefix: str) -> bool:
     return bool(system.globStatus(pattern))
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """How many files Spark has listed for ``rows``, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is already there."""
     system, location = locate(spark, path)

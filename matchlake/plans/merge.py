@@ -3,11 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake import filesystem
 from matchlake.curation.versions import current_matches
 from matchlake.plans.results import JobResult, summarize
 from matchlake.schemas import MATCH_COLUMNS
 from matchlake.scratch import materialize
-from matchlake.sources.partitioned import Change, PartitionedTable
+from matchlake.sources.partitioned import Change, PartitionedTable, match_table
+
+
+def open_or_copy(matches: DataFrame, path: str) -> PartitionedTable:
+    """The match table at ``path``, started as a copy of ``matches`` if there is none yet.
+
+    A copy that was stopped halfway is made again.
+    """
+    spark = matches.sparkSession
+    table, names = match_table(spark, path), filesystem.names_in(spark, path)
+    if not table.exists() or ("_copy_begun" in names and "_copy_done" not in names):
+        filesystem.touch(spark, filesystem.join(path, "_copy_begun"))
+        table.replace_partitions(matches)
+        filesystem.touch(spark, filesystem.join(path, "_copy_done"))
+    return table
 
 
 def upsert_matches(table: PartitionedTable, raw: DataFrame) -> JobResult:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake import filesystem
 from matchlake.plans import daily, export, ingest, merge, refresh, statements, training
 from matchlake.scratch import new_folder
-from matchlake.sources.partitioned import PartitionedTable, match_table
+from matchlake.sources.partitioned import PartitionedTable
 from matchlake.sources.raw_folder import restore_files
 from matchlake.sources.raw_zone import RawZone
 from matchlake.sources.tables import read_matches, read_table
@@ -89,10 +89,8 @@ def daily_ingest_job(spark: SparkSession, data_dir: str, output: str | None = No
 
 def _curated_table(spark: SparkSession, data_dir: str, lake: str | None) -> PartitionedTable:
     """The lake's curated table, started as a copy of the serving table if there is none yet."""
-    table = match_table(spark, filesystem.join(lake or new_folder(spark, "lake"), "curated"))
-    if not table.exists():
-        table.replace_all(read_matches(spark, data_dir))
-    return table
+    path = filesystem.join(lake or new_folder(spark, "lake"), "curated")
+    return merge.open_or_copy(read_matches(spark, data_dir), path)
 
 
 def curated_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.matches import has_two_teams, time_order
 from matchlake.operators.ordered import LINE, SLICE, cut_into_slices
 from matchlake.operators.selection import finished, without_details
+from matchlake.operators.sizing import max_group_rows
 from matchlake.ratings.groups import independent_pools
 from matchlake.schemas import DOUBLE, LONG, TEXT, record
 from matchlake.scratch import materialize
@@ -27,6 +28,9 @@ _REPLAYED = record(
 _REPLAYED_SLICE = record(_REPLAYED, **{SLICE: LONG})
 _CHAINED_SLICE = record(_REPLAYED_SLICE, next_opening=DOUBLE)
 
+# More slices can mean more passes, so a slice may be this many times the usual group size.
+_SLICE_FACTOR = 10
+
 # Rating points by which consecutive slices may disagree and still count as joined up.
 _TOLERANCE = 1e-9
 
@@ -86,7 +90,8 @@ def elo_ratings(matches: DataFrame, rules: EloRules = EloRules()) -> DataFrame:
     )
     if large is None:
         return ratings
-    slices = cut_into_slices(large, [*pool, *order], limit).select(*_GAME, SLICE)
+    length = max(limit, _SLICE_FACTOR * max_group_rows(matches.sparkSession))
+    slices = cut_into_slices(large, [*pool, *order], length).select(*_GAME, SLICE)
     return ratings.unionByName(_replay_in_slices(slices, rules))
 
 

@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 LOADED = "loaded"
 MALFORMED = "malformed"
+NOT_JSON = "not_json"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -36,7 +37,7 @@ class RawScan(NamedTuple):
 
     entries: DataFrame
     skipped: DataFrame
-    """``object_key``, ``league_code`` and ``verdict`` of the files that gave no entries."""
+    """``object_key``, ``league_code`` and ``verdict`` of the files that were read in vain."""
 
 
 def restore_files(files: DataFrame, folder: str | None = None) -> str:
@@ -57,8 +58,7 @@ def restore_files(files: DataFrame, folder: str | None = None) -> str:
                 path = f"{root}/{_escaped(key.as_py())}"
                 store.create_dir(path.rpartition("/")[0])
                 with store.open_output_stream(path, compression=None) as file:
-                    # Spark does not list files without bytes, so none could be reported.
-                    file.write(body.as_buffer() or b"\n")
+                    file.write(body.as_buffer())
             yield batch.select(["object_key"])
 
     written = files.select("object_key", "body").mapInArrow(write, "object_key string")
@@ -108,7 +108,7 @@ def classify(files: DataFrame) -> DataFrame:
     document = F.when(league.isNotNull() & is_json, parse_document("body"))
     verdict = (
         F.when(F.isnull("league_code"), "outside")
-        .when(~is_json, "not_json")
+        .when(~is_json, NOT_JSON)
         .when(F.isnull("document"), MALFORMED)
         .when(F.isnull("entries"), "not_array")
         .when(F.array_size("entries") == 0, "empty_array")
@@ -141,12 +141,28 @@ def scan_folder(
     ``expand`` turns classified files into rows, and leaves a single row for a file without entries.
     """
     under = ["raw"] if leagues is None else [f"raw/{league}" for league in leagues]
-    rows = materialize(expand(classify(read_files(spark, folder, under))).drop("body", "entries"))
+    files = read_files(spark, folder, under)
+    rows = materialize(expand(classify(files)).drop("body", "entries"))
+    one_per_file = rows.where("coalesce(entry_no, 0) = 0")
+    verdicts = one_per_file.select("object_key", "league_code", "verdict")
+    _report_skipped(files, verdicts, strict)
     is_loaded = F.col("verdict") == LOADED
-    skipped = rows.where(~is_loaded).select("object_key", "league_code", "verdict")
-    by_verdict = skipped.groupBy("verdict").agg(F.count("*"), F.min("object_key"))
-    for verdict, n_files, example in by_verdict.collect():
+    return RawScan(rows.where(is_loaded).drop("verdict"), verdicts.where(~is_loaded))
+
+
+def _report_skipped(files: DataFrame, verdicts: DataFrame, strict: bool) -> None:
+    counts = verdicts.groupBy("verdict").agg(F.count("*"), F.min("object_key")).collect()
+    for verdict, n_files, example in counts:
         if strict and verdict == MALFORMED:
             raise MalformedSnapshotError(f"{n_files} malformed JSON file(s), such as {example}")
-        log.info("Skipped %d file(s) as %s, such as %s", n_files, verdict, example)
-    return RawScan(rows.where(is_loaded).drop("verdict"), skipped)
+        if verdict != LOADED:
+            log.info("Skipped %d file(s) as %s, such as %s", n_files, verdict, example)
+
+    # Spark lists files without bytes but gives no row for them, so only their number is known.
+    n_empty = filesystem.count_input_files(files) - sum(n_files for _, n_files, _ in counts)
+    if n_empty:
+        log.info("Skipped %d file(s) without bytes", n_empty)
+    if n_empty and strict:
+        n_listed = sum(path.endswith(".json") for path in files.inputFiles())
+        if n_listed > sum(n_files for verdict, n_files, _ in counts if verdict != NOT_JSON):
+            raise MalformedSnapshotError("A JSON file has no bytes")

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from matchlake import filesystem
 from matchlake.plans import daily, export, ingest, merge, refresh, statements
 from matchlake.schemas import MATCH_COLUMNS
 from matchlake.sources.partitioned import PartitionedTable, match_table
@@ -94,6 +95,16 @@ def stored(spark, matches_of, tmp_path) -> PartitionedTable:
     return table
 
 
+def test_a_stopped_first_copy_is_made_again_but_a_whole_one_is_kept(matches_of, tmp_path, stop_at):
+    rows = [match(number, "A", "B", season=number) for number in (1, 2, 3)]
+    stop_at(filesystem, "touch", 2)
+    with pytest.raises(InterruptedError):
+        merge.open_or_copy(matches_of(rows[:1]), str(tmp_path))
+    for offered in (rows[:2], rows):
+        table = merge.open_or_copy(matches_of(offered), str(tmp_path))
+        assert values(table.read(), "match_id") == [1, 2]
+
+
 INCOMING = [sighting(1, 1), sighting(1, 2), sighting(1, 3, league_code="SA"), sighting(1, 4)]
 
 

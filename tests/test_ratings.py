@@ -17,7 +17,7 @@ from tests.comparing import assert_same_rows, records, run_sql
 def pools_dir(tmp_path_factory) -> str:
     """A league with one busy pool and three quiet ones, and a small league with shared names."""
     random = Random(5)
-    pools = [("PL", "ABCDEFGH", 150), ("PL", "IJK", 20), ("PL", "LM", 9), ("PL", "NO", 1)]
+    pools = [("PL", "ABCDEFGH", 1500), ("PL", "IJK", 20), ("PL", "LM", 9), ("PL", "NO", 1)]
     rows = [
         match(
             random.randrange(1, 60),

@@ -151,6 +151,15 @@ def test_a_scan_keeps_repeats_and_reports_what_it_skips(spark, tmp_path):
     assert scan_folder(spark, folder, strict=True, leagues=["PL", "PD"]).entries.count() == 2
 
 
+def test_files_without_bytes_are_reported_too(spark, tmp_path, caplog):
+    folder = file_folder(tmp_path, {"raw/PL/a.json": [entry(1)], "raw/PL/done.txt": ""})
+    with caplog.at_level("INFO", "matchlake"):
+        assert scan_folder(spark, folder, strict=True).entries.count() == 1
+    assert "1 file(s) without bytes" in caplog.text
+    with pytest.raises(MalformedSnapshotError, match="no bytes"):
+        scan_folder(spark, file_folder(tmp_path, {"raw/PL/b.json": ""}), strict=True)
+
+
 @pytest.mark.parametrize("name", ["", "missing"])
 def test_a_folder_without_files_scans_as_empty(spark, tmp_path, name):
     entries = scan_folder(spark, str(tmp_path / name)).entries
