@@ -89,8 +89,8 @@ class OrderedGroups:
         costly: bool = False,
     ) -> Self:
         """Check the group sizes with ``split_by_group_size``, and slice the large groups."""
-        small, large, limit = split_by_group_size(rows, keys, costly)
-        sliced = None if large is None else cut_into_slices(large, [*keys, *order], limit)
+        small, large, slice_rows = split_by_group_size(rows, keys, costly)
+        sliced = None if large is None else cut_into_slices(large, [*keys, *order], slice_rows)
         return cls(keys, order, small, sliced)
 
     def rows(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """The size check that decides whether a group may be handled by a single task."""
 
 from collections.abc import Sequence
+from math import isqrt
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,11 @@ class SizeSplit(NamedTuple):
     """Rows divided by the size of their group. Every group lies wholly on one side."""
 
     small: DataFrame
-    """Groups proven to hold at most ``limit`` rows."""
+    """Groups proven to be within the size limit."""
     large: DataFrame | None
     """The other groups, or None if there are none."""
-    limit: int
+    slice_rows: int
+    """How many rows of a large group to give one task."""
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -48,13 +50,15 @@ def split_by_group_size(rows: DataFrame, keys: Sequence[str], costly: bool = Fal
     least = min(fullest.values(), default=0)
     if len(fullest) == _LISTED_BUCKETS and least > limit:
         limit = min(2 * least, _MAX_STRETCH * limit)
+    # A huge group gets longer slices, so that a task can also take one row for each of them.
+    slice_rows = max(limit, isqrt(max(fullest.values(), default=0)))
     if least > limit:
-        return SizeSplit(rows.limit(0), rows, limit)
+        return SizeSplit(rows.limit(0), rows, slice_rows)
 
     overfull = [str(number) for number, count in fullest.items() if count > limit]
     if not overfull:
-        return SizeSplit(rows, None, limit)
+        return SizeSplit(rows, None, slice_rows)
     if costly:
         rows = materialize(rows)
     is_large = F.expr(f"{bucket} IN ({', '.join(overfull)})")
-    return SizeSplit(rows.where(~is_large), rows.where(is_large), limit)
+    return SizeSplit(rows.where(~is_large), rows.where(is_large), slice_rows)

@@ -13,6 +13,7 @@ from matchlake.sources.raw_folder import restore_files
 from matchlake.sources.raw_zone import RawZone
 from matchlake.sources.tables import read_matches, read_table
 
+# The default statements. Days are counted from the epoch, so they are UTC in any session.
 STATUS_OVERVIEW = """
 SELECT league_code, season, status,
        count(*) AS n_matches,

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Mapping
 from pathlib import Path
+from threading import Lock
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,6 +14,9 @@ from matchlake import filesystem
 
 VIEW_NAME = "matches"
 
+# Held until a statement has resolved the view, so that another thread cannot swap it meanwhile.
+_VIEW_IN_USE = Lock()
+
 
 class StatementError(RuntimeError):
     """A statement could not be planned or run. The message gives Spark's reason."""
@@ -26,9 +30,10 @@ def run_sql(
     ``parameters`` fill the statement's ``:name`` markers.
     """
     text = statement.read_text(encoding="utf-8") if isinstance(statement, Path) else statement
-    matches.createOrReplaceTempView(VIEW_NAME)
     try:
-        return matches.sparkSession.sql(text, args=dict(parameters or {}))
+        with _VIEW_IN_USE:
+            matches.createOrReplaceTempView(VIEW_NAME)
+            return matches.sparkSession.sql(text, args=dict(parameters or {}))
     except PySparkException as error:
         raise StatementError(f"The statement was refused: {error}") from error
 

@@ -76,7 +76,7 @@ def elo_ratings(matches: DataFrame, rules: EloRules = EloRules()) -> DataFrame:
     games = without_details(finished(matches, ["result", "match_date"]).where(has_two_teams()))
     order = time_order(games)
     pool = ["league_code", "pool"]
-    small, large, limit = independent_pools(games, ["league_code"], ("home_team", "away_team"))
+    small, large, slice_rows = independent_pools(games, ["league_code"], ("home_team", "away_team"))
 
     def replay_pool(pool_games: pd.DataFrame) -> pd.DataFrame:
         return rules.replay(pool_games, {})
@@ -90,7 +90,7 @@ def elo_ratings(matches: DataFrame, rules: EloRules = EloRules()) -> DataFrame:
     )
     if large is None:
         return ratings
-    length = max(limit, _SLICE_FACTOR * max_group_rows(matches.sparkSession))
+    length = max(slice_rows, _SLICE_FACTOR * max_group_rows(matches.sparkSession))
     slices = cut_into_slices(large, [*pool, *order], length).select(*_GAME, SLICE)
     return ratings.unionByName(_replay_in_slices(slices, rules))
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from matchlake import filesystem
 from matchlake.scratch import new_folder, short_lived
-from matchlake.session import shuffle_partitions
+from matchlake.session import using_shuffle_partitions
 
 
 class StreamJob(NamedTuple):
@@ -32,14 +32,13 @@ class StreamJob(NamedTuple):
             .option("checkpointLocation", filesystem.join(self.folder, "progress"))
             .foreachBatch(self._take_batch)
         )
+        if trigger:
+            writer = writer.trigger(**trigger)
+        if self.state_partitions is None:
+            return writer.start()
         # A stream copies the session's settings as it starts.
-        spark = self.stream.sparkSession
-        usual = shuffle_partitions(spark)
-        spark.conf.set("spark.sql.shuffle.partitions", self.state_partitions or usual)
-        try:
-            return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            spark.conf.set("spark.sql.shuffle.partitions", usual)
+        with using_shuffle_partitions(self.stream.sparkSession, self.state_partitions):
+            return writer.start()
 
     def catch_up(self) -> None:
         """Process whatever has arrived since the last run, then stop."""

@@ -16,7 +16,7 @@ from tests import awkward
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.driver.memory": "4g",

@@ -1,5 +1,8 @@
 """Every query that SQL can state, against its definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from matchlake.cli import named_queries
@@ -42,23 +45,36 @@ SIZE_CHECKED = [
 ]
 
 
-def check(spark, name: str, folder: str) -> None:
-    expected = run_sql(folder, definition(DEFINED[name]))
-    assert_same_rows(QUERIES[name](spark, folder), expected)
+def expected(name: str, folder: str) -> pa.Table:
+    return run_sql(folder, definition(DEFINED[name]))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases' results. They are computed side by side, as each mostly waits."""
+
+    def compute(name: str, folder: str) -> pa.Table:
+        return QUERIES[name](spark, folder).toArrow()
+
+    cases = [
+        (item.callspec.params["name"], request.getfixturevalue(item.callspec.params["data"]))
+        for item in request.session.items
+        if item.originalname == "test_result"
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(compute, *case) for case in cases}
 
 
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_awkward_data(spark, awkward_dir, name):
-    assert run_sql(awkward_dir, definition(DEFINED[name])).num_rows > 0
-    check(spark, name, awkward_dir)
+def test_result(request, results, name, data):
+    folder = request.getfixturevalue(data)
+    found = results[name, folder].result()
+    assert found.num_rows > 0 or data == "sample_dir"
+    assert_same_rows(found, expected(name, folder))
 
 
 @pytest.mark.parametrize("name", SIZE_CHECKED)
 def test_splitting_large_groups_changes_nothing(spark, awkward_dir, max_group_rows, name):
     max_group_rows(4)
-    check(spark, name, awkward_dir)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), expected(name, awkward_dir))

@@ -42,7 +42,13 @@ def test_windows_agree_with_a_loop(spark, events, max_group_rows, limit):
         return {"recent": F.collect_list("amount").over(window.rowsBetween(-3, -1))}
 
     max_group_rows(limit)
-    groups = OrderedGroups.of(small_table(spark, events, EVENTS), ["key"], ["time"])
+    table = small_table(spark, events, EVENTS)
+    if limit < 3:
+        # Slices shorter than the look-back, as they occur at the ends of partitions.
+        sliced = cut_into_slices(table, ["key", "time"], limit)
+        groups = OrderedGroups(["key"], ["time"], table.limit(0), sliced)
+    else:
+        groups = OrderedGroups.of(table, ["key"], ["time"])
     assert (groups.sliced is None) == (limit == 1000)
     rows = groups.numbered("no").running(F.sum, total=F.col("amount")).looking_back(3, last_three)
     assert values(rows.rows(), "time", "no", "total", "recent") == expected
@@ -65,7 +71,13 @@ def test_the_limit_stretches_when_all_groups_pass_it(spark, max_group_rows, monk
 
     monkeypatch.setattr(sizing, "_MAX_STRETCH", 3)
     small, large, limit = sizing.split_by_group_size(rows, ["key"])
-    assert (small.count(), large.count(), limit) == (0, 300, 6)
+    assert (small.count(), large.count(), limit) == (0, 300, 10)
+
+
+def test_a_huge_group_has_no_more_slices_than_rows_in_one(spark, max_group_rows):
+    max_group_rows(2)
+    one_group = spark.range(10_000).selectExpr("id div 10000 AS key")
+    assert sizing.split_by_group_size(one_group, ["key"]).slice_rows == 100
 
 
 def test_tied_rows_are_spread_over_tasks_and_slices(spark):
