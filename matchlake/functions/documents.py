@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 _END = "end of document"
 
+# A variant holds at most 128 MB. Near that size a failed parse may not mean a malformed document.
+_SURELY_PARSABLE_BYTES = 64 * 2**20
+
 
 def parse_document(text: Column | str) -> Column:
     """Text that is exactly one well-formed JSON value as a variant; otherwise null.
 
     Spark's parser stops after the first value and ignores whatever follows it. Parsing the text
-    as the first element of a list with a known last element exposes such a tail.
+    as the first element of a list with a known last element exposes such a tail. A document
+    that may have failed only by its size is an error, so that its matches are not lost unnoticed.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
 
@@ -19,7 +23,9 @@ def parse_document(text: Column | str) -> Column:
         return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
 
     # Passing the parsed value through a lambda keeps it to one parse wherever this is inlined.
-    return F.transform(F.array(wrapped), unwrap)[0]
+    document = F.transform(F.array(wrapped), unwrap)[0]
+    too_large = F.raise_error("A JSON document is too large to parse; split it")
+    return F.coalesce(document, F.when(F.octet_length(text) > _SURELY_PARSABLE_BYTES, too_large))
 
 
 def opens_object(text: Column | str) -> Column:

@@ -30,6 +30,8 @@ NEW_SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batches, leagues and iterations repeat the same plans, more than the default of 100 can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"

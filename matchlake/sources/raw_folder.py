@@ -2,6 +2,7 @@
 
 import logging
 import re
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 from urllib.parse import quote
@@ -44,7 +45,8 @@ def restore_files(files: DataFrame, folder: str | None = None) -> str:
     """Write a table of ``object_key`` and ``body`` out as files, and return their folder.
 
     Without ``folder`` a new one is made in the shared folder. Spark's writers choose their own
-    file names, so the tasks write directly; a repeated task writes the same bytes again.
+    file names, so the tasks write directly. A file gets its name only when it is whole, which
+    makes lost and repeated tasks harmless.
     """
     spark = files.sparkSession
     folder = folder or new_folder(spark, "files")
@@ -53,12 +55,15 @@ def restore_files(files: DataFrame, folder: str | None = None) -> str:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = arrow_fs.FileSystem.from_uri(uri)
+        draft = f".{uuid.uuid4().hex}"
         for batch in batches:
             for key, body in zip(batch["object_key"], batch["body"]):
                 path = f"{root}/{_escaped(key.as_py())}"
-                store.create_dir(path.rpartition("/")[0])
-                with store.open_output_stream(path, compression=None) as file:
+                parent = path.rpartition("/")[0]
+                store.create_dir(parent)
+                with store.open_output_stream(f"{parent}/{draft}") as file:
                     file.write(body.as_buffer())
+                store.move(f"{parent}/{draft}", path)
             yield batch.select(["object_key"])
 
     written = files.select("object_key", "body").mapInArrow(write, "object_key string")

@@ -25,7 +25,6 @@ def spark():
             # The jobs are too short to repay the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # Tiny jobs by the thousand spend their time on what is a fixed cost to big ones.
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.buffer.pageSize": "1m",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from matchlake.functions import dates, documents, numbers, parsing
@@ -78,6 +80,13 @@ def test_a_document_is_exactly_one_json_value(spark):
     check(spark, lambda text: F.to_json(documents.parse_document(text)), good | dict.fromkeys(bad))
 
 
+def test_a_document_that_may_be_too_large_is_not_skipped(spark, monkeypatch):
+    monkeypatch.setattr(documents, "_SURELY_PARSABLE_BYTES", 4)
+    check(spark, lambda text: F.isnull(documents.parse_document(text)), {"[1,2]": False, "[": True})
+    with pytest.raises(PySparkException, match="too large"):
+        spark.range(1).select(documents.parse_document(F.lit("[1, 2"))).collect()
+
+
 def test_only_strings_count_as_text(spark):
     cases = {'{"a": "x"}': "x", '{"a": ""}': ""} | dict.fromkeys(['{"a": 1}', '{"a": {}}', "[]"])
     check(spark, lambda text: documents.text_at(F.parse_json(text), "$.a"), cases)
