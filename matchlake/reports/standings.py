@@ -154,40 +154,45 @@ def standings_progression(matches: DataFrame) -> DataFrame:
     A team is listed from the season's first week, even before it has played. A season that passes
     the size check is worked out in one partition; a larger one is spread by team and by week.
     """
-    dated = with_known(matches, [*COMPETITION_SEASON, "match_date"])
-    per_week = tally(dated.withColumn("round_week", week_monday("match_date")), _SEASON_WEEK)
-    weekly = table_from(per_week, _SEASON_WEEK).select(*_SEASON_WEEK, "team", *_PROGRESS)
-    small, large, _ = split_by_group_size(materialize(weekly), COMPETITION_SEASON)
+    season = list(COMPETITION_SEASON)
+    n_partitions = shuffle_partitions(matches.sparkSession)
+    dated = finished(matches, [*season, "match_date"])
+    small, large, _ = split_by_group_size(
+        dated.withColumn("round_week", week_monday("match_date")), season
+    )
 
     position = F.row_number().over(Window.partitionBy(*_SEASON_WEEK).orderBy(*table_order()))
-    parts = [_totals_by_week(small, COMPETITION_SEASON).withColumn("rank", position.cast("bigint"))]
+    teams = _diaries(small.repartition(n_partitions, *season)).join(_calendars(small), season)
+    parts = [_totals_by_week(teams).withColumn("rank", position.cast("bigint"))]
     if large is not None:
-        spread = _totals_by_week(large, [*COMPETITION_SEASON, "team"])
+        teams = _diaries(large).join(materialize(_calendars(large)), season)
+        spread = _totals_by_week(teams.repartition(n_partitions, *season, "team"))
         parts.append(rank_within(spread, _SEASON_WEEK, table_order()))
     gained = F.lag("rank").over(_weeks_of_team()) - F.col("rank")
     return reduce(DataFrame.union, [part.withColumn("places_gained", gained) for part in parts])
 
 
+def _calendars(matches: DataFrame) -> DataFrame:
+    """Each season's playing ``weeks``, a list that time itself keeps short."""
+    weeks = matches.select(*_SEASON_WEEK).distinct()
+    return weeks.groupBy(*COMPETITION_SEASON).agg(F.collect_list("round_week").alias("weeks"))
+
+
+def _diaries(matches: DataFrame) -> DataFrame:
+    """Per season and team, a ``diary`` with one item for each week in which the team played."""
+    weekly = unranked_standings(matches, _SEASON_WEEK)
+    diary = F.map_from_entries(F.collect_list(F.struct("round_week", F.struct(*_PROGRESS))))
+    return weekly.groupBy(*COMPETITION_SEASON, "team").agg(diary.alias("diary"))
+
+
 def _weeks_of_team() -> WindowSpec:
     return Window.partitionBy(*COMPETITION_SEASON, "team").orderBy("round_week")
 
 
-def _totals_by_week(weekly: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Each team's running totals in every playing week of its season, idle or not.
-
-    The lists and windows here hold one item per week, so the calendar bounds their size.
-    """
-    season = list(COMPETITION_SEASON)
-    calendar = weekly.groupBy(*season).agg(F.collect_set("round_week").alias("weeks"))
-    diary = F.map_from_entries(F.collect_list(F.struct("round_week", F.struct(*_PROGRESS))))
-    teams = weekly.where("team IS NOT NULL").groupBy(*season, "team").agg(diary.alias("diary"))
-    every_week = F.expr("transform(weeks, week -> struct(week AS round_week, diary[week] AS gain))")
+def _totals_by_week(teams: DataFrame) -> DataFrame:
+    """Each team's running totals in all ``weeks`` of its season, whether it played or not."""
+    every_week = "inline(transform(weeks, week -> struct(week AS round_week, diary[week] AS gain)))"
     so_far = [
         or_zero(F.sum(f"gain.{name}").over(_weeks_of_team())).alias(name) for name in _PROGRESS
     ]
-    return (
-        teams.join(calendar, season)
-        .repartition(shuffle_partitions(weekly.sparkSession), *partition_by)
-        .select(*season, "team", F.inline(every_week))
-        .select(*_SEASON_WEEK, "team", *so_far)
-    )
+    return teams.selectExpr("*", every_week).select(*_SEASON_WEEK, "team", *so_far)
