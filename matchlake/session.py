@@ -2,8 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from threading import Lock
+from contextlib import AbstractContextManager, contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,7 +35,7 @@ NEW_SESSION_SETTINGS = {
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_CHANGING_PARTITIONS = Lock()
+_CHANGING_SETTINGS = RLock()
 
 
 def build_session(
@@ -50,9 +50,9 @@ def build_session(
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Apply ``LIBRARY_DEFAULTS`` to a session, leaving alone whatever its owner has set."""
-    for key, value in LIBRARY_DEFAULTS.items():
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = LIBRARY_DEFAULTS) -> None:
+    """Apply default settings to a session, leaving alone whatever its owner has set."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
@@ -67,15 +67,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def using_shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Change the session's partition count for the length of a short block."""
-    with _CHANGING_PARTITIONS:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(_SHUFFLE_PARTITIONS, count)
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block. Threads take turns at this."""
+    with _CHANGING_SETTINGS:
+        usual = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+            for key, value in usual.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def using_shuffle_partitions(spark: SparkSession, count: int) -> AbstractContextManager[None]:
+    """Change the session's partition count for the length of a short block."""
+    return using_settings(spark, {_SHUFFLE_PARTITIONS: str(count)})
 
 
 def concurrently(
