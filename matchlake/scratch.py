@@ -33,34 +33,39 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return filesystem.join(shared_folder(spark), "matchlake", f"{label}-{uuid.uuid4().hex}")
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """Make a ``new_folder`` that goes when the application ends, or earlier by ``short_lived``."""
+    folder = new_folder(spark, label)
+    system, own_folder = filesystem.locate(spark, folder)
+    system.mkdirs(own_folder)
+    if cleanup := _cleanup.get():
+        cleanup.callback(system.delete, own_folder, True)
+    else:
+        system.deleteOnExit(own_folder)
+    return folder
+
+
 def materialize(
     rows: DataFrame, partition_by: Sequence[str] = (), spark: SparkSession | None = None
 ) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and read them from there.
 
     This cuts the lineage like a checkpoint. In addition later steps read only the columns and
-    partitions they need, and joins are planned from the table's true size. The table is made here
-    under a new name and is removed when the application ends, or earlier by ``short_lived``. It is
-    read through ``spark``, by default the session of ``rows``.
+    partitions they need, and joins are planned from the table's true size. The table lies in a
+    ``temporary_folder``. It is read through ``spark``, by default the session of ``rows``.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "step")
+    folder = filesystem.join(temporary_folder(spark, "step"), "rows")
     if partition_by:
         rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
     else:
         rows.write.parquet(folder)
-
-    system, own_table = filesystem.locate(spark, folder)
-    if cleanup := _cleanup.get():
-        cleanup.callback(system.delete, own_table, True)
-    else:
-        system.deleteOnExit(own_table)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def short_lived() -> Iterator[None]:
-    """On leaving the block, remove the tables that ``materialize`` made within it.
+    """On leaving the block, remove the temporary folders and tables that were made within it.
 
     Without this, an application that runs for weeks would fill the shared folder.
     """
