@@ -8,6 +8,7 @@ discriminating similar languages" (VarDial 2014).
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 from math import ceil
 from typing import NamedTuple, Self
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 from matchlake.llm.arrays import bounds_of, list_array, numbers, ranges, row_sums, run_bounds
 from matchlake.llm.sampling import sample_per_label
 from matchlake.llm.steps import corpus, prepared, whole
-from matchlake.llm.texts import fold, small_batches, strings
+from matchlake.llm.texts import fold, in_small_batches, small_batches, strings
 from matchlake.sources.literals import small_table
 
 UNDETERMINED = "und"
@@ -81,11 +82,8 @@ class LanguageModel:
         families, machines = self.families, spark.sparkContext.broadcast(self.machines)
 
         @F.arrow_udf("lang_pred string, score double")
-        def guess_language(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for column in columns:
-                parts = small_batches([pa.record_batch({"text": column})])
-                guesses = [_guess(families, machines.value, part["text"]) for part in parts]
-                yield pa.concat_arrays(guesses)
+        def guess_language(column: pa.Array) -> pa.Array:
+            return in_small_batches(partial(_guess, families, machines.value), column)
 
         # Otherwise a filter on the guess would make Spark compute it a second time.
         return guess_language.asNondeterministic()(text)
@@ -244,7 +242,7 @@ def _descend(
     return weights
 
 
-def _guess(families: Sequence[Languages], machines: Mapping, column: pa.Array) -> pa.StructArray:
+def _guess(families: Sequence[Languages], machines: Mapping, column: pa.Array) -> dict:
     vectors, has_letter = _vectors(strings(column))
     languages, scores = np.full(len(column), UNDETERMINED, object), np.zeros(len(column))
     margins = np.zeros((1, len(column)))
@@ -255,8 +253,7 @@ def _guess(families: Sequence[Languages], machines: Mapping, column: pa.Array) -
         rows = np.flatnonzero(has_letter & (margins.argmax(axis=0) == number))
         languages[rows], confidence = _hold_duels(family, machines, vectors.take(rows))
         scores[rows] = confidence * odds[number, rows] / odds[:, rows].sum(axis=0)
-    guesses = {"lang_pred": pa.array(languages, pa.string()), "score": scores}
-    return pa.record_batch(guesses).to_struct_array()
+    return {"lang_pred": pa.array(languages, pa.string()), "score": scores}
 
 
 def _hold_duels(

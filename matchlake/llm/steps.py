@@ -39,6 +39,11 @@ def corpus(docs: DataFrame, *more: Column) -> DataFrame:
     return prepared(docs).select(doc_id, row_key().alias("row_key"), text, *more)
 
 
+def total_bytes(rows: DataFrame, column: str = "text") -> int:
+    """The size of a string or binary column, by which operators choose their number of shards."""
+    return rows.agg(F.sum(F.octet_length(column))).first()[0] or 0
+
+
 def attach(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join two tables on ``doc_id`` and ``row_key``, where a null id matches a null id."""
     findings = findings.withColumnsRenamed({"doc_id": "found_id", "row_key": "found_key"})

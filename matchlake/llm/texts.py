@@ -34,6 +34,13 @@ def small_batches(
             yield batch[part]
 
 
+def in_small_batches(compute: Callable[..., dict], *columns: pa.Array) -> pa.StructArray:
+    """Apply ``compute``, which returns named arrays, to ``small_batches`` of the first column."""
+    batch = pa.record_batch(list(columns), names=[str(number) for number in range(len(columns))])
+    results = [pa.record_batch(compute(*part.columns)) for part in small_batches([batch], "0")]
+    return pa.concat_batches(results).to_struct_array()
+
+
 class Words(NamedTuple):
     """The byte spans of all words of a batch, and the bounds of each text's words."""
 
@@ -107,12 +114,11 @@ class Texts(NamedTuple):
         hashes[longer] += row_sums(mix(chunks + mix(places)), bounds_of(counts))
         return hashes
 
-    def cut(self, starts: np.ndarray, stops: np.ndarray) -> Self:
-        """The bytes of each span as a text of its own. Spans may overlap."""
-        lengths = stops - starts
-        parts = slices_by_weight(lengths, SLICE_BYTES // 8)
-        pieces = [self.data[ranges(starts[part], lengths[part])] for part in parts]
-        return type(self)(np.concatenate([self.data[:0], *pieces]), bounds_of(lengths))
+    def cut(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+        """The bytes of any spans as a binary column."""
+        data = self.data.tobytes()
+        spans = zip(starts.tolist(), stops.tolist())
+        return pa.array([data[start:stop] for start, stop in spans], pa.binary())
 
     def pick(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
         """The bytes of ascending, disjoint spans as a large binary column. Faster than ``cut``."""
