@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from matchlake import filesystem
 from matchlake.llm.decontamination import flag_contaminated
 from matchlake.llm.html_extraction import extract_main_text, fit_block_classifier
+from matchlake.llm.jaccard_join import similarity_classes
+from matchlake.llm.kneser_ney import score_documents, train_model
 from matchlake.llm.language_id import fit_language_model, identify_languages
 from matchlake.llm.line_frequency import judge_quality
 from matchlake.llm.packing import cut_pieces, pack
+from matchlake.llm.suffix_arrays import remove_repeats
+from matchlake.llm.suffix_trees import remove_seen_passages
 from matchlake.llm.wordpiece import Vocabulary, count_tokens
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -42,6 +46,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates: five-word shingles, Jaccard similarity 0.8."""
+    return similarity_classes(read(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of the documents are held out of training."""
     docs, held_out = read(spark, data_dir), in_fold(2, 4)
@@ -77,3 +86,29 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, and which."""
     return flag_contaminated(read(spark, data_dir), read(spark, data_dir, "benchmark"))
+
+
+def unseen_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 13 words that an earlier one has."""
+    single_spaced = F.trim(F.regexp_replace("text", r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return remove_seen_passages(read(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
+def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur twice."""
+    return remove_repeats(read(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model. A tenth are held out of training."""
+    docs, held_out = read(spark, data_dir), in_fold(0, 10)
+    model = train_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known"),
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        *("base_score", "score", "perplexity"),
+    )
