@@ -7,12 +7,12 @@ from html import unescape
 from typing import NamedTuple
 
 # What the markup around an element says about it, as bits.
-IN_MAIN, IN_ARTICLE, IN_HEADER, IN_FRAME, IN_EXTRA, HIDDEN = (1 << bit for bit in range(6))
+IN_MAIN, IN_ARTICLE, IN_HEADER, IN_FORM, IN_FRAME, IN_EXTRA, HIDDEN = (1 << n for n in range(7))
 
 # HTML elements that flow within a line, and those that have no content.
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp rt"
-    " ruby s samp small span strike strong sub sup time tt u var".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp"
+    " rt ruby s samp small span strike strong sub sup time tt u var".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An element of each key ends an open element of these kinds.
@@ -20,12 +20,13 @@ _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("opti
 _ENDS |= {"td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
 
 # Tags, and words in class, id and role attributes, by the part of a page that they stand for. A
-# frame may wrap the content, as a page-wide form does. An extra never does.
+# form or a frame may wrap the content. An extra never does.
 _TAG_CUES = {
     IN_MAIN: "main",
     IN_ARTICLE: "article",
     IN_HEADER: "header",
-    IN_FRAME: "form menu nav",
+    IN_FORM: "form",
+    IN_FRAME: "menu nav",
     IN_EXTRA: "aside button dialog footer label select",
     HIDDEN: "audio canvas object svg template video",
 }
@@ -33,12 +34,13 @@ _WORD_CUES = {
     IN_MAIN: "content main",
     IN_ARTICLE: "article entry post story",
     IN_HEADER: "head header masthead",
-    IN_FRAME: "form menu nav navbar navigation rail side sidebar toolbar topbar widget",
+    IN_FORM: "form",
+    IN_FRAME: "menu nav navbar navigation rail side sidebar toolbar topbar widget",
     IN_EXTRA: "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner"
     " breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies"
     " copyright dialog disclaimer discussion disqus foot footer gdpr legal login modal newsletter"
-    " notice pager pagination popup promo recommended related replies reply respond responses search"
-    " share sharing signup social sponsor sponsored subscribe teaser trending",
+    " notice pager pagination popup promo recommended related replies reply respond responses"
+    " search share sharing signup social sponsor sponsored subscribe teaser trending",
 }
 _CUE_OF_TAG = {tag: cue for cue, tags in _TAG_CUES.items() for tag in tags.split()}
 _CUE_OF_WORD = {word: cue for cue, words in _WORD_CUES.items() for word in words.split()}
@@ -55,7 +57,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as has-sidebar or tag-cookies describe the page, not the element.
-_DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
+_DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-", "layout-", "content-sidebar")
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -80,7 +82,7 @@ class Block(NamedTuple):
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
     reader = _Reader()
-    parts = _MARKUP.split(html.removeprefix("﻿"))
+    parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
     reader.add_text(parts[0])
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if closing:
@@ -127,10 +129,9 @@ class _Reader:
             return
         cues, classes = _attribute_cues(attributes) if attributes else (0, "")
         cues = 0 if tag in ("html", "body") else cues | _CUE_OF_TAG.get(tag, 0)
-        if tag in _INLINE or cues & HIDDEN:
-            if not (cues | self.element.cues) & HIDDEN:
+        if not (cues | self.element.cues) & HIDDEN:
+            if tag in _INLINE:
                 return
-        else:
             self.end_block()
             while self.element.tag == "p" or self.element.tag in _ENDS.get(tag, ()):
                 self._leave()
@@ -170,9 +171,11 @@ def _attribute_cues(attributes: str) -> tuple[int, str]:
 
 
 def _inherited(outer: int, tag: str, own: int) -> int:
-    """The cues within an element. A content tag ends a frame, and an article's header is its own."""
-    if tag in ("main", "article"):
+    """The cues within an element. Content tags end what may wrap them, and have own headers."""
+    if tag == "main":
         outer &= ~(IN_FRAME | IN_HEADER)
+    if own & (IN_MAIN | IN_ARTICLE):
+        outer &= ~IN_FORM
     if outer & IN_ARTICLE or own & IN_ARTICLE:
         own &= ~IN_HEADER
     return outer | own

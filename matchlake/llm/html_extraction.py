@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from matchlake.llm.html_blocks import (
     IN_ARTICLE,
     IN_EXTRA,
+    IN_FORM,
     IN_FRAME,
     IN_HEADER,
     IN_MAIN,
@@ -47,7 +48,7 @@ class Shape(NamedTuple):
 # Log-odds that fitting starts from, and that serve where there are no pages to fit on.
 PRIOR_WEIGHTS = Shape(-5.0, 0.4, -3.0, 0.5, 0.5, 5.0, 3.5)
 
-_BOILERPLATE = IN_HEADER | IN_FRAME | IN_EXTRA
+_BOILERPLATE = IN_HEADER | IN_FORM | IN_FRAME | IN_EXTRA
 # Elements that give form to running text, unlike the containers that lay out a page.
 _TEXT_TAGS = frozenset(
     "p h1 h2 h3 h4 h5 h6 hgroup blockquote pre ul ol li dl dt dd figure figcaption".split()
@@ -85,7 +86,7 @@ def main_text(html: str, weights: Shape = PRIOR_WEIGHTS) -> str:
     containers = _containers(blocks)
     longest = _longest_text(blocks, containers)
     leanings = [
-        _markup_cost(block.element, longest) + _shape_cost(shape, weights)
+        _markup_cost(block.element, shape, longest) + _shape_cost(shape, weights)
         for block, shape in zip(blocks, _shapes(blocks, containers, longest))
     ]
     labels = cheapest_labels(leanings, _ties(containers))
@@ -111,7 +112,7 @@ def fit_block_classifier(pages: DataFrame, max_pages: int = 1_000) -> Shape:
 def _fit_near_prior(
     shapes: np.ndarray, labels: np.ndarray, counts: np.ndarray, pull: float = 0.2
 ) -> np.ndarray:
-    """Newton's method on the mean log loss of both classes, with a penalty for leaving the prior."""
+    """Newton's method on the mean log loss of both classes, plus a pull towards the prior."""
     shares = counts / np.where(labels, counts[labels].sum(), counts[~labels].sum()) / 2
     # A weight is held the more firmly the larger its trait's values are.
     pulls = pull * np.maximum(shares @ shapes**2, 1)
@@ -165,6 +166,7 @@ def _longest_text(blocks: Sequence[Block], containers: Sequence[Element]) -> Ele
 def _shapes(
     blocks: Sequence[Block], containers: Sequence[Element], longest: Element | None
 ) -> Iterator[Shape]:
+    title = _title(blocks, containers, longest)
     for (text, link_share, element), container in zip(blocks, containers):
         yield Shape(
             constant=1,
@@ -172,11 +174,24 @@ def _shapes(
             link_share=round(link_share, 1),
             ends_sentence=text.endswith(_SENTENCE_ENDS),
             is_paragraph=element.tag == "p",
-            is_title=element.tag == "h1",
+            is_title=element is title,
             in_longest_text=longest is not None and _continues(container, longest),
         )
 
 
+def _title(
+    blocks: Sequence[Block], containers: Sequence[Element], longest: Element | None
+) -> Element | None:
+    """The last top-level heading before the longest text begins. Earlier ones name the site."""
+    title = None
+    for block, container in zip(blocks, containers):
+        if block.element.tag == "h1":
+            title = block.element
+        elif container is longest:
+            break
+    return title
+
+
 def _continues(container: Element, longest: Element) -> bool:
     """Whether a container is the one with the longest text, or another section just like it."""
     kind = attrgetter("parent", "tag", "classes")
@@ -188,17 +203,17 @@ def _shape_cost(shape: Shape, weights: Shape) -> int:
     return max(-_MAX_SHAPE_COST, min(_MAX_SHAPE_COST, round(10 * sum(map(mul, shape, weights)))))
 
 
-def _markup_cost(element: Element, longest: Element | None) -> int:
+def _markup_cost(element: Element, shape: Shape, longest: Element | None) -> int:
     if element.cues & _BOILERPLATE:
         return -_BOILERPLATE_COST
     if element.cues & IN_ARTICLE:
         return _ARTICLE_COST
     is_outside = longest.cues & (IN_ARTICLE | IN_MAIN) & ~element.cues
-    return -_OUTSIDE_COST if is_outside and element.tag != "h1" else 0
+    return -_OUTSIDE_COST if is_outside and not shape.is_title else 0
 
 
 def _ties(containers: Sequence[Element]) -> Iterator[tuple[int, int, int]]:
-    """Tie each block to the one before it on the page, in its container and in the one around it."""
+    """Tie each block to the one before it: on the page, and in or else near its container."""
     last_in: dict[Element, int] = {}
     last_near: dict[Element | None, int] = {}
     for number, container in enumerate(containers):
