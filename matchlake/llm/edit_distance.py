@@ -58,7 +58,7 @@ class WalkHash(NamedTuple):
 
 
 def symbol_columns(points: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """The strings at ``starts``, laid out for ``WalkHash.of``. A symbol is a character's low byte."""
+    """The strings at ``starts``, laid out for ``WalkHash.of``, as their characters' low bytes."""
     symbols = points.astype(np.uint8)
     return np.array([symbols[shift:].take(starts) for shift in range(width)])
 

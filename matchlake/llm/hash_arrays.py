@@ -46,7 +46,7 @@ class HashArrays:
         narrow = np.iinfo(np.uint32 if self.wide else np.uint8)
         large = np.flatnonzero(counts.max(axis=1) >= narrow.max)
         arrays = {
-            "bucket_bounds": np.searchsorted(buckets, np.arange(2**bucket_bits + 1)).astype(np.int32),
+            "bucket_bounds": np.int32(np.searchsorted(buckets, np.arange(2**bucket_bits + 1))),
             "tails": tails,
             "counts": np.minimum(counts, narrow.max).astype(narrow.dtype).ravel(),
             "large_places": large,
@@ -122,4 +122,5 @@ def _map(address: str) -> list[np.ndarray]:
             draft.rename(copy)
         path = str(copy)
     with pa.memory_map(path) as source:
-        return [column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns]
+        row = pa.ipc.open_file(source).get_batch(0)
+        return [column.values.to_numpy() for column in row.columns]

@@ -140,14 +140,18 @@ def _sort_rows(values: np.ndarray, bounds: np.ndarray) -> None:
 
 
 def _blocks(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Each document's profile, the sets in each part of each block, and a text for each such set."""
+    """Each document's profile, the sets in each part of each block, and those sets' texts."""
     texts = corpus(docs)
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(texts, similarity))
-    schema = "doc_id long, row_key long, set_key long, n_shingles long, typical double, prefix array<long>"
+    schema = (
+        "doc_id long, row_key long, set_key long, n_shingles long, typical double,"
+        "prefix array<long>"
+    )
     profiles = stored(texts.mapInArrow(partial(_profiles, similarity, common), schema))
     members = _members(profiles, similarity.tile_shingles)
     wanted = members.select("row_key", "set_key").distinct()
-    return profiles, members, stored(texts.join(wanted, "row_key").select("set_key", "text").distinct())
+    member_texts = texts.join(wanted, "row_key").select("set_key", "text").distinct()
+    return profiles, members, stored(member_texts)
 
 
 def _common_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
@@ -203,7 +207,9 @@ def _members(profiles: DataFrame, tile_shingles: int) -> DataFrame:
     facts = [F.min(name).alias(name) for name in ("row_key", "n_shingles", "typical")]
     sets = profiles.groupBy("set_key").agg(*facts)
     postings = profiles.select(F.explode("prefix").alias("token"), "set_key")
-    lists = postings.groupBy("token").agg(F.min("set_key").alias("block"), F.max("set_key").alias("last"))
+    lists = postings.groupBy("token").agg(
+        F.min("set_key").alias("block"), F.max("set_key").alias("last")
+    )
     shared = stored(lists.where("block < last").drop("last"))
     members = postings.join(shared, "token").select("set_key", "block").distinct()
     members = stored(members.join(sets, "set_key"))
@@ -221,7 +227,8 @@ def _n_parts(tile_shingles: int) -> Column:
 def _outsider_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     """Tiles in which each member outside its block's main class meets every part of the block."""
     sizes = members.groupBy("block", "component").count()
-    main = sizes.groupBy("block").agg(F.max(F.struct("count", "component"))["component"].alias("main"))
+    largest = F.max(F.struct("count", "component"))["component"]
+    main = sizes.groupBy("block").agg(largest.alias("main"))
     outsiders = members.join(stored(main), "block").where("component <> main")
     shares = stored(outsiders.groupBy("block").agg(_n_parts(tile_shingles).alias("n_shares")))
     columns = "set_key", "component", "block"
@@ -254,7 +261,9 @@ def _search(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     return stored(by_tile.applyInArrow(search, "a long, b long"))
 
 
-def _search_order(shingles: np.ndarray, bounds: np.ndarray, classes: np.ndarray | None) -> np.ndarray:
+def _search_order(
+    shingles: np.ndarray, bounds: np.ndarray, classes: np.ndarray | None
+) -> np.ndarray:
     """Large classes first, and first in each the sets whose shingles most others have.
 
     Later sets then tend to be connected by the very first candidate that they probe.

@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake import filesystem
-from matchlake.llm.arrays import chain_hashes, hash_order, numbers, row_numbers, row_sums, run_bounds
+from matchlake.llm.arrays import (
+    chain_hashes,
+    hash_order,
+    numbers,
+    row_numbers,
+    row_sums,
+    run_bounds,
+)
 from matchlake.llm.hash_arrays import HashArrays
 from matchlake.llm.shards import buffered, by_shard, opened, parcel_of, shard_count, shard_of
 from matchlake.llm.steps import corpus, stored, total_bytes
@@ -97,7 +104,7 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``score`` (the log10
     probability of the text), ``perplexity`` and ``base_score``, the score under additively smoothed
     counts of single words. All unknown words together count as one more word of the vocabulary. A
-    null text is scored as an empty one, and a model trained on nothing gives every text the score 0.
+    null text is scored as an empty one, and a model trained on nothing scores every text 0.
     """
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     scores = corpus(docs).drop("row_key").mapInArrow(partial(_scores, model), schema)
@@ -146,7 +153,8 @@ class _Tally(NamedTuple):
     @classmethod
     def of(cls, records: pa.Table) -> Self:
         names = records.column_names
-        return cls(*([numbers(records, one) for one in names if kind in one] for kind in cls._fields))
+        tokens = [numbers(records, name) for name in names if name.startswith("tokens")]
+        return cls(tokens, [numbers(records, name) for name in names[len(tokens) :]])
 
     def records(self) -> pa.Table:
         kinds = self._asdict().items()
@@ -165,7 +173,7 @@ class _Tally(NamedTuple):
 def _tally(
     source: DataFrame, records: Callable, table: HashArrays, finish: Callable, schema: str
 ) -> DataFrame:
-    """Sum the counts that ``records`` makes of ``source``, and ``finish`` each shard of ``table``."""
+    """Sum the counts that ``records`` makes of ``source``; ``finish`` each shard of ``table``."""
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for waiting in buffered(tally.records() for tally in records(batches)):
@@ -220,7 +228,7 @@ def _continuation_records(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tally]
 
 
 def _number_words(vocabulary: HashArrays, shard: int, hashes: np.ndarray, words: _Tally) -> dict:
-    """Shards take turns in numbering, commonest word first. Small ids make n-grams compress well."""
+    """Shards take turns in numbering, commonest word first, as small ids compress well."""
     (counts,) = words.counts
     ranks = np.argsort(np.argsort(-counts, kind="stable"))
     vocabulary.write(shard, hashes, [_FIRST_WORD_ID + ranks * vocabulary.n_shards + shard, counts])
@@ -251,13 +259,14 @@ def _scores(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for batch in small_batches(batches, limit=_BATCH_BYTES):
         words, bounds = _tokens(batch["text"])
         ids, counts = model.vocabulary.lookup(chain_hashes([words]))
+        shares = (counts + ADDITIVE_SMOOTHING) / smoothed_total
         chances = _probabilities(model, _grams(ids, bounds, len(model.levels)))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(bounds),
                 "n_known": row_sums(ids != _UNKNOWN_ID, bounds),
-                "base_score": row_sums(np.log10((counts + ADDITIVE_SMOOTHING) / smoothed_total), bounds),
+                "base_score": row_sums(np.log10(shares), bounds),
                 "score": row_sums(np.log10(chances), bounds),
             }
         )
@@ -268,7 +277,9 @@ def _probabilities(model: NgramModel, grams: list[np.ndarray]) -> np.ndarray:
     chances = np.full(len(grams[0]), 1 / (model.n_types + 1))
     for order, level in enumerate(model.levels, 1):
         (counts,) = level.grams.lookup(chain_hashes(grams[-order:]))
-        context = level.contexts.lookup(chain_hashes(grams[-order:-1])) if order > 1 else level.contexts
+        context = level.contexts
+        if order > 1:
+            context = level.contexts.lookup(chain_hashes(grams[-order:-1]))
         total, *followers = context
         own = counts - np.array([0, *level.discounts])[np.minimum(counts, 3)]
         freed = sum(discount * count for discount, count in zip(level.discounts, followers))

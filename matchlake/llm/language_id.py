@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchlake.llm.arrays import bounds_of, list_array, numbers, ranges, row_sums, run_bounds
+from matchlake.llm.arrays import bounds_of, numbers, ranges, row_sums, run_bounds
 from matchlake.llm.sampling import sample_per_label
 from matchlake.llm.steps import corpus, prepared, whole
 from matchlake.llm.texts import fold, in_small_batches, small_batches, strings
@@ -116,10 +116,10 @@ def fit_language_model(
     roles = small_table(
         docs.sparkSession,
         (
-            {"duel": number, "label": language, "sign": sign, "quota": ceil(max_examples / len(side))}
+            {"duel": number, "label": code, "sign": sign, "quota": ceil(max_examples / len(side))}
             for number, duel in enumerate(duels)
             for sign, side in zip((1, -1), duel)
-            for language in side
+            for code in side
         ),
         StructType.fromDDL("duel int, label string, sign int, quota int"),
     )
@@ -205,7 +205,7 @@ def _fit_machine(examples: pa.Table) -> pa.Table:
             part = slice(bounds[row], bounds[row + 1])
             signed.append((features[part], signs[row] * values[part]))
     weights = _descend(signed, random)
-    return pa.table({"duel": examples["duel"][:1], "weights": list_array(weights, [0, len(weights)])})
+    return pa.table({"duel": examples["duel"][:1], "weights": [weights]})
 
 
 def _views(text: str, random: np.random.Generator) -> Iterator[str]:

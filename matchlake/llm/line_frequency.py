@@ -84,7 +84,8 @@ def judge_quality(
     lost = F.expr("coalesce(aggregate(removed.words, 0L, (total, words) -> total + words), 0L)")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     failed = (n_words < rules.min_words) | repetitive
-    depleted = (n_words - lost < rules.min_words) | (100 * lost > rules.max_removed_percent * n_words)
+    gutted = 100 * lost > rules.max_removed_percent * n_words
+    depleted = gutted | (n_words - lost < rules.min_words)
     verdicts = {
         "base_failed": failed,
         "kept": ~failed & ~depleted,

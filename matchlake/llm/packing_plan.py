@@ -43,7 +43,8 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     wanted = np.array([left[size] for size in range(capacity + 1)], float)
     # A small piece that is left over wastes less than a large one, so its error weighs less.
     weights = np.sqrt(np.arange(capacity + 1))
-    fitted = nonnegative_least_squares(Combinations(sizes, copies * weights[sizes]), wanted * weights)
+    matrix = Combinations(sizes, copies * weights[sizes])
+    fitted = nonnegative_least_squares(matrix, wanted * weights)
 
     patterns = []
 
@@ -75,7 +76,7 @@ def nonnegative_least_squares(matrix: Combinations, target: np.ndarray) -> np.nd
         if gains.max(initial=0) <= tolerance:
             break
         chosen, amounts = np.append(chosen, gains.argmax()), np.append(amounts, 0)
-        while (free := _least_squares(matrix.dense(chosen, len(target)), target)).min(initial=0) < 0:
+        while ((free := _least_squares(matrix.dense(chosen, len(target)), target)) < 0).any():
             falling = np.flatnonzero(free < 0)
             steps = amounts[falling] / (amounts[falling] - free[falling])
             amounts += steps.min() * (free - amounts)
@@ -93,7 +94,7 @@ def _least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 
 def _full_windows(sizes: list[int], capacity: int) -> Iterator[tuple[tuple, tuple]]:
-    """Sizes and copies for all ways to fill a window with equal pieces and up to two larger ones."""
+    """Sizes and copies for each way to fill a window with equal pieces and up to two larger."""
     present = set(sizes)
     for small in sizes:
         for copies in range(1, capacity // small + 1):

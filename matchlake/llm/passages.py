@@ -61,8 +61,8 @@ def suspect_passages(
 
 
 def spans_by_document(spans: DataFrame) -> DataFrame:
-    """Gather rows of ``doc_id``, ``row_key`` and ``span`` into each document's list of ``spans``."""
-    return spans.groupBy("doc_id", "row_key").agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    """Gather rows of ``doc_id``, ``row_key`` and ``span`` into each document's ``spans``."""
+    return spans.groupBy("doc_id", "row_key").agg(F.expr("sort_array(collect_set(span)) AS spans"))
 
 
 def span_numbers(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -95,13 +95,14 @@ def _scatter_anchors(
     """Send each anchor to the shard of its hash.
 
     An anchor that repeats within this task needs no shard to tell it so. One of its occurrences
-    goes there as a witness and the others anywhere, so even the commonest anchor makes no hot shard.
+    goes there as a witness and the others anywhere, so no anchor makes a hot shard.
     """
     for table in buffered(_anchor_records(find_anchors, batches)):
         hashes, row_keys, starts, stops = (column.to_numpy() for column in table.columns)
         repeated, surplus = repeats(hashes)
         row_bounds = run_bounds(row_keys)
-        rows, *spans = merge_spans(row_numbers(row_bounds)[surplus], starts[surplus], stops[surplus])
+        rows = row_numbers(row_bounds)
+        rows, *spans = merge_spans(rows[surplus], starts[surplus], stops[surplus])
         owners = row_keys[row_bounds[rows]]
         witnesses = (column[~surplus] for column in (hashes, row_keys, starts, stops, repeated))
         settled = chain_hashes([owners, spans[0]]), owners, *spans, np.ones(len(rows), bool)
@@ -118,7 +119,9 @@ def _scatter_anchors(
         )
 
 
-def _anchor_records(find_anchors: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _anchor_records(
+    find_anchors: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.Table]:
     for batch in small_batches(batches):
         texts = Texts.of(batch["text"])
         for hashes, rows, starts, stops in find_anchors(texts):

@@ -33,7 +33,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def in_fold(fold: int, n_folds: int) -> Column:
-    """Whether a document belongs to one of ``n_folds`` fixed folds. One without an id is in none."""
+    """Whether a document is in the given one of ``n_folds`` folds. Without an id it is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
@@ -66,7 +66,9 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The layout of all documents in training sequences of 4,096 tokens."""
     return sequence_layout(read(spark, data_dir), tokenizer_dir)
 

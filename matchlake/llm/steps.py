@@ -52,7 +52,7 @@ def attach(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame
 
 
 def whole(docs: DataFrame) -> DataFrame:
-    """The ``corpus`` with each input row, whatever its columns are called, as the struct ``doc``."""
+    """The ``corpus`` with each input row, whatever its column names, as the struct ``doc``."""
     return corpus(docs, F.struct("*").alias("doc")).drop("text")
 
 

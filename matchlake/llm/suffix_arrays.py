@@ -3,7 +3,7 @@
 Only the suffixes that start at an anchor are indexed, one in about 130 for strings of 400 bytes.
 Two equal strings have their anchors at the same offset, so no repeat is missed, and matches are
 established on the bytes themselves. The index is sharded by the hash of the anchor, and each shard
-is a ``LevelFamily``. Spark therefore shuffles an entry once, however many batches and merges follow.
+is a ``LevelFamily``. So Spark shuffles an entry once, however many batches and merges follow.
 """
 
 from collections.abc import Iterator, Mapping
@@ -78,7 +78,8 @@ def strip_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     is_cut = F.col("spans").isNotNull()
     kept = cut.asNondeterministic()(F.when(is_cut, F.col("doc.text")), "spans")["kept"]
     marked = attach(whole(docs), repeated_spans(docs, min_bytes))
-    left = marked.withColumn("kept", kept.cast("string")).where(~is_cut | F.col("kept").rlike(r"\S"))
+    left = marked.withColumn("kept", kept.cast("string"))
+    left = left.where(~is_cut | F.col("kept").rlike(r"\S"))
     return rewritten(left, F.when(is_cut, F.col("kept")).otherwise(F.col("doc.text")))
 
 
@@ -187,7 +188,8 @@ def _cut_entries(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
                 proven = merge_spans(*(column[repeated] for column in runs))
                 distinct = (column[~surplus] for column in runs)
                 row, start, stop = map(np.concatenate, zip(distinct, proven))
-                indexed = pa.array([*np.flatnonzero(~surplus), *[None] * len(proven[0])], pa.int64())
+                blanks = [None] * len(proven[0])
+                indexed = pa.array([*np.flatnonzero(~surplus), *blanks], pa.int64())
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"].take(row),
@@ -227,7 +229,7 @@ def _thin_out(entries: DataFrame, min_bytes: int, limit: int) -> tuple[DataFrame
             break
         settled.append(entries.join(crowded, "core", "left_anti"))
         entries = entries.join(crowded, "core", "left_semi")
-        first = F.min(F.struct("batch", "doc_id", "row_key", "start", "stop", "core")).alias("first")
+        first = F.expr("min(struct(batch, doc_id, row_key, start, stop, core)) AS first")
         distinct = stored(entries.groupBy("fragment", "lead").agg(first, F.count("*").alias("n")))
         copies.append(entries.join(distinct.where("n > 1"), ["fragment", "lead"], "left_semi"))
         entries, spread = distinct.select("fragment", "lead", "first.*"), spread // _SPLIT

@@ -52,7 +52,7 @@ class LevelFamily:
         self.levels[n_batches] = self._suffix_array(entries)
 
     def add(self, entries: np.ndarray) -> None:
-        """Find a batch's matches with itself and with each level, then make it part of the family."""
+        """Find a batch's matches with itself and with each level, then add it to the family."""
         array = self._suffix_array(entries)
         self._scan(array)
         for level in self.levels.values():

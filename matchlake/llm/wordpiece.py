@@ -94,7 +94,7 @@ class Automaton(NamedTuple):
         return cls(children, failure, pops)
 
     def count(self, word: str) -> int:
-        """How many pieces longest-match-first cuts ``word`` into, or ``UNKNOWN`` if it gets stuck."""
+        """Into how many pieces longest-match-first cuts ``word``; ``UNKNOWN`` if it gets stuck."""
         children, failure, pops = self
         node, pieces = _WORD_START, 0
         for character in word:
