@@ -5,6 +5,7 @@ A document is cut only where it is longer than a sequence::
     sequences = assemble(pack(cut_pieces(docs, tokenizer_file)))
 """
 
+import os
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -44,9 +45,7 @@ def cut_pieces(
     shared = docs.sparkSession.sparkContext.broadcast((definition, {}))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, memo = Tokenizer.from_str(shared.value[0]), shared.value[1]
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer, memo = _worker_tokenizer(*shared.value)
         for batch in small_batches(batches, limit=2 * 2**20):
             encoded = _encode_texts(tokenizer, batch["text"], memo)
             ends = encoded.bounds[1:] // ID_TYPE.itemsize
@@ -122,6 +121,19 @@ def assemble(packed: DataFrame, max_tokens: int = SEQUENCE_TOKENS, pad_id: int =
     return sequences.select("sequence_id", "n_tokens", offsets, ids.alias("ids"))
 
 
+def _worker_tokenizer(definition: str, kept: dict) -> tuple[Tokenizer, dict]:
+    """A worker's one tokenizer and its memo of words, ``kept`` between tasks.
+
+    Every tokenizer leaves a cache behind in each thread that used it, and a task has just one core.
+    """
+    if not kept:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        kept.update(tokenizer=Tokenizer.from_str(definition), memo={})
+        kept["tokenizer"].no_truncation()
+        kept["tokenizer"].no_padding()
+    return kept["tokenizer"], kept["memo"]
+
+
 def _encode_texts(tokenizer: Tokenizer, column: pa.Array, memo: dict) -> Texts:
     """The ids of each text, as bytes. Where white space only separates, a word is encoded once."""
 
