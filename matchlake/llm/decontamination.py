@@ -24,17 +24,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake.llm.arrays import HashFilter, bounds_of, merge_spans, places_in_rows, ranges
-from matchlake.llm.edit_distance import SPARE_BITS, WalkHash, distance_within, symbol_columns
+from matchlake.llm.edit_distance import SPARE_BITS, WalkHash, bounded_distance, symbol_columns
 from matchlake.llm.steps import attach, corpus, stored, stores_result, without
 from matchlake.llm.texts import fold, small_batches, strings
 from matchlake.sources.literals import empty_table
 
-_SEGMENT_WIDTHS = (32, 16, 8)
+# The width of segments, by the least length of the items that use it. However a copy of an item
+# lies in a document, it covers a whole segment, and several if they are wide and so more fragile.
+_SEGMENT_WIDTHS = {15: 8, 31: 16, 127: 32}
 _SAMPLED_POSITIONS = 18
 _SIMULATED_LEAKS = 1_000
 _LEAKS = "doc_id long, row_key long, item_id long, distance long"
 
-MIN_ITEM_CHARS = 2 * min(_SEGMENT_WIDTHS) - 1
+MIN_ITEM_CHARS = min(_SEGMENT_WIDTHS)
 
 
 @dataclass(frozen=True)
@@ -59,15 +61,18 @@ class _Item(NamedTuple):
 
 
 @stores_result
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """Each pair of a document and an item in it: ``doc_id``, ``row_key``, ``item_id``, ``distance``.
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
+    """Each document and item in it, as ``doc_id``, ``row_key``, ``item_id`` and ``distance``.
 
     ``benchmark`` has ``item_id`` and ``text``. Items that are null or shorter than
     ``MIN_ITEM_CHARS`` cannot be told from chance and match nothing. The corpus is not shuffled.
     """
     rows = benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator()
     found = [_search_block(docs, block, search) for block in _blocks(rows, search.block_chars)]
-    leaks = reduce(DataFrame.union, found, empty_table(docs.sparkSession, StructType.fromDDL(_LEAKS)))
+    none = empty_table(docs.sparkSession, StructType.fromDDL(_LEAKS))
+    leaks = reduce(DataFrame.union, found, none)
     return leaks.groupBy("doc_id", "row_key", "item_id").agg(F.min("distance").alias("distance"))
 
 
@@ -117,8 +122,7 @@ def _blocks(rows: Iterable[Row], block_chars: int) -> Iterator[list[_Item]]:
 def _search_block(docs: DataFrame, items: Sequence[_Item], search: LeakSearch) -> DataFrame:
     by_width = defaultdict(dict)
     for number, (_, points) in enumerate(items):
-        # However a copy of the item lies in a document, it covers a whole segment of this width.
-        width = max(width for width in _SEGMENT_WIDTHS if 2 * width - 1 <= len(points))
+        width = max(width for least, width in _SEGMENT_WIDTHS.items() if least <= len(points))
         by_width[width][number] = points
     tables = {width: list(_hash_tables(texts, width, search)) for width, texts in by_width.items()}
     shared = docs.sparkSession.sparkContext.broadcast(
@@ -204,8 +208,7 @@ def _scan(
         for row, item, start, stop in _nominations(points, bounds, lookups, longest):
             item_id, text = items[item]
             window = _spelled(points[bounds[row] : bounds[row + 1]][start:stop])
-            distance = 0 if text in window else distance_within(text, window)
-            if len(text) + distance <= longest[item]:
+            if (distance := bounded_distance(text, window, longest[item] - len(text))) is not None:
                 rows.append(row)
                 item_ids.append(item_id)
                 distances.append(distance)

@@ -63,6 +63,19 @@ def symbol_columns(points: np.ndarray, starts: np.ndarray, width: int) -> np.nda
     return np.array([symbols[shift:].take(starts) for shift in range(width)])
 
 
+def bounded_distance(pattern: str, text: str, limit: int) -> int | None:
+    """The ``distance_within`` if it is at most ``limit``, else None.
+
+    An edit spoils at most one of the pattern's consecutive triples, which rules out most texts.
+    """
+    if pattern in text:
+        return 0
+    if sum(pattern[at : at + 3] not in text for at in range(0, len(pattern), 3)) > limit:
+        return None
+    distance = distance_within(pattern, text)
+    return distance if distance <= limit else None
+
+
 def distance_within(pattern: Sequence, text: Sequence) -> int:
     """The least edit distance between ``pattern`` and any part of ``text``.
 

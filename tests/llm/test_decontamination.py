@@ -12,7 +12,7 @@ from matchlake.llm.decontamination import (
     find_leaks,
     flag_contaminated,
 )
-from matchlake.llm.edit_distance import WalkHash, distance_within
+from matchlake.llm.edit_distance import WalkHash, bounded_distance, distance_within
 from tests.llm import brute_force
 from tests.llm.building import bag, odd_rows, prose
 
@@ -34,7 +34,10 @@ def test_bit_vectors_give_the_distance_of_the_full_table():
     random = Random(7)
     for _ in range(400):
         pattern, text = ("".join(random.choices("abc", k=random.randrange(90))) for _ in range(2))
-        assert distance_within(pattern, text) == brute_force.distance_within(pattern, text)
+        distance = brute_force.distance_within(pattern, text)
+        assert distance_within(pattern, text) == distance
+        assert bounded_distance(pattern, text, distance) == distance
+        assert not distance or bounded_distance(pattern, text, distance - 1) is None
 
 
 def test_walks_line_up_again_after_an_insertion():
