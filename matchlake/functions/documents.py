@@ -1,31 +1,83 @@
 """JSON documents as variants, so that one odd entry or field never spoils its neighbours."""
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END = "end of document"
+from matchlake.functions.json_scanner import elements, tamed
 
-# A variant holds at most 128 MB. Near that size a failed parse may not mean a malformed document.
-_SURELY_PARSABLE_BYTES = 64 * 2**20
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "refused",
+}
+_SECOND_READING = pa.struct({"payloads": pa.list_(pa.string()), "tamed": pa.list_(pa.string())})
 
 
-def parse_document(text: Column | str) -> Column:
-    """Text that is exactly one well-formed JSON value as a variant; otherwise null.
+def with_entries(documents: DataFrame, member: str | None = None) -> DataFrame:
+    """Read each ``body`` as a JSON array, or as an object with an array as its ``member``.
 
-    Spark's parser stops after the first value and ignores whatever follows it. Parsing the text
-    as the first element of a list with a known last element exposes such a tail. A document
-    that may have failed only by its size is an error, so that its matches are not lost unnoticed.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    Adds ``well_formed``, whether the body is exactly one JSON value, and the array's elements as
+    variants in ``entries`` and as JSON text in ``payloads``, which are null without such an array.
+    Payloads cost a parse of their own, unless they go unused. No body is ever an error.
 
-    def unwrap(pair: Column) -> Column:
-        complete = F.try_variant_get(pair, "$[1]", "string") == _END
-        return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
+    Each element is a variant of its own, so the size of a body is not limited. Spark's parser also
+    refuses well-formed text with very long numbers or very deep nesting. Bodies in which it finds
+    no array therefore get a second, exact reading, and are marked ``reread``.
+    """
 
-    # Passing the parsed value through a lambda keeps it to one parse wherever this is inlined.
-    document = F.transform(F.array(wrapped), unwrap)[0]
-    too_large = F.raise_error("A JSON document is too large to parse; split it")
-    return F.coalesce(document, F.when(F.octet_length(text) > _SURELY_PARSABLE_BYTES, too_large))
+    def listed(kind: str) -> Column:
+        array = f"struct<{member}: array<{kind}>>" if member else f"array<{kind}>"
+        wrapped = F.concat(F.lit('{"body":'), "body", F.lit("}"))
+        return F.from_json(wrapped, f"body {array}, refused string", _STRICT_JSON)
+
+    # The parser ignores whatever follows the first value. But no text that goes on after a value
+    # is both a member of an object and the only element of an array.
+    has_no_tail = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    path = f"body.{member}" if member else "body"
+    accepted = F.isnull("_first.refused") & F.isnotnull(f"_first.{path}") & has_no_tail
+
+    @F.arrow_udf("payloads array<string>, tamed array<string>")
+    def read_exactly(bodies: pa.Array) -> pa.Array:
+        readings = [_second_reading(body, member) for body in bodies.cast(pa.binary()).to_pylist()]
+        return pa.array(readings, _SECOND_READING)
+
+    reread = F.col("reread")
+    entries = F.when(reread, F.transform("_second.tamed", lambda text: F.try_parse_json(text)))
+    payloads = F.zip_with(f"_first.{path}", f"_texts.{path}", _payload)
+    return (
+        documents.withColumn("_first", listed("variant"))
+        .withColumn("reread", ~F.coalesce(accepted, F.lit(False)))
+        .withColumn("_second", read_exactly.asNondeterministic()(F.when(reread, F.col("body"))))
+        .withColumn("_texts", listed("string"))
+        .select(
+            *documents.columns,
+            reread,
+            (~reread | F.isnotnull("_second")).alias("well_formed"),
+            entries.otherwise(F.col(f"_first.{path}")).alias("entries"),
+            F.when(reread, F.col("_second.payloads")).otherwise(payloads).alias("payloads"),
+        )
+    )
+
+
+def _second_reading(body: bytes | None, member: str | None) -> dict | None:
+    if body is None:
+        return None
+    try:
+        payloads = elements(body.decode(errors="replace"), member)
+    except ValueError:
+        return None
+    return {"payloads": payloads, "tamed": payloads and list(map(tamed, payloads))}
+
+
+def _payload(entry: Column, text: Column) -> Column:
+    """An element as it was cut from the body, since a variant would rewrite 3.0 as 3.
+
+    Cutting drops the quotes of a bare string and gives nothing for null, so those are printed.
+    """
+    has_no_id = F.isnull(F.try_variant_get(entry, "$.id", "variant"))
+    is_string = has_no_id & (F.schema_of_variant(entry) == "STRING")
+    return F.when(is_string, F.to_json(entry)).otherwise(F.coalesce(text, F.lit("null")))
 
 
 def opens_object(text: Column | str) -> Column:
@@ -33,11 +85,6 @@ def opens_object(text: Column | str) -> Column:
     return F.rlike(text, F.lit(r"\A\s*\{"))
 
 
-def elements_at(document: Column | str, path: str = "$") -> Column:
-    """The elements of the array at ``path``; null if anything else is there."""
-    return F.try_variant_get(document, path, "array<variant>")
-
-
 def text_at(document: Column | str, path: str) -> Column:
     """The string at ``path``; null if anything else is there."""
     value = F.try_variant_get(document, path, "variant")

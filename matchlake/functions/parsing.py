@@ -3,17 +3,26 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The parts of an ISO 8601 date and time.
-_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_CLOCK = r"\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?"
+# The parts of an ISO 8601 date and time, in its extended or its basic form.
+_DAY = r"(?!0000)(\d{4})(-?)(\d\d)\2(\d\d)"
+_CLOCK = r"(\d\d)(?:(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d+))?)?)?"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
-_USUAL_INSTANT = rf"\A{_DAY}T\d\d:\d\d:\d\dZ\z"
-_ANY_INSTANT = rf"\A({_DAY})(?:[T ]({_CLOCK})({_ZONE})?)?\z"
+_USUAL_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
+_ANY_INSTANT = rf"\A{_DAY}(?:[T ]{_CLOCK}({_ZONE})?)?\z"
+
+# The digits before and after the point, and the exponent.
+_DECIMAL = r"\A\s*[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d{1,3}))?\s*\z"
 
 
 def whole_number(text: Column) -> Column:
-    """Text such as ``3``, `` 3``, ``3.0`` or ``-1`` as a bigint; null for fractions and junk."""
-    is_whole = text.try_cast("double") % 1 == 0
+    """Text such as ``3``, `` 3``, ``3.0`` or ``-1`` as a bigint; null for fractions and junk.
+
+    Wholeness is judged on the digits themselves, since any number type would round 2.99...9.
+    """
+    before, after, exponent = (F.regexp_extract(text, _DECIMAL, part) for part in (1, 2, 3))
+    point = F.length(before) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    last_nonzero = F.length(F.rtrim(F.concat(before, after), F.lit("0")))
+    is_whole = text.rlike(_DECIMAL) & (last_nonzero <= F.greatest(point, F.lit(0)))
     with_decimals = F.when(is_whole, text.try_cast("decimal(38, 0)").try_cast("bigint"))
     return F.coalesce(text.try_cast("bigint"), with_decimals)
 
@@ -24,11 +33,10 @@ def iso_instant(text: Column) -> Column:
     Offsets are honoured, no zone means UTC and a bare date means midnight. The patterns keep out
     what Spark's cast would otherwise guess at, such as ``2025`` or ``15:00``.
     """
-    day, clock, zone = (F.regexp_extract(text, _ANY_INSTANT, part) for part in (1, 2, 3))
-    rest_of_clock = F.substr(F.lit("00:00:00"), F.length(clock) + 1)
-    zone_or_utc = F.coalesce(F.nullif(zone, F.lit("")), F.lit("Z"))
-    completed = F.concat(day, F.lit("T"), clock, rest_of_clock, zone_or_utc)
-    readable = F.when(text.rlike(_USUAL_INSTANT), text).when(text.rlike(_ANY_INSTANT), completed)
+    extended = F.regexp_replace(text, _ANY_INSTANT, "$1-$3-$4T$5:$7:$8.$9$10")
+    with_zeros = F.regexp_replace(extended, r"(?<=[T:.])(?!\d)", "00")
+    with_zone = F.regexp_replace(with_zeros, r"\.\d+\z", "$0Z")
+    readable = F.when(text.rlike(_USUAL_INSTANT), text).when(text.rlike(_ANY_INSTANT), with_zone)
     return readable.try_cast("timestamp")
 
 

@@ -1,7 +1,8 @@
 """From a folder of snapshot files to match tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchlake import filesystem
 from matchlake.curation.normalize import normalize_entries
@@ -19,12 +20,16 @@ from matchlake.sources.tables import serving_table
 FILE_VERSION = ("run_date", "object_key", "entry_no")
 
 
-def _file_matches(spark: SparkSession, raw_folder: str, strict: bool) -> DataFrame:
+def file_matches(
+    spark: SparkSession, raw_folder: str, strict: bool, leagues: Sequence[str] | None = None
+) -> DataFrame:
+    """A typed row for every entry in the files of ``leagues``, by default of all leagues."""
+
     def match_rows(files: DataFrame) -> DataFrame:
-        entries = explode_entries(files, F.col("entries"), keep_empty=True)
+        entries = explode_entries(files, keep_empty=True)
         return normalize_entries(entries, [*FILE_VERSION, "verdict"])
 
-    return scan_folder(spark, raw_folder, strict, expand=match_rows).entries
+    return scan_folder(spark, raw_folder, strict, leagues, match_rows).entries
 
 
 def build_curated_table(
@@ -35,7 +40,7 @@ def build_curated_table(
     Only the leagues and seasons that occur are replaced, and an empty table is refused. With
     ``strict`` a malformed file is an error. The summary counts rows with and without a score.
     """
-    matches = _file_matches(spark, raw_folder, strict)
+    matches = file_matches(spark, raw_folder, strict)
     if matches.isEmpty():
         raise ValueError(f"Refusing to write an empty table: no entries under {raw_folder}")
     curated = match_table(spark, filesystem.join(lake, "curated"))
@@ -52,7 +57,7 @@ def export_serving_table(
     stays. The summary counts matches per league and overall. Any report or model can take
     ``output_folder`` as its data folder.
     """
-    matches = _file_matches(spark, raw_folder, strict)
+    matches = file_matches(spark, raw_folder, strict)
     if valid_matches(matches).isEmpty():
         raise ValueError(f"Nothing to export: no league has a valid match under {raw_folder}")
     serving = serving_table(spark, output_folder)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.documents import elements_at, opens_object, parse_document, printed_at
+from matchlake.functions.documents import opens_object, printed_at
 from matchlake.functions.numbers import or_zero, totals
 from matchlake.functions.parsing import season_year
-from matchlake.sources.responses import FETCH, is_success, listed_matches
+from matchlake.sources.responses import FETCH, is_success, with_matches
 
 # Kinds of calls that are counted, and their conditions.
 _CALL_KINDS = {
@@ -23,14 +23,14 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
 
     A fetch is judged by its best call. It failed if no call got a well-formed JSON object.
     """
-    answer = F.when(is_success() & opens_object("body"), parse_document("body"))
-    n_listed = or_zero(F.array_size(elements_at("answer", "$.matches")))
+    answer = F.when(is_success() & opens_object("body"), F.col("body"))
+    n_listed = or_zero(F.array_size("entries"))
     fetches = (
-        responses.withColumn("answer", answer)
+        with_matches(responses.withColumn("body", answer))
         .groupBy(*FETCH)
         .agg(
             *[F.expr(f"count_if({test}) AS {kind}") for kind, test in _CALL_KINDS.items()],
-            F.max(F.when(F.isnotnull("answer"), n_listed)).alias("most_listed"),
+            F.max(F.when(F.col("well_formed"), n_listed)).alias("most_listed"),
         )
     )
     return fetches.groupBy("league_code").agg(
@@ -47,11 +47,11 @@ def season_mismatches(responses: DataFrame) -> DataFrame:
     The fallback after a refused call sends no season, so the provider answers with its current one.
     """
     seasons = F.transform(
-        listed_matches(), lambda entry: season_year(printed_at(entry, "$.season.startDate"))
+        "entries", lambda entry: season_year(printed_at(entry, "$.season.startDate"))
     )
     key = ["response_id", "found_season", "league_code", "requested_season", "season_sent"]
     return (
-        responses.where(is_success())
+        with_matches(responses.where(is_success()))
         .withColumn("seasons", seasons)
         .withColumn("n_listed", F.array_size("seasons").cast("bigint"))
         .withColumn("found_season", F.explode_outer("seasons"))

@@ -1,31 +1,36 @@
 """What the raw files hold, and why some of them are not loaded."""
 
-import json
-from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.functions.json_scanner import values
 from matchlake.functions.numbers import or_zero, totals
-from matchlake.schemas import LONG, TEXT, record
+from matchlake.scratch import materialize
 from matchlake.sources.raw_folder import classify
 
-# The JSON types of the values that Python's parser gives. Any other is a number.
-_JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+# How many levels of objects are opened by plain expressions. The provider's format has three.
+_USUAL_DEPTH = 4
 
-_FILE_FIELDS = record(field_path=TEXT, json_type=TEXT, occurrences=LONG, landed_micros=LONG)
+_JSON_TYPE = """CASE
+    WHEN members IS NOT NULL THEN 'object'
+    WHEN try_cast(value AS array<variant>) IS NOT NULL THEN 'array'
+    ELSE decode(
+        schema_of_variant(value), 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'number'
+    )
+END"""
 
 
 def file_audit(files: DataFrame) -> DataFrame:
     """Each file's verdict in a raw scan, the entries it would give and its size."""
-    return classify(files).select(
+    return classify(files.withColumn("n_bytes", F.octet_length("body").cast("bigint"))).select(
         "object_key",
         "league_code",
         "verdict",
         or_zero(F.array_size("entries")).cast("bigint").alias("entries"),
-        F.octet_length("body").cast("bigint").alias("n_bytes"),
+        "n_bytes",
     )
 
 
@@ -33,39 +38,68 @@ def schema_census(files: DataFrame) -> DataFrame:
     """Every field path and JSON type in the loaded entries: how often, in how many files, when.
 
     Objects are followed to any depth; arrays are not entered. A field that starts or stops, or
-    changes its type, shows that the provider's format has drifted. The walk is done in Python,
-    where it takes one pass whatever the depth and leaves one row per file and field.
+    changes its type, shows that the provider's format has drifted. The first levels are opened in
+    one pass. The rare objects below them, and the entries that Spark's parser refused, are left
+    ``unopened`` as text and walked afterwards, so depth never costs further passes.
     """
+    file = ["object_key", "landed_at"]
+    fields = classify(files).selectExpr(
+        *file, "inline(arrays_zip(entries, if(reread, payloads, array()))) AS (value, unopened)"
+    )
+    fields = fields.selectExpr(
+        *file,
+        "unopened",
+        "CAST(NULL AS string) AS field_path",
+        "'object' AS json_type",
+        "if(unopened IS NULL, try_cast(value AS map<string, variant>), NULL) AS members",
+    )
+    for _ in range(_USUAL_DEPTH):
+        fields = _with_next_level(fields)
+    per_file = materialize(
+        fields.withColumn("unopened", F.coalesce("unopened", F.to_json("members")))
+        .groupBy(*file, "field_path", "json_type", "unopened")
+        .agg(F.count("*").alias("occurrences"))
+    )
+    counted = per_file.drop("unopened")
+    unopened = per_file.where("unopened IS NOT NULL")
+    deeper = unopened.mapInArrow(_walk_unopened, counted.schema.toNullable())
     return (
-        classify(files)
-        .where("entries IS NOT NULL")
-        .select("body", F.unix_micros("landed_at").alias("landed_micros"))
-        .mapInPandas(_count_fields, _FILE_FIELDS)
+        counted.where("field_path IS NOT NULL")
+        .union(deeper)
         .groupBy("field_path", "json_type")
         .agg(
             *totals("occurrences"),
-            F.count("*").alias("n_files"),
-            F.timestamp_micros(F.min("landed_micros")).alias("first_landed"),
-            F.timestamp_micros(F.max("landed_micros")).alias("last_landed"),
+            F.count_distinct("object_key").alias("n_files"),
+            F.min("landed_at").alias("first_landed"),
+            F.max("landed_at").alias("last_landed"),
         )
     )
 
 
-def _count_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for files in batches:
-        rows = [
-            (*field, count, landed)
-            for body, landed in zip(files["body"], files["landed_micros"])
-            for field, count in Counter(_members(json.loads(body))).items()
-        ]
-        yield pd.DataFrame(rows, columns=_FILE_FIELDS.names)
+def _with_next_level(fields: DataFrame) -> DataFrame:
+    """Keep each row without its ``members``, and add a row for each of those."""
+    itself_and_members = "explode_outer(array_append(map_entries(members), NULL)) AS member"
+    path = "nvl2(key, concat_ws('.', field_path, key), field_path)"
+    return (
+        fields.selectExpr("*", itself_and_members)
+        .select(*fields.columns, "member.*")
+        .withColumn("members", F.expr("try_cast(value AS map<string, variant>)"))
+        .withColumn("json_type", F.expr(f"nvl2(key, {_JSON_TYPE}, json_type)"))
+        .withColumn("field_path", F.expr(path))
+        .select(*fields.columns)
+    )
 
 
-def _members(entries: list) -> Iterator[tuple[str, str]]:
-    objects = [("", entry) for entry in entries if isinstance(entry, dict)]
-    while objects:
-        prefix, members = objects.pop()
-        for name, value in members.items():
-            yield prefix + name, _JSON_TYPES.get(type(value), "number")
-            if isinstance(value, dict):
-                objects.append((f"{prefix}{name}.", value))
+def _walk_unopened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            above = [] if row["field_path"] is None else [row["field_path"]]
+            # Half a surrogate pair is a valid name but no valid text. Spark too reads it as "?".
+            members = [
+                dict(
+                    row, field_path=".".join(above + path).encode(errors="replace"), json_type=kind
+                )
+                for path, kind, _, _ in values(row["unopened"])
+                if path and None not in path
+            ]
+            yield pa.RecordBatch.from_pylist(members, batch.drop_columns("unopened").schema)

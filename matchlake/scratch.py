@@ -72,3 +72,21 @@ def short_lived() -> Iterator[None]:
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
+
+
+class Iterates:
+    """The table of an iteration, of which only the latest version is kept in the shared folder."""
+
+    def __init__(self) -> None:
+        self._previous: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, and then remove the table that the previous call made."""
+        spark = rows.sparkSession
+        table = filesystem.join(temporary_folder(spark, "pass"), "rows")
+        rows.write.parquet(table)
+        if self._previous:
+            system, own_table = filesystem.locate(spark, self._previous)
+            system.delete(own_table, True)
+        self._previous = table
+        return spark.read.schema(rows.schema).parquet(table)

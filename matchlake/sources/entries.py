@@ -1,39 +1,29 @@
 """From JSON arrays of matches to one row per entry."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.documents import printed_at, text_at
 from matchlake.functions.parsing import whole_number
 
 
-def explode_entries(documents: DataFrame, entries: Column, keep_empty: bool = False) -> DataFrame:
+def explode_entries(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per element of ``entries``: the variant ``entry`` and its ``entry_no``, from 0.
 
     With ``keep_empty`` a document without entries keeps one row, in which both are null.
     """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    return documents.select("*", explode(entries).alias("entry_no", "entry"))
+    # For an inner explode Spark would compute the array twice more, to filter by its size first.
+    rows = documents.select("*", F.posexplode_outer("entries").alias("entry_no", "entry"))
+    rows = rows.drop("body", "entries", "payloads")
+    return rows if keep_empty else rows.where("entry_no IS NOT NULL")
 
 
-def explode_payloads(
-    documents: DataFrame, entries: Column, array_text: Column, keep_empty: bool = False
-) -> DataFrame:
-    """One row per entry with ``entry_no``, ``match_id``, ``status`` and its JSON as ``payload``.
-
-    ``array_text`` is the JSON text of ``entries``. Payloads are cut from it, because a variant
-    would rewrite numbers, for instance 3.0 as 3.
-    """
-    texts = F.from_json(array_text, "array<string>")
-    pairs = F.arrays_zip(entries.alias("parsed"), texts.alias("text"))
-    parsed, text = F.col("entry.parsed"), F.col("entry.text")
-    # Cutting drops the quotes of an entry that is a bare string, and gives nothing for null.
-    is_bare = F.isnull(F.try_variant_get(parsed, "$.id", "variant")) & F.schema_of_variant(
-        parsed
-    ).isin("STRING", "VOID")
+def explode_payloads(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per entry with ``entry_no``, ``match_id``, ``status`` and its JSON as ``payload``."""
+    pairs = documents.withColumn("entries", F.arrays_zip("entries", "payloads"))
     described = {
-        "match_id": whole_number(printed_at(parsed, "$.id")),
-        "status": text_at(parsed, "$.status"),
-        "payload": F.when(is_bare, F.to_json(parsed)).otherwise(text),
+        "match_id": whole_number(printed_at("entry.entries", "$.id")),
+        "status": text_at("entry.entries", "$.status"),
+        "payload": F.col("entry.payloads"),
     }
-    return explode_entries(documents, pairs, keep_empty).withColumns(described).drop("entry")
+    return explode_entries(pairs, keep_empty).withColumns(described).drop("entry")

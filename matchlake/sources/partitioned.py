@@ -1,26 +1,29 @@
 """Tables in ``column=value`` folders that jobs update one partition at a time.
 
-All changes go through Spark's partition overwrite. A table expects one writer at a time.
+All changes go through Spark's partition overwrite. A table expects one writer at a time, and any
+Parquet reader sees exactly its rows. A partition that loses its last row keeps a file without rows.
 """
 
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from typing import ClassVar, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake import filesystem
-from matchlake.schemas import BOOLEAN, MATCHES, record
+from matchlake.schemas import MATCHES
 from matchlake.scratch import materialize
 from matchlake.session import apply_defaults
 from matchlake.sources.literals import empty_table
 
-# An overwrite reaches only partitions that receive rows. One that loses its last row is therefore
-# given a placeholder row with this flag, which read() hides.
-VACANT = "_vacant"
+# One folder's values of the partition columns, as text.
+Partition = tuple[str | None, ...]
+
+_LISTED_IDS = 200
 
 
 class Change(NamedTuple):
@@ -40,8 +43,8 @@ class PartitionedTable:
     path: str
     schema: StructType
     partition_by: Sequence[str]
-
-    file_format: ClassVar[str] = "parquet"
+    sort_by: Sequence[str] = ()
+    """The order of rows within files, which lets a filter on these columns skip most of each."""
 
     def exists(self) -> bool:
         """Whether any partition has been written."""
@@ -52,13 +55,12 @@ class PartitionedTable:
         apply_defaults(self.spark)
         if not self.exists():
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self._flagged_schema()).option("mode", "FAILFAST")
-        rows = reader.load(self.path, self.file_format)
-        return rows.where(F.isnull(VACANT)).select(*self.schema.names)
+        return self._load().select(*self.schema.names)
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. The old rows stay until the new ones are computed."""
-        self.replace_where(rows, F.lit(True))
+        """Make ``rows`` the folder's only content. The old rows stay until the new are computed."""
+        rows = rows.select(*self.schema.names)
+        self._overwrite(materialize(rows) if self.exists() else rows, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall, and no others."""
@@ -73,13 +75,13 @@ class PartitionedTable:
             self._overwrite(rows)
             return
         rows = materialize(rows)
-        vacated = materialize(self._left_empty(self.read().where(covered), rows))
+        emptied = self._partitions(self.read().where(covered)) - self._partitions(rows)
         self._overwrite(rows)
-        self._overwrite(vacated)
+        self._empty(emptied)
 
     def in_partitions_of(self, rows: DataFrame) -> Column:
         """A condition that prunes a scan to the partitions in which ``rows`` fall."""
-        return self._folder().isin(list(self._folders_receiving_rows(rows, rows.limit(0))))
+        return self._is_in(self._partitions(rows))
 
     def update(self, change: Callable[[DataFrame], Change], change_id: str | None = None) -> None:
         """Apply ``change(stored rows)``, rewriting only the partitions it touches.
@@ -98,16 +100,14 @@ class PartitionedTable:
             self._overwrite(content)
             return
 
-        touched = self._folders_receiving_rows(added, removed) if self.exists() else {}
-        kept = stored.where(self._folder().isin(list(touched))).join(
-            removed.select(*key), list(key), "left_anti"
-        )
+        gains = self._gains(added, removed) if self.exists() else {}
+        kept = stored.where(self._is_in(gains)).join(removed.select(*key), list(key), "left_anti")
         attempt = uuid.uuid4().hex
         name = f"{change_id or attempt}.{attempt}"
         content.unionByName(kept).write.parquet(self._staged(name, "rows"))
-        if not all(touched.values()):
-            vacated = self._left_empty(removed, self._read_staged(name, "rows"))
-            vacated.write.parquet(self._staged(name, "vacated"))
+        if not all(gains.values()):
+            shrinking = removed.select(*self.partition_by).distinct()
+            shrinking.write.parquet(self._staged(name, "shrinking"))
         filesystem.touch(self.spark, self._staged(name, "complete"))
         self._apply_staged(name)
         system, own_staging = filesystem.locate(self.spark, self._staged(name))
@@ -123,27 +123,33 @@ class PartitionedTable:
         parts = filesystem.names_in(self.spark, self._staged(name))
         if "complete" not in parts or self._was_applied(change_id):
             return
-        self._overwrite(self._read_staged(name, "rows").drop(VACANT))
-        if "vacated" in parts:
-            self._overwrite(self._read_staged(name, "vacated"))
+        rows = self._read_staged(name, "rows")
+        self._overwrite(rows)
+        if "shrinking" in parts:
+            shrinking = self._partitions(self._read_staged(name, "shrinking"))
+            self._empty(shrinking - self._partitions(rows))
         filesystem.touch(self.spark, filesystem.join(self.path, "_applied", change_id))
 
     def _staged(self, *names: str) -> str:
         return filesystem.join(self.path, "_staged", *names)
 
     def _read_staged(self, name: str, part: str) -> DataFrame:
-        return self.spark.read.schema(self._flagged_schema()).parquet(self._staged(name, part))
+        return self.spark.read.schema(self.schema).parquet(self._staged(name, part))
 
     def _was_applied(self, change_id: str) -> bool:
         return filesystem.exists(self.spark, filesystem.join(self.path, "_applied", change_id))
 
-    def _flagged_schema(self) -> StructType:
-        return record(self.schema, **{VACANT: BOOLEAN})
+    def _partition(self) -> Column:
+        return F.array(*[F.col(name).cast("string") for name in self.partition_by])
+
+    def _is_in(self, partitions: Iterable[Partition]) -> Column:
+        printed = [json.dumps(one, ensure_ascii=False, separators=(",", ":")) for one in partitions]
+        return F.to_json(self._partition()).isin(printed)
 
-    def _folder(self) -> Column:
-        return F.to_json(F.struct(*self.partition_by))
+    def _partitions(self, rows: DataFrame) -> set[Partition]:
+        return set(self._gains(rows, rows.limit(0)))
 
-    def _folders_receiving_rows(self, added: DataFrame, removed: DataFrame) -> dict[str, bool]:
+    def _gains(self, added: DataFrame, removed: DataFrame) -> dict[Partition, bool]:
         """For each partition that gains or loses rows, whether it gains any.
 
         This fetches one value per folder, as the scan's own file listing does.
@@ -153,25 +159,47 @@ class PartitionedTable:
             for rows, flag in ((added, True), (removed, False))
         )
         folders = gains.union(losses).groupBy(*self.partition_by)
-        flagged = folders.agg(F.bool_or("gains").alias("gains"))
-        return dict(flagged.select(self._folder(), "gains").collect())
-
-    def _left_empty(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        """A placeholder for each partition that has rows ``before`` and none ``after``."""
-        emptied = before.select(*self.partition_by).distinct()
-        filled = after.select(*self.partition_by).distinct()
-        return emptied.subtract(filled).withColumn(VACANT, F.lit(True))
+        flagged = folders.agg(F.bool_or("gains").alias("gains")).select(self._partition(), "gains")
+        return {tuple(partition): gains_any for partition, gains_any in flagged.collect()}
 
-    def _overwrite(self, rows: DataFrame) -> None:
+    def _overwrite(self, rows: DataFrame, reach: str = "dynamic") -> None:
         # Rebalancing gives a small partition one file and spreads a huge one over many tasks.
-        writer = self._writer(rows.hint("rebalance", *self.partition_by))
-        writer.partitionBy(*self.partition_by).option("partitionOverwriteMode", "dynamic")
+        laid_out = rows.hint("rebalance", *self.partition_by)
+        writer = self._writer(laid_out.sortWithinPartitions(*self.partition_by, *self.sort_by))
+        writer.partitionBy(*self.partition_by).option("partitionOverwriteMode", reach)
         writer.mode("overwrite").save(self.path)
 
+    def _empty(self, partitions: Iterable[Partition]) -> None:
+        """Overwrite partitions with no rows, which a partitioned write cannot do."""
+        catalog = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        no_rows = empty_table(self.spark, self.schema).drop(*self.partition_by)
+        for partition in partitions:
+            names = map(catalog.getPartitionPathString, self.partition_by, partition)
+            self._writer(no_rows).mode("overwrite").save(filesystem.join(self.path, *names))
+
+    def _load(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format)
+        return rows.write.format("parquet")
+
+
+def bucket_of(n_buckets: int, *key: str) -> Column:
+    """The partition of a table that is spread by ``key``. A table must keep its ``n_buckets``."""
+    return F.pmod(F.hash(*key), F.lit(n_buckets))
+
+
+def near_ids_of(rows: DataFrame, id_column: str) -> Column:
+    """A condition that holds for the ids in ``rows``, by which a scan can skip sorted files.
+
+    It lists the ids if they are few, and otherwise gives their range.
+    """
+    ids = [value for (value,) in rows.select(id_column).take(_LISTED_IDS + 1)]
+    if len(ids) <= _LISTED_IDS:
+        return F.col(id_column).isin(ids)
+    return F.col(id_column).between(*rows.agg(F.min(id_column), F.max(id_column)).first())
 
 
 def match_table(spark: SparkSession, path: str, schema: StructType = MATCHES) -> PartitionedTable:
     """A table of matches laid out by league and by each match's own season, which may be null."""
-    return PartitionedTable(spark, str(path), schema, ("league_code", "season"))
+    return PartitionedTable(spark, str(path), schema, ("league_code", "season"), ["match_id"])

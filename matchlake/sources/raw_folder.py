@@ -13,20 +13,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake import filesystem
-from matchlake.functions.documents import elements_at, parse_document
+from matchlake.functions.documents import with_entries
 from matchlake.schemas import TEXT, record
-from matchlake.scratch import materialize, new_folder
+from matchlake.scratch import materialize, temporary_folder
 from matchlake.session import apply_defaults
 from matchlake.sources.entries import explode_payloads
-from matchlake.sources.literals import empty_table
+from matchlake.sources.literals import empty_table, small_table
 
 log = logging.getLogger(__name__)
 
 LOADED = "loaded"
 MALFORMED = "malformed"
-NOT_JSON = "not_json"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILES = record(object_key=TEXT, body=TEXT)
+
+# Paths with a name that Spark takes for bookkeeping or for an unfinished copy.
+_HIDDEN = r"(?<![^/])[._]|\._COPYING_(?![^/])"
 
 
 class MalformedSnapshotError(ValueError):
@@ -44,14 +47,13 @@ class RawScan(NamedTuple):
 def restore_files(files: DataFrame, folder: str | None = None) -> str:
     """Write a table of ``object_key`` and ``body`` out as files, and return their folder.
 
-    Without ``folder`` a new one is made in the shared folder. Spark's writers choose their own
-    file names, so the tasks write directly. A file gets its name only when it is whole, which
+    Without ``folder`` a temporary one is made in the shared folder. Spark's writers choose their
+    own file names, so the tasks write directly. A file gets its name only when it is whole, which
     makes lost and repeated tasks harmless.
     """
     spark = files.sparkSession
-    folder = folder or new_folder(spark, "files")
-    address = filesystem.qualified(spark, folder)
-    uri = quote(re.sub(r"^s3[an]:", "s3:", address), safe="/:@")
+    folder = folder or temporary_folder(spark, "files")
+    uri = _arrow_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = arrow_fs.FileSystem.from_uri(uri)
@@ -71,6 +73,10 @@ def restore_files(files: DataFrame, folder: str | None = None) -> str:
     return folder
 
 
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return quote(re.sub(r"^s3[an]:", "s3:", filesystem.qualified(spark, folder)), safe="/:@")
+
+
 def _escaped(key: str) -> str:
     """Percent-encode whatever would let a key leave its folder or hide the file from Spark."""
     return re.sub(r"(?<![^/])[._/]|[_/]$", lambda found: f"%{ord(found[0]):02X}", quote(key))
@@ -79,21 +85,50 @@ def _escaped(key: str) -> str:
 def read_files(spark: SparkSession, folder: str, under: Sequence[str] = ("",)) -> DataFrame:
     """Every file in the subfolders ``under`` as ``body`` and ``object_key``, its relative path.
 
-    Percent escapes in paths are decoded, and a missing folder counts as empty. Spark passes over
-    files without bytes, and names that start with a dot or an underscore.
+    Percent escapes in paths are decoded, and a missing folder counts as empty.
     """
     apply_defaults(spark)
-    roots = [filesystem.join(folder, name) for name in under]
-    roots = [root for root in roots if filesystem.exists(spark, root)]
-    if not roots:
-        return empty_table(spark, record(object_key=TEXT, body=TEXT))
+    under = [name for name in under if filesystem.exists(spark, filesystem.join(folder, name))]
+    if not under:
+        return empty_table(spark, _FILES)
     reader = spark.read.schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
     prefix = filesystem.join(filesystem.qualified(spark, folder), "")
-    relative = F.substr("path", F.lit(len(prefix) + 1))
-    key = F.coalesce(F.try_url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))), relative)
-    return reader.load(roots, "binaryFile").select(
-        key.alias("object_key"), F.col("content").cast("string").alias("body")
+    ordinary = reader.load([filesystem.join(folder, name) for name in under], "binaryFile").select(
+        F.substr("path", F.lit(len(prefix) + 1)).alias("object_key"),
+        F.col("content").cast("string").alias("body"),
     )
+    key = F.col("object_key")
+    files = ordinary.where(~key.rlike(_HIDDEN)).union(_overlooked_files(spark, folder, under))
+    decoded = F.try_url_decode(F.replace(key, F.lit("+"), F.lit("%2B")))
+    return files.withColumn("object_key", F.coalesce(decoded, key))
+
+
+def _overlooked_files(spark: SparkSession, folder: str, under: Sequence[str]) -> DataFrame:
+    """The files that Spark's reader passes over: hidden ones and those without bytes.
+
+    Tasks look for them in the folders right below ``under``.
+    """
+    uri = _arrow_uri(spark, folder)
+    branches = [
+        {"path": filesystem.join(name, entry).lstrip("/")}
+        for name in under
+        for entry in filesystem.names_in(spark, filesystem.join(folder, name))
+    ]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = arrow_fs.FileSystem.from_uri(uri)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            found = [store.get_file_info(f"{root}/{path}")]
+            if not found[0].is_file:
+                found = store.get_file_info(arrow_fs.FileSelector(found[0].path, recursive=True))
+            for file in found:
+                key = file.path[len(root) + 1 :]
+                if file.is_file and (not file.size or re.search(_HIDDEN, key)):
+                    with store.open_input_file(file.path) as source:
+                        body = source.read().decode(errors="replace")
+                    yield pa.record_batch({"object_key": [key], "body": [body]})
+
+    return small_table(spark, branches, record(path=TEXT)).mapInArrow(search, _FILES)
 
 
 def classify(files: DataFrame) -> DataFrame:
@@ -101,7 +136,7 @@ def classify(files: DataFrame) -> DataFrame:
 
     The verdict is the first that applies of 'outside' (not under a league's folder), 'not_json',
     'malformed', 'not_array', 'empty_array' and 'loaded'. ``run_date`` is null unless the folder
-    right below the league is a date. Only JSON files under a league are parsed.
+    right below the league is a date. Only JSON files under a league keep their body and are parsed.
     """
 
     def key_part(pattern: str) -> Column:
@@ -110,26 +145,22 @@ def classify(files: DataFrame) -> DataFrame:
     league = key_part(r"\Araw/([^/]+)/")
     day = key_part(r"\Araw/[^/]+/((?!0000)\d{4}-\d\d-\d\d)/").try_cast("date")
     is_json = F.col("object_key").endswith(".json")
-    document = F.when(league.isNotNull() & is_json, parse_document("body"))
+    body = F.when(league.isNotNull() & is_json, F.col("body"))
     verdict = (
         F.when(F.isnull("league_code"), "outside")
-        .when(~is_json, NOT_JSON)
-        .when(F.isnull("document"), MALFORMED)
+        .when(~is_json, "not_json")
+        .when(~F.col("well_formed"), MALFORMED)
         .when(F.isnull("entries"), "not_array")
         .when(F.array_size("entries") == 0, "empty_array")
         .otherwise(LOADED)
     )
-    return (
-        files.withColumns({"league_code": league, "run_date": day, "document": document})
-        .withColumn("entries", elements_at("document"))
-        .withColumn("verdict", verdict)
-        .drop("document")
-    )
+    read = with_entries(files.withColumns({"league_code": league, "run_date": day, "body": body}))
+    return read.withColumn("verdict", verdict).drop("well_formed")
 
 
 def payload_rows(files: DataFrame) -> DataFrame:
     """Expand classified files into their entries' ids, statuses and JSON text."""
-    return explode_payloads(files, F.col("entries"), F.col("body"), keep_empty=True)
+    return explode_payloads(files.drop("reread"), keep_empty=True)
 
 
 def scan_folder(
@@ -146,28 +177,12 @@ def scan_folder(
     ``expand`` turns classified files into rows, and leaves a single row for a file without entries.
     """
     under = ["raw"] if leagues is None else [f"raw/{league}" for league in leagues]
-    files = read_files(spark, folder, under)
-    rows = materialize(expand(classify(files)).drop("body", "entries"))
-    one_per_file = rows.where("coalesce(entry_no, 0) = 0")
-    verdicts = one_per_file.select("object_key", "league_code", "verdict")
-    _report_skipped(files, verdicts, strict)
+    rows = materialize(expand(classify(read_files(spark, folder, under))))
     is_loaded = F.col("verdict") == LOADED
-    return RawScan(rows.where(is_loaded).drop("verdict"), verdicts.where(~is_loaded))
-
-
-def _report_skipped(files: DataFrame, verdicts: DataFrame, strict: bool) -> None:
-    counts = verdicts.groupBy("verdict").agg(F.count("*"), F.min("object_key")).collect()
-    for verdict, n_files, example in counts:
+    skipped = rows.where(~is_loaded).select("object_key", "league_code", "verdict")
+    counts = skipped.groupBy("verdict").agg(F.count("*"), F.min("object_key"))
+    for verdict, n_files, example in counts.collect():
         if strict and verdict == MALFORMED:
             raise MalformedSnapshotError(f"{n_files} malformed JSON file(s), such as {example}")
-        if verdict != LOADED:
-            log.info("Skipped %d file(s) as %s, such as %s", n_files, verdict, example)
-
-    # Spark lists files without bytes but gives no row for them, so only their number is known.
-    n_empty = filesystem.count_input_files(files) - sum(n_files for _, n_files, _ in counts)
-    if n_empty:
-        log.info("Skipped %d file(s) without bytes", n_empty)
-    if n_empty and strict:
-        n_listed = sum(path.endswith(".json") for path in files.inputFiles())
-        if n_listed > sum(n_files for verdict, n_files, _ in counts if verdict != NOT_JSON):
-            raise MalformedSnapshotError("A JSON file has no bytes")
+        log.info("Skipped %d file(s) as %s, such as %s", n_files, verdict, example)
+    return RawScan(rows.where(is_loaded).drop("verdict"), skipped)

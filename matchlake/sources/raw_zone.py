@@ -14,71 +14,77 @@ from matchlake.schemas import DATE, LONG, TEXT, TIMESTAMP, record
 from matchlake.scratch import materialize
 from matchlake.sources.entries import explode_entries
 from matchlake.sources.partitioned import Change, PartitionedTable
-from matchlake.sources.responses import FETCH, latest_snapshots, listed_matches
-
-SNAPSHOTS = record(
-    league_code=TEXT,
-    competition_id=LONG,
-    requested_season=LONG,
-    run_date=DATE,
-    response_id=LONG,
-    fetched_at=TIMESTAMP,
-    body=TEXT,
-)
+from matchlake.sources.responses import CALL_ORDER, FETCH, latest_snapshots, with_matches
 
 # Of two entries for one match, the one that is greater in these columns is the newer.
 ENTRY_VERSION = ("run_date", "fetched_at", "response_id", "entry_no")
 
-_FOLDERS = ("league_code", "requested_season", "run_date")
+_FOLDER = record(league_code=TEXT, requested_season=LONG, run_date=DATE)
+_FOLDERS = tuple(_FOLDER.names)
+_CALL = record(competition_id=LONG, response_id=LONG, fetched_at=TIMESTAMP)
+_SNAPSHOTS = record(_FOLDER, _CALL, body=TEXT)
+_BODY = ',"body":'
 
 
 class _SnapshotTable(PartitionedTable):
-    file_format = "json"
+    def _load(self) -> DataFrame:
+        """Cut each body out of its line as it is. Only the identifiers before it are parsed."""
+        lines = self.spark.read.schema(record(_FOLDER, value=TEXT)).text(self.path)
+        head = F.substring_index("value", _BODY, 1)
+        call = F.from_json(F.concat(head, F.lit("}")), _CALL, {"mode": "FAILFAST"})
+        start = F.length(head) + len(_BODY) + 1
+        body = F.substr("value", start, F.length("value") - start)
+        return lines.select(*_FOLDERS, call.alias("call"), body.alias("body")).select("*", "call.*")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Embed each body as it is; a JSON writer would quote it or rewrite its numbers."""
         call = F.to_json(
-            F.struct("competition_id", "response_id", "fetched_at"),
+            F.struct(*_CALL.names),
             {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
         )
         # In well-formed JSON a line break can only be spacing.
         body = F.regexp_replace("body", r"[\r\n]", " ")
-        line = F.concat(F.rtrim(call, F.lit("}")), F.lit(',"body":'), body, F.lit("}"))
-        return rows.select(*self.partition_by, line.alias("value")).write.format("text")
+        line = F.concat(F.rtrim(call, F.lit("}")), F.lit(_BODY), body, F.lit("}"))
+        return rows.withColumn("value", line).drop(*_CALL.names, "body").write.format("text")
 
 
 class RawZone:
     """The stored snapshots under one path."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = _SnapshotTable(spark, str(path), SNAPSHOTS, _FOLDERS)
+        self._table = _SnapshotTable(spark, str(path), _SNAPSHOTS, _FOLDERS)
 
     def land(self, responses: DataFrame) -> None:
         """Store the last usable response of each fetch in place of that fetch's earlier snapshot.
 
-        Failed, malformed and empty responses are skipped, and other snapshots stay as they are.
+        Failed, malformed and empty responses are skipped, and so are those that arrive after a
+        later response to the same fetch was stored. Other snapshots stay as they are.
         """
-        snapshots = latest_snapshots(responses).select(*SNAPSHOTS.names)
-        if self._table.exists():
-            snapshots = materialize(snapshots)
-        self._table.update(lambda _: Change(FETCH, added=snapshots, removed=snapshots))
+
+        def change(stored: DataFrame) -> Change:
+            snapshots = latest_snapshots(responses).select(*_SNAPSHOTS.names)
+            if self._table.exists():
+                arrived, call = materialize(snapshots), F.struct(*CALL_ORDER)
+                rivals = stored.where(self._table.in_partitions_of(arrived))
+                known = materialize(rivals.select(*FETCH, call.alias("stored_call")))
+                is_newer = F.isnull("stored_call") | (call >= F.col("stored_call"))
+                snapshots = arrived.join(known, list(FETCH), "left").where(is_newer)
+            return Change(FETCH, added=snapshots, removed=snapshots)
+
+        self._table.update(change)
 
     def entries(self) -> DataFrame:
         """One row per entry of every snapshot, with the entry as a variant."""
-        return explode_entries(self._table.read(), listed_matches()).drop("body")
+        return explode_entries(with_matches(self._table.read()))
 
     def inventory(self) -> DataFrame:
         """One row per snapshot, with its numbers of entries and its folder within the zone."""
-        finished = F.filter("matches", lambda entry: printed_at(entry, "$.status") == FINISHED)
+        finished = F.filter("entries", lambda entry: printed_at(entry, "$.status") == FINISHED)
         folders = [F.concat_ws("=", F.lit(name), name) for name in _FOLDERS]
-        return (
-            self._table.read()
-            .withColumn("matches", listed_matches())
-            .select(
-                *FETCH,
-                "response_id",
-                F.array_size("matches").cast("bigint").alias("entries"),
-                F.array_size(finished).cast("bigint").alias("finished"),
-                F.concat_ws("/", *folders).alias("location"),
-            )
+        return with_matches(self._table.read()).select(
+            *FETCH,
+            "response_id",
+            F.array_size("entries").cast("bigint").alias("entries"),
+            F.array_size(finished).cast("bigint").alias("finished"),
+            F.concat_ws("/", *folders).alias("location"),
         )

@@ -3,32 +3,30 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.documents import elements_at, parse_document
+from matchlake.functions.documents import with_entries
 from matchlake.operators.top import latest_rows
 from matchlake.sources.entries import explode_payloads
 
 # What one fetch asks for. Retries, fallbacks and same-day reruns share these columns.
 FETCH = ("league_code", "competition_id", "requested_season", "run_date")
 
+# Of two responses to one fetch, the one that is greater in these columns is the later.
+CALL_ORDER = ("fetched_at", "response_id")
+
 
 def is_success(status: str = "http_status") -> Column:
     """Whether an HTTP status is 200 to 299. A network failure, which has none, is no success."""
     return F.isnotnull(status) & F.col(status).between(200, 299)
 
 
-def listed_matches() -> Column:
-    """The elements of the body's ``matches`` array; null if it is malformed or has none."""
-    return elements_at(parse_document("body"), "$.matches")
+def with_matches(responses: DataFrame) -> DataFrame:
+    """Add the elements of each body's ``matches`` array, as ``with_entries`` does."""
+    return with_entries(responses, "matches")
 
 
 def unwrap(responses: DataFrame) -> DataFrame:
     """One row per entry of every successful response. A failed one just gives no rows."""
-    entries = explode_payloads(
-        responses.where(is_success()),
-        listed_matches(),
-        F.from_json("body", "matches string")["matches"],
-    )
-    return entries.select(
+    return explode_payloads(with_matches(responses.where(is_success()))).select(
         "response_id",
         "entry_no",
         "league_code",
@@ -42,5 +40,5 @@ def unwrap(responses: DataFrame) -> DataFrame:
 
 def latest_snapshots(responses: DataFrame) -> DataFrame:
     """Per fetch, the last response that brought matches. A later failure replaces nothing."""
-    usable = responses.where(is_success() & (F.array_size(listed_matches()) > 0))
-    return latest_rows(usable, FETCH, ["fetched_at", "response_id"])
+    usable = with_matches(responses.where(is_success())).where(F.array_size("entries") > 0)
+    return latest_rows(usable.select(*responses.columns), FETCH, CALL_ORDER)

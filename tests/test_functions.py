@@ -1,12 +1,13 @@
 """Column expressions, on values whose answers are known by hand."""
 
+import json
 from datetime import date
+from random import Random
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from matchlake.functions import dates, documents, numbers, parsing
+from matchlake.functions import dates, documents, json_scanner, numbers, parsing
 from matchlake.schemas import DOUBLE, TEXT, TIMESTAMP, record
 from matchlake.sources.literals import small_table
 from tests.building import instant
@@ -22,6 +23,8 @@ def check(spark, function, cases: dict, kind=TEXT) -> None:
 def test_whole_numbers(spark):
     readable = {"3": 3, " 3": 3, "3.0": 3, "-1": -1, "1.0E10": 10**10, str(2**63 - 1): 2**63 - 1}
     junk = ["2.5", "n/a", "", "NaN", "Infinity", "3f", "true", "1e-30", str(2**63), None]
+    readable |= {"300e-2": 3, "0.0e-5": 0, "4." + "0" * 50: 4, "9007199254740993.0": 2**53 + 1}
+    junk += ["2.99999999999999999999", "3." + "0" * 50 + "1", "9007199254740992.5", "35e-1", "."]
     check(spark, parsing.whole_number, readable | dict.fromkeys(junk))
 
 
@@ -34,9 +37,13 @@ def test_iso_instants(spark):
         "2025-03-01T17:00:00+02:00",
         "2025-03-01T17:00+0200",
         "2025-03-01T11:30:00-03:30",
+        "2025-03-01 15",
+        "20250301T150000Z",
+        "20250301T1700+02",
     ]
     junk = ["2025-02-30T15:00:00Z", "0000-00-00T00:00:00Z", "2025", "15:00", "now", "", None]
     cases = dict.fromkeys(same_instant, instant("2025-03-01T15:00")) | dict.fromkeys(junk)
+    cases |= {"2025-03-01T15:00:00,5Z": instant("2025-03-01T15:00:00.5"), "2025-0301": None}
     check(spark, parsing.iso_instant, cases | {"2025-03-01": instant("2025-03-01T00:00")})
 
 
@@ -73,18 +80,60 @@ def test_the_rounding_rules_differ_on_halves(spark):
     check(spark, lambda value: numbers.round_half_even(value, 2), even, DOUBLE)
 
 
+def read_bodies(spark, bodies: list[str | None], member: str | None = None) -> list[tuple]:
+    """Whether each body is well-formed, with its payloads and their ids."""
+    rows = small_table(spark, [{"body": body} for body in bodies], record(body=TEXT)).coalesce(1)
+    ids = F.transform("entries", lambda entry: documents.printed_at(entry, "$.id"))
+    return documents.with_entries(rows, member).select("well_formed", "payloads", ids).collect()
+
+
 def test_a_document_is_exactly_one_json_value(spark):
-    good = {" [1, 2]\n": "[1,2]", "null": "null", '{"a": 1, "a": 2}': '{"a":2}'}
+    assert read_bodies(spark, [' [{"id":1,"id":2.0}, "a", null]\n', "[]", "null", "{}", '""']) == [
+        (True, ['{"id":1,"id":2.0}', '"a"', "null"], ["2", None, None]),
+        (True, [], []),
+        *[(True, None, None)] * 3,
+    ]
     # Corrupted on purpose.
     bad = ["", " ", "[1", "[1] x", "[1][2]", "[1]]", "1, 2", "['a']", "[NaN]", "[1,]", None]
-    check(spark, lambda text: F.to_json(documents.parse_document(text)), good | dict.fromkeys(bad))
-
-
-def test_a_document_that_may_be_too_large_is_not_skipped(spark, monkeypatch):
-    monkeypatch.setattr(documents, "_SURELY_PARSABLE_BYTES", 4)
-    check(spark, lambda text: F.isnull(documents.parse_document(text)), {"[1,2]": False, "[": True})
-    with pytest.raises(PySparkException, match="too large"):
-        spark.range(1).select(documents.parse_document(F.lit("[1, 2"))).collect()
+    bad += ['[{"id":1}],"end of document"] junk', "[1]}", '[1],"body":[2]', '["\t"]']
+    assert read_bodies(spark, bad) == [(False, None, None)] * len(bad)
+
+
+@pytest.mark.parametrize("member", [None, "matches"])
+def test_fields_beyond_the_fast_parsers_limits_lose_no_entry(spark, member):
+    extremes = ["9" * 1_200, "[" * 1_200 + "]" * 1_200, '{"' + "k" * 60_000 + '":1}']
+    entries = [[f'{{"id":1,"extra":{extreme}}}', '{"id":2}'] for extreme in extremes]
+    bodies = [f"[{','.join(own)}]" for own in entries]
+    bodies = [f'{{"matches":7,"matches":{body}}}' for body in bodies] if member else bodies
+    assert read_bodies(spark, bodies, member) == [(True, own, ["1", "2"]) for own in entries]
+
+
+def test_a_huge_body_is_loaded_or_skipped_like_any_other(spark):
+    entry = F.concat(F.lit('{"id":1,"note":"'), F.repeat(F.lit("x"), 2**20), F.lit('"},'))
+    body = F.concat(
+        F.expr("if(id = 0, '[', '<html>')"), F.repeat(entry, F.col("size")), F.lit("1]")
+    )
+    bodies = spark.range(0, 2, 1, 1).withColumn("size", F.expr("int(130 - 65 * id)"))
+    read = documents.with_entries(bodies.select(body.alias("body")))
+    found = read.select("well_formed", F.array_size("entries")).collect()
+    assert found == [(True, 131), (False, None)]
+
+
+def test_the_exact_reading_agrees_with_pythons_parser():
+    random = Random(1)
+    pieces = [*"[[]]{},, 1-", '"a"', '"b":', '{"a":', "null", "0.5e1", '"\\n"', "[]"]
+    for _ in range(30_000):
+        text = "".join(random.choices(pieces, k=random.randrange(8)))
+        try:
+            parsed = json.loads(text)
+        except ValueError:
+            with pytest.raises(ValueError):
+                json_scanner.elements(text)
+            continue
+        found = json_scanner.elements(text)
+        expected = parsed if isinstance(parsed, list) else None
+        assert (found and list(map(json.loads, found))) == expected
+        assert json.loads(json_scanner.tamed(text)) == parsed
 
 
 def test_only_strings_count_as_text(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matchlake import filesystem
 from matchlake.schemas import LONG, RAW_FILES, TEXT, record
-from matchlake.scratch import materialize, shared_folder, short_lived
+from matchlake.scratch import Iterates, materialize, shared_folder, short_lived
 from matchlake.sources.literals import small_table
 from matchlake.sources.partitioned import Change, PartitionedTable
 from matchlake.sources.raw_folder import (
@@ -55,11 +55,26 @@ def test_replacing_partitions_spares_the_others(table, stock_of):
     assert content(table) == [(2, 20, "02"), (3, 30, None), (4, 40, "01")]
 
 
-def test_replacing_all_empties_partitions_but_spares_other_files(table, stock_of, tmp_path):
-    (tmp_path / "_notes.txt").write_text("keep me")
-    table.replace_all(stock_of((4, 40, "01")))
-    assert content(table) == [(4, 40, "01")]
-    assert (tmp_path / "_notes.txt").exists()
+def test_replacing_all_leaves_only_the_new_partitions(spark, stock_of, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    table = PartitionedTable(spark, str(tmp_path / "stock"), STOCK, ["shelf"])
+    table.replace_all(stock_of((1, 10, "01"), (2, 20, "02")))
+    table.replace_all(table.read().where("item = 2"))
+    assert content(table) == [(2, 20, "02")]
+    assert [path.name for path in tmp_path.glob("stock/shelf=*")] == ["shelf=02"]
+    assert (tmp_path / "notes.txt").exists()
+
+
+@pytest.mark.parametrize("first_shelf", ["A é/\"=%", None])
+def test_any_reader_sees_just_the_rows_when_a_partition_empties(
+    spark, stock_of, tmp_path, first_shelf
+):
+    table = PartitionedTable(spark, str(tmp_path), STOCK, ["shelf"])
+    table.replace_all(stock_of((1, 10, first_shelf), (2, 20, "b"), (3, 30, "c")))
+    table.update(lambda stored: Change(["item"], stock_of((1, 11, "c")), stored.where("item = 1")))
+    table.replace_where(stock_of(), F.col("shelf") == "b")
+    plain = spark.read.parquet(table.path)
+    assert plain.schema == STOCK and values(plain, *STOCK.names) == [(1, 11, "c"), (3, 30, "c")]
 
 
 def test_a_moved_row_leaves_its_partition_and_can_return(table, stock_of, tmp_path):
@@ -99,7 +114,7 @@ def test_a_stopped_update_does_not_undo_a_later_overwrite(table, stock_of, stop_
 
 
 def test_the_raw_zone_keeps_responses_as_they_came(spark, tmp_path, responses_of):
-    entries = [entry(1, (3.0, 1e-7), ("Élan 𝐀", 'Q"\n'), extra=10**45), None, "text", [1]]
+    entries = [entry(1, (3.0, 1e-7), ("Élan 𝐀", 'Q"\n'), extra=10**1200), None, "text", [1]]
     body = json.dumps({"matches": entries}, ensure_ascii=False, indent=2)
     zone = RawZone(spark, tmp_path)
     zone.land(responses_of([response(1, body=body)]))
@@ -112,6 +127,7 @@ def test_the_raw_zone_keeps_responses_as_they_came(spark, tmp_path, responses_of
     ]
     stored = {line["response_id"]: line["body"]["matches"] for line in lines}
     assert json.dumps(stored[1]) == json.dumps(entries)
+    assert values(zone.inventory(), "entries") == [1, 4]
     assert all((tmp_path / folder).is_dir() for folder in values(zone.inventory(), "location"))
 
 
@@ -151,13 +167,31 @@ def test_a_scan_keeps_repeats_and_reports_what_it_skips(spark, tmp_path):
     assert scan_folder(spark, folder, strict=True, leagues=["PL", "PD"]).entries.count() == 2
 
 
-def test_files_without_bytes_are_reported_too(spark, tmp_path, caplog):
+def test_files_without_bytes_are_reported_too(spark, tmp_path):
     folder = file_folder(tmp_path, {"raw/PL/a.json": [entry(1)], "raw/PL/done.txt": ""})
-    with caplog.at_level("INFO", "matchlake"):
-        assert scan_folder(spark, folder, strict=True).entries.count() == 1
-    assert "1 file(s) without bytes" in caplog.text
-    with pytest.raises(MalformedSnapshotError, match="no bytes"):
-        scan_folder(spark, file_folder(tmp_path, {"raw/PL/b.json": ""}), strict=True)
+    assert scan_folder(spark, folder, strict=True).entries.count() == 1
+    skipped = scan_folder(spark, file_folder(tmp_path, {"raw/PL/b.json": ""})).skipped
+    assert values(skipped, "object_key", "verdict") == [
+        ("raw/PL/b.json", "malformed"),
+        ("raw/PL/done.txt", "not_json"),
+    ]
+    with pytest.raises(MalformedSnapshotError, match="raw/PL/b.json"):
+        scan_folder(spark, folder, strict=True)
+
+
+@pytest.mark.parametrize("leagues", [None, ["PL"]])
+def test_names_that_spark_hides_are_loaded_once(spark, tmp_path, leagues):
+    keys = [f"raw/PL/{name}.json" for name in (".e", "_backfill/c", "_d", "_k=1/f", "a")]
+    folder = file_folder(tmp_path / "_my files", dict.fromkeys(keys, [entry(1)]))
+    assert values(scan_folder(spark, folder, leagues=leagues).entries, "object_key") == keys
+
+
+def test_an_iteration_keeps_only_its_latest_table(spark):
+    passes = Iterates()
+    first = passes.advance(spark.range(3))
+    (first_file, *_) = first.inputFiles()
+    assert values(passes.advance(first.selectExpr("id + 1 AS id")), "id") == [1, 2, 3]
+    assert not filesystem.exists(spark, first_file)
 
 
 @pytest.mark.parametrize("name", ["", "missing"])
