@@ -1,6 +1,6 @@
 """The daily job, which files the previous day's matches under that day."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,17 +26,22 @@ def ingest_days(
 ) -> DataFrame:
     """Make the daily runs from ``first_run`` through ``last_run``, and return the curated zone.
 
-    Without ``last_run`` only the first is made, and without either all of them, in one pass.
-    A run takes its own rows that kick off on the UTC day before. It stores them untouched in
-    ``lake``/daily_raw, and valid and deduplicated in ``lake``/daily_curated, under
-    ``year=YYYY/month=MM/day=DD``. It replaces its own day only, and a day without matches gets no
-    folder.
+    Without ``last_run`` only the first is made. Without ``first_run`` the runs are those that
+    ``raw`` has rows of, and all are made in one pass. A run takes its own rows that kick off on the
+    UTC day before. It stores them untouched in ``lake``/daily_raw, and valid and deduplicated in
+    ``lake``/daily_curated, under ``year=YYYY/month=MM/day=DD``. It replaces its own day only, and a
+    day without matches gets no folder.
     """
     spark = raw.sparkSession
-    runs = (str(first_run or date.min), str(last_run or first_run or date.max))
+    if first_run:
+        n_runs = ((last_run or first_run) - first_run).days + 1
+        runs = [first_run + timedelta(days=later) for later in range(n_runs)]
+    else:
+        present = raw.select("run_date").dropna().distinct().collect()
+        runs = [day for (day,) in present if day <= (last_run or date.max)]
     match_day = F.date_sub("run_date", 1)
     taken = materialize(
-        raw.where(F.col("run_date").between(*runs))
+        raw.where(F.col("run_date").isin(runs))
         .where(utc_day(iso_instant(F.col("utc_date"))) == match_day)
         .withColumns(day_folder_columns(match_day))
     )
@@ -47,7 +52,7 @@ def ingest_days(
         PartitionedTable(spark, filesystem.join(lake, name), schema, _DAY_FOLDERS.names)
         for name, schema in (("daily_raw", taken.schema), ("daily_curated", _DAILY_MATCHES))
     )
-    own_days = F.date_add(F.make_date(*_DAY_FOLDERS.names), 1).between(*runs)
+    own_days = F.date_add(F.make_date(*_DAY_FOLDERS.names), 1).isin(runs)
     writes = [(raw_zone, taken), (curated_zone, clean)]
     concurrently(spark, lambda write: write[0].replace_where(write[1], own_days), writes)
     return curated_zone.read()

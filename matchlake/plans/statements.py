@@ -1,6 +1,7 @@
 """Analysts' own Spark SQL over the match table, which they know as ``matches``."""
 
 import uuid
+from collections import Counter
 from collections.abc import Mapping
 from pathlib import Path
 from threading import Lock
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake import filesystem
+from matchlake.session import using_settings
 
 VIEW_NAME = "matches"
 
@@ -44,8 +46,19 @@ def execute_report(
     result_folder: str,
     parameters: Mapping[str, object] | None = None,
 ) -> str:
-    """Run a statement, store its result under a new execution id and return that id."""
+    """Run a statement, store its result under a new execution id and return that id.
+
+    Columns that share a name are stored by their position, with the name beside them.
+    """
     result = run_sql(matches, statement, parameters)
+    names, uses = result.columns, Counter(name.lower() for name in result.columns)
+    labelled = [
+        F.col(str(place)).alias(
+            name if uses[name.lower()] == 1 else f"{name} ({place})", metadata={"name": name}
+        )
+        for place, name in enumerate(names)
+    ]
+    result = _by_position(result).select(*labelled)
     execution_id = str(uuid.uuid4())
     try:
         result.write.parquet(filesystem.join(result_folder, execution_id))
@@ -55,8 +68,14 @@ def execute_report(
 
 
 def fetch_result(spark: SparkSession, result_folder: str, execution_id: str) -> DataFrame:
-    """A stored result with every cell as text. Nulls stay null."""
+    """A stored result with every cell as text. Nulls stay null, and instants are printed in UTC."""
     stored = spark.read.parquet(filesystem.join(result_folder, execution_id))
-    by_position = stored.toDF(*[f"cell_{place}" for place in range(len(stored.columns))])
-    texts = by_position.select(*[F.col(name).cast("string") for name in by_position.columns])
-    return texts.toDF(*stored.columns)
+    names = [field.metadata.get("name", field.name) for field in stored.schema]
+    texts = [F.col(str(place)).cast("string").alias(name) for place, name in enumerate(names)]
+    # A cast keeps the time zone that the session has when the cast is planned.
+    with using_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+        return _by_position(stored).select(*texts)
+
+
+def _by_position(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*map(str, range(len(rows.columns))))
