@@ -1,6 +1,6 @@
 """The two home, draw or away classifiers, and how they are applied and stored."""
 
-import math
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -17,7 +17,6 @@ from matchlake import filesystem
 from matchlake.features.form import FEATURES
 from matchlake.functions.matches import RESULTS
 from matchlake.schemas import TEXT, record
-from matchlake.session import shuffle_partitions
 from matchlake.sources.literals import small_table
 from matchlake.sources.tables import store_report
 
@@ -27,15 +26,15 @@ FOREST = "random_forest"
 # The probabilities of RESULTS, in the same order.
 PROBABILITIES = ("p_home", "p_draw", "p_away")
 
-# Form is a weak signal: deeper trees cost far more and predict hardly better.
-FOREST_DEPTH = 5
+FOREST_DEPTH = 8
 
 _MODEL_CLASSES = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestClassificationModel}
-_CURRENT = record(algorithm=TEXT)
+_CURRENT_MODEL = "current_model"
+_DESCRIPTION = record(algorithm=TEXT)
 
-# The fewest examples that are worth a task of their own, and the most that one should hold.
-_MIN_ROWS_PER_TASK = {LOGISTIC: 150_000, FOREST: 10_000}
-_MAX_ROWS_PER_TASK = 500_000
+# A fit has this many tasks, and one more for each so many examples.
+_BASE_TASKS = 4
+_EXAMPLES_PER_TASK = 250_000
 
 
 class _ForestModel(RandomForestClassificationModel):
@@ -80,23 +79,29 @@ class OutcomeModel:
         )
 
     def save(self, folder: str) -> str:
-        """Store the model under its algorithm's name and mark it as current; return its path."""
-        path = _model_path(folder, self.algorithm)
-        self.fitted.write().overwrite().save(path)
-        current = small_table(SparkSession.active(), [{"algorithm": self.algorithm}], _CURRENT)
-        store_report(current, folder, "current_model")
-        return path
+        """Store the model under its algorithm's name, in place of any earlier one; return its path.
+
+        It goes to a subfolder that each save overwrites, once the new model is written in full.
+        """
+        spark = SparkSession.active()
+        draft = filesystem.join(folder, f"_draft-{uuid.uuid4().hex}")
+        self.fitted.save(draft)
+        description = small_table(spark, [{"algorithm": self.algorithm}], _DESCRIPTION)
+        store_report(description, folder, _CURRENT_MODEL)
+        filesystem.move(spark, draft, _model_path(folder, self.algorithm))
+        return _model_path(folder, self.algorithm)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "OutcomeModel":
         """The model that was last saved in ``folder``."""
-        current = spark.read.schema(_CURRENT).parquet(filesystem.join(folder, "current_model"))
-        algorithm = current.first().algorithm
-        return cls(algorithm, _MODEL_CLASSES[algorithm].load(_model_path(folder, algorithm)))
+        for algorithm, kind in _MODEL_CLASSES.items():
+            if filesystem.exists(spark, _model_path(folder, algorithm)):
+                return cls(algorithm, kind.load(_model_path(folder, algorithm)))
+        raise FileNotFoundError(f"No model has been saved in {folder}")
 
 
 def _model_path(folder: str, algorithm: str) -> str:
-    return filesystem.join(folder, f"{algorithm}_outcome_model")
+    return filesystem.join(folder, _CURRENT_MODEL, f"{algorithm}_outcome_model")
 
 
 def feature_vector(names: tuple[str, ...] = FEATURES) -> Column:
@@ -113,7 +118,7 @@ def fit_logistic(examples: DataFrame, count: int) -> OutcomeModel:
     estimator = LogisticRegression(
         family="multinomial", regParam=1 / count, standardization=False, maxIter=1000
     )
-    return OutcomeModel(LOGISTIC, estimator.fit(_training_rows(examples, count, LOGISTIC)))
+    return OutcomeModel(LOGISTIC, estimator.fit(_training_rows(examples, count)))
 
 
 def fit_forest(examples: DataFrame, count: int, depth: int = FOREST_DEPTH) -> OutcomeModel:
@@ -127,20 +132,18 @@ def fit_forest(examples: DataFrame, count: int, depth: int = FOREST_DEPTH) -> Ou
         cacheNodeIds=True,
         checkpointInterval=-1,
     )
-    return OutcomeModel(FOREST, estimator.fit(_training_rows(examples, count, FOREST)))
+    return OutcomeModel(FOREST, estimator.fit(_training_rows(examples, count)))
 
 
-def _training_rows(examples: DataFrame, count: int, algorithm: str) -> DataFrame:
-    """Vectors and labels in a layout that depends on ``row_no`` alone.
+def _training_rows(examples: DataFrame, count: int) -> DataFrame:
+    """Vectors and labels in a layout that depends on ``row_no`` and ``count`` alone.
 
-    Bootstrap draws follow the layout, so this is what makes a seeded fit repeatable, also when a
-    task is run again. Declaring the three labels keeps a result that never occurs in the model.
+    Bootstrap draws follow the layout, so this makes a seeded fit the same on any cluster and under
+    any settings, also when a task is run again. Declaring the three labels keeps a result that
+    never occurs in the model.
     """
-    usual = shuffle_partitions(examples.sparkSession)
-    worthwhile = min(usual, math.ceil(count / _MIN_ROWS_PER_TASK[algorithm]))
-    n_tasks = max(worthwhile, math.ceil(count / _MAX_ROWS_PER_TASK))
     labels = {"ml_attr": {"type": "nominal", "vals": list(RESULTS)}}
-    laid_out = examples.repartition(n_tasks, "row_no") if n_tasks > 1 else examples.coalesce(1)
+    laid_out = examples.repartition(_BASE_TASKS + count // _EXAMPLES_PER_TASK, "row_no")
     return laid_out.sortWithinPartitions("row_no").select(
         feature_vector().alias("features"), F.expr("double(label)").alias("label", metadata=labels)
     )

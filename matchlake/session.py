@@ -34,6 +34,8 @@ NEW_SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+CONCURRENT_JOBS = "spark.matchlake.concurrentJobs"
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _CHANGING_SETTINGS = RLock()
 
@@ -89,12 +91,14 @@ def using_shuffle_partitions(spark: SparkSession, count: int) -> AbstractContext
 
 
 def concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit the Spark jobs of independent items side by side; results keep the items' order.
 
-    Short iterative jobs, such as model fits, leave a cluster mostly idle when run one by one.
+    Short iterative jobs, such as model fits, leave a cluster mostly idle when run one by one. The
+    setting ``CONCURRENT_JOBS`` says how many run at once; by default one per core, from 8 to 64.
     """
-    with ThreadPoolExecutor(at_once) as pool:
+    usual = min(max(spark.sparkContext.defaultParallelism, 8), 64)
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_JOBS, str(usual)))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
