@@ -9,9 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from matchlake import filesystem
-from matchlake.scratch import new_folder, short_lived
+from matchlake.scratch import new_folder, short_lived, temporary_folder
 from matchlake.session import using_shuffle_partitions
 
+# Over how many folders a keyed table is spread. A batch reads and rewrites only those of its keys.
+# Give a large table enough of them to keep each at a few files.
+N_BUCKETS = 32
+
 
 class StreamJob(NamedTuple):
     """A stream, what to do with each of its batches, and how to read the table that results."""
@@ -71,17 +75,17 @@ def replay(
     ``arrival``. After each part the job resumes from its saved progress and stops again.
     """
     spark = archive.sparkSession
-    folder = new_folder(spark, "replay")
-    waiting, inbox = filesystem.join(folder, "waiting"), filesystem.join(folder, "inbox")
     shares = [part / n_deliveries for part in range(1, n_deliveries)]
     cuts = archive.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
     delivery = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    archive.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
-
-    filesystem.make_folder(spark, inbox)
-    job = make_job(read_arrivals(spark, inbox, archive.schema), folder)
-    for name in filesystem.names_in(spark, waiting):
-        if name.startswith("delivery="):
-            filesystem.move(spark, filesystem.join(waiting, name), filesystem.join(inbox, name))
-            job.catch_up()
+    with short_lived():
+        copy = temporary_folder(spark, "deliveries")
+        waiting, inbox = filesystem.join(copy, "waiting"), filesystem.join(copy, "inbox")
+        archive.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+        filesystem.make_folder(spark, inbox)
+        job = make_job(read_arrivals(spark, inbox, archive.schema), new_folder(spark, "replay"))
+        for name in filesystem.names_in(spark, waiting):
+            if name.startswith("delivery="):
+                filesystem.move(spark, filesystem.join(waiting, name), filesystem.join(inbox, name))
+                job.catch_up()
     return job.read()

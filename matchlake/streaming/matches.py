@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake import filesystem
@@ -16,8 +16,14 @@ from matchlake.operators.top import latest_rows
 from matchlake.reports.standings import TALLIES, table_from, tally
 from matchlake.schemas import DATE, INT, LONG, MATCH_COLUMNS, MATCHES, TEXT, record
 from matchlake.scratch import materialize
-from matchlake.sources.partitioned import Change, PartitionedTable, match_table
-from matchlake.streaming.jobs import StreamJob
+from matchlake.sources.partitioned import (
+    Change,
+    PartitionedTable,
+    bucket_of,
+    match_table,
+    near_ids_of,
+)
+from matchlake.streaming.jobs import N_BUCKETS, StreamJob
 
 # Stored matches remember their version, so that a late older one can be recognised.
 _VERSIONED = record(MATCHES, run_date=DATE, snapshot_id=LONG, entry_no=INT)
@@ -31,14 +37,17 @@ _TEAM_TALLIES = record(
 def incremental_ingest(snapshots: DataFrame, folder: str) -> StreamJob:
     """Upsert a stream of raw matches into ``folder``/matches, laid out by league and season.
 
-    The table always holds the newest valid version of each match seen so far.
+    The table always holds the newest valid version of each match seen so far. Its files are sorted
+    by id, so the search for a batch's earlier versions skips those that cannot hold them.
     """
     spark = snapshots.sparkSession
     matches = match_table(spark, filesystem.join(folder, "matches"), _VERSIONED)
 
     def apply(batch: DataFrame, name: str) -> None:
         def change(stored: DataFrame) -> Change:
-            return _as_change(_newer_versions(batch, stored, matches.partition_by))
+            arrived = _arrived(batch, spark)
+            rivals = stored.where(near_ids_of(arrived, "match_id"))
+            return _as_change(_newer_versions(arrived, rivals, matches.partition_by))
 
         matches.update(change, name)
 
@@ -46,29 +55,46 @@ def incremental_ingest(snapshots: DataFrame, folder: str) -> StreamJob:
     return StreamJob(valid, folder, apply, lambda: matches.read().select(*MATCH_COLUMNS))
 
 
-def live_standings(snapshots: DataFrame, folder: str) -> StreamJob:
+def live_standings(snapshots: DataFrame, folder: str, n_buckets: int = N_BUCKETS) -> StreamJob:
     """Keep every competition's table in ``folder``/standings current from raw matches.
 
     A newer version of a match adds its figures and takes back those of the version it supersedes,
-    which a ledger of current matches remembers. No season is ever recounted.
+    which a ledger of current matches remembers. No season is ever recounted. The ledger is spread
+    over ``n_buckets`` folders by match, and the standings by competition and season.
     """
     spark = snapshots.sparkSession
-    ledger = PartitionedTable(spark, filesystem.join(folder, "ledger"), _VERSIONED, ["season"])
-    table = PartitionedTable(spark, filesystem.join(folder, "standings"), _TEAM_TALLIES, ["season"])
+    ledger, table = (
+        PartitionedTable(spark, filesystem.join(folder, name), record(rows, bucket=INT), ["bucket"])
+        for name, rows in (("ledger", _VERSIONED), ("standings", _TEAM_TALLIES))
+    )
 
     def apply(batch: DataFrame, name: str) -> None:
+        @cache
+        def newer() -> DataFrame:
+            arrived = _arrived(batch.withColumn("bucket", bucket_of(n_buckets, "match_id")), spark)
+            rivals = ledger.read().where(ledger.in_partitions_of(arrived))
+            return _newer_versions(arrived, rivals, [*MATCH_COLUMNS[1:], "bucket"])
+
+        def corrected(stored: DataFrame) -> Change:
+            bucket = bucket_of(n_buckets, *COMPETITION_SEASON)
+            corrections = materialize(_corrections(newer()).withColumn("bucket", bucket))
+            involved = stored.where(table.in_partitions_of(corrections))
+            return _corrected_tallies(involved, corrections)
+
         # The standings go first: until they have taken the batch, the ledger must not move on.
-        newer = cache(lambda: _newer_versions(batch, ledger.read(), MATCH_COLUMNS[1:]))
-        table.update(lambda stored: _corrected_tallies(stored, newer()), name)
+        table.update(corrected, name)
         ledger.update(lambda _: _as_change(newer()), name)
 
     valid = valid_matches(normalize(snapshots, VERSION))
     return StreamJob(valid, folder, apply, lambda: table_from(table.read(), COMPETITION_SEASON))
 
 
-def _newer_versions(batch: DataFrame, stored: DataFrame, remember: Sequence[str]) -> DataFrame:
-    """The batch's matches that are new or newer than stored, with what they replace as ``old``."""
-    arrived = materialize(latest_rows(batch, ["match_id"], VERSION), spark=stored.sparkSession)
+def _arrived(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    return materialize(latest_rows(batch, ["match_id"], VERSION), spark=spark)
+
+
+def _newer_versions(arrived: DataFrame, stored: DataFrame, remember: Sequence[str]) -> DataFrame:
+    """The arrived matches that are new or newer than stored, with what they replace as ``old``."""
     known = stored.join(arrived, "match_id", "left_semi").select(
         "match_id",
         F.struct(*VERSION).alias("old_version"),
@@ -86,12 +112,16 @@ def _as_change(newer: DataFrame) -> Change:
     return Change(["match_id"], added=newer, removed=_superseded(newer))
 
 
-def _corrected_tallies(stored: DataFrame, newer: DataFrame) -> Change:
-    team = [*COMPETITION_SEASON, "team"]
-    signed = newer.select(*MATCH_COLUMNS, F.lit(1).alias("sign")).unionByName(
-        _superseded(newer).withColumn("sign", F.lit(-1))
+def _corrections(newer: DataFrame) -> DataFrame:
+    """Per team, the tallies to add, with ``sign`` 1, and those to take back, with -1."""
+    signed = newer.select(*MATCH_COLUMNS, F.lit(1).alias("sign")).union(
+        _superseded(newer).select(*MATCH_COLUMNS, F.lit(-1))
     )
-    corrections = with_known(tally(signed, [*COMPETITION_SEASON, "sign"]), team)
+    return with_known(tally(signed, [*COMPETITION_SEASON, "sign"]), [*COMPETITION_SEASON, "team"])
+
+
+def _corrected_tallies(stored: DataFrame, corrections: DataFrame) -> Change:
+    team = ["bucket", *COMPETITION_SEASON, "team"]
     before = stored.join(corrections, team, "left_semi").withColumn("sign", F.lit(1))
     after = materialize(
         corrections.unionByName(before)

@@ -6,38 +6,45 @@ from pyspark.sql import functions as F
 from matchlake import filesystem
 from matchlake.features.fixtures import PAIRING, with_stored_form
 from matchlake.models.classifiers import PROBABILITIES, OutcomeModel
-from matchlake.schemas import BOOLEAN, DOUBLE, LONG, TEXT, record
+from matchlake.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, record
 from matchlake.scratch import materialize
-from matchlake.sources.partitioned import PartitionedTable
-from matchlake.streaming.jobs import StreamJob
+from matchlake.sources.partitioned import Change, PartitionedTable, bucket_of
+from matchlake.streaming.jobs import N_BUCKETS, StreamJob
 
 _ANSWERS = record(
     record(request_id=LONG, scored=BOOLEAN, **dict.fromkeys(PROBABILITIES, DOUBLE)),
     predicted=TEXT,
-    batch=TEXT,
+    bucket=INT,
 )
 
 
 def fixture_scoring(
-    requests: DataFrame, folder: str, model: OutcomeModel, form: DataFrame
+    requests: DataFrame,
+    folder: str,
+    model: OutcomeModel,
+    form: DataFrame,
+    n_buckets: int = N_BUCKETS,
 ) -> StreamJob:
     """Answer each request once in ``folder``/answers, from a fitted model and stored ``form``.
 
     A request is not ``scored`` if a team has no form for its side. The table itself tells which
-    requests were answered, so copies are recognised however late they come. Each batch owns one
-    folder of it, and a replayed batch overwrites its own answers and nothing else.
+    requests were answered, so copies are recognised however late they come. It is spread over
+    ``n_buckets`` folders by request, and a batch touches only those of its own requests.
     """
     spark = requests.sparkSession
-    answers = PartitionedTable(spark, filesystem.join(folder, "answers"), _ANSWERS, ["batch"])
+    answers = PartitionedTable(spark, filesystem.join(folder, "answers"), _ANSWERS, ["bucket"])
+    bucket = bucket_of(n_buckets, "request_id")
 
-    def apply(batch: DataFrame, name: str) -> None:
-        arrived = materialize(batch.distinct(), spark=spark)
-        earlier = answers.read().where(F.col("batch") != name)
-        repeated = earlier.join(arrived, "request_id", "left_semi")
-        new = arrived.join(repeated, "request_id", "left_anti")
+    def answer(batch: DataFrame, stored: DataFrame) -> Change:
+        arrived = materialize(batch.distinct().withColumn("bucket", bucket), spark=spark)
+        earlier = stored.where(answers.in_partitions_of(arrived))
+        new = arrived.join(earlier, "request_id", "left_anti")
         scored = model.score(with_stored_form(new, form, keep_unknown=True))
-        labels = {"scored": F.isnotnull("predicted"), "batch": F.lit(name)}
-        answers.replace_partitions(scored.withColumns(labels))
+        added = materialize(scored.withColumn("scored", F.isnotnull("predicted")))
+        return Change(["request_id"], added, removed=added.limit(0))
+
+    def apply(batch: DataFrame, name: str) -> None:
+        answers.update(lambda stored: answer(batch, stored), name)
 
     pairings = requests.select("request_id", *PAIRING)
-    return StreamJob(pairings, folder, apply, lambda: answers.read().drop("batch"))
+    return StreamJob(pairings, folder, apply, lambda: answers.read().drop("bucket"))

@@ -1,6 +1,6 @@
 """Bursts of calls to the provider, and which of them ended without success."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake import filesystem
@@ -28,7 +28,7 @@ _SESSIONS = record(
 
 
 def fetch_sessions(calls: DataFrame, folder: str, gap_seconds: int = 60) -> StreamJob:
-    """Keep each competition's sessions of calls in ``folder``/sessions, a folder per month.
+    """Keep each competition's sessions of calls in ``folder``/sessions, by the month they end.
 
     A call more than ``gap_seconds`` after the one before starts a new session. A batch is merged
     with the stored sessions near it in time, so a late call can extend one or join two.
@@ -53,8 +53,10 @@ def fetch_sessions(calls: DataFrame, folder: str, gap_seconds: int = 60) -> Stre
         spans = arrived.groupBy(*_TARGET).agg(
             (F.min("started_at") - gap).alias("since"), (F.max("ended_at") + gap).alias("until")
         )
+        first_month = spans.agg(_month(F.min("since"))).first()[0]
         nearby = (
-            stored.join(spans, _TARGET)
+            stored.where(F.col("month") >= first_month)
+            .join(spans, _TARGET)
             .where("ended_at >= since AND started_at <= until")
             .drop("since", "until")
         )
@@ -71,6 +73,10 @@ def fetch_sessions(calls: DataFrame, folder: str, gap_seconds: int = 60) -> Stre
     return StreamJob(single_calls, folder, apply, read)
 
 
+def _month(instant: Column) -> Column:
+    return F.trunc(utc_day(instant), "month")
+
+
 def _joined_up(pieces: DataFrame, gap_seconds: int) -> DataFrame:
     """Merge pieces of sessions that overlap or lie within the gap of each other."""
     idle = F.unix_micros("started_at") - F.unix_micros("busy_before")
@@ -92,6 +98,6 @@ def _combined(pieces: DataFrame) -> DataFrame:
             F.max(F.struct("ended_at", "last_response", "last_status")).alias("last"),
             *totals("calls", "failures"),
         )
-        .select("*", "last.*", F.trunc(utc_day("started_at"), "month").alias("month"))
+        .select("*", "last.*", _month(F.col("last.ended_at")).alias("month"))
         .select(*_SESSIONS.names)
     )

@@ -13,8 +13,8 @@ from matchlake.operators.selection import finished
 from matchlake.operators.top import first_rows
 from matchlake.schemas import DOUBLE, INT, LONG, MATCHES, TEXT, TIMESTAMP, record
 from matchlake.scratch import materialize
-from matchlake.sources.partitioned import Change, PartitionedTable
-from matchlake.streaming.jobs import StreamJob
+from matchlake.sources.partitioned import Change, PartitionedTable, bucket_of
+from matchlake.streaming.jobs import N_BUCKETS, StreamJob
 
 _WEEKS = record(
     league_code=TEXT,
@@ -65,7 +65,7 @@ def weekly_goals(matches: DataFrame, folder: str) -> StreamJob:
 
 
 def team_form(
-    matches: DataFrame, folder: str, window: int = WINDOW, n_buckets: int = 8
+    matches: DataFrame, folder: str, window: int = WINDOW, n_buckets: int = N_BUCKETS
 ) -> StreamJob:
     """Keep every team's home and away form, its newest match included, in ``folder``/form.
 
@@ -75,14 +75,17 @@ def team_form(
     """
     spark = matches.sparkSession
     table = PartitionedTable(spark, filesystem.join(folder, "form"), _FORM, ["bucket"])
-    key = ["team", "side"]
+    key, bucket = ["team", "side"], bucket_of(n_buckets, "team")
     log = appearances(finished(matches, ["match_date"])).select(*key, *_APPEARANCE.names)
     newest_first = time_order(log, newest_first=True)
 
     def merge(batch: DataFrame, stored: DataFrame) -> Change:
-        remembered = stored.select(*key, F.inline("recent"))
-        candidates = remembered.unionByName(
-            batch.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+        arrived = materialize(batch.withColumn("bucket", bucket), spark=spark)
+        involved = stored.where(table.in_partitions_of(arrived)).join(
+            arrived.select(*key).distinct(), key, "left_semi"
+        )
+        candidates = involved.select(*key, F.inline("recent")).unionByName(
+            arrived.withColumn("is_new", F.lit(True)), allowMissingColumns=True
         )
         changed = materialize(
             first_rows(candidates, key, newest_first, window)
@@ -95,7 +98,7 @@ def team_form(
                 F.bool_or("is_new").alias("is_new"),
             )
             .where("is_new")
-            .withColumn("bucket", F.pmod(F.hash("team"), F.lit(n_buckets)))
+            .withColumn("bucket", bucket)
         )
         return Change(key, changed, changed)
 
