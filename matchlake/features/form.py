@@ -15,6 +15,7 @@ from matchlake.functions.matches import OTHER_SIDE, SIDES, has_two_teams, points
 from matchlake.operators.ordered import OrderedGroups, number_rows
 from matchlake.operators.reshape import appearances, per_side
 from matchlake.operators.selection import finished, with_known, without_details
+from matchlake.operators.sizing import split_by_group_size
 
 WINDOW = 5
 
@@ -34,13 +35,17 @@ def with_form(matches: DataFrame, by: Sequence[str] = (), window: int = WINDOW)
     match among those.
     """
     rows, order = finished(matches), time_order(matches)
+    # Unnamed teams have no form, so their rows go by opponent and not into one big group.
+    careers = appearances(rows).selectExpr("*", "if(team IS NULL, opponent, NULL) AS scatter")
+    all_fit = split_by_group_size(careers, [*by, "side", "team", "scatter"]).large is None
     for side in SIDES:
-        # Unnamed teams have no form, so their rows go by opponent and not into one big group.
         team, opponent = f"{side}_team", f"{OTHER_SIDE[side]}_team"
         rows = rows.withColumn("scatter", F.expr(f"if({team} IS NULL, {opponent}, NULL)"))
+        groups = OrderedGroups([*by, team, "scatter"], order, whole=rows, sliced=None)
+        if not all_fit:
+            groups = OrderedGroups.of(rows, groups.keys, order, costly=side == "away")
         rows = (
-            OrderedGroups.of(rows, [*by, team, "scatter"], order, costly=side == "away")
-            .numbered(f"{side}_no")
+            groups.numbered(f"{side}_no")
             .looking_back(window, partial(_side_form, side, window))
             .rows()
             .drop("scatter")

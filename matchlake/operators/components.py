@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.sizing import max_group_rows
-from matchlake.scratch import materialize
+from matchlake.scratch import Iterates, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,11 +23,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     contracted graph is counted and found to fit in a task, the remaining steps are done at once.
     """
     limit = max_group_rows(edges.sparkSession)
-    links = materialize(_distinct_links(edges))
+    graphs = Iterates()
+    links = graphs.advance(_distinct_links(edges))
     merges: list[DataFrame] = []
     while True:
         merges.append(materialize(_lowest_neighbours(links, step=len(merges))))
-        links = materialize(_distinct_links(_contracted(links, merges[-1])))
+        links = graphs.advance(_distinct_links(_contracted(links, merges[-1])))
         n_links = links.count()
         if n_links <= limit:
             break

@@ -19,7 +19,7 @@ from matchlake.operators.reshape import appearances
 from matchlake.operators.selection import finished
 from matchlake.ratings.groups import independent_pools
 from matchlake.schemas import DOUBLE, LONG, TEXT, record
-from matchlake.scratch import materialize
+from matchlake.scratch import Iterates, materialize
 
 _SEASON = ["league_code", "season"]
 _TEAM = [*_SEASON, "team"]
@@ -76,7 +76,8 @@ def _solve_in_task(meetings: pd.DataFrame) -> pd.DataFrame:
 
 def _solve_across_cluster(meetings: DataFrame) -> DataFrame:
     """The same iteration on tables: a join for the matrix product, and five sums to steer by."""
-    teams = materialize(
+    passes = Iterates()
+    teams = passes.advance(
         meetings.groupBy(*_TEAM)
         .agg(*totals(*_COUNTS))
         .selectExpr("*", "2 + played AS diagonal", "0.5D AS rating", "(won - lost) / 2 AS residual")
@@ -90,7 +91,7 @@ def _solve_across_cluster(meetings: DataFrame) -> DataFrame:
             .groupBy(*_TEAM)
             .agg(F.expr("sum(played * direction) AS pull"))
         )
-        teams = materialize(
+        teams = passes.advance(
             teams.join(pull, _TEAM)
             .withColumn("effect", F.expr("diagonal * direction - pull"))
             .drop("pull")

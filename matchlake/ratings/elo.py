@@ -1,27 +1,37 @@
 """Elo ratings: every result, in time order, moves points from one team to the other."""
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from math import log
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from matchlake.functions.matches import has_two_teams, time_order
-from matchlake.operators.ordered import LINE, SLICE, cut_into_slices
-from matchlake.operators.selection import finished, without_details
+from matchlake.functions.matches import SIDES, has_two_teams, time_order
+from matchlake.operators.ordered import LINE, SLICE, OrderedGroups, cut_into_slices
+from matchlake.operators.reshape import per_side
+from matchlake.operators.selection import finished, with_known, without_details
 from matchlake.operators.sizing import max_group_rows
 from matchlake.ratings.groups import independent_pools
 from matchlake.schemas import DOUBLE, LONG, TEXT, record
-from matchlake.scratch import materialize
+from matchlake.scratch import Iterates, materialize
 from matchlake.sources.literals import empty_table
 
 # The home side's score for each result.
 _HOME_SCORE = {"H": 1.0, "D": 0.5, "A": 0.0}
 
-_GAME = ("league_code", LINE, "home_team", "away_team", "result")
+# Plays a run of games from the given opening ratings.
+Play = Callable[[pd.DataFrame, dict[str, float]], pd.DataFrame]
+
+_POOL = ["league_code", "pool"]
+_ONE_SLICE = ["league_code", SLICE]
+_GAME = ("league_code", LINE, "moment", "home_team", "away_team", "result")
+_DESCRIBED = ("match_id", "match_date", "league_code", "home_team", "away_team", "status", "result")
+_HISTORY = record(league_code=TEXT, team=TEXT, moment=LONG, line=LONG, rating=DOUBLE)
 _REPLAYED = record(
     league_code=TEXT, team=TEXT, played=LONG, rating=DOUBLE, opening=DOUBLE, retained=DOUBLE
 )
@@ -43,28 +53,34 @@ class EloRules:
     k_factor: float = 20.0
     home_bonus: float = 60.0
 
-    def replay(self, games: pd.DataFrame, openings: dict[str, float]) -> pd.DataFrame:
-        """Play a bounded run of one league's games, from the given opening ratings.
+    def expectation(self, home: float | Column, away: float | Column) -> float | Column:
+        """The home side's expected score, from 0 to 1, given the two ratings."""
+        return 1 / (1 + 10 ** ((away - home - self.home_bonus) / 400))
+
+    def play(self, games: pd.DataFrame, openings: dict[str, float]) -> pd.DataFrame:
+        """Play a bounded run of one league's games in order; returns a row per game and team.
 
-        ``retained`` is roughly the share of a change in a team's opening that would survive.
+        ``damping`` is roughly the share of a change in the team's rating that survives the game.
         """
-        rating = defaultdict(lambda: self.start, openings)
-        retained, played = defaultdict(lambda: 1.0), Counter()
+        rating, after = defaultdict(lambda: self.start, openings), []
         games = games.sort_values(LINE)
-        for home, away, result in zip(games["home_team"], games["away_team"], games["result"]):
-            expected = 1 / (1 + 10 ** ((rating[away] - rating[home] - self.home_bonus) / 400))
+        for league, _, moment, home, away, result in zip(*(games[name] for name in _GAME)):
+            expected = self.expectation(rating[home], rating[away])
             gain = self.k_factor * (_HOME_SCORE[result] - expected)
             damping = 1 - self.k_factor * expected * (1 - expected) * log(10) / 400
             for team, change in ((home, gain), (away, -gain)):
                 rating[team] += change
-                retained[team] *= damping
-                played[team] += 1
-        league = games["league_code"].iloc[0]
-        rows = [
-            (league, team, count, rating[team], openings.get(team, self.start), retained[team])
-            for team, count in played.items()
-        ]
-        return pd.DataFrame(rows, columns=_REPLAYED.names)
+                after.append((league, team, moment, rating[team], damping))
+        played = pd.DataFrame(after, columns=["league_code", "team", "moment", "rating", "damping"])
+        return played.assign(line=games[LINE].to_numpy().repeat(2))
+
+    def replay(self, games: pd.DataFrame, openings: dict[str, float]) -> pd.DataFrame:
+        """Each team's opening and closing rating, and the share of its opening that is retained."""
+        by_team = self.play(games, openings).groupby(["league_code", "team"], as_index=False)
+        teams = by_team.agg(
+            played=("rating", "size"), rating=("rating", "last"), retained=("damping", "prod")
+        )
+        return teams.assign(opening=[openings.get(team, self.start) for team in teams["team"]])
 
 
 def elo_ratings(matches: DataFrame, rules: EloRules = EloRules()) -> DataFrame:
@@ -73,55 +89,107 @@ def elo_ratings(matches: DataFrame, rules: EloRules = EloRules()) -> DataFrame:
     Teams that never meet, even through others, cannot affect each other, so such pools are
     replayed side by side. A pool that is too large for a task is replayed in slices of time.
     """
-    games = without_details(finished(matches, ["result", "match_date"]).where(has_two_teams()))
-    order = time_order(games)
-    pool = ["league_code", "pool"]
-    small, large, slice_rows = independent_pools(games, ["league_code"], ("home_team", "away_team"))
+    pools, slices = _games(matches)
+    ratings = _in_pools(pools, rules.replay, _REPLAYED).drop("opening", "retained")
+    if slices is None:
+        return ratings
+    by_team = _join_up_slices(slices, rules).groupBy("league_code", "team")
+    closing = F.sum("played").alias("played"), F.max_by("rating", SLICE).alias("rating")
+    return ratings.unionByName(by_team.agg(*closing))
+
+
+def ratings_before_kick_off(matches: DataFrame, rules: EloRules = EloRules()) -> DataFrame:
+    """Every match row with both teams' ratings and games so far, and the home side's expectation.
 
-    def replay_pool(pool_games: pd.DataFrame) -> pd.DataFrame:
-        return rules.replay(pool_games, {})
+    Only results strictly before the row's kick-off count, so a model can use these without
+    look-ahead. A side's values are null if its team or the kick-off is unknown.
+    """
 
-    ratings = (
-        small.withColumn(LINE, F.row_number().over(Window.partitionBy(*pool).orderBy(*order)))
-        .select(*_GAME, "pool")
-        .groupBy(*pool)
-        .applyInPandas(replay_pool, _REPLAYED)
-        .drop("opening", "retained")
+    def history(games: pd.DataFrame, openings: dict[str, float]) -> pd.DataFrame:
+        return rules.play(games, openings)[_HISTORY.names]
+
+    pools, slices = _games(matches)
+    after_games = _in_pools(pools, history, _HISTORY)
+    if slices is not None:
+        openings = _join_up_slices(slices, rules)
+        after_games = after_games.union(_in_slices(slices, openings, history, _HISTORY))
+
+    team = ["league_code", "team"]
+    rows = matches.select(*_DESCRIBED, F.unix_micros("match_date").alias("moment"))
+    sides = per_side(rows, team=("home_team", "away_team"))
+    questions = with_known(sides, ["team", "moment"]).select(*team, "moment").distinct()
+    # A question has no line, so it comes before the games that kick off at the same moment.
+    time_line = materialize(after_games.unionByName(questions, allowMissingColumns=True))
+    answers = materialize(
+        OrderedGroups.of(time_line, team, ["moment", F.asc_nulls_first("line")])
+        .running(F.sum, played=F.isnotnull("line").cast("bigint"))
+        .running(partial(F.last, ignorenulls=True), elo=F.col("rating"))
+        .rows()
+        .where("line IS NULL")
+        .select(*team, "moment", "played", F.coalesce("elo", F.lit(rules.start)).alias("elo"))
     )
+    for side in SIDES:
+        key = ["league_code", f"{side}_team", "moment"]
+        rows = rows.join(answers.toDF(*key, f"{side}_played", f"{side}_elo"), key, "left")
+    expectation = rules.expectation(F.col("home_elo"), F.col("away_elo")).alias("home_expectation")
+    figures = "home_played", "away_played", "home_elo", "away_elo"
+    return rows.select(*_DESCRIBED, *figures, expectation)
+
+
+def _games(matches: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rated games in time order: those in pools that fit in a task, and the rest in slices."""
+    games = without_details(finished(matches, ["result", "match_date"]).where(has_two_teams()))
+    order = time_order(games)
+    games = games.withColumn("moment", F.unix_micros("match_date"))
+    small, large, slice_rows = independent_pools(games, ["league_code"], ("home_team", "away_team"))
+    line = F.row_number().over(Window.partitionBy(*_POOL).orderBy(*order))
+    pools = small.withColumn(LINE, line).select(*_GAME, "pool")
     if large is None:
-        return ratings
+        return pools, None
     length = max(slice_rows, _SLICE_FACTOR * max_group_rows(matches.sparkSession))
-    slices = cut_into_slices(large, [*pool, *order], length).select(*_GAME, SLICE)
-    return ratings.unionByName(_replay_in_slices(slices, rules))
+    return pools, cut_into_slices(large, [*_POOL, *order], length).select(*_GAME, SLICE)
+
+
+def _in_pools(pools: DataFrame, play: Play, schema: StructType) -> DataFrame:
+    return pools.groupBy(*_POOL).applyInPandas(lambda games: play(games, {}), schema)
+
+
+def _in_slices(slices: DataFrame, openings: DataFrame, play: Play, schema: StructType) -> DataFrame:
+    def play_slice(games: pd.DataFrame, teams: pd.DataFrame) -> pd.DataFrame:
+        return play(games, dict(zip(teams["team"], teams["next_opening"])))
+
+    paired = slices.groupBy(*_ONE_SLICE).cogroup(openings.groupBy(*_ONE_SLICE))
+    return paired.applyInPandas(play_slice, schema)
 
 
-def _replay_in_slices(games: DataFrame, rules: EloRules) -> DataFrame:
+def _join_up_slices(slices: DataFrame, rules: EloRules) -> DataFrame:
     """Replay all slices at once from guessed openings, and improve the guesses until they fit.
 
     This is multiple shooting. When every slice opens with the ratings on which the one before it
     closed, the result is that of a single replay. Each pass settles at least one more slice, and
-    usually many, because Elo ratings forget where they started.
+    usually many, because Elo ratings forget where they started. A settled slice is not replayed.
     """
 
-    def replay_slice(slice_games: pd.DataFrame, guesses: pd.DataFrame) -> pd.DataFrame:
-        replayed = rules.replay(slice_games, dict(zip(guesses["team"], guesses["next_opening"])))
-        return replayed.assign(**{SLICE: slice_games[SLICE].iloc[0]})
+    def replay_slice(games: pd.DataFrame, openings: dict[str, float]) -> pd.DataFrame:
+        return rules.replay(games, openings).assign(**{SLICE: games[SLICE].iloc[0]})
 
-    one_slice = ["league_code", SLICE]
-    chained = empty_table(games.sparkSession, _CHAINED_SLICE)
+    passes, unsettled_games = Iterates(), slices
+    settled = guesses = empty_table(slices.sparkSession, _CHAINED_SLICE)
     while True:
-        chained = materialize(
-            games.groupBy(*one_slice)
-            .cogroup(chained.groupBy(*one_slice))
-            .applyInPandas(replay_slice, _REPLAYED_SLICE)
+        chained = passes.advance(
+            _in_slices(unsettled_games, guesses, replay_slice, _REPLAYED_SLICE)
+            .unionByName(settled.drop("next_opening"))
             .repartition("league_code", "team")
             .sortWithinPartitions("league_code", "team", SLICE)
             .mapInPandas(_chain_slices, _CHAINED_SLICE)
         )
-        if chained.where(f"abs(next_opening - opening) > {_TOLERANCE}").isEmpty():
-            return chained.groupBy("league_code", "team").agg(
-                F.sum("played").alias("played"), F.max_by("rating", SLICE).alias("rating")
-            )
+        misfits = chained.where(f"abs(next_opening - opening) > {_TOLERANCE}")
+        if misfits.isEmpty():
+            return chained
+        unsettled = misfits.select(*_ONE_SLICE).distinct()
+        unsettled_games = slices.join(unsettled, _ONE_SLICE, "left_semi")
+        guesses = chained.join(unsettled, _ONE_SLICE, "left_semi")
+        settled = chained.join(unsettled, _ONE_SLICE, "left_anti")
 
 
 def _chain_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

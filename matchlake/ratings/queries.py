@@ -11,6 +11,11 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return elo.elo_ratings(read_matches(spark, data_dir))
 
 
+def elo_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every match with both teams' Elo ratings as they stood before its kick-off."""
+    return elo.ratings_before_kick_off(read_matches(spark, data_dir))
+
+
 def schedule_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per season that allow for whom a team has played."""
     return adjusted.schedule_adjusted_ratings(read_matches(spark, data_dir))

@@ -1,6 +1,6 @@
 """Ratings and team groups against direct, single-machine calculations."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from random import Random
 
 import numpy as np
@@ -49,21 +49,42 @@ def games_in(folder: str, *known: str) -> list[dict]:
     ]
 
 
-def test_elo_equals_one_replay_of_everything(spark, folder):
-    rating, played = defaultdict(lambda: 1500.0), Counter()
+def elo_histories(folder: str) -> dict[tuple[str, str], list[tuple]]:
+    """For each league and team, the kick-off of each of its games and its rating after it."""
+    rating, histories = defaultdict(lambda: 1500.0), defaultdict(list)
     for game in games_in(folder, "result", "match_date"):
         home, away = ((game["league_code"], game[side]) for side in ("home_team", "away_team"))
         expected = 1 / (1 + 10 ** ((rating[away] - rating[home] - 60) / 400))
         gain = 20 * ("ADH".index(game["result"]) / 2 - expected)
         rating[home], rating[away] = rating[home] + gain, rating[away] - gain
-        played.update([home, away])
+        for team in (home, away):
+            histories[team].append((game["match_date"], rating[team]))
+    return histories
+
+
+def test_elo_equals_one_replay_of_everything(spark, folder):
     rows = [
-        {"league_code": league, "team": team, "played": count, "rating": rating[league, team]}
-        for (league, team), count in played.items()
+        {"league_code": league, "team": team, "played": len(history), "rating": history[-1][1]}
+        for (league, team), history in elo_histories(folder).items()
     ]
     assert_same_rows(queries.elo_ratings(spark, folder), pa.Table.from_pylist(rows), 1e-11)
 
 
+def test_match_features_use_only_games_before_kick_off(spark, folder):
+    histories, found = elo_histories(folder), queries.elo_match_features(spark, folder).toArrow()
+    rows = records(run_sql(folder, "FROM curated_matches"))
+    for row in rows:
+        for side in ("home", "away"):
+            if None not in (team := row[f"{side}_team"], row["match_date"]):
+                history = histories[row["league_code"], team]
+                earlier = [1500.0] + [elo for moment, elo in history if moment < row["match_date"]]
+                row |= {f"{side}_played": len(earlier) - 1, f"{side}_elo": earlier[-1]}
+        if "home_elo" in row and "away_elo" in row:
+            deficit = row["away_elo"] - row["home_elo"] - 60
+            row["home_expectation"] = 1 / (1 + 10 ** (deficit / 400))
+    assert_same_rows(found, pa.Table.from_pylist(rows, found.schema), 1e-10)
+
+
 def test_adjusted_ratings_solve_their_equations(spark, folder):
     seasons, rows = defaultdict(list), []
     for game in games_in(folder, "result", "season"):
