@@ -7,6 +7,8 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
+from types import UnionType
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,8 @@ STREAMS = {
     "fetch-sessions": (sessions.fetch_sessions, schemas.API_RESPONSES),
 }
 
+_PACKAGES = "curation features models plans quality ratings reports sources streaming".split()
+
 # The folders that commands ask for.
 _FOLDERS = {
     "data": "folder of input tables, each named TABLE.parquet",
@@ -45,11 +49,8 @@ _FOLDERS = {
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of all ``queries`` modules, by name."""
-    modules = [
-        importlib.import_module(f"matchlake.{path.parent.name}.queries")
-        for path in Path(__file__).parent.glob("*/queries.py")
-    ]
+    """The public functions of the ``queries`` modules for match data, by name."""
+    modules = [importlib.import_module(f"matchlake.{package}.queries") for package in _PACKAGES]
     return {
         name: function
         for module in modules
@@ -60,8 +61,30 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a named query, and store its result if an output folder is given."""
-    result = named_queries()[args.name](spark, args.data)
-    return store_report(result, args.output, args.name) if args.output else result
+    query = named_queries()[args.name]
+    result = query(spark, args.data, **{name: getattr(args, name) for name in _options(query)})
+    return store_report(result, args.store, args.name) if args.store else result
+
+
+def _options(query: Callable) -> dict[str, inspect.Parameter]:
+    """A query's parameters besides the session and the data folder."""
+    return dict(list(inspect.signature(query).parameters.items())[2:])
+
+
+def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    """Offer a query's parameter as an option, read according to its annotation."""
+    kind = option.annotation
+    if isinstance(kind, UnionType):
+        kind = get_args(kind)[0]
+    if kind is bool:
+        reading = {"action": "store_true"}
+    elif get_origin(kind) is list:
+        reading = {"type": get_args(kind)[0], "nargs": "+"}
+    else:
+        reading = {"type": date.fromisoformat if kind is date else kind}
+    # --output is where the command stores the result, so a job's own folder needs another name.
+    flag = "--job-output" if option.name == "output" else f"--{option.name.replace('_', '-')}"
+    parser.add_argument(flag, dest=option.name, default=option.default, **reading)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -114,7 +137,10 @@ def _reload(spark: SparkSession, args: Arguments) -> None:
 
 
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Train and save one league's outcome model from raw snapshots."""
+    """Train and save one league's outcome model from raw snapshots, parsed or as files."""
+    if args.files:
+        arguments = args.files, args.league, args.model, args.strict
+        return training.train_league_from_files(spark, *arguments).report
     raw = read_table(spark, args.data, "raw_matches")
     return training.train_league(raw, args.league, args.model).report
 
@@ -149,19 +175,31 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         return added
 
-    query, sql = command(_query, "data"), command(_sql, "data")
-    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
+    names = command(_query).add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, function in sorted(named_queries().items()):
+        query = names.add_parser(name, description=inspect.getdoc(function))
+        query.add_argument("--data", required=True, help=_FOLDERS["data"])
+        query.add_argument("--output", dest="store", metavar="OUTPUT", help=_FOLDERS["output"])
+        for option in _options(function).values():
+            _add_option(query, option)
+
+    sql = command(_sql, "data")
     statement = sql.add_mutually_exclusive_group(required=True)
     statement.add_argument("--text", help="the statement")
     statement.add_argument("--file", type=Path, help="a local file that holds the statement")
-    for reader in (query, sql):
-        reader.add_argument("--output", help=_FOLDERS["output"])
+    sql.add_argument("--output", help=_FOLDERS["output"])
 
     ingestion = command(_ingest, "data", "lake")
     ingestion.add_argument("--seasons", type=int, nargs="+", help="default: all")
     ingestion.add_argument("--leagues", nargs="+", help="default: all")
     command(_refresh, "data", "lake").add_argument("--run-id", help="repeat it to resume a run")
-    for from_files in (command(_build, "files", "lake"), command(_export, "files", "output")):
+    train = command(_train, "model")
+    train.add_argument("--league", default="PL")
+    source = train.add_mutually_exclusive_group(required=True)
+    for folder in ("data", "files"):
+        source.add_argument(f"--{folder}", help=_FOLDERS[folder])
+    builds = command(_build, "files", "lake"), command(_export, "files", "output")
+    for from_files in (train, *builds):
         from_files.add_argument("--strict", action="store_true", help="fail on malformed JSON")
 
     days = command(_daily, "data", "lake")
@@ -169,7 +207,6 @@ def _parser() -> argparse.ArgumentParser:
     days.add_argument("--through", type=date.fromisoformat, help="the last run day")
     command(_upsert, "data", "table")
     command(_reload, "data", "table").add_argument("--season", type=int, required=True)
-    command(_train, "data", "model").add_argument("--league", default="PL")
 
     stream = command(_stream, "inbox", "output")
     stream.add_argument("job", choices=STREAMS)

@@ -1,30 +1,26 @@
-"""Predictions for requests, for matches still to be played and for whole seasons."""
+"""Predictions for requests and for matches still to be played."""
 
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake import filesystem
 from matchlake.features import fixtures
 from matchlake.features.fixtures import PAIRING, with_stored_form
 from matchlake.features.form import latest_form, model_form
-from matchlake.features.training import MIN_EXAMPLES, TimeSplit, temporal_split
-from matchlake.functions.matches import (
-    POINTS_FOR_DRAW,
-    POINTS_FOR_WIN,
-    RESULTS,
-    has_two_teams,
-    result_is,
+from matchlake.features.training import (
+    MIN_EXAMPLES,
+    NotEnoughDataError,
+    TimeSplit,
+    temporal_split,
 )
-from matchlake.functions.numbers import or_zero
+from matchlake.functions.matches import has_two_teams
 from matchlake.models.classifiers import PROBABILITIES, OutcomeModel, fit_logistic
-from matchlake.models.selection import best_trial, league_form, league_splits
-from matchlake.operators.ordered import rank_within
-from matchlake.operators.reshape import per_side
+from matchlake.models.selection import baselines, best_trial, league_form, league_splits
 from matchlake.operators.selection import finished
-from matchlake.reports.standings import unranked_standings
-from matchlake.scratch import materialize
+from matchlake.plans.results import JobResult, summarize
+from matchlake.scratch import materialize, temporary_folder
 from matchlake.session import concurrently
 
 PREDICTION = (*PROBABILITIES, "predicted")
@@ -59,32 +55,70 @@ def answer_requests(requests: DataFrame, matches: DataFrame) -> DataFrame:
     featured = league_form(matches)
     splits = league_splits(featured)
     trainable = [league for league, split in splits.items() if split.count >= MIN_EXAMPLES]
-    answer = (
-        F.when(~F.coalesce(has_two_teams(), F.lit(False)), "invalid")
-        .when(~F.col("league_code").isin(trainable), "no_model")
-        .when(F.isnull("home_form") | F.isnull("away_form"), "no_history")
-        .otherwise("ok")
-    )
+    answer = _answer(has_model=F.col("league_code").isin(trainable))
     form = materialize(latest_form(featured, by_league))
     asked = with_stored_form(fixtures.distinct_requests(requests), form, by_league, True)
     asked = materialize(asked.withColumn("answer", answer), partition_by=by_league)
     answerable = asked.where("answer = 'ok'")
     needed = {league for (league,) in answerable.select("league_code").distinct().collect()}
     columns = ["request_id", "league_code", *PAIRING, "answer", *PREDICTION]
+    answers = temporary_folder(matches.sparkSession, "answers")
 
-    def answer_league(league: str) -> DataFrame:
+    def answer_league(league: str) -> None:
         model = best_trial(splits[league]).model
         scored = model.score(answerable.where(F.col("league_code") == league))
-        return materialize(scored.selectExpr(*columns))
+        scored.select(*columns).write.parquet(filesystem.join(answers, league))
+
+    concurrently(matches.sparkSession, answer_league, [one for one in trainable if one in needed])
+    refused = _unscored(asked.where("answer <> 'ok'")).select(*columns)
+    reader = matches.sparkSession.read.schema(refused.schema).option("recursiveFileLookup", True)
+    return refused.union(reader.parquet(answers))
+
+
+def answer_pooled(requests: DataFrame, matches: DataFrame) -> JobResult:
+    """Answer each request from the better model of all leagues together, and their pooled form.
 
-    answered = concurrently(
-        matches.sparkSession, answer_league, [league for league in trainable if league in needed]
+    The two teams may come from different leagues. ``answer`` is as in ``answer_requests``. The
+    summary has the model's test accuracy, the always-home baseline and the gain over it. It is
+    empty if there are too few matches for a model.
+    """
+    pairings = requests.select("request_id", *PAIRING).distinct()
+    columns = ["request_id", *PAIRING, "answer", "model", *PREDICTION]
+    try:
+        history = History.of(matches)
+    except NotEnoughDataError:
+        never = F.lit(False)
+        refusal = {"answer": _answer(never, never), "model": F.lit(None).cast("string")}
+        return JobResult(_unscored(pairings).withColumns(refusal).select(*columns), [])
+
+    winner = best_trial(history.split)
+    scored = winner.model.score(with_stored_form(pairings, history.form, keep_unknown=True))
+    labels = {"answer": _answer(has_model=F.lit(True)), "model": F.lit(winner.model.algorithm)}
+    only_valid = {name: F.when(has_two_teams(), F.col(name)) for name in PREDICTION}
+    figures = baselines(matches).select(
+        labels["model"].alias("model"),
+        F.lit(winner.accuracy).alias("accuracy"),
+        "baseline",
+        (winner.accuracy - F.col("baseline")).alias("gain"),
     )
-    blanks = {name: F.lit(None).cast("double") for name in PROBABILITIES}
-    refused = asked.where("answer <> 'ok'").withColumns(
-        {**blanks, "predicted": F.lit(None).cast("string")}
+    answers = scored.withColumns(labels | only_valid).select(*columns)
+    return JobResult(answers, summarize("Trained on all leagues", figures))
+
+
+def _answer(has_model: Column, has_history: Column | None = None) -> Column:
+    if has_history is None:
+        has_history = F.isnotnull("home_form") & F.isnotnull("away_form")
+    return (
+        F.when(~F.coalesce(has_two_teams(), F.lit(False)), "invalid")
+        .when(~has_model, "no_model")
+        .when(~has_history, "no_history")
+        .otherwise("ok")
     )
-    return reduce(DataFrame.union, answered, refused.select(*columns))
+
+
+def _unscored(requests: DataFrame) -> DataFrame:
+    blanks = {name: F.lit(None).cast("double") for name in PROBABILITIES}
+    return requests.withColumns(blanks | {"predicted": F.lit(None).cast("string")})
 
 
 def predict_upcoming(matches: DataFrame, form: DataFrame, model: OutcomeModel) -> DataFrame:
@@ -96,48 +130,13 @@ def predict_upcoming(matches: DataFrame, form: DataFrame, model: OutcomeModel) -
 
 def predict_pairings(matches: DataFrame, form: DataFrame, model: OutcomeModel) -> DataFrame:
     """Predict every pairing that a user could pick in the newest season that has results."""
-    season = _newest_season(finished(matches))
+    season = newest_season(finished(matches))
     pairings = fixtures.candidate_fixtures(matches.where(F.col("season") == season))
     return model.score(with_stored_form(pairings, form)).select(
         "league_code", "competition", *PAIRING, *PREDICTION
     )
 
 
-def projected_standings(matches: DataFrame, history: History, model: OutcomeModel) -> DataFrame:
-    """The newest season's tables if every remaining match yields its expected points.
-
-    Postponed matches remain too. Where a team has no stored form, the shares of the three results
-    in training stand in for the model.
-    """
-    division = ["league_code", "competition"]
-    season = _newest_season(finished(matches, division).where(F.isnotnull(F.coalesce(*PAIRING))))
-    in_season = (F.col("season") == season) & F.isnotnull("competition")
-    table = unranked_standings(matches.where(in_season), division)
-
-    open_statuses = (*fixtures.UPCOMING, "POSTPONED")
-    unplayed = fixtures.unplayed(matches, open_statuses, by=[*division, "season"])
-    remaining = unplayed.where(in_season & has_two_teams())
-    shares = history.split.train.agg(*[F.avg(result_is(r).cast("int")) for r in RESULTS]).first()
-    chances = model.score(with_stored_form(remaining, history.form, keep_unknown=True)).fillna(
-        dict(zip(PROBABILITIES, shares))
-    )
-    # Exact decimal sums make equal outlooks tie, whatever order their terms are added in.
-    expected = F.expr(f"{POINTS_FOR_WIN} * p_win + {POINTS_FOR_DRAW} * p_draw")
-    outlook = (
-        per_side(chances, team=PAIRING, p_win=("p_home", "p_away"))
-        .groupBy(*division, "team")
-        .agg(F.count("*").alias("remaining"), F.sum(expected.cast("decimal(28, 15)")).alias("gain"))
-    )
-    projection = table.join(outlook, [*division, "team"], "left").select(
-        *division,
-        "team",
-        "points",
-        or_zero("remaining").alias("remaining"),
-        (F.col("points") + or_zero("gain").cast("double")).alias("projected_points"),
-    )
-    return rank_within(projection, division, [F.desc("projected_points"), "team"], "projected_rank")
-
-
-def _newest_season(matches: DataFrame) -> int | None:
+def newest_season(matches: DataFrame) -> int | None:
     """Fetched up front, so that the scans that follow can skip all other seasons."""
     return matches.agg(F.max("season")).first()[0]

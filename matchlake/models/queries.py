@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.features.form import model_form
 from matchlake.features.training import TimeSplit, temporal_split
-from matchlake.models import diagnostics, goals, predictions, selection
+from matchlake.models import diagnostics, goals, monitoring, predictions, seasons, selection
 from matchlake.models.classifiers import OutcomeModel, fit_forest, fit_logistic
 from matchlake.models.predictions import History
-from matchlake.operators.scopes import in_both_scopes
+from matchlake.schemas import FIXTURE_REQUESTS
 from matchlake.scratch import new_folder
+from matchlake.sources.literals import small_table
 from matchlake.sources.tables import read_matches, read_table
 
 
@@ -19,9 +20,15 @@ def _pooled_split(spark: SparkSession, data_dir: str) -> TimeSplit:
     return temporal_split(model_form(read_matches(spark, data_dir)))
 
 
+def _outlook(spark: SparkSession, data_dir: str) -> seasons.Outlook:
+    matches = read_matches(spark, data_dir)
+    history = History.of(matches)
+    return seasons.Outlook.of(matches, history, history.logistic_model())
+
+
 def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of always predicting a home win, for every league and overall."""
-    return selection.baselines(in_both_scopes(read_matches(spark, data_dir)), ["scope"])
+    return selection.scoped_baselines(read_matches(spark, data_dir))
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +91,24 @@ def predict_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.answer_requests(requests, read_matches(spark, data_dir))
 
 
+def pooled_prediction_job(
+    spark: SparkSession, data_dir: str, home_team: str | None = None, away_team: str | None = None
+) -> DataFrame:
+    """Probabilities for one pairing, or for all requested ones, from the best all-leagues model."""
+    if home_team is None and away_team is None:
+        requests = read_table(spark, data_dir, "fixture_requests")
+    else:
+        request = {"request_id": 0, "home_team": home_team, "away_team": away_team}
+        requests = small_table(spark, [request], FIXTURE_REQUESTS)
+    return predictions.answer_pooled(requests, read_matches(spark, data_dir)).table
+
+
+def served_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictions that users were shown, scored against the results that followed."""
+    served = read_table(spark, data_dir, "served_predictions")
+    return monitoring.served_accuracy(served, read_matches(spark, data_dir))
+
+
 def saved_model_scoring(
     spark: SparkSession, data_dir: str, model_folder: str | None = None
 ) -> DataFrame:
@@ -105,6 +130,9 @@ def predict_all_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def projected_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's final points and position, projected from its remaining matches."""
-    matches = read_matches(spark, data_dir)
-    history = History.of(matches)
-    return predictions.projected_standings(matches, history, history.logistic_model())
+    return seasons.projected_standings(_outlook(spark, data_dir))
+
+
+def title_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's chance of winning its competition this season."""
+    return seasons.title_odds(_outlook(spark, data_dir))

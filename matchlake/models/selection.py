@@ -14,6 +14,7 @@ from matchlake.functions.matches import RESULTS, is_finished, result_is
 from matchlake.functions.numbers import or_zero
 from matchlake.models.classifiers import OutcomeModel, fit_forest, fit_logistic
 from matchlake.operators.ordered import OrderedGroups
+from matchlake.operators.scopes import totals_by_scope
 from matchlake.schemas import BOOLEAN, DOUBLE, LONG, TEXT, record
 from matchlake.scratch import materialize
 from matchlake.session import concurrently
@@ -114,13 +115,27 @@ def baselines(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Finished matches without a result count as misses. Without finished matches it is 0.
     """
-    home_wins, n_finished = F.count_if(is_finished() & result_is("H")), F.count_if(is_finished())
+    return _with_baseline(_home_wins(matches, by))
+
+
+def scoped_baselines(matches: DataFrame) -> DataFrame:
+    """The ``baselines`` of each league and, even without data, of all leagues together."""
+    per_league = _home_wins(matches, ["league_code"])
+    return _with_baseline(totals_by_scope(per_league, ["n_finished", "home_wins"]))
+
+
+def _home_wins(matches: DataFrame, by: Sequence[str]) -> DataFrame:
     return matches.groupBy(*by).agg(
-        n_finished.alias("n_finished"),
-        or_zero(F.try_divide(home_wins, n_finished)).alias("baseline"),
+        F.count_if(is_finished()).alias("n_finished"),
+        F.count_if(is_finished() & result_is("H")).alias("home_wins"),
     )
 
 
+def _with_baseline(counts: DataFrame) -> DataFrame:
+    share = or_zero(F.try_divide("home_wins", "n_finished"))
+    return counts.withColumn("baseline", share).drop("home_wins")
+
+
 def comparison(trials: Sequence[Trial], matches: DataFrame) -> DataFrame:
     """A row per trial, marking the winner, beside the baselines of ``matches`` and the test set."""
     baseline, winner = baselines(matches).first().baseline, most_accurate(trials)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matchlake.functions.numbers import totals
@@ -19,10 +19,15 @@ def in_both_scopes(per_league: DataFrame) -> DataFrame:
     return per_league.withColumn("scope", scopes).drop("league_code")
 
 
-def totals_by_scope(per_league: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Add up per-league ``measures`` by scope. ``ALL_LEAGUES`` has a row even without input."""
+def by_scope(per_league: DataFrame) -> GroupedData:
+    """Group per-league rows by scope. ``ALL_LEAGUES`` is a group, of nulls, even without input."""
     overall = per_league.sparkSession.range(1, numPartitions=1).select(
         F.lit(ALL_LEAGUES).alias("scope")
     )
     rows = in_both_scopes(per_league).unionByName(overall, allowMissingColumns=True)
-    return rows.groupBy("scope").agg(*totals(*measures))
+    return rows.groupBy("scope")
+
+
+def totals_by_scope(per_league: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add up per-league ``measures`` by scope."""
+    return by_scope(per_league).agg(*totals(*measures))

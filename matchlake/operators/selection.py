@@ -39,12 +39,17 @@ def of_league(matches: DataFrame, league_code: str | None) -> DataFrame:
     return matches.where(F.col("league_code") == league_code)
 
 
+def of_scope(figures: DataFrame, league_code: str | None) -> DataFrame:
+    """The figures of one league or of ``ALL_LEAGUES``; those of every scope for None."""
+    return figures if league_code is None else figures.where(F.col("scope") == league_code)
+
+
 def of_team(matches: DataFrame, team: str, side: str | None = None) -> DataFrame:
-    """A team's matches at 'home', 'away' or, without a ``side``, anywhere."""
-    if side is None:
+    """A team's matches at 'home' or 'away'. For 'both' or without a ``side``, all of them."""
+    if side in (None, "both"):
         return matches.where((F.col("home_team") == team) | (F.col("away_team") == team))
     if side not in SIDES:
-        raise ValueError(f"side must be one of {SIDES}, not {side!r}")
+        raise ValueError(f"side must be 'both' or one of {SIDES}, not {side!r}")
     return matches.where(F.col(f"{side}_team") == team)
 
 

@@ -3,10 +3,12 @@
 Output goes to ``output``, by default a new folder in the shared folder.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake import filesystem
-from matchlake.plans import daily, export, ingest, merge, refresh, statements, training
+from matchlake.plans import daily, dashboard, export, ingest, merge, refresh, statements, training
 from matchlake.scratch import new_folder
 from matchlake.sources.partitioned import PartitionedTable
 from matchlake.sources.raw_folder import restore_files
@@ -82,10 +84,16 @@ def serving_cache_export(
     return export.export_serving_table(spark, files, folder, strict).table
 
 
-def daily_ingest_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Backfill the daily job over all run days."""
+def daily_ingest_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_run: date | None = None,
+    last_run: date | None = None,
+) -> DataFrame:
+    """Make the daily job's runs; by default one for each run day in the snapshots."""
     raw = read_table(spark, data_dir, "raw_matches")
-    return daily.ingest_days(raw, output or new_folder(spark, "lake"))
+    return daily.ingest_days(raw, output or new_folder(spark, "lake"), first_run, last_run)
 
 
 def _curated_table(spark: SparkSession, data_dir: str, lake: str | None) -> PartitionedTable:
@@ -116,6 +124,29 @@ def model_training_job(
     return training.train_league(raw, league, output or new_folder(spark, "models")).report
 
 
+def raw_folder_training_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    league: str = "PL",
+    strict: bool = False,
+) -> DataFrame:
+    """Train and save one league's model from its archived snapshot files, and report its gain."""
+    archive = read_table(spark, data_dir, "raw_files")
+    files = restore_files(archive.where(archive["object_key"].startswith(f"raw/{league}/")))
+    folder = output or new_folder(spark, "models")
+    return training.train_league_from_files(spark, files, league, folder, strict).report
+
+
+def league_dashboard_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, league: str = "PL"
+) -> DataFrame:
+    """Store one league's dashboard pages, and return its standings page."""
+    crests, names = (read_table(spark, data_dir, name) for name in ("team_crests", "league_names"))
+    matches, folder = read_matches(spark, data_dir), output or new_folder(spark, "dashboard")
+    return dashboard.build_pages(matches, crests, names, league, folder)["standings"]
+
+
 def sql_report_job(
     spark: SparkSession, data_dir: str, output: str | None = None, statement: str = STATUS_OVERVIEW
 ) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.curation.versions import current_matches
 from matchlake.features.form import model_form
 from matchlake.features.training import NotEnoughDataError, temporal_split
 from matchlake.models.selection import best_trial, with_baseline_gain
+from matchlake.plans.export import file_matches
 from matchlake.schemas import MATCH_COLUMNS
 from matchlake.scratch import materialize
 from matchlake.sources.tables import store_report
@@ -43,6 +44,26 @@ def train_league(raw: DataFrame, league_code: str, model_folder: str) -> Trainin
     matches = materialize(current.select(*MATCH_COLUMNS))
     if matches.isEmpty():
         raise NotEnoughDataError(f"The snapshots hold no valid match of league {league_code}")
+    return _train(matches, league_code, model_folder)
+
+
+def train_league_from_files(
+    spark: SparkSession, raw_folder: str, league_code: str, model_folder: str, strict: bool = False
+) -> TrainingResult:
+    """Like ``train_league``, on every entry of the league's snapshot files as it is stored.
+
+    Invalid and repeated entries count too, and the report has their number as ``n_entries``. Other
+    leagues' folders are not even listed. With ``strict`` a malformed file is an error.
+    """
+    matches = file_matches(spark, raw_folder, strict, [league_code]).select(*MATCH_COLUMNS)
+    if not (n_entries := matches.count()):
+        raise NotEnoughDataError(f"{raw_folder} holds no entry of league {league_code}")
+    result = _train(matches, league_code, model_folder)
+    counted = F.lit(n_entries).cast("bigint").alias("n_entries")
+    return result._replace(report=result.report.select(_REPORTED[0], counted, *_REPORTED[1:]))
+
+
+def _train(matches: DataFrame, league_code: str, model_folder: str) -> TrainingResult:
     winner = best_trial(temporal_split(model_form(matches)))
     report = with_baseline_gain(matches, [{"league_code": league_code, **winner.metrics()}])
     return TrainingResult(

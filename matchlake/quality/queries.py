@@ -33,6 +33,11 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The competitions and days to fetch again because results are overdue."""
+    return snapshots.overdue_results(read_table(spark, data_dir, "raw_matches"))
+
+
 def approx_dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of distinct matches, teams, referees and venues in the snapshots."""
     return snapshots.distinct_estimates(read_table(spark, data_dir, "raw_matches"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from matchlake.curation.normalize import normalize
 from matchlake.curation.versions import current_matches
-from matchlake.functions.dates import seconds_between, utc_midnight
-from matchlake.operators.scopes import in_both_scopes
+from matchlake.functions.dates import seconds_between, utc_day, utc_midnight
+from matchlake.functions.numbers import totals
+from matchlake.operators.scopes import by_scope
 from matchlake.operators.selection import finished
 from matchlake.reports.leagues import with_league_name
 
@@ -37,6 +38,28 @@ def ingest_summary(
     return with_league_name(counts, league_names)
 
 
+def overdue_results(raw: DataFrame) -> DataFrame:
+    """Per league, competition and season, the days and matches to ask the provider for again.
+
+    A match is overdue if it was to be played before the last day of collection, and its current
+    version is neither cancelled nor decided with a result.
+    """
+    today = raw.select(F.max("run_date")).scalar()
+    settled = "status = 'CANCELLED' OR status IN ('FINISHED', 'AWARDED') AND result IS NOT NULL"
+    day = utc_day("match_date")
+    return (
+        current_matches(raw.selectExpr("*", "competition.id AS competition_id"), ["competition_id"])
+        .where(F.expr(f"({settled}) IS NOT TRUE") & (day < today))
+        .groupBy("league_code", "competition_id", "season")
+        .agg(
+            F.min(day).alias("date_from"),
+            F.max(day).alias("date_to"),
+            F.count("*").alias("n_overdue"),
+            F.sort_array(F.collect_list("match_id")).alias("match_ids"),
+        )
+    )
+
+
 def distinct_estimates(raw: DataFrame) -> DataFrame:
     """Per scope, the rows and estimates of the distinct matches, teams, referees and venues.
 
@@ -50,16 +73,12 @@ def distinct_estimates(raw: DataFrame) -> DataFrame:
     ]
     per_league = normalize(raw).groupBy("league_code").agg(F.count("*").alias("n_rows"), *sketches)
     teams = F.hll_union(F.hll_union_agg("home_team"), F.hll_union_agg("away_team"))
-    return (
-        in_both_scopes(per_league)
-        .groupBy("scope")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("match_id")).alias("n_matches"),
-            F.hll_sketch_estimate(teams).alias("n_teams"),
-            F.hll_sketch_estimate(F.hll_union_agg("referee")).alias("n_referees"),
-            F.hll_sketch_estimate(F.hll_union_agg("venue")).alias("n_venues"),
-        )
+    return by_scope(per_league).agg(
+        *totals("n_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("match_id")).alias("n_matches"),
+        F.hll_sketch_estimate(teams).alias("n_teams"),
+        F.hll_sketch_estimate(F.hll_union_agg("referee")).alias("n_referees"),
+        F.hll_sketch_estimate(F.hll_union_agg("venue")).alias("n_venues"),
     )
 
 

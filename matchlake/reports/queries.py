@@ -1,6 +1,7 @@
 """Reports over the tables in a data folder.
 
-Those that are stored go to ``result_folder``, by default a new one in the shared folder.
+Those that are stored go to ``result_folder``, by default a new one in the shared folder. Those
+that take a ``league`` then read and report only that one, or with 'All' only the pooled figures.
 """
 
 from datetime import date
@@ -8,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.functions.matches import SIDES
-from matchlake.operators.selection import between_days
+from matchlake.operators.selection import between_days, of_league, of_scope
 from matchlake.reports import goals, leagues, outcomes, schedule, standings, teams
 from matchlake.scratch import new_folder
 from matchlake.sources.tables import read_matches, read_table, store_report
@@ -42,24 +43,27 @@ def goals_per_matchday(spark: SparkSession, data_dir: str) -> DataFrame:
     return goals.goals_per_matchday(read_table(spark, data_dir, "raw_matches"))
 
 
-def weekly_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_goals(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
     """Goals per match by ISO week, for every league and overall."""
-    return goals.weekly_goals(read_matches(spark, data_dir))
+    matches = of_league(read_matches(spark, data_dir), league)
+    return of_scope(goals.weekly_goals(matches), league)
 
 
-def peak_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_week(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
     """The week with the most goals per match, for every league and overall."""
-    return goals.peak_week(read_matches(spark, data_dir))
+    matches = of_league(read_matches(spark, data_dir), league)
+    return of_scope(goals.peak_week(matches), league)
 
 
-def season_phase_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_phase_goals(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
     """Scoring in the first and second half of each season."""
-    return goals.season_phase_goals(read_matches(spark, data_dir))
+    return goals.season_phase_goals(of_league(read_matches(spark, data_dir), league))
 
 
-def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def overview_kpis(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
     """The dashboard's headline figures. Before any export they are all zero."""
-    return leagues.overview_kpis(read_matches(spark, data_dir, missing_ok=True))
+    matches = of_league(read_matches(spark, data_dir, missing_ok=True), league)
+    return of_scope(leagues.overview_kpis(matches), league)
 
 
 def league_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +77,9 @@ def home_advantage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.home_advantage_rollup(read_matches(spark, data_dir))
 
 
-def referee_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def referee_report(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
     """Each referee's figures beside the league's."""
-    return outcomes.referee_report(read_matches(spark, data_dir))
+    return outcomes.referee_report(of_league(read_matches(spark, data_dir), league))
 
 
 def half_time_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,45 +87,69 @@ def half_time_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.half_time_turnarounds(read_table(spark, data_dir, "raw_matches"))
 
 
-def standings_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def standings_board(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
     """Ranked standings with crests, for every league and overall."""
     crests = read_table(spark, data_dir, "team_crests")
-    return standings.standings_board(read_matches(spark, data_dir), crests)
+    matches = of_league(read_matches(spark, data_dir), league)
+    return of_scope(standings.standings_board(matches, crests), league)
 
 
-def standings_home_away(spark: SparkSession, data_dir: str) -> DataFrame:
+def standings_home_away(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
     """Ranked home-only and away-only standings, for every league and overall."""
-    return standings.scoped_standings(read_matches(spark, data_dir), SIDES)
+    matches = of_league(read_matches(spark, data_dir), league)
+    return of_scope(standings.scoped_standings(matches, SIDES), league)
 
 
-def standings_per_90(spark: SparkSession, data_dir: str) -> DataFrame:
+def standings_per_90(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
     """Each team's goals per match played, over all, home or away matches."""
-    return standings.standings_per_90(read_matches(spark, data_dir))
+    matches = of_league(read_matches(spark, data_dir), league)
+    return of_scope(standings.standings_per_90(matches), league)
 
 
-def top_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_attacks(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
     """The ten highest-scoring teams of every standings view."""
-    return standings.top_attacks(read_matches(spark, data_dir))
+    matches = of_league(read_matches(spark, data_dir), league)
+    return of_scope(standings.top_attacks(matches), league)
 
 
-def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_standings(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
     """The league table of every competition and season."""
-    return standings.season_standings(read_matches(spark, data_dir))
+    return standings.season_standings(of_league(read_matches(spark, data_dir), league))
 
 
-def season_champions(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_champions(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
     """The champion or current leader of every competition and season."""
-    return standings.season_champions(read_matches(spark, data_dir))
+    return standings.season_champions(of_league(read_matches(spark, data_dir), league))
 
 
-def standings_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+def standings_progression(
+    spark: SparkSession, data_dir: str, league: str | None = None
+) -> DataFrame:
     """Every season's table after each of its weeks."""
-    return standings.standings_progression(read_matches(spark, data_dir))
+    return standings.standings_progression(of_league(read_matches(spark, data_dir), league))
 
 
-def team_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_appearances(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
     """Each team's log of finished matches."""
-    return teams.match_log(read_matches(spark, data_dir))
+    return teams.match_log(of_league(read_matches(spark, data_dir), league))
+
+
+def team_results(
+    spark: SparkSession,
+    data_dir: str,
+    league: str = "PL",
+    team: str | None = None,
+    side: str = "both",
+) -> DataFrame:
+    """One team's home or away results and the points they add up to; by default the leader's."""
+    matches = of_league(read_matches(spark, data_dir), league)
+    return teams.team_results(matches, standings.leader(matches) if team is None else team, side)
+
+
+def division_moves(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
+    """Promotions and relegations from one season to the next."""
+    tiers = read_table(spark, data_dir, "competition_tiers")
+    return teams.division_moves(of_league(read_matches(spark, data_dir), league), tiers)
 
 
 def team_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,9 +173,9 @@ def match_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.timeline(read_matches(spark, data_dir))
 
 
-def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_gaps(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
     """The runs of weeks in which a competition played nothing."""
-    return schedule.calendar_gaps(read_matches(spark, data_dir))
+    return schedule.calendar_gaps(of_league(read_matches(spark, data_dir), league))
 
 
 def matches_in_date_range(

@@ -16,7 +16,7 @@ from matchlake.functions.numbers import or_zero, round_half_even, totals
 from matchlake.operators.ordered import rank_within
 from matchlake.operators.reshape import appearances
 from matchlake.operators.scopes import in_both_scopes
-from matchlake.operators.selection import finished, with_known
+from matchlake.operators.selection import finished, of_scope, with_known
 from matchlake.operators.sizing import split_by_group_size
 from matchlake.operators.top import first_rows
 from matchlake.scratch import materialize
@@ -28,6 +28,8 @@ VIEWS = ("both", "home", "away")
 # The figures that simply add up over matches. The rest of a table follows from them.
 TALLIES = ("won", "drawn", "lost", "goals_for", "goals_against")
 
+N_TOP_ATTACKS = 10
+
 _SEASON_WEEK = (*COMPETITION_SEASON, "round_week")
 _PROGRESS = ("played", "points", "goals_for", "goal_diff")
 
@@ -114,22 +116,46 @@ def standings_board(matches: DataFrame, crests: DataFrame) -> DataFrame:
 
 def standings_per_90(matches: DataFrame) -> DataFrame:
     """Goals for, against and their difference per match played, in every scope and view."""
-    rates = [
+    return scoped_tables(matches).select("scope", "side", "team", "played", "points", *_rates())
+
+
+def _rates() -> list[Column]:
+    return [
         round_half_even(F.try_divide(name, "played"), 2).alias(f"{name}_per_90")
         for name in ("goals_for", "goals_against", "goal_diff")
     ]
-    return scoped_tables(matches).select("scope", "side", "team", "played", "points", *rates)
 
 
-def top_attacks(matches: DataFrame, count: int = 10) -> DataFrame:
+def top_attacks(matches: DataFrame, count: int = N_TOP_ATTACKS) -> DataFrame:
     """The highest-scoring teams of every scope and view; ties go to the better table position."""
-    tables = scoped_standings(matches).withColumnRenamed("rank", "table_rank")
-    order = [F.desc("goals_for"), "table_rank"]
-    return first_rows(tables, ["scope", "side"], order, count, "attack_rank").select(
-        "scope", "side", "attack_rank", "team", "goals_for", "table_rank"
+    return _best_attacks(scoped_standings(matches), count).selectExpr(
+        "scope", "side", "attack_rank", "team", "goals_for", "rank AS table_rank"
     )
 
 
+def _best_attacks(tables: DataFrame, count: int) -> DataFrame:
+    order = [F.desc("goals_for"), "rank"]
+    return first_rows(tables, ["scope", "side"], order, count, "attack_rank")
+
+
+def standings_page(matches: DataFrame, crests: DataFrame, scope: str) -> DataFrame:
+    """One scope's ranked table in each view, with crests, rates and the top attacks' places."""
+    team = ["scope", "side", "team"]
+    tables = _ranked(of_scope(scoped_tables(matches), scope), ["scope", "side"])
+    attacks = _best_attacks(tables, N_TOP_ATTACKS).select(*team, "attack_rank")
+    return (
+        tables.join(attacks, team, "left")
+        .join(crests, "team", "left")
+        .select(*team, "rank", "crest_url", *tables.columns[4:], *_rates(), "attack_rank")
+    )
+
+
+def leader(matches: DataFrame) -> str | None:
+    """The team at the top of the table of all these matches, if there is one."""
+    top = unranked_standings(matches).orderBy(*table_order()).first()
+    return top and top.team
+
+
 def season_champions(matches: DataFrame) -> DataFrame:
     """Each season's champion or leader, with the runner-up, the margin and its titles so far."""
     tables = unranked_standings(with_known(matches, COMPETITION_SEASON), COMPETITION_SEASON)

@@ -1,13 +1,13 @@
 """Reports about single teams and pairs of teams."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlake.functions.matches import has_two_teams, time_order
-from matchlake.functions.numbers import total
+from matchlake.functions.numbers import or_zero, total
 from matchlake.operators.ordered import OrderedGroups
 from matchlake.operators.reshape import appearances
-from matchlake.operators.selection import finished, without_details
+from matchlake.operators.selection import finished, of_team, with_known, without_details
 
 
 def match_log(matches: DataFrame) -> DataFrame:
@@ -27,6 +27,58 @@ def match_log(matches: DataFrame) -> DataFrame:
     )
 
 
+def team_results(matches: DataFrame, team: str | None, side: str = "both") -> DataFrame:
+    """A team's finished matches on each chosen side, numbered in time order, with points so far."""
+    log = appearances(finished(of_team(without_details(matches), team, side)))
+    own = log.where((F.col("team") == team) & F.lit(side).isin("both", F.col("side")))
+    return (
+        OrderedGroups.of(own, ["side"], time_order(own))
+        .numbered("match_no")
+        .running(F.sum, points_so_far=or_zero("points"))
+        .rows()
+        .select(
+            *("team", "side", "match_no", "match_id", "match_date", "competition", "season"),
+            *("opponent", "goals_for", "goals_against", "outcome", "points_so_far"),
+        )
+    )
+
+
+def division_moves(matches: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Each team's changes of division from one season to the next, unless known to be on one tier.
+
+    Its division is the competition in which it appears most often that season, played or not; the
+    first by name on a tie. A move is 'promoted', 'relegated' or, without both tiers, 'unknown'.
+    """
+    team = ["league_code", "team"]
+    divisions = (
+        with_known(appearances(matches), ["team", "competition", "season"])
+        .groupBy(*team, "season", "competition")
+        .count()
+        .groupBy(*team, "season")
+        .agg(F.min(F.struct(-F.col("count"), "competition"))["competition"].alias("competition"))
+        .join(tiers, ["league_code", "competition"], "left")
+    )
+    # The window sees one row per season.
+    before = F.lag(F.struct("season", "competition", "tier")).over(
+        Window.partitionBy(*team).orderBy("season")
+    )
+    return (
+        divisions.withColumn("before", before)
+        .where("try_add(before.season, 1) = season AND before.competition <> competition")
+        .where("(before.tier = tier) IS NOT TRUE")
+        .selectExpr(
+            *team,
+            "season",
+            "before.competition AS from_competition",
+            "competition AS to_competition",
+            "before.tier AS from_tier",
+            "tier AS to_tier",
+            "CASE WHEN tier < before.tier THEN 'promoted' WHEN tier > before.tier THEN 'relegated'"
+            " ELSE 'unknown' END AS move",
+        )
+    )
+
+
 def team_directory(matches: DataFrame, crests: DataFrame) -> DataFrame:
     """Every team once, with its leagues, seasons and crest.
 

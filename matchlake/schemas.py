@@ -94,6 +94,20 @@ TEAM_CRESTS = record(team=TEXT, crest_url=TEXT)
 
 LEAGUE_NAMES = record(league_code=TEXT, league_name=TEXT)
 
+COMPETITION_TIERS = record(competition=TEXT, league_code=TEXT, tier=INT)
+
+SERVED_PREDICTIONS = record(
+    prediction_id=LONG,
+    league_code=TEXT,
+    home_team=TEXT,
+    away_team=TEXT,
+    served_at=TIMESTAMP,
+    model=TEXT,
+    p_home=DOUBLE,
+    p_draw=DOUBLE,
+    p_away=DOUBLE,
+)
+
 TABLES = {
     "api_responses": API_RESPONSES,
     "raw_files": RAW_FILES,
@@ -102,4 +116,6 @@ TABLES = {
     "fixture_requests": FIXTURE_REQUESTS,
     "team_crests": TEAM_CRESTS,
     "league_names": LEAGUE_NAMES,
+    "competition_tiers": COMPETITION_TIERS,
+    "served_predictions": SERVED_PREDICTIONS,
 }
