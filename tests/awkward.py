@@ -181,6 +181,18 @@ def _requests(random: Random) -> list[dict]:
     return _with_copies(random, rows)
 
 
+def _served(random: Random) -> list[dict]:
+    chances = [0.0, 0.25, 0.25, 0.4, 0.4, 0.5, 1.0, 40.0, None]
+    rows = [
+        {"prediction_id": number, "served_at": request["requested_at"]}
+        | {"model": random.choice("ab")}
+        | dict(zip(("p_home", "p_draw", "p_away"), random.choices(chances, k=3)))
+        | request
+        for number, request in enumerate(_requests(random))
+    ]
+    return _with_copies(random, rows)
+
+
 def write_tables(folder: Path, seed: int = 1) -> str:
     """Write all input tables into ``folder``; the same seed gives the same tables."""
     random = Random(seed)
@@ -191,6 +203,12 @@ def write_tables(folder: Path, seed: int = 1) -> str:
         api_responses=_responses(random),
         raw_files=_files(random),
         fixture_requests=_requests(random),
+        served_predictions=_served(random),
+        competition_tiers=[
+            {"competition": "First", "league_code": "PL", "tier": 1},
+            {"competition": "first", "league_code": "PL", "tier": 1},
+            {"competition": "Second", "league_code": "PL", "tier": 2},
+        ],
         team_crests=[{"team": team, "crest_url": f"crests/{team}.svg"} for team in ("Hub", "Gone")],
         league_names=[{"league_code": code, "league_name": code.lower()} for code in ("PL", "ZZ")],
     )

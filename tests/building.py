@@ -114,9 +114,25 @@ def file_folder(folder: Path, files: dict[str, object]) -> str:
 
 
 def three_team_season() -> list[dict]:
-    """Fifteen weekly matches: 7 home wins, 5 draws and 3 away wins, with 36 goals."""
-    games = "AB20 CA11 BC02 AC31 BA10 CB22 AB11 CA01 BC30 AC20 BA00 CB12 AB21 CA32 BC11".split()
+    """Sixteen weekly matches: 7 home wins, 4 draws and 5 away wins, with 50 goals.
+
+    Ash plays at home eight times, which is more than a window of form holds.
+    """
     return [
-        match(number, home, away, int(home_goals), int(away_goals))
-        for number, (home, away, home_goals, away_goals) in enumerate(games, start=1)
+        match(1, "Ash", "Birch", 0, 3),
+        match(2, "Birch", "Cedar", 2, 2),
+        match(3, "Cedar", "Ash", 4, 1),
+        match(4, "Ash", "Cedar", 1, 0),
+        match(5, "Ash", "Birch", 2, 2),
+        match(6, "Birch", "Ash", 0, 1),
+        match(7, "Cedar", "Birch", 1, 3),
+        match(8, "Ash", "Cedar", 5, 0),
+        match(9, "Birch", "Cedar", 1, 0),
+        match(10, "Ash", "Birch", 0, 0),
+        match(11, "Cedar", "Ash", 2, 1),
+        match(12, "Ash", "Cedar", 1, 2),
+        match(13, "Birch", "Ash", 3, 3),
+        match(14, "Ash", "Birch", 4, 2),
+        match(15, "Cedar", "Birch", 0, 1),
+        match(16, "Ash", "Cedar", 2, 1),
     ]

@@ -37,7 +37,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """The smallest of the sample data folders."""
+    """The smallest of the sample data folders. Tests that need it are skipped if none is named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 

@@ -28,6 +28,19 @@ def test_an_export_can_be_queried(spark, tmp_path, capsys):
     assert "4000" in capsys.readouterr().out
 
 
+def test_a_query_takes_its_parameters_as_options(spark, tmp_path):
+    rows = [
+        match(number, "A", "B", 1, 0, competition_code="X", league_code="SA")
+        for number in (1, 2, 3)
+    ]
+    folders = ["--data", data_folder(tmp_path, curated_matches=rows), "--output", str(tmp_path)]
+    days = ["--first-day", "2024-01-02", "--last-day", "2024-01-08"]
+    main(["query", "matches_in_date_range", *folders, "--competition-code", "X", *days])
+    assert values(spark.read.parquet(f"{tmp_path}/matches_in_date_range"), "match_id") == [2]
+    main(["query", "team_results", *folders, "--league", "SA", "--team", "B", "--side", "away"])
+    assert values(spark.read.parquet(f"{tmp_path}/team_results"), "outcome") == ["L"] * 3
+
+
 def test_an_ingested_table_can_be_upserted(spark, tmp_path):
     responses, raw = [response(1, [entry(1)])], [sighting(1, 2)]
     data = data_folder(tmp_path, api_responses=responses, raw_matches=raw)

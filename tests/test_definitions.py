@@ -20,6 +20,7 @@ JOB_OUTPUTS = {
     "curated_upsert": "merged_matches",
     "season_reload": "reloaded_matches",
     "full_refresh_job": "refreshed_standings",
+    "league_dashboard_job": "standings_page",
     "sql_report_job": "status_overview",
     "adhoc_sql_query": "scoreline_counts",
     "incremental_ingest_stream": "current_match_table",
@@ -38,8 +39,10 @@ SIZE_CHECKED = [
     "overall_form_features",
     "point_in_time_fixture_form",
     "season_standings",
+    "served_prediction_accuracy",
     "standings_progression",
     "stream_fetch_sessions",
+    "team_results",
     "team_streaks",
     "top_attacks",
 ]

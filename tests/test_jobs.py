@@ -6,11 +6,12 @@ from datetime import date
 import pytest
 
 from matchlake import filesystem
-from matchlake.plans import daily, export, ingest, merge, refresh, statements
+from matchlake.plans import daily, export, ingest, merge, queries, refresh, statements
 from matchlake.schemas import MATCH_COLUMNS
+from matchlake.session import concurrently
 from matchlake.sources.partitioned import PartitionedTable, match_table
 from matchlake.sources.tables import read_matches
-from tests.building import entry, file_folder, instant, match, response, sighting
+from tests.building import data_folder, entry, file_folder, instant, match, response, sighting
 from tests.comparing import assert_same_rows, data_files, values
 
 
@@ -34,6 +35,24 @@ def test_ingestion_leaves_other_leagues_and_seasons_alone(responses_of, tmp_path
     ]
 
 
+@pytest.mark.parametrize("name", ["raw_snapshot_landing", "season_ingest_job", "full_refresh_job"])
+def test_responses_may_arrive_in_any_order_across_runs(spark, tmp_path, name):
+    evening = response(1, [entry(1, (2, 0))], fetched_at=instant("2025-03-02T20:00"))
+    morning = response(2, [entry(1, (0, 0), status="IN_PLAY")])
+    parts = [[evening], [morning, response(3, [entry(2)], competition_id=2)]]
+
+    def deliver(lake: str, deliveries: list[list[dict]]):
+        for number, responses in enumerate(deliveries):
+            data = data_folder(tmp_path / f"{lake}-{number}", api_responses=responses)
+            result = getattr(queries, name)(spark, data, str(tmp_path / lake))
+        return result.toArrow()
+
+    orders = {"at once": [parts[0] + parts[1]], "late": parts, "in order": parts[::-1]}
+    at_once, *others = concurrently(spark, lambda order: deliver(*order), orders.items())
+    for result in others:
+        assert_same_rows(result, at_once)
+
+
 def test_a_build_replaces_only_what_it_writes_and_refuses_nothingness(spark, tmp_path):
     def build(name: str, files: dict):
         folder = file_folder(tmp_path / name, files)
@@ -53,7 +72,7 @@ def test_an_export_replaces_the_last_one_unless_it_has_no_data(spark, tmp_path):
     def run(name: str, files: dict):
         return export.export_serving_table(spark, file_folder(tmp_path / name, files), output)
 
-    run("first", {"raw/PL/a.json": [entry(1)], "raw/SA/a.json": [entry(2)]})
+    run("first", {"raw/PL/a.json": [entry(1)], "raw/BL1/a.json": [entry(2)]})
     result = run("second", {"raw/PL/a.json": [entry(3)], "raw/PD/a.json": []})
     assert {line["scope"]: line["n_leagues"] for line in result.summary} == {"All": 1, "PL": 1}
     with pytest.raises(ValueError, match="Nothing to export"):
@@ -61,6 +80,8 @@ def test_an_export_replaces_the_last_one_unless_it_has_no_data(spark, tmp_path):
     assert values(read_matches(spark, output), "match_id", "league_code") == [(3, "PL")]
     one_league = spark.read.parquet(f"{output}/curated_matches.parquet/league_code=PL")
     assert values(one_league, "match_id") == [3]
+    combined = spark.read.parquet(f"{output}/curated_matches.parquet")
+    assert tuple(combined.columns) == MATCH_COLUMNS and combined.count() == 1
 
 
 def test_a_daily_run_owns_one_day(raw_of, tmp_path):
@@ -81,6 +102,17 @@ def test_a_daily_run_owns_one_day(raw_of, tmp_path):
     assert (tmp_path / "daily_raw/year=2025/month=03/day=03").exists()
 
 
+@pytest.mark.parametrize("days", [(1, 2), (2, 1)])
+def test_the_daily_job_keeps_the_days_of_other_inputs(spark, tmp_path, days):
+    for day in days:
+        rows = [sighting(day + 1, day, utc_date=f"2025-03-0{day}")]
+        queries.daily_ingest_job(
+            spark, data_folder(tmp_path / str(day), raw_matches=rows), str(tmp_path)
+        )
+    for zone in ("daily_raw", "daily_curated"):
+        assert values(spark.read.parquet(str(tmp_path / zone)), "day") == [1, 2]
+
+
 @pytest.fixture
 def stored(spark, matches_of, tmp_path) -> PartitionedTable:
     same = {"match_date": instant("2025-03-01T15:00"), "season": 2024}
@@ -127,9 +159,9 @@ def test_an_upsert_moves_matches_and_rewrites_only_what_changes(stored, raw_of,
     assert data_files(tmp_path) == all_files
 
 
-@pytest.mark.parametrize("write", [1, 2])
+@pytest.mark.parametrize("write", ["_overwrite", "_empty"])
 def test_a_stopped_upsert_neither_loses_nor_doubles_rows(stored, raw_of, stop_at, write):
-    stop_at(PartitionedTable, "_overwrite", write)
+    stop_at(PartitionedTable, write)
     with pytest.raises(InterruptedError):
         merge.upsert_matches(stored, raw_of(INCOMING))
     merge.upsert_matches(stored, raw_of(INCOMING))
@@ -171,6 +203,16 @@ def test_each_execution_keeps_its_own_result(spark, matches_of, tmp_path):
     assert empty.isEmpty() and tuple(empty.columns) == MATCH_COLUMNS
 
 
+def test_a_result_may_repeat_names_and_prints_instants_in_utc(spark, matches_of, tmp_path):
+    statement = """SELECT a.home_team, b.home_team, a.match_date, array(b.match_date) AS later
+        FROM matches a JOIN matches b ON b.match_id = a.match_id + 1"""
+    matches = matches_of([match(1, "A", "B"), match(2, "C", "D")])
+    execution_id = statements.execute_report(matches, statement, str(tmp_path))
+    result = statements.fetch_result(spark, str(tmp_path), execution_id)
+    assert result.columns == ["home_team", "home_team", "match_date", "later"]
+    assert result.collect() == [("A", "C", "2024-01-01 00:00:00", "[2024-01-08 00:00:00]")]
+
+
 @pytest.mark.parametrize(
     ("statement", "reason"),
     [

@@ -1,15 +1,17 @@
 """Linear models against their exact optima, and forests by what they must have learnt."""
 
+import json
 from collections import Counter, defaultdict
+from functools import partial
 from random import Random
 
 import numpy as np
 import pytest
 
 from matchlake.definitions import definition
-from matchlake.features.form import MEASURES, with_form
+from matchlake.features.form import FEATURES, MEASURES, with_form
 from matchlake.features.training import NotEnoughDataError, temporal_split
-from matchlake.models import diagnostics, queries, selection
+from matchlake.models import queries, seasons, selection
 from matchlake.models.classifiers import (
     FOREST,
     LOGISTIC,
@@ -18,11 +20,13 @@ from matchlake.models.classifiers import (
     fit_forest,
     fit_logistic,
 )
-from matchlake.plans.training import train_league
+from matchlake.operators.reshape import per_side
+from matchlake.plans import queries as jobs
+from matchlake.session import using_shuffle_partitions
 from matchlake.sources.tables import read_matches
 from matchlake.streaming.queries import stream_fixture_scoring
 from tests import optima
-from tests.building import START, data_folder, match, sighting, three_team_season
+from tests.building import START, data_folder, entry, match, sighting, three_team_season
 from tests.comparing import assert_same_rows, records, run_sql, values
 
 
@@ -86,8 +90,14 @@ def exact(request) -> Exact:
 
 
 @pytest.fixture(scope="module")
-def learnable(matches_of):
-    return temporal_split(with_form(matches_of(lopsided_league("PL", 400, "ABCDEF"))))
+def learnable_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("learnable")
+    return data_folder(folder, curated_matches=lopsided_league("PL", 400, "ABCDEF"))
+
+
+@pytest.fixture(scope="module")
+def learnable(spark, learnable_dir):
+    return temporal_split(with_form(read_matches(spark, learnable_dir)))
 
 
 @pytest.fixture(scope="module")
@@ -104,7 +114,7 @@ def test_logistic_probabilities_and_their_calibration(spark, exact):
     chances = chances_in(found)
     assert chances == close_to(exact.predict(exact.test))
 
-    bins = records(diagnostics.calibration(held_out))
+    bins = records(queries.model_calibration(spark, exact.folder))
     assert len({(line["outcome"], line["bin"]) for line in bins}) == len(bins) == 30
     for line in bins:
         claimed = chances[:, "HDA".index(line["outcome"])]
@@ -195,6 +205,41 @@ def test_projected_standings(spark, exact):
         assert row["projected_rank"] == places[row["league_code"], row["competition"]]
 
 
+def test_title_odds_of_a_race_that_can_be_worked_out_by_hand(spark):
+    team = "league_code string, competition string, team string"
+    table = [
+        ("Top", "A", 10, 1),
+        ("Top", "B", 10, 2),
+        ("Top", "C", 3, 0),
+        ("Low", "D", 5, 0),
+        ("Low", "E", 5, 0),
+    ]
+    remaining = spark.sql(
+        """SELECT 'PL' AS league_code, 'Top' AS competition, *
+        FROM VALUES (1, 'A', 'B', 0.5D, 0.3D, 0.2D), (2, 'Guest', 'B', 0.5D, 0.1D, 0.4D)
+        AS (match_id, home_team, away_team, p_home, p_draw, p_away)"""
+    )
+    outlook = seasons.Outlook(
+        spark.createDataFrame(
+            [("PL", *row) for row in table], f"{team}, points long, remaining long"
+        ),
+        per_side(remaining, team=("home_team", "away_team"), p_win=("p_home", "p_away")),
+    )
+    # A wins and B at best draws level, or they draw and B loses its other match.
+    chance = 0.5 * (0.6 + 0.4 / 2) + 0.3 * 0.5 / 2
+    odds = dict(values(seasons.title_odds(outlook), "team", "p_title"))
+    assert odds["A"] == pytest.approx(chance, abs=0.02)
+    assert odds["A"] + odds["B"] == pytest.approx(1)
+    assert (odds["C"], odds["D"], odds["E"]) == (0, 0.5, 0.5)
+
+
+def test_each_competition_has_one_title_to_share(spark, awkward_dir):
+    odds = queries.title_odds(spark, awkward_dir)
+    totals = odds.groupBy("league_code", "competition").sum("p_title")
+    shares = [total for _, _, total in totals.collect()]
+    assert shares and shares == pytest.approx([1] * len(shares))
+
+
 def test_upcoming_matches_are_scored_once_each(spark, exact, tmp_path):
     found = queries.saved_model_scoring(spark, exact.folder, str(tmp_path))
     key = ("match_id", "home_team", "away_team")
@@ -206,7 +251,7 @@ def test_upcoming_matches_are_scored_once_each(spark, exact, tmp_path):
     assert values(found, *key) == sorted(expected)
     chances_in(records(found))
     (winner,) = set(values(found, "model"))
-    assert [path.name for path in tmp_path.glob("*_outcome_model")] == [f"{winner}_outcome_model"]
+    assert [path.name for path in tmp_path.rglob("*_outcome_model")] == [f"{winner}_outcome_model"]
 
 
 def test_both_models_learn_who_is_stronger(trials):
@@ -221,23 +266,46 @@ def test_the_winner_is_the_more_accurate_and_logistic_on_a_tie(trials, matches_o
     assert selection.most_accurate([logistic, tied]) is logistic
     report = selection.comparison([logistic, perfect], matches_of(three_team_season()))
     assert values(report, "model", "selected", "baseline") == [
-        (LOGISTIC, False, 7 / 15),
-        (FOREST, True, 7 / 15),
+        (LOGISTIC, False, 7 / 16),
+        (FOREST, True, 7 / 16),
     ]
 
 
-def test_the_confusion_matrix_has_all_nine_cells(trials, learnable):
-    forest = trials[1]
-    pairs = Counter(values(forest.model.score(learnable.test), "result", "predicted"))
+def test_the_selected_model_is_reported_and_saved(
+    spark, learnable_dir, trials, learnable, tmp_path
+):
+    report = records(queries.select_model(spark, learnable_dir, str(tmp_path)))
+    for line, trial in zip(report, trials, strict=True):
+        right = trial.model.score(learnable.test).where("predicted = result").count()
+        assert (line["model"], line["accuracy"]) == (trial.model.algorithm, right / line["n_test"])
+        assert line["n_train"] == learnable.count * 4 // 5 == learnable.count - line["n_test"]
+    winner = FOREST if report[1]["accuracy"] > report[0]["accuracy"] else LOGISTIC
+    assert [line["model"] for line in report if line["selected"]] == [winner]
+    assert OutcomeModel.load(spark, str(tmp_path)).algorithm == winner
+
+
+def test_the_forest_scores_each_held_out_match(spark, learnable_dir, learnable):
+    found = queries.train_forest(spark, learnable_dir)
+    held_out = values(learnable.test, "row_no", "match_id", "result")
+    assert values(found, "row_no", "match_id", "actual") == held_out
+    rows = records(found)
+    p_home, actual = chances_in(rows)[:, 0], np.array([row["actual"] for row in rows])
+    assert p_home[actual == "H"].mean() > p_home[actual == "A"].mean() + 0.5
+
+
+def test_the_confusion_matrix_has_all_nine_cells(spark, learnable_dir, trials, learnable):
+    winner = selection.most_accurate(trials)
+    pairs = Counter(values(winner.model.score(learnable.test), "result", "predicted"))
     actuals = Counter(values(learnable.test, "result"))
     expected = [(was, said, pairs[was, said], actuals[was]) for was in "ADH" for said in "ADH"]
-    matrix = forest.confusion_matrix()
+    matrix = queries.confusion_matrix(spark, learnable_dir)
     assert values(matrix, *matrix.columns) == expected
 
 
 def test_the_model_saved_last_is_the_one_that_loads(spark, trials, learnable, tmp_path):
     for trial in [*trials, trials[0]]:
         assert trial.model.algorithm in trial.model.save(str(tmp_path))
+        assert len(list(tmp_path.rglob("*_outcome_model"))) == len(list(tmp_path.iterdir())) == 1
         loaded = OutcomeModel.load(spark, str(tmp_path))
         assert_same_rows(loaded.score(learnable.test), trial.model.score(learnable.test), 1e-12)
 
@@ -247,6 +315,18 @@ def test_a_forest_does_not_depend_on_the_input_layout(trials, learnable):
     assert_same_rows(again.score(learnable.test), trials[1].model.score(learnable.test), 0)
 
 
+def test_a_large_forest_is_deep_and_does_not_depend_on_the_session(spark):
+    features = [f"hash(id, {place}) % 4 / 1D AS {name}" for place, name in enumerate(FEATURES)]
+    examples = spark.range(12_000).selectExpr("id AS row_no", "id % 3 AS label", *features)
+    scores = []
+    for n_partitions in (1, 4):
+        with using_shuffle_partitions(spark, n_partitions):
+            model = fit_forest(examples, 12_000)
+        assert model.fitted.getMaxDepth() == 8
+        scores.append(model.score(examples.where("row_no < 200")))
+    assert_same_rows(*scores, tolerance=0)
+
+
 @pytest.mark.parametrize("results", ["HA", "HD", "H", "A"])
 def test_results_missing_from_training_get_no_probability(learnable, results):
     train = learnable.train.where(learnable.examples.result.isin(*results))
@@ -256,16 +336,17 @@ def test_results_missing_from_training_get_no_probability(learnable, results):
         assert chances_in(records(scored))[:, absent].max() <= most
 
 
-def test_importances_are_shares_and_the_constant_has_none(learnable):
-    ranked = values(diagnostics.feature_importance(learnable), "rank", "feature", "importance")
+def test_importances_are_shares_and_the_constant_has_none(spark, learnable_dir):
+    importances = queries.feature_importance(spark, learnable_dir)
+    ranked = values(importances, "rank", "feature", "importance")
     shares = [share for _, _, share in ranked]
     assert sum(shares) == pytest.approx(1) and shares == sorted(shares, reverse=True)
     assert {ranked[0][1], ranked[1][1]} == {"home_goals_avg", "away_goals_avg"}
     assert ranked[-1] == (7, "home_advantage", 0.0)
 
 
-def test_tuning_tests_only_the_depth_that_validated_best(learnable):
-    rows = records(diagnostics.tune_forest(learnable).orderBy("max_depth"))
+def test_tuning_tests_only_the_depth_that_validated_best(spark, learnable_dir, learnable):
+    rows = records(queries.forest_tuning(spark, learnable_dir).orderBy("max_depth"))
     best = max(rows, key=lambda row: row["valid_accuracy"])
     assert [row["max_depth"] for row in rows] == [4, 8, 12]
     for row in rows:
@@ -320,23 +401,62 @@ def test_requests_are_answered_from_their_own_league(spark, leagues_dir):
     ]
 
 
-def test_training_from_snapshots(spark, raw_of, tmp_path):
-    rows = [
-        sighting(
-            snapshot,
+def test_the_pooled_winner_answers_whatever_the_league(spark, leagues_dir):
+    answers = queries.pooled_prediction_job(spark, leagues_dir).orderBy("request_id").collect()
+    assert [row.answer for row in answers] == "ok ok invalid invalid ok ok no_history".split()
+    assert all((row.answer == "ok") == (row.p_home is not None) for row in answers)
+    assert answers[0][1:] == answers[1][1:] and len({row.model for row in answers}) == 1
+
+
+def test_one_pairing_is_answered_by_the_winner_if_there_is_one(
+    spark, learnable_dir, trials, tmp_path
+):
+    (answer,) = queries.pooled_prediction_job(spark, learnable_dir, "F", "A").collect()
+    winner = selection.most_accurate(trials).model
+    assert (answer.model, answer.predicted) == (winner.algorithm, "A")
+    too_few = data_folder(tmp_path, curated_matches=three_team_season()[:12])
+    (answer,) = queries.pooled_prediction_job(spark, too_few, "Ash", "Birch").collect()
+    assert (answer.answer, answer.model, answer.p_home) == ("no_model", None, None)
+
+
+def as_provided(build, games: list[dict], date_field: str) -> list[dict]:
+    return [
+        build(
             game["match_id"],
             (str(game["home_goals"]), str(game["away_goals"])),
             (game["home_team"], game["away_team"]),
-            utc_date=game["match_date"].isoformat(),
+            **{date_field: game["match_date"].isoformat()},
         )
-        for game in three_team_season()
-        for snapshot in (1, 2)
+        for game in games
     ]
-    result = train_league(raw_of(rows), "PL", str(tmp_path))
-    figures = values(result.report, "n_finished", "n_train", "n_test", "baseline", "test_baseline")
-    assert figures == [(15, 9, 3, 7 / 15, 2 / 3)]
-    assert OutcomeModel.load(spark, str(tmp_path)).algorithm == result.report.first().model
-    assert sum(values(result.confusion_matrix, "n_matches")) == 3
-    for raw, league in ((rows, "SA"), (rows[:20], "PL")):
+
+
+def test_training_from_snapshots(spark, tmp_path):
+    def train(games: list[dict], league: str = "PL"):
+        seen_twice = [
+            as_provided(partial(sighting, snapshot), games, "utc_date") for snapshot in (1, 2)
+        ]
+        data = data_folder(tmp_path / f"{league}-{len(games)}", raw_matches=sum(seen_twice, []))
+        return jobs.model_training_job(spark, data, str(tmp_path), league)
+
+    report = train(three_team_season())
+    figures = values(report, "n_finished", "n_train", "n_test", "baseline", "test_baseline")
+    assert figures == [(16, 10, 3, 7 / 16, 2 / 3)]
+    assert OutcomeModel.load(spark, str(tmp_path)).algorithm == report.first().model
+    assert sum(values(spark.read.parquet(f"{tmp_path}/confusion_matrix"), "n_matches")) == 3
+    for n_games, league in ((16, "SA"), (12, "PL")):
         with pytest.raises(NotEnoughDataError):
-            train_league(raw_of(raw), league, str(tmp_path))
+            train(three_team_season()[:n_games], league)
+
+
+def test_training_from_one_leagues_files(spark, tmp_path):
+    entries = as_provided(entry, three_team_season(), "utcDate")
+    # The other league's file is cut short on purpose.
+    bodies = {"raw/PL/a.json": json.dumps([*entries, entries[-1], None]), "raw/SA/a.json": "["}
+    files = [{"object_key": key, "body": body} for key, body in bodies.items()]
+    data = data_folder(tmp_path, raw_files=files)
+    report = jobs.raw_folder_training_job(spark, data, str(tmp_path), strict=True)
+    figures = values(report, "n_entries", "n_finished", "n_train", "n_test", "baseline")
+    assert figures == [(18, 17, 11, 3, 8 / 17)]
+    with pytest.raises(NotEnoughDataError):
+        jobs.raw_folder_training_job(spark, data, str(tmp_path), "SA")

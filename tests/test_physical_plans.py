@@ -11,8 +11,8 @@ QUERIES = named_queries()
 
 @pytest.fixture
 def plan_of(spark, sample_dir, capsys):
-    def explain(name: str) -> str:
-        QUERIES[name](spark, sample_dir).explain("formatted")
+    def explain(name: str, **options) -> str:
+        QUERIES[name](spark, sample_dir, **options).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -28,6 +28,17 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*LessThan\(match_date", plan_of("matches_in_date_range"))
 
 
+@pytest.mark.parametrize(
+    "name", ["overview_kpis", "weekly_goals", "standings_per_90", "team_results"]
+)
+def test_a_chosen_league_reaches_the_scan(plan_of, name):
+    assert "EqualTo(league_code,SA)" in plan_of(name, league="SA")
+
+
+def test_a_chosen_team_and_side_reach_the_scan(plan_of):
+    assert "EqualTo(away_team,Ash)" in plan_of("team_results", team="Ash", side="away")
+
+
 def test_unused_nested_fields_are_not_read(plan_of):
     schema = re.search(r"ReadSchema: (.*)", plan_of("score_corrections"))[1]
     assert "full_time" in schema and "half_time" not in schema and "referees" not in schema
@@ -37,7 +48,6 @@ def test_unused_nested_fields_are_not_read(plan_of):
     ("name", "n_shuffles"),
     [
         ("normalize_matches", 0),
-        ("response_unwrap", 0),
         ("team_appearances", 0),
         ("head_to_head", 1),
         ("match_change_history", 1),
@@ -58,7 +68,18 @@ def test_superseded_versions_are_dropped_before_the_shuffle(plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["response_unwrap", "raw_file_audit", "fetch_outcome_report", "season_mismatch_audit"]
+    ("name", "n_parses"),
+    [
+        ("response_unwrap", 2),
+        ("raw_file_audit", 1),
+        ("fetch_outcome_report", 1),
+        ("season_mismatch_audit", 1),
+    ],
 )
-def test_each_body_is_parsed_to_a_variant_once(plan_of, name):
-    assert plan_of(name).count("parseJson") == 1
+def test_a_body_is_skimmed_once_and_parsed_once_or_for_payloads_twice(plan_of, name, n_parses):
+    plan = plan_of(name)
+    assert (plan.count("lengthOfJsonArray("), plan.count("from_json(")) == (1, n_parses)
+    assert steps(plan, "Scan") == 1 and (name != "response_unwrap" or not steps(plan, "Exchange"))
+    # Python, and the parse of what it returns, see only the bodies that Spark's parser refused.
+    assert steps(plan, "ArrowEvalPython") == plan.count("read_exactly(CASE WHEN reread") == 1
+    assert not re.search(r"parseJson\((?!lambda)", plan)

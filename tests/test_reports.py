@@ -15,14 +15,14 @@ FIGURES = ("played", "won", "drawn", "lost", "goals_for", "goals_against", "goal
 
 @pytest.fixture(scope="module")
 def season(matches_of):
-    return matches_of([*three_team_season(), match(16, "A", "B", status="SCHEDULED")])
+    return matches_of([*three_team_season(), match(17, "Ash", "Birch", status="SCHEDULED")])
 
 
 def test_the_table_of_a_small_season(season):
     assert values(standings.standings(season), "rank", "team", *FIGURES) == [
-        (1, "A", 10, 5, 3, 2, 14, 8, 6, 18),
-        (2, "B", 10, 3, 4, 3, 11, 11, 0, 13),
-        (3, "C", 10, 2, 3, 5, 11, 17, -6, 9),
+        (1, "Ash", 12, 5, 3, 4, 21, 19, 2, 18),
+        (2, "Birch", 10, 4, 4, 2, 17, 13, 4, 16),
+        (3, "Cedar", 10, 3, 1, 6, 12, 18, -6, 10),
     ]
 
 
@@ -60,8 +60,10 @@ def test_a_missing_serving_table_gives_zero_headline_figures(spark, tmp_path):
 
 def test_form_uses_earlier_matches_on_the_same_side(season):
     found = values(form.with_form(season), "match_id", "home_form", "away_form")
-    assert len(found) == 15
-    assert [found[0], found[6], found[14]] == [(1, None, None), (7, 3, 0.5), (15, 1.75, 0.75)]
+    assert len(found) == 16
+    assert [found[0], found[4]] == [(1, None, None), (5, 1.5, 3)]
+    # By now Ash's first home matches have left the window.
+    assert [found[13], found[15]] == [(14, 1.6, 2), (16, 1.6, 0.8)]
 
 
 def test_an_unscored_match_takes_a_slot_in_the_window(matches_of):
@@ -78,8 +80,8 @@ def test_later_matches_never_change_earlier_features(season):
 
 def test_the_split_is_in_time_order_and_needs_ten_examples(season):
     split = training.temporal_split(form.with_form(season))
-    assert values(split.train, "match_id") == list(range(4, 13))
-    assert values(split.test, "match_id", "label") == [(13, 0), (14, 0), (15, 1)]
+    assert values(split.train, "match_id") == list(range(4, 14))
+    assert values(split.test, "match_id", "label") == [(14, 0), (15, 2), (16, 0)]
     with pytest.raises(training.NotEnoughDataError, match="found 9"):
         training.temporal_split(form.with_form(season.where("match_id <= 12")))
 
@@ -98,10 +100,13 @@ def test_a_division_of_several_blocks_gives_each_pairing_once(matches_of):
         "connected_team_groups",
         "curated_upsert",
         "daily_ingest_job",
+        "division_moves",
+        "elo_match_features",
         "elo_ratings",
         "form_features",
         "full_refresh_job",
         "league_model_report",
+        "pooled_prediction_job",
         "predict_fixtures",
         "raw_json_scan",
         "raw_schema_census",
@@ -109,9 +114,17 @@ def test_a_division_of_several_blocks_gives_each_pairing_once(matches_of):
         "season_ingest_job",
         "standings_progression",
         "stream_live_standings",
+        "team_results",
         "walk_forward_validation",
     ],
 )
 def test_empty_tables_give_empty_results(spark, tmp_path, name):
     folder = data_folder(tmp_path, **dict.fromkeys(TABLES, []))
     assert named_queries()[name](spark, folder).collect() == []
+
+
+@pytest.mark.parametrize("name", ["approx_dataset_counts", "baseline_accuracy"])
+def test_all_leagues_together_have_zeros_without_data(spark, tmp_path, name):
+    folder = data_folder(tmp_path, **dict.fromkeys(TABLES, []))
+    ((scope, *figures),) = named_queries()[name](spark, folder).collect()
+    assert scope == "All" and set(figures) == {0}

@@ -84,6 +84,30 @@ def test_a_late_match_enters_form_only_if_it_is_recent_enough(feed):
     assert values(deliver(match(4, "A", None, 6, 9)), "form", "goals_avg") == [(2.4, 2.0)]
 
 
+@pytest.mark.parametrize(
+    ("job", "schema", "n_tables"), [
+        (matches.live_standings, RAW_MATCHES, 2), (trends.team_form, MATCHES, 1)
+    ]
+)
+def test_a_batch_of_one_row_touches_only_its_own_buckets(feed, tmp_path, job, schema, n_tables):
+    def row(version: int, number: int) -> dict:
+        if schema == MATCHES:
+            return match(version, f"Team {number}", None, version, 0)
+        return sighting(version, number, (str(version), "0"), year=2000 + number)
+
+    deliver = feed(job, schema)
+    deliver(*[row(1, number) for number in range(20)])
+    before = data_files(tmp_path / "job")
+    deliver(row(2, 7))
+    untouched = before & data_files(tmp_path / "job")
+    assert len(before - untouched) == n_tables < len(untouched)
+
+    # Corrupted on purpose, so that the next batch fails if it opens any other bucket.
+    for name in untouched:
+        (tmp_path / "job" / name).write_text("not Parquet")
+    deliver(row(3, 7))
+
+
 def test_a_late_call_joins_two_sessions(feed):
     deliver = feed(sessions.fetch_sessions, API_RESPONSES)
     apart = deliver(response(0), response(120, http_status=None), response(181))
@@ -101,11 +125,11 @@ def test_each_request_is_answered_once(feed, matches_of, stop_at):
         FIXTURE_REQUESTS,
     )
     first, unknown, third = (
-        {"request_id": number, "home_team": "A", "away_team": guest}
-        for number, guest in enumerate(["B", None, "C"], start=1)
+        {"request_id": number, "home_team": "Ash", "away_team": guest}
+        for number, guest in enumerate(["Birch", None, "Cedar"], start=1)
     )
     deliver(first, first)
-    stop_at(PartitionedTable, "replace_partitions")
+    stop_at(PartitionedTable, "_overwrite")
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
         deliver(unknown, first)
     answers = deliver(first, unknown, third)
