@@ -1,9 +1,11 @@
 """Find near duplicates exactly: documents whose sets of word shingles overlap enough.
 
-1. Shingles are put in one order, the common ones last. Two similar sets must then share one of
-   their first few shingles, their *prefix* (Chaudhuri, Ganti and Kaushik, ICDE 2006).
-2. Equal sets are merged. The inverted list of each prefix shingle joins the *block* of its smallest
-   member, so any two similar sets meet in some block, and most documents are in none.
+1. Shingles are put in one order, the common ones last. Two similar sets must then share some of
+   their first shingles, their *prefix* (Chaudhuri, Ganti and Kaushik, ICDE 2006). They must even
+   share some pairs of neighbours in that order, which unrelated texts hardly ever do by chance.
+2. Equal sets are merged, and a set that shares too few such *signatures* with anyone is set aside.
+   The inverted list of each signature joins the *block* of its smallest member, so any two similar
+   sets meet in some block.
 3. Each block is indexed and searched with DivideSkip. A large block is searched in *tiles*.
 
 Shingles and whole sets are identified by 64-bit hashes.
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from matchlake.llm.arrays import (
     HashFilter,
     bounds_of,
+    chain_hashes,
     list_array,
     mix,
     numbers,
@@ -32,12 +35,14 @@ from matchlake.llm.arrays import (
     window_hashes,
 )
 from matchlake.llm.divide_skip import InvertedIndex, all_links, spanning_links
+from matchlake.llm.shards import keep_repeated, shard_count
 from matchlake.llm.steps import attach, corpus, stored, stores_result, whole
 from matchlake.llm.texts import Texts, small_batches
 from matchlake.operators.components import connected_components
 
 _COMMON_SHINGLES = 2**18
 _CLASS_BITS = np.uint64(6)
+_SHARD_POSTINGS = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -54,6 +59,28 @@ class Similarity:
     tile_shingles: int = 500_000
     """About how many shingles a task indexes for each side of a tile. It changes no result."""
 
+    @property
+    def signature_width(self) -> int:
+        """Shingles per signature. Sets that overlap by only half may share no two neighbours."""
+        return 2 if self.min_percent > 50 else 1
+
+    def prefix_plan(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For sets of these sizes, the prefix's length and how much of it a similar set shares.
+
+        A missing shingle spoils each signature that it is in, and an added one at most a single. A
+        prefix is longer than the most that can be spoilt by a margin that grows with the set, and
+        two similar sets share at least the smaller of their margins.
+        """
+
+        def spoilt(size: np.ndarray) -> np.ndarray:
+            return size * self.signature_width * (100 - self.min_percent) // 100
+
+        def margin(size: np.ndarray) -> np.ndarray:
+            return np.minimum(size // 20 + 2, size - spoilt(size))
+
+        smallest_similar = -(-sizes * self.min_percent // 100)
+        return spoilt(sizes) + margin(sizes), margin(smallest_similar)
+
 
 @stores_result
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -145,10 +172,10 @@ def _blocks(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(texts, similarity))
     schema = (
         "doc_id long, row_key long, set_key long, n_shingles long, typical double,"
-        "prefix array<long>"
+        "prefix array<long>, needed long"
     )
     profiles = stored(texts.mapInArrow(partial(_profiles, similarity, common), schema))
-    members = _members(profiles, similarity.tile_shingles)
+    members = _members(profiles, similarity)
     wanted = members.select("row_key", "set_key").distinct()
     member_texts = texts.join(wanted, "row_key").select("set_key", "text").distinct()
     return profiles, members, stored(member_texts)
@@ -188,8 +215,11 @@ def _profiles(
         _sort_rows(tokens, bounds)
 
         sizes = np.diff(bounds)
-        lengths = np.minimum(sizes * (100 - similarity.min_percent) // 100 + 1, sizes)
-        prefixes = tokens[ranges(bounds[:-1], lengths)].view(np.int64)
+        lengths, needed = similarity.prefix_plan(sizes)
+        following = np.append(tokens[1:], tokens[:1]) * np.uint64(similarity.signature_width - 1)
+        following[bounds[1:][sizes > 0] - 1] = 0
+        chosen = ranges(bounds[:-1], lengths)
+        prefixes = chain_hashes([tokens[chosen], following[chosen]]).view(np.int64)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -198,23 +228,39 @@ def _profiles(
                 "n_shingles": sizes,
                 "typical": row_sums(classes, bounds) / np.maximum(sizes, 1),
                 "prefix": list_array(prefixes, bounds_of(lengths)),
+                "needed": needed,
             }
         )
 
 
+def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for batch in batches:
+        set_keys = batch["set_key"].take(batch["prefix"].value_parent_indices())
+        yield pa.table({"hash": batch["prefix"].flatten(), "set_key": set_keys})
+
+
 @stores_result
-def _members(profiles: DataFrame, tile_shingles: int) -> DataFrame:
+def _members(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    n_postings = profiles.agg(F.sum(F.size("prefix"))).first()[0] or 0
+    n_shards = shard_count(profiles.sparkSession, n_postings, _SHARD_POSTINGS)
+    prefixes = profiles.select("set_key", "prefix")
+    postings = stored(keep_repeated(prefixes, _postings, n_shards, "hash long, set_key long"))
+
     facts = [F.min(name).alias(name) for name in ("row_key", "n_shingles", "typical")]
-    sets = profiles.groupBy("set_key").agg(*facts)
-    postings = profiles.select(F.explode("prefix").alias("token"), "set_key")
-    lists = postings.groupBy("token").agg(
+    # Each copy of a set brings its own postings, so it also adds to the number that is needed.
+    sets = profiles.groupBy("set_key").agg(*facts, F.sum("needed").alias("needed"))
+    counts = postings.groupBy("set_key").count()
+    sets = stored(sets.join(counts, "set_key").where("count >= needed").drop("count", "needed"))
+
+    postings = stored(postings.join(sets, "set_key", "left_semi"))
+    lists = postings.groupBy("hash").agg(
         F.min("set_key").alias("block"), F.max("set_key").alias("last")
     )
     shared = stored(lists.where("block < last").drop("last"))
-    members = postings.join(shared, "token").select("set_key", "block").distinct()
+    members = postings.join(shared, "hash").select("set_key", "block").distinct()
     members = stored(members.join(sets, "set_key"))
     blocks = members.groupBy("block").agg(
-        _n_parts(tile_shingles).alias("n_parts"),
+        _n_parts(similarity.tile_shingles).alias("n_parts"),
         F.max(F.struct("typical", "set_key"))["set_key"].alias("hub"),
     )
     return members.join(stored(blocks), "block").withColumn("part", F.pmod("set_key", "n_parts"))

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm.arrays import group_order, numbers, run_bounds
+from matchlake.llm.arrays import group_order, numbers, repeats, run_bounds
 
 MAX_FAN_OUT = 1_024
 
@@ -60,6 +60,33 @@ def by_shard(
     return parcels.repartitionById(n_shards, "address").mapInArrow(partial(_deliver, work), schema)
 
 
+def keep_repeated(
+    rows: DataFrame,
+    make_records: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Table]],
+    n_shards: int,
+    schema: str,
+) -> DataFrame:
+    """Turn ``rows`` into records, and keep those whose 64-bit ``hash`` another record has too.
+
+    A hash that repeats within a task needs no shard to tell it so. One of its records goes there as
+    a witness and the others anywhere, so no hash makes a hot shard.
+    """
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for records in buffered(make_records(batches)):
+            hashes = numbers(records, "hash").view(np.uint64)
+            repeated, surplus = repeats(hashes)
+            shards = shard_of(hashes, n_shards)
+            shards[surplus] = np.flatnonzero(surplus) % n_shards
+            yield records.append_column("repeated", [repeated]).append_column("shard", [shards])
+
+    def sieve(_: int, records: pa.Table) -> pa.Table:
+        repeated, _ = repeats(numbers(records, "hash").view(np.uint64))
+        return records.drop_columns("repeated").filter(repeated | numbers(records, "repeated"))
+
+    return by_shard(rows, scatter, n_shards, sieve, schema)
+
+
 def parcel_of(records: pa.Table) -> bytes:
     """Records as a compressed parcel."""
     sink = pa.BufferOutputStream()

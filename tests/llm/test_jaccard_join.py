@@ -78,16 +78,27 @@ def test_classes_equal_the_closure_of_all_links(docs_of, tile_shingles):
     assert bag(found, "doc_id", "n_shingles", "component_id") == expected
 
 
-def test_pairs_list_every_link_between_different_sets(docs_of):
+@pytest.mark.parametrize("percent", [40, 80])
+def test_pairs_list_every_link_between_different_sets(docs_of, percent):
     named = {brute_force.shingles(text): doc_id for doc_id, text in reversed(families())}
     expected = [
         tuple(sorted([named[one], named[other]]))
         for one, other in combinations(named, 2)
-        if brute_force.similar(one, other)
+        if brute_force.similar(one, other, percent)
     ]
-    assert bag(
-        similar_pairs(docs_of(families()), Similarity(tile_shingles=900))
-    ) == Counter(expected)
+    found = similar_pairs(docs_of(families()), Similarity(min_percent=percent, tile_shingles=900))
+    assert bag(found) == Counter(expected)
+
+
+def test_no_pair_at_the_very_limit_is_lost(docs_of):
+    random, rows = Random(15), []
+    for pair in range(1_500):
+        n_own = random.randint(1, 6)
+        words = [f"{pair}-{place}" for place in range(5 * n_own)]
+        cut = random.randint(0, n_own)
+        rows += enumerate(map(" ".join, [words[cut:], words[: 4 * n_own + cut]]), start=2 * pair)
+    found = similarity_classes(docs_of(rows), Similarity(shingle_words=1))
+    assert bag(found, "doc_id", "component_id") == Counter((n, n - n % 2) for n in range(3_000))
 
 
 def test_one_row_of_each_class_stays(docs_of):

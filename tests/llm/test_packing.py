@@ -72,9 +72,8 @@ def test_sequences_give_back_every_documents_ids(docs_of, name, length):
     )
     for number, n_tokens in filled.items():
         padding = np.frombuffer(sequences[number].ids, "<u4")[n_tokens:].tolist()
-        assert n_tokens <= length and padding == [7] * (length - n_tokens) * (
-            n_tokens.bit_count() > 1
-        )
+        assert n_tokens <= length
+        assert padding == ([] if n_tokens.bit_count() == 1 else [7] * (length - n_tokens))
     assert filled.total() > 0.97 * length * len(sequences)
 
 
