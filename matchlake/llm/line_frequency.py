@@ -65,8 +65,9 @@ def judge_quality(
     own boilerplate. Null hosts form one host. A null or empty text has all counts 0 and fails.
     """
     keys = F.xxhash64(host).alias("host"), F.xxhash64("text").alias("text_key")
+    texts = corpus(docs, *keys).withColumn("text", F.make_valid_utf8("text"))
     measured = stored(
-        corpus(docs, *keys).mapInArrow(
+        texts.mapInArrow(
             _measure,
             "doc_id long, row_key long, host long, text_key long, n_words long, word_chars long,"
             "n_symbols long, n_dup_lines long, n_repeat_words long,"
