@@ -94,12 +94,14 @@ def _walk_unopened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for row in batch.to_pylist():
             above = [] if row["field_path"] is None else [row["field_path"]]
-            # Half a surrogate pair is a valid name but no valid text. Spark too reads it as "?".
             members = [
-                dict(
-                    row, field_path=".".join(above + path).encode(errors="replace"), json_type=kind
-                )
+                row | {"field_path": _dotted(above + path), "json_type": kind}
                 for path, kind, _, _ in values(row["unopened"])
                 if path and None not in path
             ]
             yield pa.RecordBatch.from_pylist(members, batch.drop_columns("unopened").schema)
+
+
+def _dotted(path: list[str]) -> bytes:
+    """Half a surrogate pair is a valid name but no valid text. As in Spark, it becomes "?"."""
+    return ".".join(path).encode(errors="replace")

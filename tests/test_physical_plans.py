@@ -5,6 +5,9 @@ import re
 import pytest
 
 from matchlake.cli import named_queries
+from matchlake.features.fixtures import with_stored_form
+from matchlake.features.form import MEASURES
+from matchlake.session import using_settings
 
 QUERIES = named_queries()
 
@@ -83,3 +86,24 @@ def test_a_body_is_skimmed_once_and_parsed_once_or_for_payloads_twice(plan_of, n
     # Python, and the parse of what it returns, see only the bodies that Spark's parser refused.
     assert steps(plan, "ArrowEvalPython") == plan.count("read_exactly(CASE WHEN reread") == 1
     assert not re.search(r"parseJson\((?!lambda)", plan)
+
+
+def test_the_join_for_a_very_popular_team_is_split(spark, capsys):
+    fixtures = spark.range(0, 30_000, 1, 6).selectExpr(
+        "id", "if(id % 5 > 0, 'Hub', string(id)) AS home_team", "string(id) AS away_team"
+    )
+    measures = [f"1D AS {name}" for name in MEASURES]
+    form = spark.range(300).selectExpr(
+        "string(id) AS team", "explode(array('home', 'away')) AS side", *measures
+    )
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with using_settings(spark, as_if_large):
+        joined = with_stored_form(fixtures, form, keep_unknown=True)
+        assert joined.toArrow().num_rows == 30_000
+    joined.explain()
+    assert re.search(r"SortMergeJoin\(skew=true\) \[home_team", capsys.readouterr().out)

@@ -85,9 +85,8 @@ def test_a_late_match_enters_form_only_if_it_is_recent_enough(feed):
 
 
 @pytest.mark.parametrize(
-    ("job", "schema", "n_tables"), [
-        (matches.live_standings, RAW_MATCHES, 2), (trends.team_form, MATCHES, 1)
-    ]
+    ("job", "schema", "n_tables"),
+    [(matches.live_standings, RAW_MATCHES, 2), (trends.team_form, MATCHES, 1)],
 )
 def test_a_batch_of_one_row_touches_only_its_own_buckets(feed, tmp_path, job, schema, n_tables):
     def row(version: int, number: int) -> dict:
