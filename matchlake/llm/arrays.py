@@ -100,6 +100,17 @@ def hash_order(hashes: np.ndarray) -> np.ndarray:
     return order[np.argsort(hashes[order], kind="stable")]
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and the place of each given hash among them."""
+    order = hash_order(hashes)
+    ordered = hashes.take(order)
+    is_new = np.ones(len(hashes), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    places = np.empty_like(order)
+    places[order] = np.cumsum(is_new) - 1
+    return ordered[is_new], places
+
+
 def group_order(groups: np.ndarray) -> np.ndarray:
     """A stable ``argsort`` of small non-negative numbers, by radix sort where they allow it."""
     return np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")

@@ -3,25 +3,25 @@
 A table has one Arrow file per shard, written by the task that counted the shard. Workers on one
 machine share its pages through the operating system, and touch only those that they search.
 
-Within a shard, the leading bits of a hash select a bucket of about a dozen entries and only the 32
-bits after them are stored. So about 3 in 10**9 absent hashes are mistaken for present ones, unless
-the table is ``wide`` and stores whole hashes. A count takes one byte, or four in a wide table, and
-the few that need more are listed apart.
+A shard's range of hashes is stretched to all 64 bits. The leading bits then select a bucket of
+about a dozen entries, and only the 32 bits after them are stored. So about 3 in 10**9 absent hashes
+are mistaken for present ones, unless the table is ``wide`` and stores whole hashes. A count takes
+one byte, or four in a wide table, and the few that need more are listed apart.
 """
 
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles
 
-from matchlake.llm.arrays import group_order, list_array, run_bounds
+from matchlake.llm.arrays import distinct_hashes, list_array, run_bounds
 from matchlake.llm.shards import shard_of
 
 _MAPPED_SHARDS = 4_096
@@ -66,20 +66,24 @@ class HashArrays:
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """The columns of counts for these hashes, with zeros for an absent one."""
-        places, distinct = pd.factorize(hashes)
-        shards = shard_of(distinct, self.n_shards)
-        order = group_order(shards)
-        counts = np.zeros((len(distinct), self.n_counts), np.int64)
-        for part in np.split(order, run_bounds(shards[order])[1:])[:-1]:
-            if (shard := int(shards[part[0]])) not in self.empty_shards:
-                counts[part] = self._search(shard, distinct[part])
-        return np.ascontiguousarray(counts.T).take(places, axis=1)
+        distinct, places = distinct_hashes(hashes)
+        return self.lookup_sorted(distinct).take(places, axis=1)
+
+    def lookup_sorted(self, hashes: np.ndarray) -> np.ndarray:
+        """Like ``lookup`` for ascending hashes, with which each file is read from front to back."""
+        shards = shard_of(hashes, self.n_shards)
+        counts = np.zeros((self.n_counts, len(hashes)), np.int64)
+        for start, stop in pairwise(run_bounds(shards)):
+            if (shard := int(shards[start])) not in self.empty_shards:
+                counts[:, start:stop] = self._search(shard, hashes[start:stop]).T
+        return counts
 
     def _split(self, hashes: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
-        buckets = (hashes >> np.uint64(64 - bucket_bits)).view(np.int64)
+        stretched = hashes * np.uint64(self.n_shards)
+        buckets = (stretched >> np.uint64(64 - bucket_bits)).view(np.int64)
         if self.wide:
             return buckets, hashes
-        return buckets, (hashes >> np.uint64(32 - bucket_bits)).astype(np.uint32)
+        return buckets, (stretched >> np.uint64(32 - bucket_bits)).astype(np.uint32)
 
     def _search(self, shard: int, hashes: np.ndarray) -> np.ndarray:
         if shard not in self._mapped:
@@ -90,17 +94,18 @@ class HashArrays:
         bounds, tails, small, large_places, large_counts, fullest = self._mapped[shard]
 
         buckets, wanted = self._split(hashes, (len(bounds) - 1).bit_length() - 1)
-        places, lasts = bounds.take(buckets).astype(np.int64), bounds.take(buckets + 1) - 1
+        places, lasts = np.int64(bounds.take(buckets)), np.int64(bounds[1:].take(buckets)) - 1
         filled = places <= lasts
         for power in reversed(range((fullest - 1).bit_length())):
             probes = np.minimum(places + 2**power, lasts)
-            places = np.where(tails.take(probes) <= wanted, probes, places)
+            places += (tails.take(probes) <= wanted) * 2**power
         places = np.minimum(places, lasts)
 
-        counts = small.reshape(-1, self.n_counts).take(places, axis=0).astype(np.int64)
-        counts *= (filled & (tails.take(places) == wanted))[:, None]
+        counts = small.reshape(-1, self.n_counts).take(places, axis=0)
+        counts[np.flatnonzero(~filled | (tails.take(places) != wanted))] = 0
         large = np.flatnonzero(counts == np.iinfo(small.dtype).max) // self.n_counts
         listed = np.searchsorted(large_places, places[large])
+        counts = counts.astype(np.int64)
         counts[large] = large_counts.reshape(-1, self.n_counts)[listed]
         return counts
 

@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from matchlake import filesystem
 from matchlake.llm.arrays import (
     chain_hashes,
+    distinct_hashes,
     hash_order,
     numbers,
     row_numbers,
     row_sums,
     run_bounds,
+    window_hashes,
 )
 from matchlake.llm.hash_arrays import HashArrays
 from matchlake.llm.shards import buffered, by_shard, opened, parcel_of, shard_count, shard_of
@@ -93,7 +95,8 @@ def train_model(
     n_tokens, n_types = sum(row.tokens for row in shards), sum(row.types for row in shards)
 
     n_ids = _FIRST_WORD_ID + vocabulary.n_shards * max((row.types for row in shards), default=0)
-    records = partial(_gram_records, vocabulary, order, np.int32 if n_ids < 2**31 else np.int64)
+    number_type = np.int32 if max(n_ids, n_tokens) < 2**31 else np.int64
+    records = partial(_gram_records, vocabulary, order, number_type)
     levels = _count_levels(texts, records, n_tokens, order, table)
     return NgramModel(vocabulary, levels, n_tokens, n_types)
 
@@ -129,7 +132,7 @@ def _count_levels(
     with short_lived():
         grams = table(f"grams-{order}", n_records, 1)
         schema = "shard int, parcel binary, total long, n long, n1 long, n2 long, n3 long, n4 long"
-        shards = stored(_tally(source, records, grams, _keep_grams, schema))
+        shards = _tally(source, records, grams, _keep_grams, schema)
         sums = shards.groupBy().sum("total", "n", "n1", "n2", "n3", "n4")
         total, n, n1, n2, n3, n4 = sums.fillna(0).first()
 
@@ -165,8 +168,9 @@ class _Tally(NamedTuple):
         hashes = chain_hashes(self.tokens)
         order = hash_order(hashes)
         runs = run_bounds(hashes[order])
-        firsts = order[runs[:-1]]
-        counts = [np.diff(np.append(0, np.cumsum(column[order]))[runs]) for column in self.counts]
+        firsts, lasts = order[runs[:-1]], runs[1:] - 1
+        counts = [np.cumsum(column[order], dtype=column.dtype)[lasts] for column in self.counts]
+        counts = [np.diff(running, prepend=running.dtype.type(0)) for running in counts]
         return hashes[firsts], type(self)([column[firsts] for column in self.tokens], counts)
 
 
@@ -183,7 +187,7 @@ def _tally(
     def gather(shard: int, arrived: pa.Table) -> pa.Table:
         return pa.Table.from_pylist([finish(table, shard, *_Tally.of(arrived).summed())])
 
-    return by_shard(source, scatter, table.n_shards, gather, schema)
+    return stored(by_shard(source, scatter, table.n_shards, gather, schema))
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -194,12 +198,14 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, words.bounds + np.arange(len(words.bounds))
 
 
-def _grams(ids: np.ndarray, bounds: np.ndarray, order: int) -> list[np.ndarray]:
-    """The n-gram that ends at each token, as columns. Start markers fill in before a text."""
+def _with_start_markers(
+    ids: np.ndarray, bounds: np.ndarray, order: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids with start markers before each text, and where the given ones now lie."""
     places = np.arange(len(ids)) + (order - 1) * (row_numbers(bounds) + 1)
     padded = np.full(len(ids) + (order - 1) * (len(bounds) - 1), _START_ID, ids.dtype)
     padded[places] = ids
-    return [padded[places - back] for back in reversed(range(order))]
+    return padded, places
 
 
 def _word_records(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tally]:
@@ -209,17 +215,20 @@ def _word_records(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tally]:
 
 
 def _gram_records(
-    vocabulary: HashArrays, order: int, id_type: type, batches: Iterator[pa.RecordBatch]
+    vocabulary: HashArrays, order: int, number_type: type, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[_Tally]:
     for batch in small_batches(batches, limit=_BATCH_BYTES):
         words, bounds = _tokens(batch["text"])
         ids, _ = vocabulary.lookup(chain_hashes([words]))
-        yield _Tally(_grams(ids.astype(id_type), bounds, order), [np.ones(len(ids), np.int64)])
+        padded, places = _with_start_markers(ids.astype(number_type), bounds, order)
+        grams = [padded[places - back] for back in reversed(range(order))]
+        yield _Tally(grams, [np.ones(len(ids), number_type)])
 
 
 def _context_records(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tally]:
     for tokens, (counts,) in map(_Tally.of, opened(batches)):
-        yield _Tally(tokens[:-1], [counts, *np.int64([counts == 1, counts == 2, counts > 2])])
+        followers = np.array([counts == 1, counts == 2, counts > 2], counts.dtype)
+        yield _Tally(tokens[:-1], [counts, *followers])
 
 
 def _continuation_records(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tally]:
@@ -260,7 +269,7 @@ def _scores(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         words, bounds = _tokens(batch["text"])
         ids, counts = model.vocabulary.lookup(chain_hashes([words]))
         shares = (counts + ADDITIVE_SMOOTHING) / smoothed_total
-        chances = _probabilities(model, _grams(ids, bounds, len(model.levels)))
+        chances = _probabilities(model, *_with_start_markers(ids, bounds, len(model.levels)))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -272,16 +281,25 @@ def _scores(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         )
 
 
-def _probabilities(model: NgramModel, grams: list[np.ndarray]) -> np.ndarray:
-    """Each level hands what it discounts to the one below, down to a uniform choice of word."""
-    chances = np.full(len(grams[0]), 1 / (model.n_types + 1))
+def _probabilities(model: NgramModel, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The probability of the token at each place, given those before it.
+
+    Each level hands what it discounts to the one below, down to a uniform choice of word.
+    """
+    chances = np.full(len(places), 1 / (model.n_types + 1))
+    grams = gram_at = None
     for order, level in enumerate(model.levels, 1):
-        (counts,) = level.grams.lookup(chain_hashes(grams[-order:]))
-        context = level.contexts
-        if order > 1:
-            context = level.contexts.lookup(chain_hashes(grams[-order:-1]))
-        total, *followers = context
-        own = counts - np.array([0, *level.discounts])[np.minimum(counts, 3)]
+        starts = places - (order - 1)
+        if order == 1:
+            (total, *followers), context_of = np.array(level.contexts)[:, None], 0
+        else:
+            (total, *followers), context_of = level.contexts.lookup_sorted(grams), gram_at[starts]
         freed = sum(discount * count for discount, count in zip(level.discounts, followers))
-        chances = np.where(total, (own + freed * chances) / np.maximum(total, 1), chances)
+        scale = 1 / np.maximum(total, 1)
+        handed_down = freed * scale + (total == 0)
+
+        grams, gram_at = distinct_hashes(window_hashes(ids, order))
+        (counts,) = level.grams.lookup_sorted(grams)
+        own = counts - np.array([0, *level.discounts])[np.minimum(counts, 3)]
+        chances = own[gram_at[starts]] * scale[context_of] + handed_down[context_of] * chances
     return chances

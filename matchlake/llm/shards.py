@@ -29,8 +29,10 @@ def shard_count(spark: SparkSession, total: float, per_shard: float) -> int:
 
 
 def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
-    """The shard of each 64-bit hash."""
-    return (hashes % np.uint64(n_shards)).astype(np.int32)
+    """The shard of each 64-bit hash. Shards are equal ranges of hashes, in order."""
+    half, count = np.uint64(32), np.uint64(n_shards)
+    carry = hashes.astype(np.uint32) * count >> half
+    return ((hashes >> half) * count + carry >> half).astype(np.int32)
 
 
 def by_shard(
@@ -128,9 +130,10 @@ def _post(
 ) -> Iterator[pa.RecordBatch]:
     for records in buffered(scatter(batches)):
         addresses = numbers(records, "shard") // reach
-        order = group_order(addresses)
-        addresses = addresses[order]
-        records = (records if reach > 1 else records.drop_columns("shard")).take(order)
+        records = records if reach > 1 else records.drop_columns("shard")
+        if (addresses[1:] < addresses[:-1]).any():
+            order = group_order(addresses)
+            addresses, records = addresses[order], records.take(order)
         bounds = run_bounds(addresses)
         parcels = [parcel_of(records[start:stop]) for start, stop in zip(bounds, bounds[1:])]
         yield pa.record_batch({"address": addresses[bounds[:-1]], "parcel": parcels})
