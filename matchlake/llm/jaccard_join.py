@@ -39,11 +39,19 @@ from matchlake.llm.shards import keep_repeated, shard_count
 from matchlake.llm.steps import attach, corpus, stored, stores_result, whole
 from matchlake.llm.texts import Texts, small_batches
 from matchlake.operators.components import connected_components
+from matchlake.session import using_settings
 
 _COMMON_SHINGLES = 2**18
 _CLASS_BITS = np.uint64(6)
 _SHARD_POSTINGS = 1_500_000
 
+# Few texts are in any tile. Spark keeps most others out of the shuffle with a Bloom filter of fixed
+# size, if the other side of the join has a condition on it and these limits allow it.
+_SKIP_UNWANTED_TEXTS = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "128m",
+}
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -94,10 +102,11 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     with the block's most typical member, which connects a family of near copies in linear time.
     Only the members that this leaves outside the block's main class are searched against all parts.
     """
-    profiles, members, texts = _blocks(docs, similarity)
+    texts = corpus(docs)
+    profiles, members = _blocks(texts, similarity)
     all_parts = F.sequence(F.lit(0), F.col("n_parts") - 1)
     own_parts = F.when(F.col("set_key") == F.col("hub"), all_parts).otherwise(F.array("part"))
-    tiles = members.select("set_key", "block", F.explode(own_parts).alias("part"))
+    tiles = members.select("set_key", "row_key", "block", F.explode(own_parts).alias("part"))
     links = _search(tiles.withColumn("component", F.col("set_key")), texts, similarity)
     classes = _classes(links)
 
@@ -131,9 +140,11 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     A set is named by the smallest id that has it. A family of near copies has quadratically many
     links, so prefer ``similarity_classes`` where the classes are enough.
     """
-    profiles, members, texts = _blocks(docs, similarity)
+    texts = corpus(docs)
+    profiles, members = _blocks(texts, similarity)
     tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    tiles = tiles.select("set_key", "block", F.sort_array(F.array("part", "other")).alias("part"))
+    both_parts = F.sort_array(F.array("part", "other"))
+    tiles = tiles.select("set_key", "row_key", "block", both_parts.alias("part"))
     names = profiles.groupBy("set_key").agg(F.min("doc_id"))
     return (
         _search(tiles, texts, similarity)
@@ -166,19 +177,15 @@ def _sort_rows(values: np.ndarray, bounds: np.ndarray) -> None:
         row.sort()
 
 
-def _blocks(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Each document's profile, the sets in each part of each block, and those sets' texts."""
-    texts = corpus(docs)
-    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(texts, similarity))
+def _blocks(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each document's profile, and the sets in each part of each block with a row that has them."""
+    common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, similarity))
     schema = (
         "doc_id long, row_key long, set_key long, n_shingles long, typical double,"
         "prefix array<long>, needed long"
     )
     profiles = stored(texts.mapInArrow(partial(_profiles, similarity, common), schema))
-    members = _members(profiles, similarity)
-    wanted = members.select("row_key", "set_key").distinct()
-    member_texts = texts.join(wanted, "row_key").select("set_key", "text").distinct()
-    return profiles, members, stored(member_texts)
+    return profiles, _members(profiles, similarity)
 
 
 def _common_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
@@ -244,21 +251,19 @@ def _members(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     n_postings = profiles.agg(F.sum(F.size("prefix"))).first()[0] or 0
     n_shards = shard_count(profiles.sparkSession, n_postings, _SHARD_POSTINGS)
     prefixes = profiles.select("set_key", "prefix")
-    postings = stored(keep_repeated(prefixes, _postings, n_shards, "hash long, set_key long"))
-
-    facts = [F.min(name).alias(name) for name in ("row_key", "n_shingles", "typical")]
-    # Each copy of a set brings its own postings, so it also adds to the number that is needed.
-    sets = profiles.groupBy("set_key").agg(*facts, F.sum("needed").alias("needed"))
-    counts = postings.groupBy("set_key").count()
-    sets = stored(sets.join(counts, "set_key").where("count >= needed").drop("count", "needed"))
+    postings = keep_repeated(prefixes, _postings, n_shards, "hash long, set_key long")
+    signatures = postings.groupBy("set_key").agg(F.collect_set("hash").alias("hashes"))
+    facts = [F.min(name).alias(name) for name in ("row_key", "n_shingles", "typical", "needed")]
+    sets = profiles.groupBy("set_key").agg(*facts).join(signatures, "set_key")
+    sets = stored(sets.where("size(hashes) >= needed").drop("needed"))
 
-    postings = stored(postings.join(sets, "set_key", "left_semi"))
+    postings = sets.select("set_key", F.explode("hashes").alias("hash"))
     lists = postings.groupBy("hash").agg(
         F.min("set_key").alias("block"), F.max("set_key").alias("last")
     )
     shared = stored(lists.where("block < last").drop("last"))
     members = postings.join(shared, "hash").select("set_key", "block").distinct()
-    members = stored(members.join(sets, "set_key"))
+    members = stored(members.join(sets.drop("hashes"), "set_key"))
     blocks = members.groupBy("block").agg(
         _n_parts(similarity.tile_shingles).alias("n_parts"),
         F.max(F.struct("typical", "set_key"))["set_key"].alias("hub"),
@@ -277,7 +282,7 @@ def _outsider_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     main = sizes.groupBy("block").agg(largest.alias("main"))
     outsiders = members.join(stored(main), "block").where("component <> main")
     shares = stored(outsiders.groupBy("block").agg(_n_parts(tile_shingles).alias("n_shares")))
-    columns = "set_key", "component", "block"
+    columns = "set_key", "row_key", "component", "block"
     hosts = members.join(shares, "block").selectExpr(
         *columns, "part", "explode(sequence(0, n_shares - 1)) AS share"
     )
@@ -303,8 +308,12 @@ def _search(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         ends = numbers(tile, "set_key")[order][np.array(list(links), np.int64).reshape(-1, 2)]
         return pa.table({"a": ends.min(axis=1), "b": ends.max(axis=1)})
 
-    by_tile = tiles.join(texts, "set_key").groupBy("block", "part")
-    return stored(by_tile.applyInArrow(search, "a long, b long"))
+    seats = F.collect_list(F.struct(*tiles.drop("row_key").columns)).alias("seats")
+    wanted = stored(tiles.groupBy("row_key").agg(seats)).where(F.size("seats") > 0)
+    seated = texts.join(wanted, "row_key").dropDuplicates(["row_key"])
+    by_tile = seated.select("text", F.inline("seats")).groupBy("block", "part")
+    with using_settings(texts.sparkSession, _SKIP_UNWANTED_TEXTS):
+        return stored(by_tile.applyInArrow(search, "a long, b long"))
 
 
 def _search_order(
