@@ -1,9 +1,8 @@
-"""The queries and the pipeline, on the sample data and on tables without rows."""
+"""The queries and the pipeline, on the sample data and on tables without content."""
 
 import hashlib
 import zlib
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
 from math import log10
 from random import Random
 
@@ -89,13 +88,13 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert bag(found, *found.columns[:5]) == bag(expected, *found.columns[:5])
 
 
-def test_empty_tables_give_empty_results(spark, sample_dir, tmp_path):
-    for name in ("documents", "pages", "benchmark"):
-        pq.write_table(
-            pq.read_table(f"{sample_dir}/{name}.parquet")[:0], tmp_path / f"{name}.parquet"
-        )
+@pytest.mark.parametrize("n_rows", [0, 2])
+def test_tables_without_rows_or_with_nothing_but_nulls(spark, sample_dir, tmp_path, n_rows):
+    for name in ("documents.parquet", "pages.parquet", "benchmark.parquet"):
+        nulls = pa.Table.from_pylist([{}] * n_rows, pq.read_schema(f"{sample_dir}/{name}"))
+        pq.write_table(nulls, tmp_path / name)
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
     everything = [
-        corpus_pipeline.run,
         queries.benchmark_leaks,
         queries.document_languages,
         queries.document_quality,
@@ -107,5 +106,5 @@ def test_empty_tables_give_empty_results(spark, sample_dir, tmp_path):
         queries.unrepeated_bytes,
         queries.unseen_words,
     ]
-    with ThreadPoolExecutor(4) as pool:
-        assert not any(pool.map(lambda query: query(spark, str(tmp_path)).collect(), everything))
+    for query in everything:
+        assert len(query(spark, str(tmp_path)).collect()) == n_rows, query.__name__
