@@ -28,7 +28,7 @@ END_ID = 2
 ID_TYPE = np.dtype("<u4")
 
 _SIZE_CLASSES = 256
-_ENCODED_AT_ONCE = 10_000
+_ENCODED_AT_ONCE = 1_000
 _SLOTS = "size long, first_rank long, last_rank long, first_sequence long, per_sequence long"
 
 

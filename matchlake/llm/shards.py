@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import group_order, numbers, repeats, run_bounds
+from matchlake.llm.workers import returning_memory
 
 MAX_FAN_OUT = 1_024
 
@@ -140,11 +141,7 @@ def _post(
 
 
 def _deliver(work: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shard, tables = None, []
-    for batch in batches:
-        shard = batch["address"][0].as_py()
-        tables.extend(opened([batch]))
-    if tables:
-        records = pa.concat_tables(tables).combine_chunks()
-        tables.clear()
-        yield from work(shard, records).to_batches()
+    if arrived := list(batches):
+        shard = arrived[0]["address"][0].as_py()
+        with returning_memory():
+            yield from work(shard, pa.concat_tables(opened(arrived)).combine_chunks()).to_batches()

@@ -16,6 +16,7 @@ from matchlake.llm.arrays import (
     row_sums,
     slices_by_weight,
 )
+from matchlake.llm.workers import returning_memory
 
 SLICE_BYTES = 2**20
 
@@ -28,10 +29,11 @@ def small_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches down to ``limit`` bytes of ``column`` or one row, to bound working memory."""
-    for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for part in slices_by_weight(sizes, limit):
-            yield batch[part]
+    with returning_memory():
+        for batch in batches:
+            sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+            for part in slices_by_weight(sizes, limit):
+                yield batch[part]
 
 
 def in_small_batches(compute: Callable[..., dict], *columns: pa.Array) -> pa.StructArray:
