@@ -19,20 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.arrays import (
-    bounds_of,
-    chain_hashes,
-    merge_spans,
-    numbers,
-    repeats,
-    row_numbers,
-    run_bounds,
-)
-from matchlake.llm.shards import buffered, by_shard, shard_count, shard_of
-from matchlake.llm.steps import stored, total_bytes
+from matchlake.llm.arrays import bounds_of, merge_spans, numbers, run_bounds
+from matchlake.llm.shards import keep_repeated, shard_count
+from matchlake.llm.steps import stored, stores_result, total_bytes
 from matchlake.llm.texts import Texts, small_batches
 
 _SHARD_ANCHORS = 1_500_000
+_ANCHORS = "hash long, row_key long, start int, length int"
 
 
 class Anchors(NamedTuple):
@@ -44,6 +37,7 @@ class Anchors(NamedTuple):
     stops: np.ndarray
 
 
+@stores_result
 def suspect_passages(
     texts: DataFrame, find_anchors: Callable[[Texts], Iterable[Anchors]], bytes_per_anchor: float
 ) -> DataFrame:
@@ -53,11 +47,11 @@ def suspect_passages(
     """
     expected = total_bytes(texts) / bytes_per_anchor
     n_shards = shard_count(texts.sparkSession, expected, _SHARD_ANCHORS)
-    scatter = partial(_scatter_anchors, find_anchors, n_shards)
-    spans = by_shard(texts, scatter, n_shards, _repeated_anchors, "row_key long, span long")
-    suspects = stored(spans.groupBy("row_key").agg(F.collect_set("span").alias("spans")))
+    anchors = keep_repeated(texts, partial(_anchor_records, find_anchors), n_shards, _ANCHORS)
+    spans = F.expr("collect_set(shiftleft(bigint(start), 32) + start + length) AS spans")
+    suspects = stored(anchors.groupBy("row_key").agg(spans))
     schema = "doc_id long, row_key long, start long, passage binary"
-    return stored(texts.join(suspects, "row_key").mapInArrow(_passages, schema))
+    return texts.join(suspects, "row_key").mapInArrow(_passages, schema)
 
 
 def spans_by_document(spans: DataFrame) -> DataFrame:
@@ -89,59 +83,27 @@ def without_bytes(texts: Texts, unwanted: np.ndarray) -> Texts:
     return Texts(texts.data[~unwanted], bounds_of(np.diff(texts.bounds) - texts.count(unwanted)))
 
 
-def _scatter_anchors(
-    find_anchors: Callable, n_shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.Table]:
-    """Send each anchor to the shard of its hash.
-
-    An anchor that repeats within this task needs no shard to tell it so. One of its occurrences
-    goes there as a witness and the others anywhere, so no anchor makes a hot shard.
-    """
-    for table in buffered(_anchor_records(find_anchors, batches)):
-        hashes, row_keys, starts, stops = (column.to_numpy() for column in table.columns)
-        repeated, surplus = repeats(hashes)
-        row_bounds = run_bounds(row_keys)
-        rows = row_numbers(row_bounds)
-        rows, *spans = merge_spans(rows[surplus], starts[surplus], stops[surplus])
-        owners = row_keys[row_bounds[rows]]
-        witnesses = (column[~surplus] for column in (hashes, row_keys, starts, stops, repeated))
-        settled = chain_hashes([owners, spans[0]]), owners, *spans, np.ones(len(rows), bool)
-        hashes, row_keys, starts, stops, repeated = map(np.concatenate, zip(witnesses, settled))
-        yield pa.table(
-            {
-                "shard": shard_of(hashes, n_shards),
-                "hash": hashes,
-                "row_key": row_keys,
-                "start": starts.astype(np.int32),
-                "length": (stops - starts).astype(np.int32),
-                "repeated": repeated,
-            }
-        )
-
-
 def _anchor_records(
     find_anchors: Callable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.Table]:
     for batch in small_batches(batches):
         texts = Texts.of(batch["text"])
         for hashes, rows, starts, stops in find_anchors(texts):
+            # Periodic text has one anchor over and over. A second record stands for all the rest.
+            runs = run_bounds(hashes, rows)
+            edges = np.zeros(len(hashes) + 1, bool)
+            edges[runs] = edges[runs[:-1] + 1] = True
+            firsts, lasts = np.flatnonzero(edges[:-1]), np.flatnonzero(edges[1:])
             yield pa.table(
                 {
-                    "hash": hashes,
-                    "row_key": numbers(batch, "row_key")[rows],
-                    "start": (starts - texts.bounds[rows]).astype(np.int32),
-                    "stop": (stops - texts.bounds[rows]).astype(np.int32),
+                    "hash": hashes[firsts].view(np.int64),
+                    "row_key": numbers(batch, "row_key")[rows[firsts]],
+                    "start": (starts - texts.bounds[rows])[firsts].astype(np.int32),
+                    "length": (stops[lasts] - starts[firsts]).astype(np.int32),
                 }
             )
 
 
-def _repeated_anchors(_: int, records: pa.Table) -> pa.Table:
-    suspects = records.filter(repeats(numbers(records, "hash"))[0] | numbers(records, "repeated"))
-    starts = numbers(suspects, "start")
-    spans = span_numbers(starts, starts + numbers(suspects, "length"))
-    return pa.table({"row_key": suspects["row_key"], "span": spans})
-
-
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         texts = Texts.of(batch["text"])

@@ -84,14 +84,8 @@ def seen_spans(
     A task builds the subtrees of about ``group_bytes`` of suffixes.
     """
     spark = docs.sparkSession
-    passages = suspect_passages(
-        corpus(docs).where(F.col("doc_id").isNotNull()),
-        partial(_anchors, min_words),
-        bytes_per_anchor=_TYPICAL_WORD_BYTES * (min_words + 3) / 4,
-    )
+    passages = _passages(docs, min_words)
     # The suffixes of equal passages take the same paths, so the first passage stands for all.
-    earliest = stored(passages.groupBy("passage").agg(F.min("doc_id").alias("first_id")))
-    passages = stored(passages.join(earliest, "passage"))
     originals = passages.where("doc_id = first_id").drop("first_id")
     copies = passages.where("doc_id > first_id").selectExpr(
         "doc_id", "row_key", "shiftleft(start, 32) + start + length(passage) AS span"
@@ -148,6 +142,18 @@ def deep_nodes(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return below, nodes
 
 
+@stores_result
+def _passages(docs: DataFrame, min_words: int) -> DataFrame:
+    """The passages that may repeat, each with the ``first_id`` that has the very same one."""
+    passages = suspect_passages(
+        corpus(docs).where(F.col("doc_id").isNotNull()),
+        partial(_anchors, min_words),
+        bytes_per_anchor=_TYPICAL_WORD_BYTES * (min_words + 3) / 4,
+    )
+    earliest = passages.groupBy("passage").agg(F.min("doc_id").alias("first_id"))
+    return passages.join(stored(earliest), "passage")
+
+
 class _Suffixes:
     """The suffixes of a batch of passages that have at least ``width`` words, cut after those."""
 
