@@ -28,8 +28,8 @@ def keep_one_of_each_kind(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that occurs twice, and drop documents that this empties."""
-    return strip_repeats(docs)
+    """Cut out repeated passages of 400 bytes or of over 50 words, and drop emptied documents."""
+    return strip_repeats(docs, min_words=51)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

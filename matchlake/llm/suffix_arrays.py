@@ -65,20 +65,28 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     return marked.select("doc_id", cut("text", "spans").alias("cut")).select("doc_id", "cut.*")
 
 
-def strip_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def strip_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None
+) -> DataFrame:
     """The documents without what ``remove_repeats`` removes, and without the characters it splits.
 
-    A document of which this leaves no word is dropped. One without repeats stays as it is.
+    With ``min_words``, a repeated passage of that many words goes too, however short they are. The
+    index then holds strings as short as such a passage can be. A run of bytes that their repeats
+    cover is cut if it has ``min_bytes`` bytes or ``min_words`` whole words, and otherwise stays.
+
+    A document of which this leaves no word is dropped. One with nothing to cut stays as it is.
     """
 
     @F.arrow_udf("kept binary")
     def cut(column: pa.Array, spans: pa.Array) -> pa.Array:
-        return in_small_batches(_cut_characters, column, spans)
+        return in_small_batches(partial(_cut_characters, min_bytes, min_words), column, spans)
 
-    is_cut = F.col("spans").isNotNull()
-    kept = cut.asNondeterministic()(F.when(is_cut, F.col("doc.text")), "spans")["kept"]
-    marked = attach(whole(docs), repeated_spans(docs, min_bytes))
+    shortest = min(min_bytes, 2 * min_words - 1) if min_words else min_bytes
+    has_repeats = F.col("spans").isNotNull()
+    kept = cut.asNondeterministic()(F.when(has_repeats, F.col("doc.text")), "spans")["kept"]
+    marked = attach(whole(docs), repeated_spans(docs, shortest))
     left = marked.withColumn("kept", kept.cast("string"))
+    is_cut = has_repeats & (F.octet_length("kept") < F.octet_length("doc.text"))
     left = left.where(~is_cut | F.col("kept").rlike(r"\S"))
     return rewritten(left, F.when(is_cut, F.col("kept")).otherwise(F.col("doc.text")))
 
@@ -282,9 +290,17 @@ def _cut_bytes(column: pa.Array, spans: pa.Array) -> dict:
     }
 
 
-def _cut_characters(column: pa.Array, spans: pa.Array) -> dict:
+def _cut_characters(
+    min_bytes: int, min_words: int | None, column: pa.Array, spans: pa.Array
+) -> dict:
     texts = Texts.of(column)
-    unwanted = covered_bytes(texts, *merged_spans(texts, spans)[1:])
+    _, starts, stops = merged_spans(texts, spans)
+    if min_words:
+        words = texts.words()
+        n_words = words.stops.searchsorted(stops, "right") - words.starts.searchsorted(starts)
+        is_long = (stops - starts >= min_bytes) | (n_words >= min_words)
+        starts, stops = starts[is_long], stops[is_long]
+    unwanted = covered_bytes(texts, starts, stops)
     continues = texts.continuation_bytes()[1:]
     for _ in range(3):
         unwanted[1:] |= unwanted[:-1] & continues

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -117,3 +118,15 @@ def test_stripped_documents_stay_valid_text_or_go_when_emptied(docs_of):
     assert stripped.columns == docs_of(rows).columns
     expected = [(1, "one ", 4), (2, "two  end", 8), (4, None, None), (5, "", 0)]
     assert bag(stripped, "doc_id", "text", "n_chars") == Counter(expected)
+
+
+def test_a_passage_of_enough_words_goes_however_few_its_bytes(docs_of):
+    random = Random(16)
+    enough, too_few = (" ".join(random.choices(ascii_lowercase, k=count)) for count in (51, 50))
+    one_word, blank = "".join(random.choices(ascii_lowercase, k=400)), " " * 300
+    rows = [(1, f"1\t{enough}\t1"), (2, f"2\n{enough}\n2"), (3, enough)]
+    rows += [(4, f"4{one_word}4"), (5, f"5{one_word}5")]
+    clean = [(6, f"6x {too_few} x6"), (7, f"7x {too_few} x7"), (8, blank), (9, None)]
+    stripped = suffix_arrays.strip_repeats(docs_of(rows + clean), min_words=51)
+    expected = [(1, "1\t\t1"), (2, "2\n\n2"), (4, "44"), (5, "55"), *clean]
+    assert bag(stripped, "doc_id", "text") == Counter(expected)
