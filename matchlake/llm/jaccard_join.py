@@ -140,22 +140,36 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     A set is named by the smallest id that has it. A family of near copies has quadratically many
     links, so prefer ``similarity_classes`` where the classes are enough.
     """
-    texts = corpus(docs)
-    profiles, members = _blocks(texts, similarity)
-    tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    both_parts = F.sort_array(F.array("part", "other"))
-    tiles = tiles.select("set_key", "row_key", "block", both_parts.alias("part"))
+    profiles, links = _set_links(corpus(docs), similarity)
     names = profiles.groupBy("set_key").agg(F.min("doc_id"))
     return (
-        _search(tiles, texts, similarity)
-        .distinct()
-        .join(names.toDF("a", "a_id"), "a")
+        links.join(names.toDF("a", "a_id"), "a")
         .join(names.toDF("b", "b_id"), "b")
         .select(F.sort_array(F.array("a_id", "b_id")).alias("ids"))
         .selectExpr("ids[0] AS doc_id", "ids[1] AS other_id")
     )
 
 
+@stores_result
+def link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Per document ``doc_id``, ``set_id`` and ``n_links``: how many other rows are similar to it.
+
+    ``set_id`` is the name of the document's set in ``similar_pairs``, so the two results together
+    hold the whole join. Copies and repeated rows are counted without being paired. A text without
+    words has no links and a null ``set_id``.
+    """
+    profiles, links = _set_links(corpus(docs), similarity)
+    sets = profiles.where("n_shingles > 0").groupBy("set_key")
+    sets = stored(sets.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("n_rows")))
+    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (set_key, other)")
+    neighbours = both_ways.join(sets.selectExpr("set_key AS other", "n_rows"), "other")
+    near = neighbours.groupBy("set_key").agg(F.sum("n_rows").alias("n_near"))
+    totals = stored(sets.join(near, "set_key", "left"))
+    return profiles.join(totals, "set_key", "left").selectExpr(
+        "doc_id", "set_id", "coalesce(n_rows - 1, 0) + coalesce(n_near, 0) AS n_links"
+    )
+
+
 def shingle_sets(column: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of each text's distinct shingles, and their bounds."""
     texts = Texts.of(column).lower_ascii()
@@ -177,6 +191,15 @@ def _sort_rows(values: np.ndarray, bounds: np.ndarray) -> None:
         row.sort()
 
 
+def _set_links(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each document's profile, and every link ``a`` < ``b`` between two different sets."""
+    profiles, members = _blocks(texts, similarity)
+    tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    both_parts = F.sort_array(F.array("part", "other"))
+    tiles = tiles.select("set_key", "row_key", "block", both_parts.alias("part"))
+    return profiles, _search(tiles, texts, similarity).distinct()
+
+
 def _blocks(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Each document's profile, and the sets in each part of each block with a row that has them."""
     common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, similarity))

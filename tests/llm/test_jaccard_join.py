@@ -12,6 +12,7 @@ from matchlake.llm.divide_skip import InvertedIndex, all_links, spanning_links
 from matchlake.llm.jaccard_join import (
     Similarity,
     drop_near_duplicates,
+    link_counts,
     similar_pairs,
     similarity_classes,
 )
@@ -90,6 +91,17 @@ def test_pairs_list_every_link_between_different_sets(docs_of, percent):
     assert bag(found) == Counter(expected)
 
 
+def test_link_counts_include_copies_and_near_copies(docs_of):
+    rows = odd_rows() + families()
+    sets = [brute_force.shingles(text) for _, text in rows]
+    expected = []
+    for (doc_id, _), own in zip(rows, sets):
+        ids = {one for (one, _), other in zip(rows, sets) if own and other == own} - {None}
+        n_similar = sum(brute_force.similar(own, other) for other in sets)
+        expected.append((doc_id, min(ids, default=None), max(n_similar - 1, 0)))
+    assert bag(link_counts(docs_of(rows), Similarity(tile_shingles=900))) == Counter(expected)
+
+
 def test_no_pair_at_the_very_limit_is_lost(docs_of):
     random, rows = Random(15), []
     for pair in range(1_500):
