@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
+from pyspark import SparkFiles
 
 from matchlake import filesystem
-from matchlake.llm import arrays, shards
+from matchlake.llm import arrays, hash_arrays, shards
 from matchlake.llm.hash_arrays import HashArrays
 from matchlake.llm.sampling import sample_per_label
 from matchlake.llm.steps import stored, stores_result
@@ -82,6 +84,22 @@ def test_hash_arrays_return_what_was_stored(tmp_path, wide):
     assert not table.lookup(arrays.mix(np.arange(5_000, 9_000))).any()
 
 
+def test_shards_in_an_unmounted_store_are_fetched_once_by_each_executor(tmp_path, monkeypatch):
+    store, own_folder = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), tmp_path / "own"
+    own_folder.mkdir()
+    monkeypatch.setattr(hash_arrays, "_locate", lambda at: (store, at.removeprefix("store://")))
+    monkeypatch.setattr(SparkFiles, "getRootDirectory", lambda: str(own_folder))
+    hashes, counts = np.sort(arrays.mix(np.arange(500))), np.arange(500)[None]
+    table = HashArrays("store://models/words", n_shards=1, n_counts=1)
+    table.write(0, hashes, counts)
+    assert (table.holding([0]).lookup(hashes) == counts).all()
+
+    # Corrupted on purpose, so that a second worker fails if it fetches the shard again.
+    (tmp_path / "models/words/0.arrow").write_text("not Arrow")
+    assert (table.holding([0]).lookup(hashes) == counts).all()
+    assert len(list(own_folder.iterdir())) == 1
+
+
 @pytest.mark.parametrize("fan_out", [2, 1_024])
 def test_each_shard_gets_its_records_once_directly_or_by_relay(spark, monkeypatch, fan_out):
     def scatter(batches):
