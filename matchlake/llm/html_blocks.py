@@ -1,13 +1,18 @@
-"""Cut a web page, however badly formed, into blocks of visible text in one pass."""
+"""Cut a web page, however badly formed, into blocks of visible text."""
 
 import re
 from collections import Counter
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 # What the markup around an element says about it, as bits.
 IN_MAIN, IN_ARTICLE, IN_HEADER, IN_FORM, IN_FRAME, IN_EXTRA, HIDDEN = (1 << n for n in range(7))
+BOILERPLATE = IN_HEADER | IN_FORM | IN_FRAME | IN_EXTRA
+
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # HTML elements that flow within a line, and those that have no content.
 _INLINE = frozenset(
@@ -58,6 +63,12 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as has-sidebar or tag-cookies describe the page, not the element.
 _DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-", "layout-", "content-sidebar")
+# Headings that announce a box of comments, teasers or adverts.
+_EXTRA_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|replies)( \(\d+\))?|\d+ responses?|leave a (comment|reply)"
+    r"|(more|related) (articles|posts|stories)|advertisement|sponsored",
+    re.IGNORECASE,
+)
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -69,6 +80,13 @@ class Element:
     parent: "Element | None"
     cues: int
     classes: str
+    number: int = 0
+    """Its place among the page's elements."""
+    article: int = 0
+    """The number of the innermost article element that it lies in, or 0."""
+    start: int = 0
+    stop: int | None = None
+    """The page's blocks from ``start`` up to here lie in it. None if it is never closed."""
 
 
 class Block(NamedTuple):
@@ -78,11 +96,50 @@ class Block(NamedTuple):
     link_share: float
     element: Element
 
+    @property
+    def prose_chars(self) -> float:
+        """The length of its running text, of which headings and links are no part."""
+        return 0 if self.element.tag in HEADINGS else len(self.text) * (1 - self.link_share)
+
 
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
-    reader = _Reader()
     parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
+    blocks = _read(parts)
+    if wrappers := set(_wrappers(blocks)):
+        blocks = _read(parts, wrappers)
+    _mark_side_articles(blocks)
+    return blocks
+
+
+def _wrappers(blocks: Sequence[Block]) -> Iterator[int]:
+    """The elements that are named like boilerplate, as in sidebar-right, but wrap the content.
+
+    They hold the page's last title, and more running text than all its unmarked parts.
+    """
+    around = next((block.element for block in reversed(blocks) if block.element.tag == "h1"), None)
+    if around is None or not around.cues & BOILERPLATE & ~IN_HEADER:
+        return
+    unmarked = sum(block.prose_chars for block in blocks if not block.element.cues & BOILERPLATE)
+    before = list(accumulate((block.prose_chars for block in blocks), initial=0))
+    while around := around.parent:
+        inside = before[-1 if around.stop is None else around.stop] - before[around.start]
+        if inside > unmarked and _CUE_OF_TAG.get(around.tag) not in (IN_FRAME, IN_EXTRA):
+            yield around.number
+
+
+def _mark_side_articles(blocks: Sequence[Block]) -> None:
+    """Beside an article element with a title and text, untitled ones are comments or teasers."""
+    inside = [one for one in blocks if one.element.article and not one.element.cues & BOILERPLATE]
+    titled = {block.element.article for block in inside if block.element.tag == "h1"}
+    if any(block.prose_chars for block in inside if block.element.article in titled):
+        for block in inside:
+            if block.element.article not in titled:
+                block.element.cues |= IN_EXTRA
+
+
+def _read(parts: Sequence[str], wrappers: Container[int] = ()) -> list[Block]:
+    reader = _Reader(wrappers)
     reader.add_text(parts[0])
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if closing:
@@ -96,7 +153,9 @@ def read_blocks(html: str) -> list[Block]:
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Container[int]) -> None:
+        self.wrappers = wrappers
+        self.n_elements = 0
         self.blocks: list[Block] = []
         self.element = Element("", None, 0, "")
         self.open_tags: Counter[str] = Counter()
@@ -116,6 +175,9 @@ class _Reader:
     def end_block(self) -> None:
         if self.texts:
             if text := " ".join("".join(self.texts).split()):
+                if self._heads_a_box() and _EXTRA_HEADING.fullmatch(text):
+                    self.element.cues |= IN_EXTRA
+                    self.element.parent.cues |= IN_EXTRA
                 self.blocks.append(Block(text, min(self.link_chars / len(text), 1), self.element))
             self.texts, self.link_chars = [], 0
 
@@ -135,8 +197,7 @@ class _Reader:
             self.end_block()
             while self.element.tag == "p" or self.element.tag in _ENDS.get(tag, ()):
                 self._leave()
-        self.element = Element(tag, self.element, _inherited(self.element.cues, tag, cues), classes)
-        self.open_tags[tag] += 1
+        self._enter(tag, cues, classes)
 
     def close(self, tag: str) -> None:
         if tag == "a":
@@ -145,11 +206,28 @@ class _Reader:
             while self._leave() != tag:
                 pass
 
+    def _heads_a_box(self) -> bool:
+        if self.element.tag not in HEADINGS or self.element.tag == "h1":
+            return False
+        box = self.element.parent
+        return box.tag in ("div", "section", "td") and box.start == len(self.blocks)
+
+    def _enter(self, tag: str, cues: int, classes: str) -> None:
+        outer = self.element
+        number = self.n_elements = self.n_elements + 1
+        if number in self.wrappers:
+            cues &= ~BOILERPLATE | IN_HEADER
+        cues = _inherited(outer.cues, tag, cues)
+        article = number if tag == "article" else outer.article
+        self.element = Element(tag, outer, cues, classes, number, article, len(self.blocks))
+        self.open_tags[tag] += 1
+
     def _leave(self) -> str:
         left = self.element
         if not left.cues & HIDDEN:
             self.end_block()
             self.in_link &= left.tag not in ("li", "td", "p", "nav")
+        left.stop = len(self.blocks)
         self.open_tags[left.tag] -= 1
         self.element = left.parent
         return left.tag

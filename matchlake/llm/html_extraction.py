@@ -6,7 +6,7 @@ closer they are in the page's tree. The cheapest cut through both kinds of edges
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from math import log2
 from operator import attrgetter, mul
 from typing import NamedTuple
@@ -17,11 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.html_blocks import (
+    BOILERPLATE,
+    HEADINGS,
     IN_ARTICLE,
-    IN_EXTRA,
-    IN_FORM,
-    IN_FRAME,
-    IN_HEADER,
     IN_MAIN,
     Block,
     Element,
@@ -46,13 +44,13 @@ class Shape(NamedTuple):
 
 
 # Log-odds that fitting starts from, and that serve where there are no pages to fit on.
-PRIOR_WEIGHTS = Shape(-5.0, 0.4, -3.0, 0.5, 0.5, 5.0, 3.5)
+PRIOR_WEIGHTS = Shape(-5.0, 0.4, -4.5, 0.5, 0.5, 5.0, 5.0)
 
-_BOILERPLATE = IN_HEADER | IN_FORM | IN_FRAME | IN_EXTRA
 # Elements that give form to running text, unlike the containers that lay out a page.
 _TEXT_TAGS = frozenset(
     "p h1 h2 h3 h4 h5 h6 hgroup blockquote pre ul ol li dl dt dd figure figcaption".split()
 )
+_TABLE_PARTS = frozenset("caption thead tbody tfoot tr th td".split())
 _SENTENCE_ENDS = tuple(".!?:…\"”»。！？")
 
 # Costs in tenths of a log-odd. Shape alone cannot outweigh what the author's markup declares.
@@ -64,6 +62,8 @@ _NEIGHBOUR_TIE = 2
 _COUSIN_TIE = 6
 _SIBLING_TIE = 15
 
+_kind_of = attrgetter("parent", "tag", "classes")
+
 
 def extract_main_text(pages: DataFrame, weights: Shape = PRIOR_WEIGHTS) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page, without a shuffle.
@@ -132,9 +132,9 @@ def _marked_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             containers = _containers(blocks)
             shapes = _shapes(blocks, containers, _longest_text(blocks, containers))
             marked += [
-                {"shape": list(map(float, shape)), "is_content": not cues & _BOILERPLATE}
+                {"shape": list(map(float, shape)), "is_content": not cues & BOILERPLATE}
                 for block, shape in zip(blocks, shapes)
-                if (cues := block.element.cues) & (IN_ARTICLE | _BOILERPLATE)
+                if (cues := block.element.cues) & (IN_ARTICLE | BOILERPLATE)
             ]
         if marked:
             yield pa.RecordBatch.from_pylist(marked)
@@ -142,20 +142,59 @@ def _marked_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _containers(blocks: Sequence[Block]) -> list[Element]:
     """The nearest element around each block that is not merely a paragraph, list or the like."""
+    containers = _outside([block.element for block in blocks], _TEXT_TAGS)
+    return _under_title(blocks, _around_tables(containers))
+
+
+def _outside(elements: Sequence[Element], tags: Container[str]) -> list[Element]:
+    """Each element, or else its nearest ancestor, whose tag is not one of ``tags``."""
     found: dict[Element, Element] = {}
-    for block in blocks:
-        path = [block.element]
-        while path[-1].tag in _TEXT_TAGS and path[-1] not in found:
+    for element in elements:
+        path = [element]
+        while path[-1].tag in tags and path[-1] not in found:
             path.append(path[-1].parent)
         found |= dict.fromkeys(path, found.get(path[-1], path[-1]))
-    return [found[block.element] for block in blocks]
+    return [found[element] for element in elements]
+
+
+def _around_tables(containers: list[Element]) -> list[Element]:
+    """Count a table of data, which has one block in each cell, as part of the text around it."""
+    sizes = Counter(containers)
+    if not any(container.tag in _TABLE_PARTS for container in sizes):
+        return containers
+    table_of = dict(zip(sizes, _outside(list(sizes), _TABLE_PARTS)))
+    of_data = {table for table in table_of.values() if table.tag == "table"}
+    of_data -= {table for cell, table in table_of.items() if sizes[cell] > 1}
+    lifted = [table_of[one].parent if table_of[one] in of_data else one for one in containers]
+    return _outside(lifted, _TEXT_TAGS)
+
+
+def _under_title(blocks: Sequence[Block], containers: list[Element]) -> list[Element]:
+    """Give a container that has the title but no text its children of the wordiest kind.
+
+    Children without a name must be single paragraphs, or they could be any parts of the page.
+    """
+    titled = [one for block, one in zip(blocks, containers) if block.element.tag == "h1"]
+    if not titled or titled[-1].tag in ("", "html", "body"):
+        return containers
+    lengths = Counter()
+    for block, container in zip(blocks, containers):
+        if container is titled[-1] and block.prose_chars:
+            return containers
+        if container.parent is titled[-1] and not block.element.cues & BOILERPLATE:
+            lengths[_kind_of(container)] += block.prose_chars
+    wordiest = max(lengths, key=lengths.get, default=None)
+    children = Counter(one for one in containers if _kind_of(one) == wordiest)
+    if any(size > 1 and not _is_named(child) for child, size in children.items()):
+        return containers
+    return [titled[-1] if container in children else container for container in containers]
 
 
 def _longest_text(blocks: Sequence[Block], containers: Sequence[Element]) -> Element | None:
     """The container with most running text. Text counts more under content markup or a title."""
     lengths, titled = Counter(), set()
     for (text, link_share, element), container in zip(blocks, containers):
-        if not element.cues & _BOILERPLATE:
+        if not element.cues & BOILERPLATE:
             boost = 8 if element.cues & IN_ARTICLE else 2 if element.cues & IN_MAIN else 1
             lengths[container] += boost * len(text) * (1 - link_share)
             if element.tag == "h1":
@@ -182,21 +221,29 @@ def _shapes(
 def _title(
     blocks: Sequence[Block], containers: Sequence[Element], longest: Element | None
 ) -> Element | None:
-    """The last top-level heading before the longest text begins. Earlier ones name the site."""
-    title = None
-    for block, container in zip(blocks, containers):
-        if block.element.tag == "h1":
-            title = block.element
+    """The last top-level heading before the longest text begins. Earlier ones name the site.
+
+    So does the last, if a menu follows it and the text opens with a heading of its own.
+    """
+    title, above_menu = None, False
+    for (_, link_share, element), container in zip(blocks, containers):
+        if element.tag == "h1":
+            title, above_menu = element, False
         elif container is longest:
-            break
+            return None if above_menu and element.tag == "h2" else title
+        elif title and not title.cues & (IN_ARTICLE | IN_MAIN):
+            above_menu |= link_share > 0.5
     return title
 
 
 def _continues(container: Element, longest: Element) -> bool:
     """Whether a container is the one with the longest text, or another section just like it."""
-    kind = attrgetter("parent", "tag", "classes")
-    is_named = container.tag == "section" or container.classes != ""
-    return container is longest or (is_named and kind(container) == kind(longest))
+    is_alike = _is_named(container) and _kind_of(container) == _kind_of(longest)
+    return container is longest or is_alike
+
+
+def _is_named(container: Element) -> bool:
+    return container.tag == "section" or container.classes != ""
 
 
 def _shape_cost(shape: Shape, weights: Shape) -> int:
@@ -204,10 +251,12 @@ def _shape_cost(shape: Shape, weights: Shape) -> int:
 
 
 def _markup_cost(element: Element, shape: Shape, longest: Element | None) -> int:
-    if element.cues & _BOILERPLATE:
+    if element.cues & BOILERPLATE:
         return -_BOILERPLATE_COST
     if element.cues & IN_ARTICLE:
-        return _ARTICLE_COST
+        # Articles also hold boxes of links, for sharing or further reading.
+        is_boxed = not (shape.in_longest_text or shape.is_title or shape.is_paragraph)
+        return 0 if is_boxed and shape.link_share > 0.5 else _ARTICLE_COST
     is_outside = longest.cues & (IN_ARTICLE | IN_MAIN) & ~element.cues
     return -_OUTSIDE_COST if is_outside and not shape.is_title else 0
 
