@@ -23,7 +23,7 @@ from matchlake.sources.literals import empty_table
 # One folder's values of the partition columns, as text.
 Partition = tuple[str | None, ...]
 
-_LISTED_IDS = 200
+_ID_RANGES = 32
 
 
 class Change(NamedTuple):
@@ -192,12 +192,17 @@ def bucket_of(n_buckets: int, *key: str) -> Column:
 def near_ids_of(rows: DataFrame, id_column: str) -> Column:
     """A condition that holds for the ids in ``rows``, by which a scan can skip sorted files.
 
-    It lists the ids if they are few, and otherwise gives their range.
+    It covers them with a few dozen tight ranges, so that one old id among many new ones does not
+    bring in all files between them. A list would: Parquet looks only at its two ends.
     """
-    ids = [value for (value,) in rows.select(id_column).take(_LISTED_IDS + 1)]
-    if len(ids) <= _LISTED_IDS:
-        return F.col(id_column).isin(ids)
-    return F.col(id_column).between(*rows.agg(F.min(id_column), F.max(id_column)).first())
+    known, ends = rows.where(F.isnotnull(id_column)), (F.min(id_column), F.max(id_column))
+    lowest, highest = known.agg(*ends).first()
+    if lowest is None:
+        return F.lit(False)
+    width = (highest - lowest) // _ID_RANGES + 1
+    ranges = known.groupBy(F.expr(f"{id_column} div {width}")).agg(*ends).collect()
+    within = [f"{id_column} >= {low}L AND {id_column} <= {high}L" for _, low, high in ranges]
+    return F.expr(" OR ".join(within))
 
 
 def match_table(spark: SparkSession, path: str, schema: StructType = MATCHES) -> PartitionedTable:

@@ -10,7 +10,7 @@ from matchlake import filesystem
 from matchlake.schemas import LONG, RAW_FILES, TEXT, record
 from matchlake.scratch import Iterates, materialize, shared_folder, short_lived
 from matchlake.sources.literals import small_table
-from matchlake.sources.partitioned import Change, PartitionedTable
+from matchlake.sources.partitioned import Change, PartitionedTable, near_ids_of
 from matchlake.sources.raw_folder import (
     MalformedSnapshotError,
     read_files,
@@ -225,3 +225,27 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session("yarn", "hdfs:///shared")) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn", None))
+
+
+@pytest.mark.parametrize(
+    ("items", "n_read"),
+    [
+        ([750], 500),
+        ([*range(20), *range(2_980, 3_000)], 1_000),
+        (range(900, 1_200), 1_000),
+        ([7, *range(2_600, 3_000)], 1_000),
+    ],
+)
+def test_a_search_for_ids_reads_only_the_files_near_them(spark, stock_of, tmp_path, items, n_read):
+    table = PartitionedTable(spark, str(tmp_path / "stock"), STOCK, ["shelf"], ["item"])
+    table.replace_all(stock_of(*[(item, 1, f"shelf {item // 500}") for item in range(3_000)]))
+    found = table.read().where(near_ids_of(stock_of(*[(item,) for item in items]), "item"))
+    assert sorted(row.item for row in found.collect()) == list(items)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == n_read
+
+
+@pytest.mark.parametrize("items", [[], [-(2**63), -1, 0, 2**63 - 1]])
+def test_a_search_for_ids_copes_with_null_and_extreme_ones(stock_of, items):
+    stock = stock_of((None,), *[(item,) for item in items])
+    assert sorted(row.item for row in stock.where(near_ids_of(stock, "item")).collect()) == items
