@@ -68,6 +68,7 @@ def test_the_model_beats_word_counts_on_held_out_documents(spark, sample_dir, sa
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     random = Random(14)
     story, passage, item = prose(random, 200), prose(random, 120), prose(random, 30)
+    short_words = " ".join(random.choices(["to", "be", "or", "not"], k=51))
     texts = {
         100: story,
         101: edited(random, story, 1),
@@ -76,6 +77,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         104: passage,
         105: f"{prose(random, 50)} {item}",
         106: prose(random, 80),
+        107: f"{prose(random, 150)}\t{short_words}",
+        108: short_words,
     }
     rows = [*texts.items(), *odd_rows()]
     documents = [{"doc_id": doc_id, "text": text, "lang": "xx"} for doc_id, text in rows]
@@ -83,8 +86,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     pq.write_table(pa.table({"item_id": [1], "text": [item]}), tmp_path / "benchmark.parquet")
 
     survivors = [(100, story), (103, texts[103].removesuffix(passage)), (106, texts[106])]
+    survivors.append((107, texts[107].removesuffix(short_words)))
     expected = queries.sequence_layout(spark.createDataFrame(survivors, "doc_id long, text string"))
-    found = corpus_pipeline.run(spark, str(tmp_path)).where("doc_id BETWEEN 100 AND 106")
+    found = corpus_pipeline.run(spark, str(tmp_path)).where("doc_id BETWEEN 100 AND 108")
     assert bag(found, *found.columns[:5]) == bag(expected, *found.columns[:5])
 
 
