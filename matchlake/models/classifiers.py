@@ -7,7 +7,6 @@ from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
     RandomForestClassificationModel,
-    RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from matchlake import filesystem
 from matchlake.features.form import FEATURES
 from matchlake.functions.matches import RESULTS
+from matchlake.models.forest import Forest, grow_forest
 from matchlake.schemas import TEXT, record
 from matchlake.sources.literals import small_table
 from matchlake.sources.tables import store_report
@@ -28,29 +28,15 @@ PROBABILITIES = ("p_home", "p_draw", "p_away")
 
 FOREST_DEPTH = 8
 
-_MODEL_CLASSES = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestClassificationModel}
+_MLLIB_CLASSES = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestClassificationModel}
 _CURRENT_MODEL = "current_model"
 _DESCRIPTION = record(algorithm=TEXT)
 
 # A fit has this many tasks, and one more for each so many examples.
 _BASE_TASKS = 4
 _EXAMPLES_PER_TASK = 250_000
-
-
-class _ForestModel(RandomForestClassificationModel):
-    """A forest that wraps its trees in Python objects only on request.
-
-    PySpark otherwise does so after every fit, which takes longer than fitting a small league.
-    """
-
-    @property
-    def trees(self):
-        return super().trees
-
-
-class _Forest(RandomForestClassifier):
-    def _create_model(self, java_model) -> _ForestModel:
-        return _ForestModel(java_model)
+# Each task of a forest sends counts for every node, so fewer and larger tasks shuffle less.
+_EXAMPLES_PER_FOREST_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -58,7 +44,7 @@ class OutcomeModel:
     """A fitted classifier over ``FEATURES``."""
 
     algorithm: str
-    fitted: LogisticRegressionModel | RandomForestClassificationModel
+    fitted: Forest | LogisticRegressionModel | RandomForestClassificationModel
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``PROBABILITIES`` and ``predicted``, the likeliest result or the first of equals.
@@ -66,16 +52,16 @@ class OutcomeModel:
         All four are null where a feature is missing.
         """
         complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FEATURES))
-        chances = F.when(complete, vector_to_array(F.col("probability")))
+        if isinstance(self.fitted, Forest):
+            scored, chances = rows, self.fitted.chances(_feature_array())
+        else:
+            scored = self.fitted.transform(rows.withColumn("features", feature_vector()))
+            chances = vector_to_array(F.col("probability"))
         likeliest = [f"WHEN chances[{place}] THEN '{name}'" for place, name in enumerate(RESULTS)]
-        return (
-            self.fitted.transform(rows.withColumn("features", feature_vector()))
-            .withColumn("chances", chances)
-            .selectExpr(
-                *rows.columns,
-                *[f"chances[{place}] AS {name}" for place, name in enumerate(PROBABILITIES)],
-                f"CASE array_max(chances) {' '.join(likeliest)} END AS predicted",
-            )
+        return scored.withColumn("chances", F.when(complete, chances)).selectExpr(
+            *rows.columns,
+            *[f"chances[{place}] AS {name}" for place, name in enumerate(PROBABILITIES)],
+            f"CASE array_max(chances) {' '.join(likeliest)} END AS predicted",
         )
 
     def save(self, folder: str) -> str:
@@ -93,10 +79,10 @@ class OutcomeModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "OutcomeModel":
-        """The model that was last saved in ``folder``."""
-        for algorithm, kind in _MODEL_CLASSES.items():
-            if filesystem.exists(spark, _model_path(folder, algorithm)):
-                return cls(algorithm, kind.load(_model_path(folder, algorithm)))
+        """The model that was last saved in ``folder``. Forests in MLlib's format load too."""
+        for algorithm, kind in _MLLIB_CLASSES.items():
+            if names := filesystem.names_in(spark, path := _model_path(folder, algorithm)):
+                return cls(algorithm, (kind if "metadata" in names else Forest).load(path))
         raise FileNotFoundError(f"No model has been saved in {folder}")
 
 
@@ -106,7 +92,11 @@ def _model_path(folder: str, algorithm: str) -> str:
 
 def feature_vector(names: tuple[str, ...] = FEATURES) -> Column:
     """The named features as an MLlib vector, with 0 standing in for a missing one."""
-    return array_to_vector(F.expr(f"array({', '.join(f'coalesce({n}, 0D)' for n in names)})"))
+    return array_to_vector(_feature_array(names))
+
+
+def _feature_array(names: tuple[str, ...] = FEATURES) -> Column:
+    return F.expr(f"array({', '.join(f'coalesce({n}, 0D)' for n in names)})")
 
 
 def fit_logistic(examples: DataFrame, count: int) -> OutcomeModel:
@@ -123,24 +113,17 @@ def fit_logistic(examples: DataFrame, count: int) -> OutcomeModel:
 
 def fit_forest(examples: DataFrame, count: int, depth: int = FOREST_DEPTH) -> OutcomeModel:
     """Fit a random forest of 100 trees, at most ``depth`` deep, on ``count`` examples."""
-    estimator = _Forest(
-        numTrees=100,
-        maxDepth=depth,
-        impurity="gini",
-        featureSubsetStrategy="sqrt",
-        seed=42,
-        cacheNodeIds=True,
-        checkpointInterval=-1,
-    )
-    return OutcomeModel(FOREST, estimator.fit(_training_rows(examples, count)))
+    rows = examples.select("row_no", _feature_array().alias("features"), "label")
+    n_tasks = _BASE_TASKS + count // _EXAMPLES_PER_FOREST_TASK
+    forest = grow_forest(rows, count, n_trees=100, depth=depth, seed=42, n_tasks=n_tasks)
+    return OutcomeModel(FOREST, forest)
 
 
 def _training_rows(examples: DataFrame, count: int) -> DataFrame:
     """Vectors and labels in a layout that depends on ``row_no`` and ``count`` alone.
 
-    Bootstrap draws follow the layout, so this makes a seeded fit the same on any cluster and under
-    any settings, also when a task is run again. Declaring the three labels keeps a result that
-    never occurs in the model.
+    This makes a fit the same on any cluster and under any settings, also when a task is run again.
+    Declaring the three labels keeps a result that never occurs in the model.
     """
     labels = {"ml_attr": {"type": "nominal", "vals": list(RESULTS)}}
     laid_out = examples.repartition(_BASE_TASKS + count // _EXAMPLES_PER_TASK, "row_no")

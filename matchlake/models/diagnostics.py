@@ -102,7 +102,7 @@ def tune_forest(split: TimeSplit, depths: tuple[int, ...] = (4, 8, 12)) -> DataF
 
 def feature_importance(split: TimeSplit) -> DataFrame:
     """Each feature's share of the forest's reduction in Gini impurity, ranked."""
-    shares = fit_forest(split.train, split.n_train).fitted.featureImportances.toArray().tolist()
+    shares = fit_forest(split.train, split.n_train).fitted.importances()
     ranking = sorted(range(len(FEATURES)), key=lambda number: -shares[number])
     rows = [
         {"feature": FEATURES[no], "feature_no": no, "importance": shares[no], "rank": rank}
