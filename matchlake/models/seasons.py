@@ -1,6 +1,6 @@
 """How the newest season will end: expected final tables, and each team's chance of the title."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -25,10 +25,14 @@ from matchlake.operators.reshape import per_side
 from matchlake.operators.selection import finished
 from matchlake.reports.standings import unranked_standings
 from matchlake.scratch import materialize
+from matchlake.session import shuffle_partitions
 
 # This many endings put the standard error of a chance at 0.005 or less.
 N_ENDINGS = 10_000
 
+# A task holds the endings of about this many teams at most.
+_TEAMS_PER_BLOCK = 200
+
 _DIVISION = ["league_code", "competition"]
 _TEAM = [*_DIVISION, "team"]
 
@@ -79,49 +83,90 @@ def projected_standings(outlook: Outlook) -> DataFrame:
     return rank_within(projection, _DIVISION, order, "projected_rank")
 
 
-def title_odds(outlook: Outlook, n_endings: int = N_ENDINGS) -> DataFrame:
+def title_odds(
+    outlook: Outlook, n_endings: int = N_ENDINGS, teams_per_block: int = _TEAMS_PER_BLOCK
+) -> DataFrame:
     """Each team's expected share of its competition's title, over randomly drawn endings.
 
-    Teams level on points at the top share the title. A match's draws are seeded by the match, so
-    its two teams agree on every ending although they are worked out apart, and a task holds one
-    team's endings at a time. Teams that can no longer catch the leader are not drawn at all.
+    Teams level on points at the top share the title. Those that can no longer catch the leader are
+    not drawn at all. Endings are judged in the task that draws them, so only matches are shuffled.
+
+    A division too large for one block of teams is split into several, which first agree on the top
+    of the table in each ending. A match's draws are seeded by the match, so they come out the same
+    wherever and however often they are made.
     """
 
-    def final_points(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        earned = np.zeros(n_endings, np.int32)
+    def top_of_block(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        finals = {}
         for part in parts:
-            for match in part.dropna(subset="side").itertuples():
-                luck = np.random.default_rng(list(match.seed)).random(n_endings)
-                luck = luck if match.side == "home" else 1 - luck
-                outcomes = [luck < match.p_win, luck < match.p_win + match.p_draw]
-                earned += np.select(outcomes, [POINTS_FOR_WIN, POINTS_FOR_DRAW])
-        yield part[_TEAM].head(1).assign(finals=[earned + int(part["points"].iloc[0])])
+            _play(part, finals, n_endings)
+        best, level = _top((points, 1) for points in finals.values())
+        yield part[division].head(1).assign(best=[best], level=[level])
 
     def top_of_table(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best, level = np.zeros((2, n_endings), np.int32)
+        best = level = 0
         for part in parts:
-            for finals in part["finals"]:
-                level = np.where(finals > best, 1, level + (finals == best))
-                best = np.maximum(best, finals)
-        yield part[_DIVISION].head(1).assign(best=[best], level=[level])
+            best, level = _top([(best, level), *zip(part["best"], part["level"])])
+        yield part[division].head(1).assign(best=[best], level=[level])
+
+    def shares(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        finals, agreed = {}, []
+        for part in parts:
+            _play(part, finals, n_endings)
+            agreed += [top for top in zip(part["best"], part["level"]) if top[0] is not None]
+        if finals:
+            best, level = _top(agreed or [(points, 1) for points in finals.values()])
+            odds = [((points == best) / level).mean() for points in finals.values()]
+            names = {name: part[name].iloc[0] for name in _DIVISION}
+            yield pd.DataFrame({**names, "team": list(finals), "p_title": odds})
 
     table = materialize(outlook.table.drop("gain"))
-    leads = table.groupBy(*_DIVISION).agg(F.max("points").alias("lead"))
-    can_catch_up = f"points + {POINTS_FOR_WIN} * remaining >= lead"
-    contenders = table.join(leads, _DIVISION).where(can_catch_up)
+    leads = table.groupBy(*_DIVISION).agg(
+        F.max("points").alias("lead"), F.ceil(F.count("*") / teams_per_block).alias("n_blocks")
+    )
     seed = F.unhex(F.md5(F.to_json(F.struct(*_DIVISION, "match_id", *PAIRING)))).alias("seed")
-    games = outlook.remaining.select(*_TEAM, "side", "p_win", "p_draw", seed)
-    division = "league_code string, competition string"
-    endings = materialize(
-        contenders.join(games, _TEAM, "left")
-        .groupBy(*_TEAM)
-        .applyInPandas(final_points, f"{division}, team string, finals array<int>")
+    games = materialize(
+        table.join(leads, _DIVISION)
+        .where(f"points + {POINTS_FOR_WIN} * remaining >= lead")
+        .selectExpr(*_TEAM, "points", "n_blocks", "pmod(xxhash64(team), n_blocks) AS block")
+        .join(outlook.remaining.select(*_TEAM, "side", "p_win", "p_draw", seed), _TEAM, "left")
     )
-    tops = endings.groupBy(*_DIVISION).applyInPandas(
-        top_of_table, f"{division}, best array<int>, level array<int>"
+    division, named = [*_DIVISION, "n_blocks"], "league_code string, competition string"
+    top = f"{named}, n_blocks long, best array<long>, level array<long>"
+    tops = (
+        games.where("n_blocks > 1")
+        .groupBy(*_DIVISION, "block")
+        .applyInPandas(top_of_block, top)
+        .groupBy(*_DIVISION)
+        .applyInPandas(top_of_table, top)
+        .selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block")
     )
-    shares = "transform(finals, (points, at) -> if(points = best[at], 1D / level[at], 0D))"
-    odds = endings.join(tops, _DIVISION).selectExpr(
-        *_TEAM, f"aggregate({shares}, 0D, (total, share) -> total + share) / {n_endings} AS p_title"
+    odds = (
+        games.unionByName(tops, allowMissingColumns=True)
+        .repartition(shuffle_partitions(table.sparkSession), *_DIVISION, "block")
+        .groupBy(*_DIVISION, "block")
+        .applyInPandas(shares, f"{named}, team string, p_title double")
     )
-    return table.join(odds, _TEAM, "left").fillna({"p_title": 0.0})
+    return table.join(materialize(odds), _TEAM, "left").fillna({"p_title": 0.0})
+
+
+def _play(games: pd.DataFrame, finals: dict[str, np.ndarray], n_endings: int) -> None:
+    """Add what each game earns its team in every ending to that team's ``finals``."""
+    columns = (games[name] for name in ("team", "points", "side", "p_win", "p_draw", "seed"))
+    for team, points, side, p_win, p_draw, seed in zip(*columns):
+        if pd.notna(team) and team not in finals:
+            finals[team] = np.full(n_endings, int(points))
+        if pd.notna(side):
+            luck = np.random.default_rng(list(seed)).random(n_endings)
+            luck = luck if side == "home" else 1 - luck
+            won, drawn = luck < p_win, (luck >= p_win) & (luck < p_win + p_draw)
+            finals[team] += won * np.int8(POINTS_FOR_WIN) + drawn * np.int8(POINTS_FOR_DRAW)
+
+
+def _top(groups: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """Per ending, the most points and how many teams have them, from the same for some groups."""
+    best = level = 0
+    for points, n_teams in groups:
+        level = level * (best >= points) + n_teams * (points >= best)
+        best = np.maximum(best, points)
+    return best, level

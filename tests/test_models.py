@@ -233,6 +233,25 @@ def test_title_odds_of_a_race_that_can_be_worked_out_by_hand(spark):
     assert (odds["C"], odds["D"], odds["E"]) == (0, 0.5, 0.5)
 
 
+def test_title_odds_store_no_endings_and_do_not_depend_on_the_blocks(spark, monkeypatch, tmp_path):
+    division = "'PL' AS league_code", "'Top' AS competition"
+    table = spark.range(12).selectExpr(
+        *division, "string(id) AS team", "id % 3 AS points", "if(id < 11, 4L, 0L) AS remaining"
+    )
+    remaining = spark.range(22).selectExpr(
+        *(*division, "id AS match_id", "0.5D AS p_home", "0.2D AS p_draw", "0.3D AS p_away"),
+        *("string(id % 11) AS home_team", "string((id + 1) % 11) AS away_team"),
+    )
+    outlook = seasons.Outlook(
+        table, per_side(remaining, team=("home_team", "away_team"), p_win=("p_home", "p_away"))
+    )
+    monkeypatch.setattr("matchlake.scratch.shared_folder", lambda _: str(tmp_path))
+    odds = seasons.title_odds(outlook, n_endings=100_000)
+    assert sum(values(odds, "p_title")) == pytest.approx(1)
+    assert sum(path.stat().st_size for path in tmp_path.rglob("part-*")) < 100_000
+    assert_same_rows(seasons.title_odds(outlook, 100_000, teams_per_block=3), odds, tolerance=0)
+
+
 def test_each_competition_has_one_title_to_share(spark, awkward_dir):
     odds = queries.title_odds(spark, awkward_dir)
     totals = odds.groupBy("league_code", "competition").sum("p_title")
