@@ -35,6 +35,17 @@ class Change(NamedTuple):
     """The key and partition columns of the rows to take out. They need not exist."""
 
 
+class Rewrite(NamedTuple):
+    """An update whose maker has merged old and new rows, so the table need not join them again."""
+
+    rows: Callable[[Column], DataFrame]
+    """Gives the new content of at least those partitions that satisfy a condition."""
+    added: DataFrame
+    """The partition columns of the rows that come."""
+    removed: DataFrame
+    """The partition columns of the rows that go."""
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet table whose partition columns take few values, such as leagues and days."""
@@ -83,7 +94,9 @@ class PartitionedTable:
         """A condition that prunes a scan to the partitions in which ``rows`` fall."""
         return self._is_in(self._partitions(rows))
 
-    def update(self, change: Callable[[DataFrame], Change], change_id: str | None = None) -> None:
+    def update(
+        self, change: Callable[[DataFrame], Change | Rewrite], change_id: str | None = None
+    ) -> None:
         """Apply ``change(stored rows)``, rewriting only the partitions it touches.
 
         The new content of those partitions is staged in full before any is replaced, and the next
@@ -94,19 +107,24 @@ class PartitionedTable:
         if change_id is not None and self._was_applied(change_id):
             return
         stored = self.read()
-        key, added, removed = change(stored)
-        content = added.select(*self.schema.names)
-        if change_id is None and not self.exists():
+        wanted, exists = change(stored), self.exists()
+        gains = self._gains(wanted.added, wanted.removed) if exists else {}
+        touched = self._is_in(gains) if exists else F.lit(True)
+        if isinstance(wanted, Rewrite):
+            content = wanted.rows(touched).where(touched).select(*self.schema.names)
+        else:
+            key, added, removed = wanted
+            kept = stored.where(touched).join(removed.select(*key), list(key), "left_anti")
+            content = added.select(*self.schema.names).unionByName(kept)
+        if change_id is None and not exists:
             self._overwrite(content)
             return
 
-        gains = self._gains(added, removed) if self.exists() else {}
-        kept = stored.where(self._is_in(gains)).join(removed.select(*key), list(key), "left_anti")
         attempt = uuid.uuid4().hex
         name = f"{change_id or attempt}.{attempt}"
-        content.unionByName(kept).write.parquet(self._staged(name, "rows"))
+        content.write.parquet(self._staged(name, "rows"))
         if not all(gains.values()):
-            shrinking = removed.select(*self.partition_by).distinct()
+            shrinking = wanted.removed.select(*self.partition_by).distinct()
             shrinking.write.parquet(self._staged(name, "shrinking"))
         filesystem.touch(self.spark, self._staged(name, "complete"))
         self._apply_staged(name)

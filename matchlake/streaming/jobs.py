@@ -79,13 +79,10 @@ def replay(
     cuts = archive.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
     delivery = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
     with short_lived():
-        copy = temporary_folder(spark, "deliveries")
-        waiting, inbox = filesystem.join(copy, "waiting"), filesystem.join(copy, "inbox")
-        archive.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
-        filesystem.make_folder(spark, inbox)
+        inbox = temporary_folder(spark, "deliveries")
         job = make_job(read_arrivals(spark, inbox, archive.schema), new_folder(spark, "replay"))
-        for name in filesystem.names_in(spark, waiting):
-            if name.startswith("delivery="):
-                filesystem.move(spark, filesystem.join(waiting, name), filesystem.join(inbox, name))
-                job.catch_up()
+        for (number,) in sorted(archive.select(delivery).distinct().collect()):
+            # One write per part, since a partitioned write would sort and spill the whole archive.
+            archive.where(delivery == number).write.parquet(filesystem.join(inbox, str(number)))
+            job.catch_up()
     return job.read()

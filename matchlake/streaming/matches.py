@@ -10,7 +10,7 @@ from matchlake import filesystem
 from matchlake.curation.normalize import normalize
 from matchlake.curation.validate import valid_matches
 from matchlake.curation.versions import VERSION
-from matchlake.functions.matches import COMPETITION_SEASON
+from matchlake.functions.matches import COMPETITION_SEASON, is_finished
 from matchlake.operators.selection import with_known
 from matchlake.operators.top import latest_rows
 from matchlake.reports.standings import TALLIES, table_from, tally
@@ -19,6 +19,7 @@ from matchlake.scratch import materialize
 from matchlake.sources.partitioned import (
     Change,
     PartitionedTable,
+    Rewrite,
     bucket_of,
     match_table,
     near_ids_of,
@@ -28,6 +29,13 @@ from matchlake.streaming.jobs import N_BUCKETS, StreamJob
 # Stored matches remember their version, so that a late older one can be recognised.
 _VERSIONED = record(MATCHES, run_date=DATE, snapshot_id=LONG, entry_no=INT)
 
+# What the standings take from a finished match, and all that is needed to take it back.
+_COUNTED = (
+    *COMPETITION_SEASON,
+    *("home_team", "away_team", "home_goals", "away_goals", "result", "status"),
+)
+_LEDGER = record(**{name: _VERSIONED[name].dataType for name in ("match_id", *VERSION, *_COUNTED)})
+
 _COUNTERS = (*TALLIES, "appearances")
 _TEAM_TALLIES = record(
     league_code=TEXT, competition=TEXT, season=LONG, team=TEXT, **dict.fromkeys(_COUNTERS, LONG)
@@ -65,25 +73,35 @@ def live_standings(snapshots: DataFrame, folder: str, n_buckets: int = N_BUCKETS
     spark = snapshots.sparkSession
     ledger, table = (
         PartitionedTable(spark, filesystem.join(folder, name), record(rows, bucket=INT), ["bucket"])
-        for name, rows in (("ledger", _VERSIONED), ("standings", _TEAM_TALLIES))
+        for name, rows in (("ledger", _LEDGER), ("standings", _TEAM_TALLIES))
     )
 
+    def in_ledger(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", bucket_of(n_buckets, "match_id"))
+
     def apply(batch: DataFrame, name: str) -> None:
         @cache
-        def newer() -> DataFrame:
-            arrived = _arrived(batch.withColumn("bucket", bucket_of(n_buckets, "match_id")), spark)
-            rivals = ledger.read().where(ledger.in_partitions_of(arrived))
-            return _newer_versions(arrived, rivals, [*MATCH_COLUMNS[1:], "bucket"])
+        def versions() -> DataFrame:
+            counted = [F.when(is_finished(), F.col(column)).alias(column) for column in _COUNTED]
+            arrived = materialize(batch.select("match_id", *VERSION, *counted), spark=spark)
+            rivals = ledger.read().where(ledger.in_partitions_of(in_ledger(arrived)))
+            return materialize(_versions(arrived, rivals, _COUNTED))
 
         def corrected(stored: DataFrame) -> Change:
             bucket = bucket_of(n_buckets, *COMPETITION_SEASON)
-            corrections = materialize(_corrections(newer()).withColumn("bucket", bucket))
+            corrections = materialize(_corrections(versions()).withColumn("bucket", bucket))
             involved = stored.where(table.in_partitions_of(corrections))
             return _corrected_tallies(involved, corrections)
 
+        def entered(_: DataFrame) -> Rewrite:
+            current = versions().selectExpr("match_id", "coalesce(new, old) AS current")
+            rows = in_ledger(current.select("match_id", "current.*"))
+            added = in_ledger(_newer(versions()))
+            return Rewrite(lambda _: rows, added, removed=added.limit(0))
+
         # The standings go first: until they have taken the batch, the ledger must not move on.
         table.update(corrected, name)
-        ledger.update(lambda _: _as_change(newer()), name)
+        ledger.update(entered, name)
 
     valid = valid_matches(normalize(snapshots, VERSION))
     return StreamJob(valid, folder, apply, lambda: table_from(table.read(), COMPETITION_SEASON))
@@ -104,19 +122,40 @@ def _newer_versions(arrived: DataFrame, stored: DataFrame, remember: Sequence[st
     return materialize(arrived.join(known, "match_id", "left").where(is_newer).drop("old_version"))
 
 
-def _superseded(newer: DataFrame) -> DataFrame:
-    return newer.where("old IS NOT NULL").select("old.*")
-
-
 def _as_change(newer: DataFrame) -> Change:
-    return Change(["match_id"], added=newer, removed=_superseded(newer))
+    return Change(["match_id"], added=newer, removed=newer.where("old IS NOT NULL").select("old.*"))
 
 
-def _corrections(newer: DataFrame) -> DataFrame:
-    """Per team, the tallies to add, with ``sign`` 1, and those to take back, with -1."""
-    signed = newer.select(*MATCH_COLUMNS, F.lit(1).alias("sign")).union(
-        _superseded(newer).select(*MATCH_COLUMNS, F.lit(-1))
+def _versions(arrived: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per match, its stored version as ``old``, and as ``new`` the latest arrival if that is newer.
+
+    Both hold ``VERSION`` and ``columns``. Arrivals are reduced before the only shuffle.
+    """
+    state = F.struct(*VERSION, *columns)
+    both = stored.select("match_id", state.alias("old")).unionByName(
+        arrived.select("match_id", state.alias("new")), allowMissingColumns=True
     )
+    latest = both.groupBy("match_id").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    old, new = (F.struct(*[f"{which}.{name}" for name in VERSION]) for which in ("old", "new"))
+    return latest.withColumn("new", F.when(F.isnull("old") | (new > old), F.col("new")))
+
+
+def _newer(versions: DataFrame) -> DataFrame:
+    return versions.where("new IS NOT NULL").select("match_id", "new.*")
+
+
+def _superseded(versions: DataFrame) -> DataFrame:
+    return versions.where("new IS NOT NULL AND old IS NOT NULL").select("match_id", "old.*")
+
+
+def _corrections(versions: DataFrame) -> DataFrame:
+    """Per team, the tallies to add, with ``sign`` 1, and those to take back, with -1.
+
+    A match that is merely seen again gives none.
+    """
+    changed = versions.where(" OR ".join(f"NOT new.{name} <=> old.{name}" for name in _COUNTED))
+    added = _newer(changed).withColumn("sign", F.lit(1))
+    signed = added.union(_superseded(changed).withColumn("sign", F.lit(-1)))
     return with_known(tally(signed, [*COMPETITION_SEASON, "sign"]), [*COMPETITION_SEASON, "team"])
 
 

@@ -133,3 +133,14 @@ def test_each_request_is_answered_once(feed, matches_of, stop_at):
         deliver(unknown, first)
     answers = deliver(first, unknown, third)
     assert values(answers, "request_id", "scored") == [(1, True), (2, False), (3, True)]
+
+
+def test_the_ledger_keeps_only_what_the_standings_need(spark, feed, tmp_path):
+    deliver = feed(matches.live_standings, RAW_MATCHES)
+    deliver(sighting(1, 1, venue="Old Ground"), sighting(1, 2, status="TIMED"))
+    files = data_files(tmp_path / "job/standings")
+    deliver(sighting(3, 1, venue="New Ground"))
+    assert data_files(tmp_path / "job/standings") == files
+    ledger = spark.read.parquet(str(tmp_path / "job/ledger"))
+    assert not {"match_date", "referee", "venue"} & set(ledger.columns)
+    assert values(ledger, "match_id", "snapshot_id", "home_team") == [(1, 3, "A"), (2, 1, None)]
