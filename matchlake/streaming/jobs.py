@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from matchlake import filesystem
 from matchlake.scratch import new_folder, short_lived, temporary_folder
-from matchlake.session import using_shuffle_partitions
+from matchlake.session import using_settings, using_shuffle_partitions
 
 # Over how many folders a keyed table is spread. A batch reads and rewrites only those of its keys.
 # Give a large table enough of them to keep each at a few files.
@@ -79,10 +79,16 @@ def replay(
     cuts = archive.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
     delivery = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
     with short_lived():
-        inbox = temporary_folder(spark, "deliveries")
+        copy = temporary_folder(spark, "deliveries")
+        waiting, inbox = filesystem.join(copy, "waiting"), filesystem.join(copy, "inbox")
+        # With a file open for every part, tasks need not sort, and spill, the whole archive.
+        open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(n_deliveries + 1)}
+        with using_settings(spark, open_files):
+            archive.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+        filesystem.make_folder(spark, inbox)
         job = make_job(read_arrivals(spark, inbox, archive.schema), new_folder(spark, "replay"))
-        for (number,) in sorted(archive.select(delivery).distinct().collect()):
-            # One write per part, since a partitioned write would sort and spill the whole archive.
-            archive.where(delivery == number).write.parquet(filesystem.join(inbox, str(number)))
-            job.catch_up()
+        for name in filesystem.names_in(spark, waiting):
+            if name.startswith("delivery="):
+                filesystem.move(spark, filesystem.join(waiting, name), filesystem.join(inbox, name))
+                job.catch_up()
     return job.read()

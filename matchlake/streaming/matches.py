@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake import filesystem
@@ -52,12 +52,7 @@ def incremental_ingest(snapshots: DataFrame, folder: str) -> StreamJob:
     matches = match_table(spark, filesystem.join(folder, "matches"), _VERSIONED)
 
     def apply(batch: DataFrame, name: str) -> None:
-        def change(stored: DataFrame) -> Change:
-            arrived = _arrived(batch, spark)
-            rivals = stored.where(near_ids_of(arrived, "match_id"))
-            return _as_change(_newer_versions(arrived, rivals, matches.partition_by))
-
-        matches.update(change, name)
+        matches.update(lambda stored: _merged(matches, stored, batch), name)
 
     valid = valid_matches(normalize(snapshots, VERSION))
     return StreamJob(valid, folder, apply, lambda: matches.read().select(*MATCH_COLUMNS))
@@ -107,23 +102,23 @@ def live_standings(snapshots: DataFrame, folder: str, n_buckets: int = N_BUCKETS
     return StreamJob(valid, folder, apply, lambda: table_from(table.read(), COMPETITION_SEASON))
 
 
-def _arrived(batch: DataFrame, spark: SparkSession) -> DataFrame:
-    return materialize(latest_rows(batch, ["match_id"], VERSION), spark=spark)
-
-
-def _newer_versions(arrived: DataFrame, stored: DataFrame, remember: Sequence[str]) -> DataFrame:
-    """The arrived matches that are new or newer than stored, with what they replace as ``old``."""
-    known = stored.join(arrived, "match_id", "left_semi").select(
-        "match_id",
-        F.struct(*VERSION).alias("old_version"),
-        F.struct("match_id", *remember).alias("old"),
-    )
-    is_newer = F.isnull("old") | (F.struct(*VERSION) > F.col("old_version"))
-    return materialize(arrived.join(known, "match_id", "left").where(is_newer).drop("old_version"))
-
+def _merged(table: PartitionedTable, stored: DataFrame, batch: DataFrame) -> Rewrite:
+    """The partitions that a batch changes, with the newest version of each of their matches.
 
-def _as_change(newer: DataFrame) -> Change:
-    return Change(["match_id"], added=newer, removed=newer.where("old IS NOT NULL").select("old.*"))
+    Ids and versions alone tell which those are. Whole rows then meet in a single shuffle.
+    """
+    outline = ["match_id", *VERSION, *table.partition_by]
+    arrived = materialize(batch, spark=table.spark)
+    rivals = stored.where(near_ids_of(arrived, "match_id")).select(*outline)
+    versions = materialize(_versions(arrived, rivals, table.partition_by).where("new IS NOT NULL"))
+
+    def rows(touched: Column) -> DataFrame:
+        # A version in a partition that stays as it is must still keep out late, older ones.
+        known = stored.where(touched).unionByName(rivals.where(~touched), allowMissingColumns=True)
+        both = arrived.unionByName(known.withColumn("known", F.lit(True)), allowMissingColumns=True)
+        return latest_rows(both, ["match_id"], [*VERSION, "known", *table.partition_by])
+
+    return Rewrite(rows, _newer(versions), _superseded(versions))
 
 
 def _versions(arrived: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from matchlake.operators.sizing import MAX_GROUP_ROWS
 from matchlake.schemas import API_RESPONSES, MATCHES, RAW_MATCHES
@@ -89,3 +90,17 @@ def stop_at(monkeypatch):
         monkeypatch.setattr(owner, method, interrupted)
 
     return install
+
+
+@pytest.fixture
+def staged_plans(monkeypatch) -> list[str]:
+    """The physical plans that compute the new content of tables during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str) -> None:
+        if "_staged" in path and path.endswith("rows"):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans

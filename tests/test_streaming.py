@@ -144,3 +144,13 @@ def test_the_ledger_keeps_only_what_the_standings_need(spark, feed, tmp_path):
     ledger = spark.read.parquet(str(tmp_path / "job/ledger"))
     assert not {"match_date", "referee", "venue"} & set(ledger.columns)
     assert values(ledger, "match_id", "snapshot_id", "home_team") == [(1, 3, "A"), (2, 1, None)]
+
+
+def test_ingestion_merges_whole_rows_in_one_shuffle(feed, staged_plans):
+    deliver = feed(matches.incremental_ingest, RAW_MATCHES)
+    deliver(sighting(2, 1, league_code="SA"), sighting(2, 2), sighting(2, 3))
+    older_and_elsewhere = sighting(1, 1, ("9", "9"))
+    table = deliver(older_and_elsewhere, sighting(3, 2, ("2", "0")))
+    found = values(table, "match_id", "league_code", "home_goals")
+    assert found == [(1, "SA", 1), (2, "PL", 2), (3, "PL", 1)]
+    assert staged_plans[-1].count("Exchange") == 1 and "Join" not in staged_plans[-1]
