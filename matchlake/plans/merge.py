@@ -1,14 +1,16 @@
 """Bringing new snapshots into an existing match table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake import filesystem
+from matchlake.curation.normalize import normalize
+from matchlake.curation.validate import valid_matches
 from matchlake.curation.versions import current_matches
 from matchlake.plans.results import JobResult, summarize
 from matchlake.schemas import MATCH_COLUMNS
 from matchlake.scratch import materialize
-from matchlake.sources.partitioned import Change, PartitionedTable, match_table
+from matchlake.sources.partitioned import PartitionedTable, Rewrite, match_table
 
 
 def open_or_copy(matches: DataFrame, path: str) -> PartitionedTable:
@@ -32,40 +34,57 @@ def upsert_matches(table: PartitionedTable, raw: DataFrame) -> JobResult:
     something changes are rewritten. The result is the merged table with each row's
     ``merge_action``: 'inserted', 'updated', 'unchanged', or 'kept' if its id did not come in.
     """
-    incoming = materialize(current_matches(raw).select(*MATCH_COLUMNS))
     table.recover()
-    stored = table.read()
-
-    # The ids alone locate the replaced rows, so only their partitions are read in full.
-    affected = table.in_partitions_of(stored.join(incoming, "match_id", "left_semi"))
-    as_one = F.struct(*MATCH_COLUMNS)
-    replaced = materialize(
-        stored.where(affected)
-        .join(incoming.select("match_id", as_one.alias("new")), "match_id")
-        .groupBy("match_id", *table.partition_by)
-        .agg(F.count("*").alias("n_rows"), F.every(F.col("new").eqNullSafe(as_one)).alias("same"))
-    )
-    action = "CASE every(same) WHEN true THEN 'unchanged' WHEN false THEN 'updated' END"
-    actions = materialize(
-        replaced.unionByName(incoming.select("match_id"), allowMissingColumns=True)
-        .groupBy("match_id")
-        .agg(
-            F.expr(f"coalesce({action}, 'inserted') AS merge_action"),
-            F.expr("every(same) AND sum(n_rows) = 1 AS already_stored"),
-        )
-    )
+    stored, place = table.read(), table.partition_by
 
-    settled = actions.where("already_stored")
-    added, removed = (rows.join(settled, "match_id", "left_anti") for rows in (incoming, replaced))
-    table.update(lambda _: Change(["match_id"], added, removed))
+    # The ids alone locate the replaced rows, so only the partitions involved are read in full.
+    sighted = materialize(valid_matches(normalize(raw)).select("match_id", *place).distinct())
+    replaced = stored.join(sighted, "match_id", "left_semi")
+    involved = table.in_partitions_of(replaced.select(*place).union(sighted.select(*place)))
+    nearby = stored.where(involved)
+    pairs = materialize(_paired(nearby.where("match_id IS NOT NULL"), current_matches(raw)))
+
+    rows = (
+        pairs.where("new IS NOT NULL")
+        .select("new.*")
+        .union(pairs.where("merge_action = 'kept'").select("old.*"))
+        .unionByName(nearby.where("match_id IS NULL"))
+    )
+    changed = pairs.where("merge_action <> 'kept' AND NOT already_stored")
+    added, removed = (changed.where(F.isnotnull(row)).select(f"{row}.*") for row in ("new", "old"))
+    table.update(lambda _: Rewrite(lambda _: rows, added, removed))
 
     after = table.read()
-    labels = actions.select("match_id", "merge_action")
-    merged = after.join(labels, "match_id", "left").fillna({"merge_action": "kept"})
+    labels = pairs.where("new IS NOT NULL").select("match_id", "merge_action")
+    labelled = after.where(involved).join(labels, "match_id", "left")
+    merged = labelled.unionByName(after.where(~involved), allowMissingColumns=True)
     # Each incoming match is now exactly one row, so the kept ones can be counted without a join.
-    kept = after.selectExpr("'kept'", f"count(*) - {incoming.count()}")
-    counts = actions.groupBy("merge_action").count().union(kept)
-    return JobResult(merged, summarize("Merged", counts))
+    kept = after.selectExpr("'kept'", f"count(*) - {labels.count()}")
+    counts = labels.groupBy("merge_action").count().union(kept)
+    return JobResult(merged.fillna({"merge_action": "kept"}), summarize("Merged", counts))
+
+
+def _paired(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored rows as ``old`` beside incoming ones as ``new``, with their id's ``merge_action``.
+
+    Each row of either side appears once. All steps share one shuffle by id.
+    """
+    as_one, same_id = F.struct(*MATCH_COLUMNS), Window.partitionBy("match_id")
+    old = stored.select("match_id", as_one.alias("old")).select(
+        "*",
+        F.row_number().over(same_id.orderBy("match_id")).alias("copy_no"),
+        F.count("*").over(same_id).alias("n_rows"),
+        (F.min("old").over(same_id) == F.max("old").over(same_id)).alias("alike"),
+    )
+    action = """CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted'
+        WHEN alike AND old <=> new THEN 'unchanged' ELSE 'updated' END"""
+    return old.join(incoming.select("match_id", as_one.alias("new")), "match_id", "full").select(
+        "match_id",
+        "old",
+        F.expr("if(copy_no > 1, NULL, new) AS new"),
+        F.expr(f"{action} AS merge_action"),
+        F.expr("old <=> new AND n_rows <=> 1 AS already_stored"),
+    )
 
 
 def reload_season(table: PartitionedTable, raw: DataFrame, season: int) -> DataFrame:

@@ -159,6 +159,17 @@ def test_an_upsert_moves_matches_and_rewrites_only_what_changes(stored, raw_of,
     assert data_files(tmp_path) == all_files
 
 
+def test_an_upsert_needs_no_join_after_comparing(spark, matches_of, raw_of, tmp_path, staged_plans):
+    same = {"match_date": instant("2025-03-01T15:00"), "season": 2024}
+    scores = [(1, 1), (1, 2), (2, 0), (2, 1), (5, 1), (5, 1)]
+    table = match_table(spark, tmp_path)
+    table.replace_all(matches_of([match(no, "A", "B", goals, 0, **same) for no, goals in scores]))
+    result = merge.upsert_matches(table, raw_of(INCOMING[:2]))
+    found = values(result.table, "match_id", "home_goals", "merge_action")
+    assert found == [(1, 1, "updated"), (2, 1, "updated"), *[(5, 1, "kept")] * 2]
+    assert not re.search("Exchange|Join", staged_plans[-1])
+
+
 @pytest.mark.parametrize("write", ["_overwrite", "_empty"])
 def test_a_stopped_upsert_neither_loses_nor_doubles_rows(stored, raw_of, stop_at, write):
     stop_at(PartitionedTable, write)
