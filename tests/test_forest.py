@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from matchlake.features.form import FEATURES
-from matchlake.models import forest
+from matchlake.models import forest, queries
 from matchlake.models.classifiers import (
     FOREST,
     PROBABILITIES,
@@ -15,6 +15,7 @@ from matchlake.models.classifiers import (
     feature_vector,
     fit_forest,
 )
+from tests.building import START, data_folder, three_team_season
 from tests.comparing import assert_same_rows, records
 
 
@@ -91,3 +92,24 @@ def test_the_forest_agrees_with_mllibs_whose_saved_models_still_load(spark, exam
     theirs.save(str(tmp_path))
     loaded = OutcomeModel.load(spark, str(tmp_path))
     assert_same_rows(loaded.score(examples), theirs.score(examples), 1e-12)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.train_forest,
+    ],
+)
+def test_a_query_merges_all_its_training_examples_once(spark, monkeypatch, tmp_path, query):
+    def counted(*arguments):
+        cells = merge(*arguments)
+        n_merged.append(cells.groupBy().sum("count").first()[0])
+        return cells
+
+    merge, n_merged = forest._cells, []
+    monkeypatch.setattr(forest, "_cells", counted)
+    pairing = {"league_code": "PL", "home_team": "Ash", "away_team": "Birch"}
+    requests = [{"request_id": 1, "requested_at": START, **pairing}]
+    folder = data_folder(tmp_path, curated_matches=three_team_season(), fixture_requests=requests)
+    query(spark, folder).collect()
+    assert n_merged == [10]
