@@ -103,6 +103,7 @@ def test_the_forest_agrees_with_mllibs_whose_saved_models_still_load(spark, exam
         queries.saved_model_scoring,
         queries.pooled_prediction_job,
         queries.select_model,
+        queries.league_model_report,
     ],
 )
 def test_a_query_merges_all_its_training_examples_once(spark, monkeypatch, tmp_path, query):
