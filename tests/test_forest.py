@@ -104,6 +104,7 @@ def test_the_forest_agrees_with_mllibs_whose_saved_models_still_load(spark, exam
         queries.pooled_prediction_job,
         queries.select_model,
         queries.league_model_report,
+        queries.predict_fixtures,
     ],
 )
 def test_a_query_merges_all_its_training_examples_once(spark, monkeypatch, tmp_path, query):
