@@ -11,8 +11,15 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlake.functions.dates import utc_day
-from matchlake.functions.matches import OTHER_SIDE, SIDES, has_two_teams, points_for, time_order
-from matchlake.operators.ordered import OrderedGroups, number_rows
+from matchlake.functions.matches import (
+    OTHER_SIDE,
+    SIDES,
+    has_two_teams,
+    points_for,
+    time_order,
+    time_position,
+)
+from matchlake.operators.ordered import OrderedGroups, even_ranges, number_rows
 from matchlake.operators.reshape import appearances, per_side
 from matchlake.operators.selection import finished, with_known, without_details
 from matchlake.operators.sizing import split_by_group_size
@@ -35,25 +42,34 @@ def with_form(matches: DataFrame, by: Sequence[str] = (), window: int = WINDOW)
     match among those.
     """
     rows, order = finished(matches), time_order(matches)
-    # Unnamed teams have no form, so their rows go by opponent and not into one big group.
-    careers = appearances(rows).selectExpr("*", "if(team IS NULL, opponent, NULL) AS scatter")
-    all_fit = split_by_group_size(careers, [*by, "side", "team", "scatter"]).large is None
+    careers = appearances(rows).withColumn("_career", _career(by, "team", "opponent"))
+    all_fit = split_by_group_size(careers, ["_career", "side"]).large is None
     for side in SIDES:
         team, opponent = f"{side}_team", f"{OTHER_SIDE[side]}_team"
-        rows = rows.withColumn("scatter", F.expr(f"if({team} IS NULL, {opponent}, NULL)"))
-        groups = OrderedGroups([*by, team, "scatter"], order, whole=rows, sliced=None)
+        # With the points in a column of their own, numbering and averaging share one window pass.
+        helpers = {"_career": _career(by, team, opponent), "_points": points_for(side)}
+        rows = rows.withColumns(helpers)
+        groups = OrderedGroups(["_career", *by, team], order, whole=rows, sliced=None)
         if not all_fit:
             groups = OrderedGroups.of(rows, groups.keys, order, costly=side == "away")
         rows = (
             groups.numbered(f"{side}_no")
             .looking_back(window, partial(_side_form, side, window))
             .rows()
-            .drop("scatter")
+            .drop(*helpers)
         )
         order = form_order(rows)
     return rows.withColumn("home_advantage", F.lit(1))
 
 
+def _career(by: Sequence[str], team: str, opponent: str) -> Column:
+    """A number that a team's rows share, by which they sort much faster than by similar names.
+
+    Unnamed teams have no form, so their rows go by opponent and not into one big group.
+    """
+    return F.xxhash64(*by, F.isnull(team), F.coalesce(team, opponent))
+
+
 def model_form(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``with_form`` without the columns that no model needs."""
     return with_form(without_details(matches), by)
@@ -61,7 +77,7 @@ def model_form(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _side_form(side: str, size: int, window: WindowSpec) -> dict[str, Column]:
     before = window.rowsBetween(-size, -1)
-    values = (points_for(side), f"{side}_goals", f"{OTHER_SIDE[side]}_goals")
+    values = ("_points", f"{side}_goals", f"{OTHER_SIDE[side]}_goals")
     return {
         f"{side}_{measure}": F.when(F.isnotnull(f"{side}_team"), F.avg(value).over(before))
         for measure, value in zip(MEASURES, values)
@@ -78,7 +94,8 @@ def form_features(matches: DataFrame, window: int = WINDOW) -> DataFrame:
     featured = with_form(matches, window=window)
     described = ["match_id", "match_date", "league_code", "home_team", "away_team", "result"]
     shown = [*described, *FEATURES]
-    numbered = number_rows(featured, form_order(featured), "finished_no", shown)
+    ranges = even_ranges(featured, time_position(featured))
+    numbered = number_rows(featured, form_order(featured), "finished_no", shown, ranges)
     return numbered.select("finished_no", *shown)
 
 

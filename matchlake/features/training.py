@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.features.form import FEATURES, form_order
-from matchlake.functions.matches import RESULTS
-from matchlake.operators.ordered import number_rows
+from matchlake.functions.matches import RESULTS, time_position
+from matchlake.operators.ordered import even_ranges, number_rows
 from matchlake.operators.scopes import in_both_scopes
 from matchlake.operators.selection import finished, with_known
 
@@ -66,7 +66,8 @@ def labelled(featured: DataFrame) -> DataFrame:
 def numbered_examples(featured: DataFrame) -> DataFrame:
     """The labelled ``with_form`` rows, stored, with their ``row_no`` in time order."""
     kept = [*[name for name in _FACTS if name in featured.columns], *FEATURES, "label"]
-    return number_rows(labelled(featured), form_order(featured), "row_no", kept)
+    ranges = even_ranges(featured, time_position(featured))
+    return number_rows(labelled(featured), form_order(featured), "row_no", kept, ranges)
 
 
 def temporal_split(featured: DataFrame, share: Fraction = TRAIN_SHARE) -> TimeSplit:

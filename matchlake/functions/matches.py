@@ -70,3 +70,9 @@ def time_order(matches: DataFrame, newest_first: bool = False) -> list[Column]:
     names = dict.fromkeys(["match_date", "match_id", *MATCH_COLUMNS])
     direction = F.desc_nulls_first if newest_first else F.asc_nulls_last
     return [direction(name) for name in names if name in present]
+
+
+def time_position(matches: DataFrame) -> Column:
+    """The kick-off as a number from -1 to 1 that never falls along the ``time_order``."""
+    kick_off = F.col("match_date") if "match_date" in matches.columns else F.lit(None)
+    return F.coalesce(kick_off.cast("timestamp").cast("double") / 2**44, F.lit(1.0))

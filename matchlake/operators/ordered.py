@@ -8,15 +8,18 @@ what it needs to know about the slices before it.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
-from typing import Self
+from math import ceil, inf
+from typing import NamedTuple, Self
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlake.functions.numbers import or_zero
-from matchlake.operators.sizing import split_by_group_size
+from matchlake.operators.sizing import max_group_rows, split_by_group_size
 from matchlake.operators.top import first_rows
 from matchlake.scratch import materialize
+from matchlake.session import shuffle_partitions
 
 LINE = "_line"
 SLICE = "_slice"
@@ -25,21 +28,55 @@ SLICE = "_slice"
 _ROW_BITS = 33
 
 
+class Ranges(NamedTuple):
+    """Ascending ``cuts`` in a ``position``, a non-null number that never falls along an order."""
+
+    position: Column
+    cuts: Sequence[float]
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """The rows with a partition for each range, in the order of the ranges."""
+        splits = [-inf, *self.cuts, inf]
+        finder = Bucketizer(splits=splits, inputCol="_position", outputCol="_range")
+        ranged = finder.transform(rows.withColumn("_position", self.position))
+        dealt = ranged.repartitionById(len(splits) - 1, F.col("_range").cast("int"))
+        return dealt.drop("_position", "_range")
+
+
+def even_ranges(rows: DataFrame, position: Column) -> Ranges | None:
+    """Ranges of about equally many rows; None if there are few rows or too many in one position.
+
+    A sort across the cluster computes all its input twice, the first time only to find such cuts.
+    This computes nothing but ``position``.
+    """
+    n_ranges, least_rows = shuffle_partitions(rows.sparkSession), max_group_rows(rows.sparkSession)
+    shares = [number / n_ranges for number in range(n_ranges)]
+    quantiles = F.percentile_approx(position, shares, accuracy=20 * n_ranges)
+    count, firsts = rows.agg(F.count("*"), quantiles).first()
+    firsts = firsts[:: ceil(n_ranges * least_rows / count)] if count else []
+    return Ranges(position, firsts[1:]) if len(set(firsts)) == len(firsts) > 1 else None
+
+
 def _lined_up(
-    rows: DataFrame, order: Sequence[Column | str], keep: Sequence[str] = ("*",)
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    keep: Sequence[str] = ("*",),
+    ranges: Ranges | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Sort across the cluster and store the rows with a ``LINE`` that increases along the order.
 
-    The input partition is the last sort key. It spreads a mass of identical rows over many tasks
-    and, unlike a random salt, comes out the same when a lost task runs again.
+    Without ``ranges`` the input partition is the last sort key. It spreads a mass of identical rows
+    over many tasks and, unlike a random salt, comes out the same when a lost task runs again.
     """
-    return materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*order)
-        .select(*keep, F.monotonically_increasing_id().alias(LINE))
-    )
+    if ranges:
+        dealt = ranges.deal(rows)
+    else:
+        marked = rows.withColumn("_origin", F.spark_partition_id())
+        dealt = marked.repartitionByRange(*order, "_origin").drop("_origin")
+    line = F.monotonically_increasing_id().alias(LINE)
+    lined = dealt.sortWithinPartitions(*order).select(*keep, line)
+    return materialize(lined, partition_by, gathered=True)
 
 
 def cut_into_slices(rows: DataFrame, order: Sequence[Column | str], max_rows: int) -> DataFrame:
@@ -48,14 +85,22 @@ def cut_into_slices(rows: DataFrame, order: Sequence[Column | str], max_rows: in
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, keep: Sequence[str] = ("*",)
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    keep: Sequence[str] = ("*",),
+    ranges: Ranges | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """The ``keep`` columns of a whole table, numbered from 1 in the given order without gaps.
 
     Each partition of the sorted table numbers its own rows, and adds the sizes of those before
-    it. Only one count per partition leaves the executors.
+    it. Only one count per partition leaves the executors. Rows that are costly to compute should
+    come with ``even_ranges``.
+
+    The columns in ``partition_by`` go first in the order, and their values are stored apart.
     """
-    lined = _lined_up(rows, order, keep)
+    lined = _lined_up(rows, [*partition_by, *order], keep, ranges, partition_by)
     partition = F.shiftright(LINE, _ROW_BITS).cast("int")
     sizes = dict(lined.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)

@@ -46,18 +46,23 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(
-    rows: DataFrame, partition_by: Sequence[str] = (), spark: SparkSession | None = None
+    rows: DataFrame,
+    partition_by: Sequence[str] = (),
+    spark: SparkSession | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and read them from there.
 
     This cuts the lineage like a checkpoint. In addition later steps read only the columns and
     partitions they need, and joins are planned from the table's true size. The table lies in a
     ``temporary_folder``. It is read through ``spark``, by default the session of ``rows``.
+    A shuffle brings each partition's rows together, unless they are ``gathered`` already.
     """
     spark = spark or rows.sparkSession
     folder = filesystem.join(temporary_folder(spark, "step"), "rows")
     if partition_by:
-        rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
+        together = rows if gathered else rows.hint("rebalance", *partition_by)
+        together.write.partitionBy(*partition_by).parquet(folder)
     else:
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
