@@ -31,7 +31,14 @@ _N_BINS = 2**_BITS
 _EXAMPLES_FOR_EDGES = 10_000
 
 _TREES_PER_RECORD = 20
-_CELLS_AT_ONCE = 16_384
+_CELLS_AT_ONCE = 65_536
+
+# Starting a task costs more than counting fewer examples, or summing fewer counts, than this.
+_MIN_EXAMPLES_PER_TASK = 50_000
+_MIN_COUNTS_PER_TASK = 4_000_000
+
+# A cell's turns in this many levels fit in a byte. Deeper levels have too many nodes for bit sets.
+_SET_LEVELS = 8
 
 # A tree is an array of nodes, level after level. Cells whose ``feature`` lies above ``bin`` go to
 # the node after ``left``. A leaf is its own ``left`` and has the highest bin.
@@ -56,10 +63,11 @@ class Forest:
         @F.arrow_udf("array<double>")
         def vote(rows: pa.Array) -> pa.Array:
             cells, places = np.unique(_binned(rows, self.edges), return_inverse=True)
-            votes = np.zeros((len(cells), _N_LABELS))
+            batch, votes = _Batch(cells, len(self.edges)), np.zeros((len(cells), _N_LABELS))
             for tree in self.trees:
                 shares = tree["counts"] / np.maximum(tree["counts"].sum(axis=1, keepdims=True), 1)
-                votes += shares.take(_descend(_routes(tree), cells, self.depth), axis=0)
+                ends, paths = batch.descend(_routes(tree), self.depth)
+                votes += shares[ends].take(paths, axis=0)
             shares = (votes / votes.sum(axis=1, keepdims=True))[places].ravel()
             return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * _N_LABELS, shares)
 
@@ -110,10 +118,11 @@ def grow_forest(
     result depends on the arguments alone, not on the cluster or on how the rows are laid out.
     """
     edges = _bin_edges(examples, count)
+    n_counting = min(n_tasks, 1 + count // _MIN_EXAMPLES_PER_TASK)
     parts = (
         _cells(examples, edges)
         .withColumn("part", F.pmod(F.xxhash64("cell"), F.lit(n_tasks)).cast("int"))
-        .repartitionById(n_tasks, "part")
+        .repartitionById(n_counting, "part")
         .groupBy("part")
         .agg(F.collect_list("cell").alias("cells"), F.collect_list("count").alias("sizes"))
     )
@@ -125,9 +134,11 @@ def grow_forest(
         for level in range(max(depth, 1)):
             offers = {no: _offer([seed, 1, no, level], n, len(edges)) for no, n in n_open.items()}
             plans = {no: (_routes(trees[no]), offer) for no, offer in offers.items()}
+            n_counts = sum(offer.size for offer in offers.values()) * _N_BINS * _N_LABELS
+            n_summing = min(n_counting, n_trees, 1 + n_counts * n_tasks // _MIN_COUNTS_PER_TASK)
             splits = (
-                samples.flatMap(partial(_count_labels, plans, level))
-                .reduceByKey(partial(np.add, dtype=np.int64), min(n_tasks, n_trees))
+                samples.flatMap(partial(_count_labels, plans, level, len(edges)))
+                .reduceByKey(partial(np.add, dtype=np.int64), n_summing)
                 .mapValues(_best_splits)
             )
             n_open = {}
@@ -220,37 +231,68 @@ def _is_leaf(tree: np.ndarray) -> np.ndarray:
 
 
 def _routes(tree: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per node its left child, the bits of a cell that it tests, and their most for going left."""
-    shift = _shift(tree["feature"])
-    return tree["left"].astype(np.int64), (_N_BINS - 1) << shift, tree["bin"] << shift
-
-
-def _descend(routes: tuple[np.ndarray, ...], cells: np.ndarray, n_levels: int) -> np.ndarray:
-    left, bits, most = routes
-    nodes = np.zeros(len(cells), np.int64)
-    for _ in range(n_levels):
-        nodes = left[nodes] + ((cells & bits[nodes]) > most[nodes])
-    return nodes
-
-
-def _count_labels(plans: dict, level: int, sample: tuple) -> Iterator[tuple[int, np.ndarray]]:
+    """Per node its left child, the feature that it tests, and the highest bin that goes left."""
+    return tuple(tree[name].copy() for name in ("left", "feature", "bin"))
+
+
+class _Batch:
+    """Some cells, with the answer to every possible split worked out once for all trees."""
+
+    def __init__(self, cells: np.ndarray, n_features: int) -> None:
+        self._bins = (cells >> _shift(np.arange(n_features))[:, None]).astype(np.uint8) % _N_BINS
+        above = self._bins[:, None] > np.arange(_N_BINS, dtype=np.uint8)[:, None]
+        self._above = np.packbits(above, axis=-1)
+
+    def descend(self, routes: tuple[np.ndarray, ...], n_levels: int) -> tuple[np.ndarray, ...]:
+        """The node at the end of each path down a tree, and the path that each cell takes.
+
+        Near the root, all cells of a node are sent left or right together, as one set of bits.
+        """
+        left, feature, last_bin = routes
+        ends, paths = np.zeros(1, np.int64), np.zeros(self._bins.shape[1], np.uint8)
+        sides = [np.full((1, self._above.shape[-1]), 0xFF, np.uint8)]
+        for level in range(min(n_levels, _SET_LEVELS)):
+            members = np.concatenate(sides)
+            right = members & self._above[feature[ends], last_bin[ends]]
+            paths += np.unpackbits(np.bitwise_or.reduce(right), count=len(paths)) * 2**level
+            ends = np.concatenate([left[ends], left[ends] + (left[ends] != ends)], dtype=np.int64)
+            sides = [members ^ right, right]
+        if n_levels <= _SET_LEVELS:
+            return ends, paths.astype(np.int64)
+        nodes, cells = ends[paths], np.arange(len(paths))
+        for _ in range(_SET_LEVELS, n_levels):
+            goes_right = self._bins[feature[nodes], cells] > last_bin[nodes]
+            nodes = np.add(left[nodes], goes_right, dtype=np.int64)
+        return np.arange(len(left)), nodes
+
+
+def _count_labels(
+    plans: dict, level: int, n_features: int, sample: tuple
+) -> Iterator[tuple[int, np.ndarray]]:
     """Per growing tree, the draws by bin, label, node of the last level and offered feature."""
     all_cells, draws = sample
+    cuts = range(_CELLS_AT_ONCE, len(all_cells), _CELLS_AT_ONCE)
+    batches = [
+        (cells, (cells & (_N_BINS - 1)) * _N_BINS, _Batch(cells, n_features))
+        for cells in np.split(all_cells, cuts)
+    ]
     for no in sorted(draws.keys() & plans.keys()):
         routes, offer = plans[no]
-        first_open, shifts = len(routes[0]) - len(offer), _shift(offer).T.copy()
-        counts = np.zeros((_N_BINS, _N_LABELS, *offer.shape), np.int64)
-        drawn = np.flatnonzero(draws[no] > 0)
-        for start in range(0, len(drawn), _CELLS_AT_ONCE):
-            some = drawn[start : start + _CELLS_AT_ONCE]
-            nodes = _descend(routes, all_cells[some], level) - first_open
-            some, nodes = some[nodes >= 0], nodes[nodes >= 0]
-            cells, weights = all_cells[some], draws[no][some].astype(np.int64)
-            places = (cells & (_N_BINS - 1)) * offer.size + nodes * len(shifts)
-            for choice, shift in enumerate(shifts):
-                bins = (cells >> shift[nodes]) & (_N_BINS - 1)
-                np.add.at(counts.ravel()[choice:], bins * counts[0].size + places, weights)
-        yield no, _compact(counts)
+        first_open = len(routes[0]) - len(offer)
+        # Leaves of earlier levels are counted under one extra node, which is dropped in the end.
+        counts = np.zeros((offer.shape[1], len(offer) + 1, _N_LABELS, _N_BINS), np.int64)
+        for (cells, labels, batch), drawn in zip(batches, np.split(draws[no], cuts)):
+            ends, paths = batch.descend(routes, level)
+            nodes, weights = np.maximum(ends - first_open, -1), drawn.astype(np.int64)
+            starts = ((nodes + 1) * _N_LABELS * _N_BINS).take(paths, mode="wrap")
+            starts += labels
+            for counted, shifts in zip(counts, _shift(offer[nodes]).T):
+                places = shifts.take(paths, mode="wrap")
+                np.right_shift(cells, places, out=places)
+                places &= _N_BINS - 1
+                places += starts
+                np.add.at(counted.ravel(), places, weights)
+        yield no, _compact(counts[:, 1:]).transpose().copy()
 
 
 def _purity(counts: np.ndarray) -> np.ndarray:

@@ -69,6 +69,30 @@ def test_each_node_takes_the_split_with_the_least_gini_impurity():
         assert impurity(*pair) == pytest.approx(least)
 
 
+@pytest.mark.parametrize("n_levels", [0, 1, 8, 9, 12])
+def test_cells_that_descend_together_end_where_each_would_alone(model, n_levels):
+    def end(tree: np.ndarray, own_bins: np.ndarray) -> int:
+        place = 0
+        for _ in range(n_levels):
+            feature, last, left, _ = tree[place]
+            place = left + (own_bins[feature] > last)
+        return place
+
+    bins = np.random.default_rng(2).integers(32, size=(101, len(FEATURES)))
+    cells = (bins << forest._shift(np.arange(len(FEATURES)))).sum(axis=1)
+    batch = forest._Batch(cells, len(FEATURES))
+    for tree in sorted(model.fitted.trees, key=len)[9::10]:
+        ends, paths = batch.descend(forest._routes(tree), n_levels)
+        assert ends[paths].tolist() == [end(tree, own_bins) for own_bins in bins]
+
+
+def test_the_sizes_of_tasks_do_not_change_the_trees(model, examples, monkeypatch):
+    monkeypatch.setattr(forest, "_MIN_EXAMPLES_PER_TASK", 1)
+    monkeypatch.setattr(forest, "_MIN_COUNTS_PER_TASK", 1)
+    again = fit_forest(examples, 2_000, depth=12)
+    assert all(map(np.array_equal, again.fitted.trees, model.fitted.trees))
+
+
 def test_probabilities_are_the_mean_of_the_leaves_reached(model, examples):
     def leaf(tree: np.ndarray, row: dict, place: int = 0) -> np.ndarray:
         feature, last, left, counts = tree[place]
