@@ -1,6 +1,8 @@
 """The two home, draw or away classifiers, and how they are applied and stored."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -108,7 +110,8 @@ def fit_logistic(examples: DataFrame, count: int) -> OutcomeModel:
     estimator = LogisticRegression(
         family="multinomial", regParam=1 / count, standardization=False, maxIter=1000
     )
-    return OutcomeModel(LOGISTIC, estimator.fit(_training_rows(examples, count)))
+    with _training_rows(examples, count) as rows:
+        return OutcomeModel(LOGISTIC, estimator.fit(rows))
 
 
 def fit_forest(examples: DataFrame, count: int, depth: int = FOREST_DEPTH) -> OutcomeModel:
@@ -119,14 +122,19 @@ def fit_forest(examples: DataFrame, count: int, depth: int = FOREST_DEPTH) -> Ou
     return OutcomeModel(FOREST, forest)
 
 
-def _training_rows(examples: DataFrame, count: int) -> DataFrame:
+@contextmanager
+def _training_rows(examples: DataFrame, count: int) -> Iterator[DataFrame]:
     """Vectors and labels in a layout that depends on ``row_no`` and ``count`` alone.
 
     This makes a fit the same on any cluster and under any settings, also when a task is run again.
-    Declaring the three labels keeps a result that never occurs in the model.
+    Declaring the three labels keeps a result that never occurs in the model. The rows are cached
+    within the block, because MLlib would repeat the shuffle each time that it looks at them.
     """
     labels = {"ml_attr": {"type": "nominal", "vals": list(RESULTS)}}
     laid_out = examples.repartition(_BASE_TASKS + count // _EXAMPLES_PER_TASK, "row_no")
-    return laid_out.sortWithinPartitions("row_no").select(
-        feature_vector().alias("features"), F.expr("double(label)").alias("label", metadata=labels)
-    )
+    rows = laid_out.sortWithinPartitions("row_no").select(*FEATURES, "label").persist()
+    label = F.expr("double(label)").alias("label", metadata=labels)
+    try:
+        yield rows.select(feature_vector().alias("features"), label)
+    finally:
+        rows.unpersist()

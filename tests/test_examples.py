@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlake.features.form import FEATURES, form_order, model_form
 from matchlake.features.training import labelled, numbered_examples
+from matchlake.models.classifiers import fit_logistic
 from matchlake.operators.ordered import even_ranges
 from tests.building import instant, match
 from tests.comparing import values
@@ -55,3 +56,17 @@ def test_ranges_are_even_or_left_to_the_sort(spark, max_group_rows):
     assert sizes == pytest.approx([1_000] * 3, abs=150)
     assert even_ranges(rows, F.expr("double(least(id, 500))")) is None
     assert even_ranges(rows.limit(0), F.col("id") ** 2) is None
+
+
+def test_a_logistic_fit_reads_its_examples_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def label(row_no):
+        calls.add(1)
+        return row_no % 3
+
+    features = [f"hash(id, {place}) % 4 / 1D AS {name}" for place, name in enumerate(FEATURES)]
+    examples = spark.range(0, 200, 1, 2).selectExpr("id AS row_no", *features)
+    fit_logistic(examples.withColumn("label", label("row_no")), 200)
+    assert calls.value == 200
