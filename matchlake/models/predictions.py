@@ -52,7 +52,7 @@ def answer_requests(requests: DataFrame, matches: DataFrame) -> DataFrame:
     some request needs it.
     """
     by_league = ["league_code"]
-    featured = league_form(matches)
+    featured = materialize(league_form(matches))
     splits = league_splits(featured)
     trainable = [league for league, split in splits.items() if split.count >= MIN_EXAMPLES]
     answer = _answer(has_model=F.col("league_code").isin(trainable))

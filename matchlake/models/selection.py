@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from matchlake.features.form import FEATURES, form_order, model_form
 from matchlake.features.training import MIN_EXAMPLES, TimeSplit, labelled
-from matchlake.functions.matches import RESULTS, is_finished, result_is
+from matchlake.functions.matches import RESULTS, is_finished, result_is, time_position
 from matchlake.functions.numbers import or_zero
 from matchlake.models.classifiers import OutcomeModel, fit_forest, fit_logistic
-from matchlake.operators.ordered import OrderedGroups
+from matchlake.operators.ordered import even_ranges, number_rows
 from matchlake.operators.scopes import totals_by_scope
 from matchlake.schemas import BOOLEAN, DOUBLE, LONG, TEXT, record
-from matchlake.scratch import materialize
 from matchlake.session import concurrently
 from matchlake.sources.literals import small_table
 
@@ -147,25 +146,30 @@ def comparison(trials: Sequence[Trial], matches: DataFrame) -> DataFrame:
 
 def league_form(matches: DataFrame) -> DataFrame:
     """``model_form`` rows in which no league's matches affect another's."""
-    return materialize(model_form(matches, by=["league_code"]))
+    return model_form(matches, by=["league_code"])
 
 
 def league_splits(featured: DataFrame) -> dict[str, TimeSplit]:
     """The time split of every league that has examples among the ``league_form`` rows.
 
-    All leagues are numbered in one go and stored apart, so each fit reads only its own files.
+    All leagues are numbered in one sort and stored apart, so each fit reads only its own files.
     """
-    numbered = (
-        OrderedGroups.of(labelled(featured), ["league_code"], form_order(featured))
-        .numbered("row_no")
-        .rows()
-        .select("row_no", *FEATURES, "result", "label", "league_code")
+
+    def own_examples(league: str, first: int) -> DataFrame:
+        row_no = (F.col("row_no") - first + 1).alias("row_no")
+        return examples.where(F.col("league_code") == league).select(row_no, *kept)
+
+    kept = [*FEATURES, "result", "label", "league_code"]
+    leagues = featured.agg(F.sort_array(F.collect_set("league_code"))).first()[0]
+    league_no = or_zero(F.array_position(F.lit(leagues), F.col("league_code")))
+    ranges = even_ranges(featured, 2 * league_no + time_position(featured))
+    examples = number_rows(
+        labelled(featured), form_order(featured), "row_no", kept, ranges, ["league_code"]
     )
-    examples = materialize(numbered, partition_by=["league_code"])
-    sizes = examples.groupBy("league_code").count().collect()
+    spans = examples.groupBy("league_code").agg(F.min("row_no"), F.count("*").alias("count"))
     return {
-        league: TimeSplit(examples.where(F.col("league_code") == league), count)
-        for league, count in sorted(sizes, key=lambda size: -size["count"])
+        league: TimeSplit(own_examples(league, first), count)
+        for league, first, count in sorted(spans.collect(), key=lambda span: -span["count"])
     }
 
 
