@@ -44,16 +44,19 @@ def with_entries(documents: DataFrame, member: str | None = None) -> DataFrame:
 
     reread = F.col("reread")
     entries = F.when(reread, F.transform("_second.tamed", lambda text: F.try_parse_json(text)))
+    well_formed = F.when(F.isnull("_refused"), ~reread).otherwise(F.isnotnull("_second"))
     payloads = F.zip_with(f"_first.{path}", f"_texts.{path}", _payload)
     return (
         documents.withColumn("_first", listed("variant"))
         .withColumn("reread", ~F.coalesce(accepted, F.lit(False)))
-        .withColumn("_second", read_exactly.asNondeterministic()(F.when(reread, F.col("body"))))
+        # Rows are copied several times on their way past Python, so accepted bodies stay behind.
+        .withColumn("_refused", F.when(reread, F.col("body")))
+        .withColumn("_second", read_exactly.asNondeterministic()(F.when(reread, F.col("_refused"))))
         .withColumn("_texts", listed("string"))
         .select(
             *documents.columns,
             reread,
-            (~reread | F.isnotnull("_second")).alias("well_formed"),
+            well_formed.alias("well_formed"),
             entries.otherwise(F.col(f"_first.{path}")).alias("entries"),
             F.when(reread, F.col("_second.payloads")).otherwise(payloads).alias("payloads"),
         )
