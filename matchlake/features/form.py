@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.dates import utc_day
 from matchlake.functions.matches import (
+    FINISHED,
     OTHER_SIDE,
     SIDES,
     has_two_teams,
@@ -20,7 +21,7 @@ from matchlake.functions.matches import (
     time_position,
 )
 from matchlake.operators.ordered import OrderedGroups, even_ranges, number_rows
-from matchlake.operators.reshape import appearances, per_side
+from matchlake.operators.reshape import appearances, per_side, quoted
 from matchlake.operators.selection import finished, with_known, without_details
 from matchlake.operators.sizing import split_by_group_size
 
@@ -33,6 +34,9 @@ MEASURES = {"form": "points", "goals_avg": "goals_for", "conceded_avg": "goals_a
 FORM_FEATURES = tuple(f"{side}_{measure}" for measure in MEASURES for side in SIDES)
 FEATURES = (*FORM_FEATURES, "home_advantage")
 
+# Whose form a row holds, and from which of their matches: what ``latest_form`` goes by.
+CAREER_COLUMNS = tuple(f"{side}_{name}" for name in ("team", "no") for side in SIDES)
+
 
 def with_form(matches: DataFrame, by: Sequence[str] = (), window: int = WINDOW) -> DataFrame:
     """The finished matches with ``FEATURES``, computed from earlier matches only.
@@ -41,7 +45,9 @@ def with_form(matches: DataFrame, by: Sequence[str] = (), window: int = WINDOW)
     earlier away matches, within each group of ``by``. ``home_no`` and ``away_no`` number the
     match among those.
     """
-    rows, order = finished(matches), time_order(matches)
+    # The status is the same on all rows, so it stays out of the shuffles.
+    rows = finished(matches).drop("status")
+    order = time_order(rows)
     careers = appearances(rows).withColumn("_career", _career(by, "team", "opponent"))
     all_fit = split_by_group_size(careers, ["_career", "side"]).large is None
     for side in SIDES:
@@ -59,7 +65,9 @@ def with_form(matches: DataFrame, by: Sequence[str] = (), window: int = WINDOW)
             .drop(*helpers)
         )
         order = form_order(rows)
-    return rows.withColumn("home_advantage", F.lit(1))
+    rows = rows.withColumns({"status": F.lit(FINISHED), "home_advantage": F.lit(1)})
+    names = dict.fromkeys([*matches.columns, *rows.columns])
+    return rows.select(*map(quoted, names))
 
 
 def _career(by: Sequence[str], team: str, opponent: str) -> Column:

@@ -1,5 +1,6 @@
 """Labelled examples, split in time order so that no model learns from the future."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -57,22 +58,42 @@ class TimeSplit:
         return self.examples.selectExpr("*", tag)
 
 
+def _with_label(featured: DataFrame) -> DataFrame:
+    label = F.array_position(F.lit(list(RESULTS)), F.col("result")) - 1
+    return with_known(featured, FEATURES).withColumn("label", label.cast("int"))
+
+
 def labelled(featured: DataFrame) -> DataFrame:
     """The ``with_form`` rows that have a result and every feature, with the result as ``label``."""
-    label = F.array_position(F.lit(list(RESULTS)), F.col("result")) - 1
-    return with_known(featured, ["result", *FEATURES]).withColumn("label", label.cast("int"))
+    return with_known(_with_label(featured), ["result"])
+
+
+def numbered_form(featured: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The ``with_form`` rows that have every feature, stored, with a ``row_no`` in time order.
+
+    Rows without a result have no ``label`` and come last, so they leave no gaps among the examples.
+    The columns in ``also`` are stored besides those of an example.
+    """
+    facts = [name for name in _FACTS if name in featured.columns]
+    kept = [*facts, *FEATURES, "label", *also]
+    position = time_position(featured) + F.when(F.isnull("result"), 2).otherwise(0)
+    order, ranges = [position, *form_order(featured)], even_ranges(featured, position)
+    return number_rows(_with_label(featured), order, "row_no", kept, ranges)
 
 
 def numbered_examples(featured: DataFrame) -> DataFrame:
     """The labelled ``with_form`` rows, stored, with their ``row_no`` in time order."""
-    kept = [*[name for name in _FACTS if name in featured.columns], *FEATURES, "label"]
-    ranges = even_ranges(featured, time_position(featured))
-    return number_rows(labelled(featured), form_order(featured), "row_no", kept, ranges)
+    return with_known(numbered_form(featured), ["label"])
 
 
 def temporal_split(featured: DataFrame, share: Fraction = TRAIN_SHARE) -> TimeSplit:
     """Number the labelled ``with_form`` rows in time order and cut them exactly at ``share``."""
-    examples = numbered_examples(featured)
+    return split_numbered(numbered_form(featured), share)
+
+
+def split_numbered(numbered: DataFrame, share: Fraction = TRAIN_SHARE) -> TimeSplit:
+    """The ``temporal_split`` of rows that ``numbered_form`` has stored already."""
+    examples = with_known(numbered, ["label"])
     count = examples.count()
     if count < MIN_EXAMPLES:
         raise NotEnoughDataError(f"Training needs {MIN_EXAMPLES} complete matches, found {count}")

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from matchlake import filesystem
 from matchlake.features import fixtures
 from matchlake.features.fixtures import PAIRING, with_stored_form
-from matchlake.features.form import latest_form, model_form
+from matchlake.features.form import CAREER_COLUMNS, latest_form, model_form
 from matchlake.features.training import (
     MIN_EXAMPLES,
     NotEnoughDataError,
     TimeSplit,
-    temporal_split,
+    numbered_form,
+    split_numbered,
 )
 from matchlake.functions.matches import has_two_teams
 from matchlake.models.classifiers import PROBABILITIES, OutcomeModel, fit_logistic
@@ -35,9 +36,10 @@ class History(NamedTuple):
 
     @classmethod
     def of(cls, matches: DataFrame) -> "History":
-        """Compute rolling form once, for both the training set and the lookup table."""
-        featured = materialize(model_form(matches))
-        return cls(temporal_split(featured), materialize(latest_form(featured)))
+        """Compute and store rolling form once, for both the training set and the lookup table."""
+        numbered = numbered_form(model_form(matches), CAREER_COLUMNS)
+        split = split_numbered(numbered.drop(*CAREER_COLUMNS))
+        return cls(split, materialize(latest_form(numbered)))
 
     def logistic_model(self) -> OutcomeModel:
         """The logistic regression fitted on the training examples."""

@@ -13,7 +13,7 @@ def flatten(rows: DataFrame, separator: str = "_") -> DataFrame:
     """Replace every struct, at any depth, by its leaves, named by their path. Arrays stay whole."""
     return rows.selectExpr(
         *[
-            f"{'.'.join(map(_quoted, path))} AS {_quoted(separator.join(path))}"
+            f"{'.'.join(map(quoted, path))} AS {quoted(separator.join(path))}"
             for path in leaf_paths(rows.schema)
         ]
     )
@@ -28,7 +28,8 @@ def leaf_paths(schema: StructType) -> Iterator[tuple[str, ...]]:
             yield (field.name,)
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """A column name that is read literally, whatever dots or backticks it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 

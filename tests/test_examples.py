@@ -5,12 +5,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from matchlake.features.form import FEATURES, form_order, model_form
+from matchlake.features.form import FEATURES, form_order, latest_form, model_form
 from matchlake.features.training import labelled, numbered_examples
 from matchlake.models.classifiers import fit_logistic
+from matchlake.models.predictions import History
 from matchlake.operators.ordered import even_ranges
 from tests.building import instant, match
-from tests.comparing import values
+from tests.comparing import assert_same_rows, values
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +49,21 @@ def test_examples_are_computed_once_and_numbered_in_time_order(spark, matches, m
     assert found.collect() == [(no, *row) for no, row in enumerate(expected.collect(), start=1)]
 
 
+@pytest.mark.parametrize("limit", [100, 50_000])
+def test_history_stores_its_matches_once(matches, max_group_rows, monkeypatch, tmp_path, limit):
+    matches = matches.withColumn("result", F.expr("if(match_id % 7 = 0, NULL, result)"))
+    max_group_rows(limit)
+    monkeypatch.setattr("matchlake.scratch.shared_folder", lambda _: str(tmp_path))
+    history = History.of(matches)
+    # One table has a row per match, the other a row per team and side.
+    assert len(list(tmp_path.glob("*/step-*"))) == 2
+    featured = model_form(matches)
+    assert_same_rows(history.form, latest_form(featured), 0)
+    found = history.split.examples.orderBy("row_no").select("row_no", "match_id", *FEATURES)
+    expected = labelled(featured).orderBy(form_order(featured)).select("match_id", *FEATURES)
+    assert found.collect() == [(no, *row) for no, row in enumerate(expected.collect(), start=1)]
+
+
 def test_ranges_are_even_or_left_to_the_sort(spark, max_group_rows):
     max_group_rows(100)
     rows = spark.range(3_000)
