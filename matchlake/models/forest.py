@@ -31,7 +31,8 @@ _N_BINS = 2**_BITS
 _EXAMPLES_FOR_EDGES = 10_000
 
 _TREES_PER_RECORD = 20
-_CELLS_AT_ONCE = 65_536
+# The working arrays of this many cells stay in a core's cache while one tree follows another.
+_CELLS_AT_ONCE = 16_384
 
 # Starting a task costs more than counting fewer examples, or summing fewer counts, than this.
 _MIN_EXAMPLES_PER_TASK = 50_000
@@ -59,14 +60,18 @@ class Forest:
 
     def chances(self, features: Column) -> Column:
         """Each label's share in the leaves that an array of features reaches, over all trees."""
+        voters = [
+            (_routes(tree), tree["counts"] / np.maximum(tree["counts"].sum(axis=1)[:, None], 1))
+            for tree in self.trees
+        ]
+        edges, depth = self.edges, self.depth
 
         @F.arrow_udf("array<double>")
         def vote(rows: pa.Array) -> pa.Array:
-            cells, places = np.unique(_binned(rows, self.edges), return_inverse=True)
-            batch, votes = _Batch(cells, len(self.edges)), np.zeros((len(cells), _N_LABELS))
-            for tree in self.trees:
-                shares = tree["counts"] / np.maximum(tree["counts"].sum(axis=1, keepdims=True), 1)
-                ends, paths = batch.descend(_routes(tree), self.depth)
+            cells, places = np.unique(_binned(rows, edges), return_inverse=True)
+            batch, votes = _Batch(cells, len(edges)), np.zeros((len(cells), _N_LABELS))
+            for routes, shares in voters:
+                ends, paths = batch.descend(routes, depth)
                 votes += shares[ends].take(paths, axis=0)
             shares = (votes / votes.sum(axis=1, keepdims=True))[places].ravel()
             return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * _N_LABELS, shares)
@@ -201,8 +206,9 @@ def _bootstrap(n_trees: int, seed: int, part: Row) -> Iterator[tuple]:
 
     Each example is drawn Poisson(1) times, so a cell of n examples is drawn Poisson(n) times.
     """
-    order = np.argsort(part.cells)
-    cells, sizes = np.array(part.cells)[order], np.array(part.sizes)[order]
+    cells, sizes = (np.fromiter(values, np.int64) for values in (part.cells, part.sizes))
+    order = cells.argsort()
+    cells, sizes = cells[order], sizes[order]
     random = np.random.default_rng([seed, 0, part.part])
     for first in range(0, n_trees, _TREES_PER_RECORD):
         numbers = range(first, min(first + _TREES_PER_RECORD, n_trees))
@@ -240,8 +246,11 @@ class _Batch:
 
     def __init__(self, cells: np.ndarray, n_features: int) -> None:
         self._bins = (cells >> _shift(np.arange(n_features))[:, None]).astype(np.uint8) % _N_BINS
-        above = self._bins[:, None] > np.arange(_N_BINS, dtype=np.uint8)[:, None]
-        self._above = np.packbits(above, axis=-1)
+        padded = np.pad(self._bins, [(0, 0), (0, -len(cells) % 64)])
+        last_bins = np.arange(_N_BINS, dtype=np.uint8)[:, None]
+        above = [np.packbits(bins > last_bins, axis=-1) for bins in padded]
+        self._above = np.concatenate(above).view(np.uint64)
+        self._members = np.empty((2**_SET_LEVELS, self._above.shape[1]), np.uint64)
 
     def descend(self, routes: tuple[np.ndarray, ...], n_levels: int) -> tuple[np.ndarray, ...]:
         """The node at the end of each path down a tree, and the path that each cell takes.
@@ -250,13 +259,17 @@ class _Batch:
         """
         left, feature, last_bin = routes
         ends, paths = np.zeros(1, np.int64), np.zeros(self._bins.shape[1], np.uint8)
-        sides = [np.full((1, self._above.shape[-1]), 0xFF, np.uint8)]
+        questions = feature.astype(np.int64) * _N_BINS + last_bin
+        children = np.array([left, left + (left != np.arange(len(left)))], np.int64)
+        self._members[0] = np.iinfo(np.uint64).max
         for level in range(min(n_levels, _SET_LEVELS)):
-            members = np.concatenate(sides)
-            right = members & self._above[feature[ends], last_bin[ends]]
-            paths += np.unpackbits(np.bitwise_or.reduce(right), count=len(paths)) * 2**level
-            ends = np.concatenate([left[ends], left[ends] + (left[ends] != ends)], dtype=np.int64)
-            sides = [members ^ right, right]
+            members, right = self._members[: len(ends)], self._members[len(ends) : 2 * len(ends)]
+            self._above.take(questions[ends], axis=0, out=right, mode="wrap")
+            right &= members
+            members ^= right
+            turns = np.bitwise_or.reduce(right).view(np.uint8)
+            paths += np.unpackbits(turns, count=len(paths)) * 2**level
+            ends = children.take(ends, axis=1).ravel()
         if n_levels <= _SET_LEVELS:
             return ends, paths.astype(np.int64)
         nodes, cells = ends[paths], np.arange(len(paths))
@@ -271,28 +284,32 @@ def _count_labels(
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Per growing tree, the draws by bin, label, node of the last level and offered feature."""
     all_cells, draws = sample
-    cuts = range(_CELLS_AT_ONCE, len(all_cells), _CELLS_AT_ONCE)
-    batches = [
-        (cells, (cells & (_N_BINS - 1)) * _N_BINS, _Batch(cells, n_features))
-        for cells in np.split(all_cells, cuts)
-    ]
-    for no in sorted(draws.keys() & plans.keys()):
-        routes, offer = plans[no]
-        first_open = len(routes[0]) - len(offer)
-        # Leaves of earlier levels are counted under one extra node, which is dropped in the end.
-        counts = np.zeros((offer.shape[1], len(offer) + 1, _N_LABELS, _N_BINS), np.int64)
-        for (cells, labels, batch), drawn in zip(batches, np.split(draws[no], cuts)):
+    # Leaves of earlier levels are counted under one extra node, which is dropped in the end.
+    counts = {
+        no: np.zeros((offer.shape[1], len(offer) + 1, _N_LABELS, _N_BINS), np.int64)
+        for no, (_, offer) in plans.items()
+        if no in draws
+    }
+    size = math.ceil(len(all_cells) / math.ceil(len(all_cells) / _CELLS_AT_ONCE))
+    for first in range(0, len(all_cells), size):
+        cells = all_cells[first : first + size]
+        labels, batch = (cells & (_N_BINS - 1)) * _N_BINS, _Batch(cells, n_features)
+        starts, places, weights = np.empty((3, len(cells)), np.int64)
+        for no, own_counts in counts.items():
+            routes, offer = plans[no]
             ends, paths = batch.descend(routes, level)
-            nodes, weights = np.maximum(ends - first_open, -1), drawn.astype(np.int64)
-            starts = ((nodes + 1) * _N_LABELS * _N_BINS).take(paths, mode="wrap")
+            nodes = np.maximum(ends - (len(routes[0]) - len(offer)), -1)
+            weights[:] = draws[no][first : first + size]
+            ((nodes + 1) * (_N_LABELS * _N_BINS)).take(paths, out=starts, mode="wrap")
             starts += labels
-            for counted, shifts in zip(counts, _shift(offer[nodes]).T):
-                places = shifts.take(paths, mode="wrap")
+            for counted, shifts in zip(own_counts, _shift(offer[nodes]).T):
+                shifts.take(paths, out=places, mode="wrap")
                 np.right_shift(cells, places, out=places)
                 places &= _N_BINS - 1
                 places += starts
                 np.add.at(counted.ravel(), places, weights)
-        yield no, _compact(counts[:, 1:]).transpose().copy()
+    for no, own_counts in counts.items():
+        yield no, _compact(own_counts[:, 1:]).transpose().copy()
 
 
 def _purity(counts: np.ndarray) -> np.ndarray:

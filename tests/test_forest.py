@@ -1,5 +1,6 @@
 """The forest against brute force, and the work that it takes."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -86,6 +87,24 @@ def test_cells_that_descend_together_end_where_each_would_alone(model, n_levels)
         assert ends[paths].tolist() == [end(tree, own_bins) for own_bins in bins]
 
 
+def test_many_cells_are_counted_exactly_in_little_memory():
+    random = np.random.default_rng(3)
+    bins, labels = random.integers(32, size=(500_001, 7)), random.integers(3, size=500_001)
+    cells = (bins << forest._shift(np.arange(7))).sum(axis=1) + labels
+    drawn = random.poisson(1, len(cells)).astype(np.int8)
+    routes = np.array([1, 1, 2]), np.array([4, 0, 0]), np.array([9, 31, 31])
+    offer = np.array([[0, 4, 6], [5, 1, 2]])
+    tracemalloc.start()
+    ((_, counts),) = forest._count_labels({0: (routes, offer)}, 1, 7, (cells, {0: drawn}))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < cells.nbytes * 1.5
+    nodes, expected = (bins[:, 4] > 9).astype(int), np.zeros((32, 3, 2, 3), int)
+    for choice, offered in enumerate(np.take_along_axis(bins, offer[nodes], axis=1).T):
+        np.add.at(expected, (offered, labels, nodes, choice), drawn)
+    assert np.array_equal(counts, expected)
+
+
 def test_the_sizes_of_tasks_do_not_change_the_trees(model, examples, monkeypatch):
     monkeypatch.setattr(forest, "_MIN_EXAMPLES_PER_TASK", 1)
     monkeypatch.setattr(forest, "_MIN_COUNTS_PER_TASK", 1)
