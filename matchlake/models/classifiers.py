@@ -40,6 +40,9 @@ _EXAMPLES_PER_TASK = 250_000
 # Each task of a forest sends counts for every node, so fewer and larger tasks shuffle less.
 _EXAMPLES_PER_FOREST_TASK = 1_000_000
 
+# Among fewer examples than this, too few are equal to repay the shuffle that merges them.
+_MIN_EXAMPLES_TO_MERGE = 2_000_000
+
 
 @dataclass(frozen=True)
 class OutcomeModel:
@@ -108,7 +111,11 @@ def fit_logistic(examples: DataFrame, count: int) -> OutcomeModel:
     so the same optimum needs the penalty divided by the number of examples.
     """
     estimator = LogisticRegression(
-        family="multinomial", regParam=1 / count, standardization=False, maxIter=1000
+        family="multinomial",
+        regParam=1 / count,
+        standardization=False,
+        maxIter=1000,
+        weightCol="weight",
     )
     with _training_rows(examples, count) as rows:
         return OutcomeModel(LOGISTIC, estimator.fit(rows))
@@ -122,19 +129,35 @@ def fit_forest(examples: DataFrame, count: int, depth: int = FOREST_DEPTH) -> Ou
     return OutcomeModel(FOREST, forest)
 
 
+def weighted_examples(examples: DataFrame, count: int, outcome: str) -> DataFrame:
+    """The features and ``outcome`` of ``count`` examples, each row standing for ``weight`` of them.
+
+    Means over a few matches take few values, so the more examples there are, the more are equal.
+    Those are merged, in a layout that depends on the examples alone.
+    """
+    if count < _MIN_EXAMPLES_TO_MERGE:
+        return examples.selectExpr(*FEATURES, outcome, "1L AS weight")
+    merged = examples.groupBy(*FEATURES, outcome).agg(F.count("*").alias("weight"))
+    key = F.xxhash64(*FEATURES)
+    laid_out = merged.repartition(_BASE_TASKS + count // _EXAMPLES_PER_TASK, key)
+    return laid_out.sortWithinPartitions(key, *FEATURES, outcome)
+
+
 @contextmanager
 def _training_rows(examples: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Vectors and labels in a layout that depends on ``row_no`` and ``count`` alone.
+    """Vectors, labels and weights in a layout that depends on the examples and ``count`` alone.
 
     This makes a fit the same on any cluster and under any settings, also when a task is run again.
     Declaring the three labels keeps a result that never occurs in the model. The rows are cached
     within the block, because MLlib would repeat the shuffle each time that it looks at them.
     """
     labels = {"ml_attr": {"type": "nominal", "vals": list(RESULTS)}}
-    laid_out = examples.repartition(_BASE_TASKS + count // _EXAMPLES_PER_TASK, "row_no")
-    rows = laid_out.sortWithinPartitions("row_no").select(*FEATURES, "label").persist()
+    if count < _MIN_EXAMPLES_TO_MERGE:
+        laid_out = examples.repartition(_BASE_TASKS + count // _EXAMPLES_PER_TASK, "row_no")
+        examples = laid_out.sortWithinPartitions("row_no")
+    rows = weighted_examples(examples, count, "label").persist()
     label = F.expr("double(label)").alias("label", metadata=labels)
     try:
-        yield rows.select(feature_vector().alias("features"), label)
+        yield rows.select(feature_vector().alias("features"), label, "weight")
     finally:
         rows.unpersist()

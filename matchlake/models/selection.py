@@ -12,7 +12,7 @@ from matchlake.features.form import FEATURES, form_order, model_form
 from matchlake.features.training import MIN_EXAMPLES, TimeSplit, labelled
 from matchlake.functions.matches import RESULTS, is_finished, result_is, time_position
 from matchlake.functions.numbers import or_zero
-from matchlake.models.classifiers import OutcomeModel, fit_forest, fit_logistic
+from matchlake.models.classifiers import OutcomeModel, fit_forest, fit_logistic, weighted_examples
 from matchlake.operators.ordered import even_ranges, number_rows
 from matchlake.operators.scopes import totals_by_scope
 from matchlake.schemas import BOOLEAN, DOUBLE, LONG, TEXT, record
@@ -54,7 +54,8 @@ class Trial(NamedTuple):
     def run(cls, fit: Fit, split: TimeSplit) -> "Trial":
         """Fit on the split's earlier examples and count the predictions for its later ones."""
         model = fit(split.train, split.n_train)
-        cells = model.score(split.test).groupBy("result", "predicted").count().collect()
+        scored = model.score(weighted_examples(split.test, split.n_test, "result"))
+        cells = scored.groupBy("result", "predicted").sum("weight").collect()
         return cls(model, split, Counter({(actual, said): n for actual, said, n in cells}))
 
     @property

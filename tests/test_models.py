@@ -10,8 +10,8 @@ import pytest
 
 from matchlake.definitions import definition
 from matchlake.features.form import FEATURES, MEASURES, with_form
-from matchlake.features.training import NotEnoughDataError, temporal_split
-from matchlake.models import queries, seasons, selection
+from matchlake.features.training import NotEnoughDataError, TimeSplit, temporal_split
+from matchlake.models import classifiers, queries, seasons, selection
 from matchlake.models.classifiers import (
     FOREST,
     LOGISTIC,
@@ -278,6 +278,21 @@ def test_both_models_learn_who_is_stronger(trials):
     assert all(trial.accuracy > trial.test_baseline + 0.25 for trial in trials)
 
 
+def test_equal_examples_are_fitted_and_scored_once_but_all_count(learnable, monkeypatch):
+    monkeypatch.setattr(classifiers, "_MIN_EXAMPLES_TO_MERGE", 1, raising=False)
+    copies = learnable.examples.selectExpr(
+        "explode(sequence(3 * row_no - 2, 3 * row_no)) AS row_no", *FEATURES, "result", "label"
+    )
+    split = TimeSplit(copies, 3 * learnable.count)
+    with classifiers._training_rows(split.train, split.n_train) as rows:
+        assert rows.count() == split.train.select(*FEATURES, "label").distinct().count()
+        assert sum(values(rows, "weight")) == split.n_train
+    trial = selection.Trial.run(fit_logistic, split)
+    scored = records(trial.model.score(split.test))
+    assert chances_in(scored) == close_to(optima.logistic(records(split.train))(scored))
+    assert trial.confusion == Counter((row["result"], row["predicted"]) for row in scored)
+
+
 def test_the_winner_is_the_more_accurate_and_logistic_on_a_tie(trials, matches_of):
     logistic, forest = trials
     tied = forest._replace(confusion=logistic.confusion)
