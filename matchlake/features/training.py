@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.features.form import FEATURES, form_order
@@ -58,14 +58,20 @@ class TimeSplit:
         return self.examples.selectExpr("*", tag)
 
 
-def _with_label(featured: DataFrame) -> DataFrame:
+def with_label(featured: DataFrame) -> DataFrame:
+    """The ``with_form`` rows that have every feature, with their result, if any, as ``label``."""
     label = F.array_position(F.lit(list(RESULTS)), F.col("result")) - 1
     return with_known(featured, FEATURES).withColumn("label", label.cast("int"))
 
 
 def labelled(featured: DataFrame) -> DataFrame:
     """The ``with_form`` rows that have a result and every feature, with the result as ``label``."""
-    return with_known(_with_label(featured), ["result"])
+    return with_known(with_label(featured), ["result"])
+
+
+def example_position(featured: DataFrame) -> Column:
+    """A number from -1 to 3 that follows the time order, but with rows without a result last."""
+    return time_position(featured) + F.when(F.isnull("result"), 2).otherwise(0)
 
 
 def numbered_form(featured: DataFrame, also: Sequence[str] = ()) -> DataFrame:
@@ -76,9 +82,9 @@ def numbered_form(featured: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """
     facts = [name for name in _FACTS if name in featured.columns]
     kept = [*facts, *FEATURES, "label", *also]
-    position = time_position(featured) + F.when(F.isnull("result"), 2).otherwise(0)
+    position = example_position(featured)
     order, ranges = [position, *form_order(featured)], even_ranges(featured, position)
-    return number_rows(_with_label(featured), order, "row_no", kept, ranges)
+    return number_rows(with_label(featured), order, "row_no", kept, ranges)
 
 
 def numbered_examples(featured: DataFrame) -> DataFrame:

@@ -18,7 +18,13 @@ from matchlake.features.training import (
 )
 from matchlake.functions.matches import has_two_teams
 from matchlake.models.classifiers import PROBABILITIES, OutcomeModel, fit_logistic
-from matchlake.models.selection import baselines, best_trial, league_form, league_splits
+from matchlake.models.selection import (
+    baselines,
+    best_trial,
+    league_form,
+    numbered_leagues,
+    split_leagues,
+)
 from matchlake.operators.selection import finished
 from matchlake.plans.results import JobResult, summarize
 from matchlake.scratch import materialize, temporary_folder
@@ -54,11 +60,11 @@ def answer_requests(requests: DataFrame, matches: DataFrame) -> DataFrame:
     some request needs it.
     """
     by_league = ["league_code"]
-    featured = materialize(league_form(matches))
-    splits = league_splits(featured)
+    numbered = numbered_leagues(league_form(matches), ["match_id", "match_date", *CAREER_COLUMNS])
+    splits = split_leagues(numbered)
     trainable = [league for league, split in splits.items() if split.count >= MIN_EXAMPLES]
     answer = _answer(has_model=F.col("league_code").isin(trainable))
-    form = materialize(latest_form(featured, by_league))
+    form = materialize(latest_form(numbered, by_league))
     asked = with_stored_form(fixtures.distinct_requests(requests), form, by_league, True)
     asked = materialize(asked.withColumn("answer", answer), partition_by=by_league)
     answerable = asked.where("answer = 'ok'")

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.features.form import FEATURES, form_order, model_form
-from matchlake.features.training import MIN_EXAMPLES, TimeSplit, labelled
-from matchlake.functions.matches import RESULTS, is_finished, result_is, time_position
+from matchlake.features.training import MIN_EXAMPLES, TimeSplit, example_position, with_label
+from matchlake.functions.matches import RESULTS, is_finished, result_is
 from matchlake.functions.numbers import or_zero
 from matchlake.models.classifiers import OutcomeModel, fit_forest, fit_logistic, weighted_examples
 from matchlake.operators.ordered import even_ranges, number_rows
 from matchlake.operators.scopes import totals_by_scope
+from matchlake.operators.selection import with_known
 from matchlake.schemas import BOOLEAN, DOUBLE, LONG, TEXT, record
 from matchlake.session import concurrently
 from matchlake.sources.literals import small_table
@@ -150,23 +151,33 @@ def league_form(matches: DataFrame) -> DataFrame:
     return model_form(matches, by=["league_code"])
 
 
-def league_splits(featured: DataFrame) -> dict[str, TimeSplit]:
-    """The time split of every league that has examples among the ``league_form`` rows.
+def numbered_leagues(featured: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Like ``numbered_form``, for ``league_form`` rows, with one league after the other.
 
     All leagues are numbered in one sort and stored apart, so each fit reads only its own files.
     """
+    kept = [*FEATURES, "result", "label", *also, "league_code"]
+    leagues = featured.select("league_code").distinct().sort("league_code").collect()
+    league_no = F.array_position(F.lit([league for (league,) in leagues]), F.col("league_code"))
+    position = 4 * or_zero(league_no) + example_position(featured)
+    order, ranges = [F.isnull("result"), *form_order(featured)], even_ranges(featured, position)
+    return number_rows(with_label(featured), order, "row_no", kept, ranges, ["league_code"])
+
+
+def league_splits(featured: DataFrame) -> dict[str, TimeSplit]:
+    """The time split of every league that has examples among the ``league_form`` rows."""
+    return split_leagues(numbered_leagues(featured))
+
+
+def split_leagues(numbered: DataFrame) -> dict[str, TimeSplit]:
+    """The ``league_splits`` of rows that ``numbered_leagues`` has stored already."""
 
     def own_examples(league: str, first: int) -> DataFrame:
         row_no = (F.col("row_no") - first + 1).alias("row_no")
         return examples.where(F.col("league_code") == league).select(row_no, *kept)
 
     kept = [*FEATURES, "result", "label", "league_code"]
-    leagues = featured.agg(F.sort_array(F.collect_set("league_code"))).first()[0]
-    league_no = or_zero(F.array_position(F.lit(leagues), F.col("league_code")))
-    ranges = even_ranges(featured, 2 * league_no + time_position(featured))
-    examples = number_rows(
-        labelled(featured), form_order(featured), "row_no", kept, ranges, ["league_code"]
-    )
+    examples = with_known(numbered, ["label"])
     spans = examples.groupBy("league_code").agg(F.min("row_no"), F.count("*").alias("count"))
     return {
         league: TimeSplit(own_examples(league, first), count)

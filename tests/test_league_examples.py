@@ -2,9 +2,10 @@
 
 from matchlake.features.form import model_form
 from matchlake.features.training import temporal_split
+from matchlake.models.predictions import answer_requests
 from matchlake.models.selection import league_form, league_splits
 from tests.building import match
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, values
 
 
 def test_large_leagues_are_stored_once(matches_of, max_group_rows, monkeypatch, tmp_path):
@@ -23,3 +24,29 @@ def test_large_leagues_are_stored_once(matches_of, max_group_rows, monkeypatch,
         alone = temporal_split(model_form(matches.where(matches.league_code == league)))
         assert split.count == alone.count
         assert_same_rows(split.examples, alone.examples.select(split.examples.columns), 0)
+
+
+def test_answers_store_the_matches_once_and_use_those_without_a_result(
+    spark, matches_of, max_group_rows, monkeypatch, tmp_path
+):
+    rows = [
+        match(no, "ABCDEFG"[no % 7], "VWXYZ"[no % 5], no % 3, no % 2, league_code=league)
+        | ({} if no % 9 else {"result": None})
+        for league in ("PL", "SA")
+        for no in range(1, 121)
+    ]
+    debut, second = (match(no, "New", "V", 1, 0, league_code="PL") for no in (121, 122))
+    matches = matches_of([*rows, debut, second | {"result": None}])
+    requests = spark.createDataFrame(
+        [(1, "PL", "New", "V"), (2, "SA", "New", "V")],
+        "request_id long, league_code string, home_team string, away_team string",
+    )
+    max_group_rows(60)
+    monkeypatch.setattr("matchlake.scratch.shared_folder", lambda _: str(tmp_path))
+    answers = answer_requests(requests, matches)
+    assert values(answers, "request_id", "answer") == [(1, "ok"), (2, "no_history")]
+    # The matches, each team's latest form and the requests.
+    assert len(list(tmp_path.glob("*/step-*"))) == 3
+    for league, split in league_splits(league_form(matches)).items():
+        alone = temporal_split(model_form(matches.where(matches.league_code == league)))
+        assert_same_rows(split.examples, alone.examples.select(split.examples.columns), 0)
