@@ -99,9 +99,13 @@ def unseen_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the strings of 400 bytes that occur twice."""
-    return remove_repeats(read(spark, data_dir)).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    """What is left of each document without the strings of 400 bytes that occur twice.
+
+    ``n_passage_bytes`` also counts the repeated passages of over 50 words that are too short to go.
+    """
+    return remove_repeats(read(spark, data_dir), passage_words=51).select(
+        *("doc_id", "n_bytes", "n_removed", "n_spans"),
+        *(F.sha2("kept", 256).alias("kept_sha256"), "n_passage_bytes"),
     )
 
 

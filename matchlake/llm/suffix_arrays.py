@@ -49,20 +49,39 @@ _SPANS = "doc_id long, row_key long, span long"
 _ENTRIES = "doc_id long, row_key long, start long, stop long, lead long, fragment binary"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, passage_words: int | None = None
+) -> DataFrame:
     """Per document ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes ``kept``.
 
     A byte goes if it lies in a string of ``min_bytes`` that also starts anywhere else, in the same
     document or another, judged on the input. All copies go, the first too, and a repeated row is a
     copy like any other. Ids play no part. A null text has all counts 0 and keeps nothing.
+
+    A repeated passage of short words can be below ``min_bytes``, and then stays. To show those too,
+    ``passage_words`` adds ``n_passage_bytes``: the bytes in repeated runs of at least that many
+    words or ``min_bytes``, found as in ``strip_repeats``. This takes a second index.
     """
 
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(column: pa.Array, spans: pa.Array) -> pa.Array:
         return in_small_batches(_cut_bytes, column, spans)
 
+    @F.arrow_udf("n_passage_bytes long")
+    def measure(column: pa.Array, spans: pa.Array) -> pa.Array:
+        return in_small_batches(partial(_measure_runs, min_bytes, passage_words), column, spans)
+
     marked = attach(corpus(docs), repeated_spans(docs, min_bytes))
-    return marked.select("doc_id", cut("text", "spans").alias("cut")).select("doc_id", "cut.*")
+    results = {"cut": cut("text", "spans")}
+    if passage_words:
+        shorter = repeated_spans(docs, _shortest_passage(min_bytes, passage_words))
+        marked = attach(marked, shorter.withColumnRenamed("spans", "shorter"))
+        results["passages"] = measure("text", "shorter")
+    return marked.withColumns(results).select("doc_id", *[f"{name}.*" for name in results])
+
+
+def _shortest_passage(min_bytes: int, min_words: int | None) -> int:
+    return min(min_bytes, 2 * min_words - 1) if min_words else min_bytes
 
 
 def strip_repeats(
@@ -81,7 +100,7 @@ def strip_repeats(
     def cut(column: pa.Array, spans: pa.Array) -> pa.Array:
         return in_small_batches(partial(_cut_characters, min_bytes, min_words), column, spans)
 
-    shortest = min(min_bytes, 2 * min_words - 1) if min_words else min_bytes
+    shortest = _shortest_passage(min_bytes, min_words)
     has_repeats = F.col("spans").isNotNull()
     kept = cut.asNondeterministic()(F.when(has_repeats, F.col("doc.text")), "spans")["kept"]
     marked = attach(whole(docs), repeated_spans(docs, shortest))
@@ -290,16 +309,29 @@ def _cut_bytes(column: pa.Array, spans: pa.Array) -> dict:
     }
 
 
+def _long_runs(
+    texts: Texts, spans: pa.Array, min_bytes: int, min_words: int | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``merged_spans`` that have ``min_bytes`` bytes or ``min_words`` whole words."""
+    rows, starts, stops = merged_spans(texts, spans)
+    if not min_words:
+        return rows, starts, stops
+    words = texts.words()
+    n_words = words.stops.searchsorted(stops, "right") - words.starts.searchsorted(starts)
+    is_long = (stops - starts >= min_bytes) | (n_words >= min_words)
+    return rows[is_long], starts[is_long], stops[is_long]
+
+
+def _measure_runs(min_bytes: int, min_words: int, column: pa.Array, spans: pa.Array) -> dict:
+    rows, starts, stops = _long_runs(Texts.of(column), spans, min_bytes, min_words)
+    return {"n_passage_bytes": np.bincount(rows, stops - starts, len(column)).astype(np.int64)}
+
+
 def _cut_characters(
     min_bytes: int, min_words: int | None, column: pa.Array, spans: pa.Array
 ) -> dict:
     texts = Texts.of(column)
-    _, starts, stops = merged_spans(texts, spans)
-    if min_words:
-        words = texts.words()
-        n_words = words.stops.searchsorted(stops, "right") - words.starts.searchsorted(starts)
-        is_long = (stops - starts >= min_bytes) | (n_words >= min_words)
-        starts, stops = starts[is_long], stops[is_long]
+    _, starts, stops = _long_runs(texts, spans, min_bytes, min_words)
     unwanted = covered_bytes(texts, starts, stops)
     continues = texts.continuation_bytes()[1:]
     for _ in range(3):

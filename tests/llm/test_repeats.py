@@ -130,3 +130,16 @@ def test_a_passage_of_enough_words_goes_however_few_its_bytes(docs_of):
     stripped = suffix_arrays.strip_repeats(docs_of(rows + clean), min_words=51)
     expected = [(1, "1\t\t1"), (2, "2\n\n2"), (4, "44"), (5, "55"), *clean]
     assert bag(stripped, "doc_id", "text") == Counter(expected)
+
+
+def test_a_repeated_passage_that_is_too_short_to_go_is_reported(docs_of):
+    random = Random(17)
+    enough, too_few = (" ".join(random.choices(ascii_lowercase, k=count)) for count in (51, 50))
+    one_word = "".join(random.choices(ascii_lowercase, k=400))
+    texts = [f"1\t{enough}\t1", enough, f"3{one_word}", one_word, too_few, too_few, None]
+    docs = docs_of(list(enumerate(texts)))
+    found = suffix_arrays.remove_repeats(docs, passage_words=51)
+    expected = zip(range(7), [0, 0, 400, 400, 0, 0, 0], [101, 101, 400, 400, 0, 0, 0])
+    assert bag(found, "doc_id", "n_removed", "n_passage_bytes") == Counter(expected)
+    plain = suffix_arrays.remove_repeats(docs)
+    assert sorted(found.drop("n_passage_bytes").collect()) == sorted(plain.collect())
